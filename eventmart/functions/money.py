@@ -27,3 +27,8 @@ def purchase_cents() -> Column:
 def purchase_amt() -> Column:
     """Aggregate `purchase_amt`: `purchase_cents` in currency units."""
     return amount(purchase_cents()).alias("purchase_amt")
+
+
+def summed_amount(name: str = "purchase_amt") -> Column:
+    """Aggregate: the exact sum of a column of amounts, under its own name."""
+    return amount(F.sum(cents(name))).alias(name)

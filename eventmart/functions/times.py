@@ -22,18 +22,31 @@ def parse_event_time(name: str = "event_time") -> Column:
     return F.when(text.rlike(_EVENT_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def epoch_seconds(name: str = "event_ts") -> Column:
     """Whole seconds since 1970."""
-    return (F.col(name) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+    return (F.col(name) - _epoch()).cast("long")
 
 
-def seconds_between(earlier: str, later: str) -> Column:
-    return (F.col(later) - F.col(earlier)).cast("long")
+def from_epoch_seconds(seconds: Column) -> Column:
+    return _epoch() + seconds.cast("interval second")
+
+
+def as_instant(name: str) -> Column:
+    """A zone-less UTC time as a point in time."""
+    return F.timestamp_seconds(epoch_seconds(name))
 
 
-def duration(seconds: int) -> Column:
-    """An interval to add to a timestamp or subtract from it."""
-    return F.expr(f"INTERVAL {int(seconds)} SECONDS")
+def as_wall_clock(name: str) -> Column:
+    """A point in time as a zone-less UTC time."""
+    return from_epoch_seconds(F.unix_seconds(name))
+
+
+def seconds_between(earlier: str, later: str) -> Column:
+    return (F.col(later) - F.col(earlier)).cast("long")
 
 
 def time_slot(seconds: int, name: str = "event_ts") -> Column:
@@ -41,6 +54,11 @@ def time_slot(seconds: int, name: str = "event_ts") -> Column:
     return F.floor(epoch_seconds(name) / seconds)
 
 
+def hour_of(name: str = "event_ts") -> Column:
+    """The start of the hour."""
+    return from_epoch_seconds(time_slot(HOUR, name) * HOUR)
+
+
 def date_of(name: str = "event_ts") -> Column:
     return F.col(name).cast("date")
 

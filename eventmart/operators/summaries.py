@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import STAGE_COUNTS, stage_counts, stage_users, summed
-from eventmart.functions.money import amount, cents, purchase_amt
+from eventmart.functions.money import purchase_amt, summed_amount
 from eventmart.functions.rates import conversion_rates
 
 
@@ -24,9 +24,8 @@ def user_behavior(detail: DataFrame) -> DataFrame:
 
 def add_user_behavior(summary: DataFrame, more: DataFrame) -> DataFrame:
     """The summary of two sets of events, from the summary of each."""
-    spend = amount(F.sum(cents("purchase_amt"))).alias("purchase_amt")
-    both = summary.unionByName(more)
-    return _as_stored(both.groupBy("user_id", "dt").agg(*summed(*STAGE_COUNTS), spend))
+    both = summary.unionByName(more).groupBy("user_id", "dt")
+    return _as_stored(both.agg(*summed(*STAGE_COUNTS), summed_amount()))
 
 
 def daily_funnel(summary: DataFrame, *extra: Column) -> DataFrame:

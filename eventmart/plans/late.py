@@ -1,7 +1,5 @@
 """Taking in events that missed their day's export, without reloading the day."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.scratch import Scratch, materialize
 from eventmart.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 def append_raw(warehouse: Warehouse, late: DataFrame) -> list[str]:
     """Add the valid late events to their days in the raw layer as new files; returns the days."""
@@ -58,15 +54,8 @@ def merge_user_behavior(warehouse: Warehouse, events: DataFrame, batch_id: str)
     Counts and spend are added to matching user-days and new ones are inserted; the detail layer
     is not read, and other days keep their files. A `batch_id` is only ever applied once.
     """
-    summary = warehouse.dws
-    if summary.has_applied(batch_id):
-        log.info("%s already holds batch %s", summary.name, batch_id)
-        return summary.journal.finished(batch_id)["partitions"]
-    with Scratch(warehouse.spark, "merge") as scratch:
-        additions = user_behavior(clean(events, warehouse.validity))
-        additions, days = scratch.store_with_values(additions, "dt")
-        summary.rewrite(add_user_behavior(summary.read(days), additions), days, batch_id)
-    return days
+    additions = user_behavior(clean(events, warehouse.validity))
+    return warehouse.dws.merge(additions, add_user_behavior, batch_id)
 
 
 def with_merge_action(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.functions.events import STAGE_USERS
-from eventmart.functions.money import amount, cents, purchase_amt
+from eventmart.functions.money import purchase_amt, summed_amount
 from eventmart.functions.times import date_of
 from eventmart.operators.cleaning import clean, to_raw
 from eventmart.operators.joins import join_on, side_by_side
@@ -33,8 +33,7 @@ def _stored_per_day(warehouse: Warehouse, *layers: str) -> list[DataFrame]:
 
 
 def _summary_per_day(warehouse: Warehouse) -> DataFrame:
-    spend = amount(F.sum(cents("purchase_amt"))).alias("purchase_amt")
-    return warehouse.dws.read().groupBy("dt").agg(F.count("*").alias("dws_rows"), spend)
+    return warehouse.dws.read().groupBy("dt").agg(F.count("*").alias("dws_rows"), summed_amount())
 
 
 def _funnel_users(warehouse: Warehouse) -> DataFrame:

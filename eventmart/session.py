@@ -12,6 +12,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        # Recording each expression's call site takes several more trips to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A local disk lists a few hundred day folders faster than a Spark job can start.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }

@@ -47,11 +47,11 @@ class LandingFolder:
             lines = lines.where(F.col("file_name").isin(file_names))
         return self._without_headers(lines)
 
-    def stream_records(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
         """The text records of each file once, as the files arrive."""
         reader = self.spark.readStream.schema(TEXT_RECORD).options(**self._options())
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._without_headers(reader.csv(self.path))
 
     def as_table(self, name: str) -> ExternalTable:

@@ -9,7 +9,7 @@ A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.operators.joins import join_on
 from eventmart.session import session_settings
 from eventmart.sources.files import Location
 from eventmart.sources.journal import Journal
@@ -164,7 +165,7 @@ class Table:
     ) -> None:
         """Replace stored rows by rows computed from them, so that a stop at any point loses none.
 
-        Call `recover` or `has_applied` before reading the table to compute `rows`. Any of
+        Call `recover` before reading the table to compute `rows`. Any of
         `partitions` that is left without rows is dropped. `check` sees the saved rows while the
         old files are still in place, and can raise to call the change off.
         """
@@ -185,6 +186,32 @@ class Table:
         self._publish(change_id, saved, partitions, arrange)
         aside.remove()
 
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        change_id: str | None = None,
+        moving_key: Sequence[str] = (),
+    ) -> list:
+        """Upsert: `combine(stored, changes)` becomes the contents of the touched partitions.
+
+        These are the partitions that `changes` fall in. Where a row can move between partitions,
+        name its `moving_key`, and those that hold a changed key are included. Returns the touched
+        partitions, also when `change_id` has been applied before and nothing is done.
+        """
+        self.recover()
+        if change_id and (note := self.journal.finished(change_id)):
+            log.info("%s already holds change %s", self.name, change_id)
+            return note["partitions"]
+        with Scratch(self.spark, "merge") as scratch:
+            changes, touched = scratch.store_with_values(changes, self.partition_by)
+            if moving_key:
+                matched = join_on(self.read(), changes.select(*moving_key), moving_key, "semi")
+                homes = matched.select(self.partition_by).distinct().collect()
+                touched = list({*touched, *(home for (home,) in homes)})
+            self.rewrite(combine(self.read(touched), changes), touched, change_id)
+        return touched
+
     def recover(self) -> None:
         """Complete a `rewrite` that an earlier run began, from the rows that it saved."""
         for change_id, note in self.journal.pending().items():
@@ -193,11 +220,6 @@ class Table:
             self._publish(change_id, saved, note["partitions"], None)
             log.warning("completed a stopped change of %s; %s is no longer needed", self.name, path)
 
-    def has_applied(self, change_id: str) -> bool:
-        """Whether the table holds this change, once any interrupted one has been completed."""
-        self.recover()
-        return self.journal.finished(change_id) is not None
-
     def drop_partitions(self, partitions: Iterable) -> None:
         specs = ", ".join(f"PARTITION ({self.partition_by} = {sql_text(p)})" for p in partitions)
         if specs:
