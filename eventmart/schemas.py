@@ -1,6 +1,7 @@
 """Declared schemas of the warehouse tables and of the datasets that feed them."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DecimalType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
