@@ -13,6 +13,8 @@ from eventmart.sources.scratch import Scratch, materialize
 
 # Up to this many states, the chain is a matrix of at most 8 MB and is solved directly.
 MAX_DENSE_STATES = 1000
+# Paths are followed until all longer ones together have no more than this chance.
+_NEGLIGIBLE = 1e-12
 
 _CHANCES = schemas.columns(
     category_id=schemas.BIGINT, buy_chance=schemas.DOUBLE, reach_chance=schemas.DOUBLE
@@ -20,6 +22,7 @@ _CHANCES = schemas.columns(
 
 
 def _chances_by_matrix(chain: DataFrame) -> DataFrame:
+    """The chances to reach each category and to buy from there, doubling the path length each pass."""
     steps = chain.collect()
     index = {state: no for no, state in enumerate({step.source for step in steps} - {None})}
     onward = np.zeros((len(index), len(index)))
@@ -32,17 +35,17 @@ def _chances_by_matrix(chain: DataFrame) -> DataFrame:
         elif step.bought:
             buying[index[step.source]] = step.chance
 
-    visits = np.linalg.inv(np.eye(len(index)) - onward)
-    # Tell a true zero from the noise that the inversion leaves.
-    can_buy = buying > 0
-    while (more := ~can_buy & (onward @ can_buy > 0)).any():
-        can_buy |= more
-    buy, reach = np.where(can_buy, visits @ buying, 0), opening @ visits / visits.diagonal()
+    # Unlike an inversion, adding up paths leaves an exact zero wherever there is no path.
+    visits = np.eye(len(index))
+    while onward.sum() > _NEGLIGIBLE:
+        visits, onward = visits + onward @ visits, onward @ onward
+    buy, reach = visits @ buying, opening @ visits / visits.diagonal()
     return small_frame(chain.sparkSession, zip(index, buy.tolist(), reach.tolist()), _CHANCES)
 
 
 def _chances_by_iteration(chain: DataFrame, scratch: Scratch) -> DataFrame:
-    """The same from joins: the expected visits between states, doubling the path length each time."""
+    """The same from joins, for a chain of any size."""
+
     def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
         through = first.toDF("source", "via", "before").join(second.toDF("via", "target", "after"), "via")
         return through.selectExpr("source", "target", "before * after AS chance")
@@ -53,7 +56,7 @@ def _chances_by_iteration(chain: DataFrame, scratch: Scratch) -> DataFrame:
     steps = chain.select("source", "target", "chance")
     visits = steps.dropna(subset="source").selectExpr("source", "source AS target", "1D AS chance")
     visits, far, still_browsing = visits.distinct(), steps.dropna(), 1.0
-    while still_browsing > 1e-12:
+    while still_browsing > _NEGLIGIBLE:
         visits = scratch.store(added_up(visits.union(followed_by(far, visits))))
         far, seen = scratch.store_measured(added_up(followed_by(far, far)), left=F.sum("chance"))
         still_browsing = seen["left"] or 0.0

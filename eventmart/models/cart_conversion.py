@@ -15,7 +15,7 @@ from eventmart.functions.events import (
     stage_counts,
 )
 from eventmart.functions.times import date_of
-from eventmart.models import classifier
+from eventmart.models.classifier import Classifier, quality
 from eventmart.models.propensity import user_days
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, total
@@ -82,11 +82,11 @@ def carted_items(detail: DataFrame, cutoff: date) -> DataFrame:
 def cart_conversion(detail: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the carts before `cutoff`, and score those from then on.
 
-    The model is saved at `model_path`, which must not exist yet.
+    The model is saved as JSON at `model_path`, which must not exist yet.
     """
     items = materialize(carted_items(detail, cutoff))
-    model = classifier.fit(items.where("is_history"), list(FEATURES), "converted")
-    model.save(model_path)
-    scored = classifier.with_score(model, items.where("NOT is_history"))
-    log.info("cart conversion from %s on: %s", cutoff, classifier.quality(scored, "converted"))
+    model = Classifier.fit(items.where("is_history"), list(FEATURES), "converted")
+    model.save(detail.sparkSession, model_path)
+    scored = model.with_score(items.where("NOT is_history"))
+    log.info("cart conversion from %s on: %s", cutoff, quality(scored, "converted"))
     return scored.select(*ITEM, "cart_ts", "converted", "score")

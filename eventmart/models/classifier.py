@@ -1,43 +1,56 @@
 """Logistic regression on named columns, and the measures of how well it predicts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.sources.files import Location
+
 # No outcome is certain: scores keep this far from 0 and from 1.
 _MARGIN = 1e-6
 _SCORE_BINS = 1000
 
 
-def fit(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
-    """Learn the chance of the boolean column `outcome`."""
-    weighted = examples.select(
-        *(F.col(name).cast("double") for name in features),
-        F.col(outcome).cast("double").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
-    # Half an example of each outcome keeps the fit defined when history holds one or neither.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0) for _ in features), F.col("id").cast("double"), F.lit(0.5)
-    )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(weighted.union(prior))
-
-
-def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The rows with the predicted chance as `score`, strictly between 0 and 1."""
-    chance = vector_to_array("probability")[1]
-    score = F.least(F.greatest(chance, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
-    return model.transform(rows).select(*rows.columns, score.alias("score"))
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model. It scores as a plain column expression, in batches and streams alike."""
+
+    intercept: float
+    coefficients: dict[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "Classifier":
+        """Learn the chance of the boolean column `outcome`."""
+        weighted = examples.select(
+            F.array(*(F.col(name).cast("double") for name in features)).alias("features"),
+            F.col(outcome).cast("double").alias("label"),
+            F.lit(1.0).alias("weight"),
+        )
+        # Half an example of each outcome keeps the fit defined when history lacks one of them.
+        prior = examples.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
+        )
+        training = weighted.union(prior).withColumn("features", array_to_vector("features"))
+        model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5).fit(training)
+        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """The rows with the predicted chance as `score`, strictly between 0 and 1."""
+        terms = (F.col(name).cast("double") * weight for name, weight in self.coefficients.items())
+        chance = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        score = F.least(F.greatest(chance, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+        return rows.withColumn("score", score)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Location(spark, path).write_json(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        return cls(**Location(spark, path).read_json())
 
 
 @dataclass(frozen=True)

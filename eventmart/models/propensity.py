@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import stage_counts
 from eventmart.functions.times import date_of
-from eventmart.models import classifier
+from eventmart.models.classifier import Classifier, quality
 from eventmart.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -55,15 +55,15 @@ def purchase_propensity(
     """Score every user known before `cutoff` for a purchase in the `horizon_days` from then on.
 
     The model learns by moving the cutoff back one horizon, so that its outcomes too lie within
-    history. It is saved at `model_path`, which must not exist yet.
+    history. It is saved as JSON at `model_path`, which must not exist yet.
     """
     with Scratch(detail.sparkSession, "propensity") as scratch:
         days = scratch.store(user_days(detail))
         history = days.where(F.col("day") < cutoff.isoformat())
         examples = users_as_of(history, cutoff - timedelta(horizon_days), horizon_days)
-        model = classifier.fit(examples, FEATURES, "bought")
-        model.save(model_path)
-        scored = classifier.with_score(model, users_as_of(days, cutoff, horizon_days))
+        model = Classifier.fit(examples, FEATURES, "bought")
+        model.save(detail.sparkSession, model_path)
+        scored = model.with_score(users_as_of(days, cutoff, horizon_days))
         scored = materialize(scored.select("user_id", "past_purchases", "bought", "score"))
-    log.info("purchase propensity from %s on: %s", cutoff, classifier.quality(scored, "bought"))
+    log.info("purchase propensity from %s on: %s", cutoff, quality(scored, "bought"))
     return scored

@@ -18,13 +18,13 @@ def _model_path(spark: SparkSession, name: str) -> str:
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each user's chance of buying in the two weeks from the cutoff, and whether they did."""
-    path = _model_path(spark, "purchase_propensity")
+    path = _model_path(spark, "purchase_propensity.json")
     return propensity.purchase_propensity(detail_archive(spark, data_dir), cutoff, path)
 
 
 def cart_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that each cart from the cutoff on ends in a purchase, and whether it did."""
-    path = _model_path(spark, "cart_conversion")
+    path = _model_path(spark, "cart_conversion.json")
     return cart_conversion.cart_conversion(detail_archive(spark, data_dir), cutoff, path)
 
 

@@ -10,7 +10,6 @@ The shares are counted from views, carts and purchases. The weights of the parts
 which the last days of history are most likely, given the days before them.
 """
 
-import json
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -164,13 +163,13 @@ class TasteModel:
         folder = Location(self.products.sparkSession, path)
         self.products.write.parquet((folder / "products").path)
         self.interests.write.parquet((folder / "interests").path)
-        (folder / "weights.json").write_text(json.dumps(self.weights))
+        (folder / "weights.json").write_json(self.weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
         folder = Location(spark, path)
         tables = (spark.read.parquet((folder / name).path) for name in ("products", "interests"))
-        return cls(*tables, tuple(json.loads((folder / "weights.json").read_text())))
+        return cls(*tables, tuple((folder / "weights.json").read_json()))
 
 
 def hits(model: TasteModel, recommended: DataFrame, later: DataFrame, k: int = 10) -> dict[str, int]:

@@ -1,9 +1,9 @@
 """Segments of shoppers, by k-means on how much they browse, cart and buy."""
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +41,11 @@ class Segmentation:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Location(spark, path).write_text(json.dumps(asdict(self)))
+        Location(spark, path).write_json(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
-        return cls(**json.loads(Location(spark, path).read_text()))
+        return cls(**Location(spark, path).read_json())
 
 
 def user_measures(detail: DataFrame) -> DataFrame:
@@ -65,21 +65,22 @@ def fit(users: DataFrame, k: int = 5) -> Segmentation:
     means, scales = users.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
     scaling = Segmentation([mean or 0.0 for mean in means], scales, [])
     with Scratch(users.sparkSession, "segments") as scratch:
-        distinct = users.groupBy(*MEASURES).count().select(scaling.point().alias("features"), "count")
+        distinct = users.groupBy(*MEASURES).count().withColumn("features", scaling.point())
         points, seen = scratch.store_measured(distinct, points=F.count("*"))
-        if seen["points"] <= k:
-            centres = [row.features for row in points.collect()]
-        else:
-            centres = _k_means(points, k)
-    return Segmentation(scaling.means, scales, sorted(centres, key=sum))
+        if seen["points"] > k:
+            return _k_means(points, scaling, k)
+        return replace(scaling, centres=sorted((row.features for row in points.collect()), key=sum))
 
 
-def _k_means(points: DataFrame, k: int) -> list[list[float]]:
+def _k_means(points: DataFrame, scaling: Segmentation, k: int) -> Segmentation:
     """An unlucky start can leave a cluster without points; another seed is then tried."""
+    training = points.select(array_to_vector("features").alias("features"), "count")
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, weightCol="count", seed=seed, maxIter=200, tol=1e-3).fit(points)
-        if all(model.summary.clusterSizes):
-            return [centre.tolist() for centre in model.clusterCenters()]
+        model = KMeans(k=k, weightCol="count", seed=seed, maxIter=200, tol=1e-3).fit(training)
+        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+        segmentation = replace(scaling, centres=centres)
+        if segmentation.assign(points).select("segment").distinct().count() == k:
+            return segmentation
     raise RuntimeError(f"no start out of {_MAX_STARTS} gave {k} segments")
 
 

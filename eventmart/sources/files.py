@@ -1,7 +1,10 @@
 """Paths on whichever file system Spark itself reads and writes: local, HDFS or an object store."""
 
+import json
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -53,16 +56,11 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_text(self, text: str) -> None:
-        stream = self._system.create(self._handle, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def read_text(self) -> str:
-        stream = self._system.open(self._handle)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def write_json(self, value: Any) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._system.create(self._handle, False)) as stream:
+            stream.write(json.dumps(value).encode())
+
+    def read_json(self) -> Any:
+        with closing(self._system.open(self._handle)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))

@@ -1,6 +1,5 @@
 """A lasting record of the changes made to one table."""
 
-import json
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -22,12 +21,12 @@ class Journal:
     def finished(self, change_id: str) -> dict | None:
         """The note of a change that is complete, else None."""
         note = self._note("done", change_id)
-        return json.loads(note.read_text()) if note.exists() else None
+        return note.read_json() if note.exists() else None
 
     def pending(self) -> dict[str, dict]:
         """The notes of the changes that were begun and never finished, by change id."""
         return {
-            unquote(note.name.removeprefix(_PREFIX)): json.loads(note.read_text())
+            unquote(note.name.removeprefix(_PREFIX)): note.read_json()
             for note in (self.folder / "pending").children()
         }
 
@@ -51,5 +50,5 @@ class Journal:
 
     def _write(self, note: Location, details: dict) -> None:
         draft = self.folder / f"draft-{uuid4().hex}"
-        draft.write_text(json.dumps(details))
+        draft.write_json(details)
         draft.move_to(note)

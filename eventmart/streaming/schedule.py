@@ -1,6 +1,5 @@
 """When a streaming job runs, and where it remembers how far it has come."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -45,6 +44,6 @@ class Schedule:
         metadata = Location(stream.sparkSession, self.checkpoint) / "metadata"
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            apply(Batch(rows, json.loads(metadata.read_text())["id"], number))
+            apply(Batch(rows, metadata.read_json()["id"], number))
 
         return self.writer(stream, mode).foreachBatch(on_batch).start()
