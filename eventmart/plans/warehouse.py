@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from eventmart import schemas
 from eventmart.operators.cleaning import Validity
 from eventmart.sources.files import Location
-from eventmart.sources.scratch import Scratch
+from eventmart.sources.scratch import Scratch, at_scope_exit
 from eventmart.sources.tables import Buckets, Table, sql_text
 
 log = logging.getLogger(__name__)
@@ -80,6 +80,7 @@ class Warehouse:
 
     def attach(self) -> "Warehouse":
         """Enter the layers found under the root in the catalog, which may have started empty."""
+        self._own_databases()
         stored = [layer for layer, table in self.tables.items() if table.data.exists()]
         return self.setup(*stored) if stored else self
 
@@ -99,7 +100,7 @@ class Warehouse:
 
     def reset(self, dry_run: bool = False) -> list[str]:
         """Empty the five tables and keep their definitions. Returns the actions."""
-        self._existing_databases()
+        self._own_databases()
         actions = {}
         for layer, table in self.tables.items():
             if not table.exists():
@@ -114,7 +115,7 @@ class Warehouse:
         """Drop the databases with their tables. Landed files stay. Returns the actions."""
         actions = {
             f"drop database {database}": partial(self.spark.sql, f"DROP DATABASE {database} CASCADE")
-            for database in self._existing_databases()
+            for database in self._own_databases()
         }
         return _perform(actions, dry_run)
 
@@ -134,7 +135,8 @@ class Warehouse:
             raise ValueError(f"database {database} is at {found}, outside this warehouse")
         return True
 
-    def _existing_databases(self) -> list[str]:
+    def _own_databases(self) -> list[str]:
+        """The warehouse's databases that exist. Raises if one of the names is someone else's."""
         return [db for db in dict.fromkeys(map(self.database, LAYERS)) if self._has_database(db)]
 
     def _detach_staging(self) -> None:
@@ -158,4 +160,5 @@ def scratch_warehouse(
     """A newly named warehouse in the shared scratch space, with just the given layers set up."""
     root = Scratch(spark, "warehouse").folder.path
     warehouse = Warehouse(spark, root, f"shop_{uuid4().hex[:12]}", layout)
+    at_scope_exit(warehouse.teardown)
     return warehouse.setup(*layers) if layers else warehouse

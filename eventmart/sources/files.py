@@ -24,43 +24,44 @@ class Location:
         return self.path.rstrip("/").rpartition("/")[2]
 
     @cached_property
-    def _handle(self):
+    def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _system(self):
-        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> "Location":
         """The same place as an absolute path with its scheme."""
-        return Location(self.spark, self._system.makeQualified(self._handle).toString())
+        return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
     def exists(self) -> bool:
-        return self._system.exists(self._handle)
+        return self.file_system.exists(self.hadoop_path)
 
     def make_folder(self) -> None:
-        self._system.mkdirs(self._handle)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def children(self) -> list["Location"]:
         """The folder's entries in name order, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
+        entries = self.file_system.listStatus(self.hadoop_path)
+        names = (entry.getPath().getName() for entry in entries)
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def move_to(self, target: "Location") -> None:
         """Rename to a place that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._system.mkdirs(target._handle.getParent())
-        if not self._system.rename(self._handle, target._handle):
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_json(self, value: Any) -> None:
         """Write a small file, which must not exist yet."""
-        with closing(self._system.create(self._handle, False)) as stream:
+        with closing(self.file_system.create(self.hadoop_path, False)) as stream:
             stream.write(json.dumps(value).encode())
 
     def read_json(self) -> Any:
-        with closing(self._system.open(self._handle)) as stream:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.sources.files import Location
-from eventmart.sources.records import FINISHED_SUFFIX, HEADER_WORD, TEXT_RECORD, CsvDialect
+from eventmart.sources.records import FINISHED_SUFFIX, TEXT_RECORD, CsvDialect, split_records
 from eventmart.sources.scratch import Scratch
 from eventmart.sources.tables import ExternalTable
 
 _FILE_SEARCH = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "recursiveFileLookup": "true"}
+# Unlike the text reader, the CSV reader can skip each file's first line. Without quotes, and with
+# a separator that no line can contain, it hands over the other lines whole.
+_BODY_LINES = {"header": "true", "sep": "\r\r", "quote": "", **_FILE_SEARCH}
+_LINE = schemas.columns(line=schemas.TEXT)
 
 
 def _decoded(uri_part: str) -> Column:
@@ -24,35 +28,42 @@ def _decoded(uri_part: str) -> Column:
     return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))
 
 
+def _file_name() -> Column:
+    return _decoded("_metadata.file_name").alias("file_name")
+
+
 @dataclass(frozen=True)
 class LandingFolder:
+    """The finished CSV files anywhere under `path`."""
+
     spark: SparkSession
     path: str
     dialect: CsvDialect = CsvDialect()
 
     def file_names(self) -> list[str]:
         """The names of the finished files."""
-        return sorted({unquote(uri.rpartition("/")[2]) for uri in self._scan().inputFiles()})
+        return sorted({unquote(uri.rpartition("/")[2]) for uri in self._body().inputFiles()})
 
     def text_fields(self) -> DataFrame:
         """`file_name` and nine strings for every line but each file's first and the blank ones."""
-        return self._scan().select("file_name", *schemas.EVENT_FIELDS)
+        lines = self.spark.read.schema(TEXT_RECORD).options(**self._options()).csv(self.path)
+        return lines.select(_file_name(), *schemas.EVENT_FIELDS)
 
     def records(self, file_names: list[str] | None = None) -> DataFrame:
-        """The text records of the named files, or of all, each with its `file_name`."""
-        lines = self._scan()
+        """The text records of the named files, or of all, each with its `file_name` and `line`."""
+        lines = self._body().select(_file_name(), "line")
         if file_names is not None:
             if missing := set(file_names) - set(self.file_names()):
                 raise FileNotFoundError(f"not in {self.path}: {', '.join(sorted(missing))}")
             lines = lines.where(F.col("file_name").isin(file_names))
-        return self._without_headers(lines)
+        return split_records(lines, self.dialect)
 
     def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
         """The text records of each file once, as the files arrive."""
-        reader = self.spark.readStream.schema(TEXT_RECORD).options(**self._options())
+        reader = self.spark.readStream.schema(_LINE).options(**_BODY_LINES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._without_headers(reader.csv(self.path))
+        return split_records(reader.csv(self.path), self.dialect)
 
     def as_table(self, name: str) -> ExternalTable:
         """The definition of a catalog table that shows the files as nine text columns."""
@@ -94,15 +105,8 @@ class LandingFolder:
     def _options(self) -> dict[str, str]:
         return {"header": "true", **_FILE_SEARCH, **self.dialect.options()}
 
-    def _scan(self) -> DataFrame:
-        lines = self.spark.read.schema(TEXT_RECORD).options(**self._options()).csv(self.path)
-        return lines.withColumn("file_name", _decoded("_metadata.file_name"))
-
-    def _without_headers(self, lines: DataFrame) -> DataFrame:
-        """Exports that were glued together repeat the header in mid-file."""
-        sep = self.dialect.separator
-        opening = F.coalesce("misshapen_line", F.concat("event_time", F.lit(sep)), F.lit(""))
-        return lines.where(~opening.startswith(HEADER_WORD + sep))
+    def _body(self) -> DataFrame:
+        return self.spark.read.schema(_LINE).options(**_BODY_LINES).csv(self.path)
 
 
 def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 250_000) -> None:

@@ -54,18 +54,31 @@ def is_finished_file() -> Column:
     return F.col("file_name").endswith(FINISHED_SUFFIX)
 
 
+def _holds_record(dialect: CsvDialect) -> Column:
+    """Exports that were glued together repeat the header in mid-file."""
+    line = F.col("line")
+    return (line != "") & ~line.startswith(HEADER_WORD + dialect.separator)
+
+
+def _is_in_body() -> Column:
+    return is_finished_file() & (F.col("line_no") != 1)
+
+
 def is_record_line(dialect: CsvDialect = CsvDialect()) -> Column:
     """Over numbered lines: true for all but headers, empty lines and unfinished files."""
-    line = F.col("line")
-    is_header = (F.col("line_no") == 1) | line.startswith(HEADER_WORD + dialect.separator)
-    return is_finished_file() & ~is_header & (line != "")
+    return _is_in_body() & _holds_record(dialect)
 
 
-def parse_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """The text records among numbered lines, each beside its `file_name`, `line_no` and `line`."""
+def split_records(body: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """Add the text record to each `line` that holds one, and leave out the other lines."""
     fields = F.from_csv("line", TEXT_RECORD.simpleString(), dialect.options())
     # As a generator, the parse happens once instead of being copied into every later filter.
-    return lines.where(is_record_line(dialect)).select("*", F.inline(F.array(fields)))
+    return body.where(_holds_record(dialect)).select("*", F.inline(F.array(fields)))
+
+
+def parse_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """The text records among numbered lines, each beside its `file_name`, `line_no` and `line`."""
+    return split_records(lines.where(_is_in_body()), dialect)
 
 
 def as_number(field: str) -> Column:

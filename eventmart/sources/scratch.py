@@ -7,6 +7,9 @@ Spark knows their real size when it decides whether one of them is small enough
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from eventmart.sources.files import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The configured shared folder. Only a local session may do without one."""
@@ -29,12 +34,31 @@ def shared_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On exit, remove the scratch folders that were made inside the block.
+
+    A job's result may be a scan of such a folder, so it has to be used up within the block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
+def at_scope_exit(action: Callable[[], object]) -> None:
+    """Have the enclosing `scratch_scope`, if there is one, call `action` when it ends."""
+    if cleanup := _scope.get():
+        cleanup.callback(action)
+
+
 class Scratch:
     """A newly named folder of one's own. As a context manager, it is removed on exit."""
 
     def __init__(self, spark: SparkSession, purpose: str, parent: Location | None = None):
         self.spark = spark
         self.folder = (parent or shared_root(spark)) / f"{purpose}-{uuid4().hex}"
+        if parent is None:
+            at_scope_exit(self.remove)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -43,7 +67,7 @@ class Scratch:
         self.remove()
 
     def remove(self) -> None:
-        self.folder._system.delete(self.folder._handle, True)
+        self.folder.file_system.delete(self.folder.hadoop_path, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return a scan of the result."""
