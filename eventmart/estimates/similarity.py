@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_view
@@ -14,29 +14,36 @@ from eventmart.sources.scratch import Scratch, materialize
 _RING = 16
 # How many buckets a pair right at the threshold shares on average. It shares none 2% of the time.
 _EXPECTED_COLLISIONS = 4.5
+_CRAWLER_PRODUCTS = 1000
 
 
-def _signatures(audiences: DataFrame, rings: int, min_users: int) -> DataFrame:
+def _crawlers(audiences: DataFrame, most: int) -> list[int]:
+    """Up to `most` users who have viewed more products than a person does, the busiest first."""
+    users = audiences.groupBy("user_id").count().where(F.col("count") > _CRAWLER_PRODUCTS)
+    return [row.user_id for row in users.orderBy(F.desc("count"), "user_id").limit(most).collect()]
+
+
+def _signatures(audiences: DataFrame, rings: int, min_users: int, crawlers: list[int]) -> DataFrame:
     """Each large enough product's `users`, its `minima` under every hash, and its `buckets`.
 
     A bucket is named by the winners of two neighbouring hashes, and only if they are different
-    users. A crawler that has seen every product therefore brings no two of them together.
+    users and not both `crawlers`. Having seen every product thus brings no two of them together.
     """
+
+    def bucket(one: Column, no: Column) -> Column:
+        other = F.col("winners")[(no + 1) % _RING]
+        is_telling = (one != other) & ~(one.isin(crawlers) & other.isin(crawlers))
+        return F.when(is_telling, F.xxhash64("ring", no, one, other))
+
     winners = ", ".join(f"min_by(user_id, xxhash64(seed, {no}))" for no in range(_RING))
-    following = f"winners[(i + 1) % {_RING}]"
+    minima = F.transform("winners", lambda user, no: F.hash("ring", no, user))
     return (
         audiences.withColumn("ring", F.explode(F.lit(list(range(rings)))))
         .withColumn("seed", F.xxhash64("user_id", "ring"))
         .groupBy("product_id", "ring")
         .agg(F.count("*").alias("users"), F.expr(f"array({winners})").alias("winners"))
         .where(F.col("users") >= min_users)
-        .selectExpr(
-            "product_id",
-            "users",
-            "transform(winners, (id, i) -> hash(ring, i, id)) AS minima",
-            f"transform(winners, (id, i) -> if(id = {following}, NULL, "
-            f"xxhash64(ring, i, id, {following}))) AS buckets",
-        )
+        .withColumns({"minima": minima, "buckets": F.transform("winners", bucket)})
         .groupBy("product_id", "users")
         .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("minima", "buckets")))
     )
@@ -75,7 +82,9 @@ def similar_products(detail: DataFrame, threshold: float = 0.25, min_users: int
     with Scratch(detail.sparkSession, "similarity") as scratch:
         views = detail.where(is_view() & F.col("product_id").isNotNull())
         audiences = scratch.store(views.select("product_id", "user_id").distinct())
-        signatures = scratch.store(_signatures(audiences, rings, min_users))
+        # A similar pair shares more users than this, so one of them can still name a bucket.
+        crawlers = _crawlers(audiences, most=fewest_shared - 1)
+        signatures = scratch.store(_signatures(audiences, rings, min_users, crawlers))
         pairs = scratch.store(_candidates(signatures, rings * _RING, threshold))
 
         # Walk through the smaller audience of each pair and look its users up in the larger.

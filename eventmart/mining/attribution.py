@@ -83,7 +83,7 @@ def category_attribution(detail: DataFrame, max_dense_states: int = MAX_DENSE_ST
     source, target = F.col("source"), F.col("target")
     buyers = detail.where(is_purchase() & has_session()).select(*SESSION).distinct()
     with Scratch(detail.sparkSession, "attribution") as scratch:
-        steps = scratch.store(view_steps(detail, "category_id").where(~source.eqNullSafe(target)))
+        steps = scratch.store(view_steps(detail, "category_id"))
         inner, last = steps.where(target.isNotNull()), steps.where(target.isNull())
         endings = last.join(buyers.withColumn("bought", F.lit(True)), list(SESSION), "left")
         counts, paths = scratch.store_measured(

@@ -1,9 +1,10 @@
 """Whether a product that has just been carted will be bought in the same session."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import (
@@ -19,6 +20,7 @@ from eventmart.models.classifier import Classifier, quality
 from eventmart.models.propensity import user_days
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, total
+from eventmart.operators.skew import hot_keys
 from eventmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,21 @@ FEATURES = {
 }
 
 
+def _earlier_counts(rows: DataFrame, keys: Sequence[str], order: str, prefix: str) -> DataFrame:
+    """Add the stage counts of the key's rows before each row."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"{prefix}_{name}": F.sum(name).over(so_far) - F.col(name) for name in STAGE_COUNTS}
+    return rows.withColumns(sums)
+
+
+def _session_so_far(events: DataFrame, hot: Column) -> DataFrame:
+    """For each second of each session, the session's stage counts before it."""
+    seconds = events.groupBy(*SESSION, F.col("event_ts").alias("cart_ts")).agg(*stage_counts())
+    sums = {f"session_{name}": total(name) for name in STAGE_COUNTS}
+    busy = fold_around(seconds.where(hot), SESSION, date_of("cart_ts"), ["cart_ts"], before=sums)
+    return _earlier_counts(seconds.where(~hot), SESSION, "cart_ts", "session").unionByName(busy)
+
+
 def carted_items(detail: DataFrame, cutoff: date) -> DataFrame:
     """Each session's carted products with `cart_ts`, `converted`, and the `FEATURES` at that time.
 
@@ -56,6 +73,7 @@ def carted_items(detail: DataFrame, cutoff: date) -> DataFrame:
             F.max(F.when(is_purchase() & (time < limit), time)).alias("known_purchase"),
         )
         .select("*", "cart.*")
+        .dropna(subset="cart_ts")
         .select(
             *ITEM,
             "cart_ts",
@@ -66,14 +84,11 @@ def carted_items(detail: DataFrame, cutoff: date) -> DataFrame:
         )
     )
 
-    seconds = events.groupBy(*SESSION, time.alias("cart_ts")).agg(*stage_counts())
-    so_far = {f"session_{name}": total(name) for name in STAGE_COUNTS}
-    in_session = fold_around(seconds, SESSION, date_of("cart_ts"), ["cart_ts"], before=so_far)
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    on_earlier_days = user_days(events).withColumns(
-        {f"user_{name}": F.sum(name).over(earlier) - F.col(name) for name in STAGE_COUNTS}
-    )
-    for context, keys in ((in_session, [*SESSION, "cart_ts"]), (on_earlier_days, ["user_id", "day"])):
+    contexts = {
+        (*SESSION, "cart_ts"): _session_so_far(events, hot_keys(detail, "user_id")),
+        ("user_id", "day"): _earlier_counts(user_days(events), ["user_id"], "day", "user"),
+    }
+    for keys, context in contexts.items():
         items = join_on(items, context.where(F.col("cart_cnt") > 0).drop(*STAGE_COUNTS), keys)
     features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
     return items.selectExpr(*ITEM, "cart_ts", "converted", "is_history", *features)

@@ -88,15 +88,18 @@ class TasteModel:
                 (F.log1p("view_cnt") + 2 * F.log1p("cart_cnt") + bought).alias("interest"),
             )
         )
-        products = pairs.groupBy("product_id").agg(
-            F.coalesce(F.max("category"), F.lit(-1)).alias("category"),
-            F.sum("bought").alias("buyers"),
-            F.sum(1 + _BUYER_WEIGHT * F.col("bought")).alias("fans"),
+        products, seen = scratch.store_measured(
+            pairs.groupBy("product_id").agg(
+                F.coalesce(F.max("category"), F.lit(-1)).alias("category"),
+                F.sum("bought").alias("buyers"),
+                F.sum(1 + _BUYER_WEIGHT * F.col("bought")).alias("fans"),
+            ),
+            fans=F.sum("fans"),
         )
         categories = products.groupBy("category").agg(F.sum("fans").alias("category_fans"))
         products = join_on(products, categories, ["category"]).select(
             *products.columns,
-            (F.col("fans") / products.agg(F.sum("fans")).scalar()).alias("overall"),
+            (F.col("fans") / (seen["fans"] or 1)).alias("overall"),
             (F.col("fans") / F.col("category_fans")).alias("in_category"),
         )
         users = pairs.groupBy("user_id").agg((F.sum("interest") + _PRIOR_INTEREST).alias("all"))

@@ -1,15 +1,15 @@
 """A vector for each product, learned from which products are viewed one after the other.
 
 Skip-gram training in effect factorises a matrix of co-occurrences, but MLlib's Word2Vec keeps all
-its vectors on one machine. Here the matrix is factorised by randomised subspace iteration (Halko,
-Martinsson and Tropp, 2011), in which every step is a join and a sum.
+its vectors on one machine. Here a random projection of that matrix's powers takes its place (Chen
+et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019), in which
+every step is a join and a sum.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.mining.browsing import product_links
+from eventmart.mining.browsing import product_categories, product_links
 from eventmart.operators.joins import join_on
 from eventmart.sources.scratch import Scratch, materialize
 
@@ -31,52 +31,55 @@ def _normalised(links: DataFrame) -> DataFrame:
     )
 
 
-def _whitened(vectors: DataFrame, size: int) -> DataFrame:
-    """Give all directions equal spread, so that popularity alone does not set them, and unit length."""
-    sums = ", ".join(f"sum(col * vector[{axis}])" for axis in range(size))
-    rows = vectors.select("vector", F.posexplode("vector")).groupBy("pos").agg(F.expr(f"array({sums})"))
-    gram = np.array([row for _, row in sorted(rows.collect())] or np.eye(size))
-    spread, axes = np.linalg.eigh(gram)
-    turn = (axes / np.sqrt(spread + 1e-6 * spread.max())).T
-    matrix = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in turn.tolist())
-    turned = f"transform(array({matrix}), axis -> {_dot('axis', 'vector')})"
+def _dot(left: list[str], right: list[str]) -> str:
+    return " + ".join(f"{x} * {y}" for x, y in zip(left, right))
+
+
+def _projected(matrix: DataFrame, axes: list[str], steps: int) -> DataFrame:
+    """Each `product_id` with a unit vector, one column per axis, mixed over `steps` links."""
+    # The random start needs no table: each product's signs follow from a hash of its id.
+    signs = (f"sign(xxhash64(target, {no})) AS {axis}" for no, axis in enumerate(axes))
+    incoming = matrix.selectExpr("*", *signs)
+    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    for _ in range(steps - 1):
+        mixed = incoming.groupBy(F.col("source").alias("target")).agg(*sums)
+        incoming = join_on(matrix, mixed, ["target"])
     return (
-        vectors.selectExpr("product_id", f"{turned} AS turned")
-        .selectExpr("product_id", "turned", f"sqrt({_dot('turned', 'turned')}) AS length")
-        .selectExpr("product_id", "transform(turned, x -> float(x / length)) AS vector")
+        incoming.groupBy(F.col("source").alias("product_id"))
+        .agg(*sums)
+        .withColumn("length", F.sqrt(F.expr(_dot(axes, axes))))
+        .selectExpr("product_id", *(f"float({axis} / length) AS {axis}" for axis in axes))
     )
 
 
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+def _substitutes(matrix: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    theirs = {name: f"other_{name}" for name in vectors.columns}
+    pairs = matrix.where("source != target").toDF("product_id", "other_product_id", "weight")
+    candidate = F.struct(
+        (F.col("category_id") == F.col("other_category_id")).eqNullSafe(True),
+        F.expr(_dot(axes, [theirs[axis] for axis in axes])).cast("double").alias("similarity"),
+        F.col("other_product_id").alias("substitute_id"),
+    )
+    return (
+        pairs.join(vectors, "product_id")
+        .join(vectors.withColumnsRenamed(theirs), "other_product_id")
+        .select("product_id", candidate.alias("candidate"))
+        .groupBy("product_id")
+        .agg(F.max("candidate").alias("best"))
+        .select("product_id", "best.substitute_id", "best.similarity")
+    )
 
 
-def product_vectors(detail: DataFrame, size: int = 32, steps: int = 4) -> DataFrame:
+def product_vectors(detail: DataFrame, size: int = 32, steps: int = 3) -> DataFrame:
     """A unit `vector` for each product that users moved to or from, and its best substitute.
 
-    Products that are browsed in the same company get vectors that point the same way. The
-    `substitute_id` is the product with the highest cosine `similarity` among those viewed next to it.
+    The `substitute_id` has the highest cosine `similarity` among the products viewed next to it.
+    Those of its own category come first, since a close product of another is often an accessory.
     """
+    axes = [f"x{no}" for no in range(size)]
     with Scratch(detail.sparkSession, "vectors") as scratch:
         matrix = scratch.store(_normalised(scratch.store(product_links(detail))))
-        # The random start needs no table: each product's signs follow from a hash of its id.
-        neighbour = [f"sign(xxhash64(target, {axis}))" for axis in range(size)]
-        incoming = matrix
-        for _ in range(steps):
-            sums = ", ".join(f"sum(weight * {value})" for value in neighbour)
-            vectors = incoming.groupBy("source").agg(F.expr(f"array({sums})"))
-            incoming = join_on(matrix, vectors.toDF("target", "vector"), ["target"])
-            neighbour = [f"vector[{axis}]" for axis in range(size)]
-        vectors = scratch.store(_whitened(scratch.store(vectors.toDF("product_id", "vector")), size))
-
-        cosine = " + ".join(f"double(vector[{axis}]) * other[{axis}]" for axis in range(size))
-        pairs = matrix.where("source != target").toDF("product_id", "substitute_id", "weight")
-        nearest = (
-            pairs.join(vectors, "product_id")
-            .join(vectors.toDF("substitute_id", "other"), "substitute_id")
-            .selectExpr("product_id", f"struct({cosine} AS similarity, substitute_id) AS candidate")
-            .groupBy("product_id")
-            .agg(F.max("candidate").alias("best"))
-            .select("product_id", "best.substitute_id", "best.similarity")
-        )
-        return materialize(vectors.join(nearest, "product_id"))
+        vectors = _projected(matrix, axes, steps).join(product_categories(detail), "product_id")
+        vectors = scratch.store(vectors)
+        packed = vectors.select("product_id", F.array(*axes).alias("vector"))
+        return materialize(packed.join(_substitutes(matrix, vectors, axes), "product_id"))

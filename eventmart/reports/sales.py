@@ -9,6 +9,7 @@ from eventmart.functions.money import amount, purchase_cents
 from eventmart.functions.times import date_of
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, highest, ladder, lowest, total
+from eventmart.operators.skew import hot_keys
 from eventmart.sources.scratch import materialize
 
 
@@ -118,33 +119,40 @@ def product_abc_classes(detail: DataFrame, a_percent: int = 80, b_percent: int =
     )
 
 
-def product_price_history(detail: DataFrame) -> DataFrame:
-    """Each product's prices as numbered versions, each valid until the next one starts.
-
-    Where events of the same second disagree, the highest price holds. Windows cover one day of
-    one product, which bounds them to a row per second even for a best seller.
-    """
-    product, order = ["product_id"], ["valid_from"]
-    day = date_of("valid_from")
-    instants = (
-        detail.where(F.col("price") > 0)
-        .dropna(subset=["product_id", "event_ts"])
-        .groupBy("product_id", F.col("event_ts").alias("valid_from"))
-        .agg(F.max("price").alias("price"))
+def _versions(prices: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("product_id").orderBy("valid_from", F.desc("price"))
+    # Keep the first row of each instant, and then the first instant of each price.
+    for name in ("valid_from", "price"):
+        is_repeat = F.col(name).eqNullSafe(F.lag(name).over(in_time))
+        prices = prices.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
+    return prices.select(
+        "product_id",
+        F.row_number().over(in_time).alias("version_no"),
+        "price",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
     )
+
+
+def _versions_in_blocks(prices: DataFrame) -> DataFrame:
+    """The same for hot products. A window covers one day, with one row for each second at most."""
+    by_day = (["product_id"], date_of("valid_from"), ["valid_from"])
+    instants = prices.groupBy("product_id", "valid_from").agg(F.max("price").alias("price"))
     previous = {"previous": highest(F.struct("valid_from", "price"))}
-    changes = materialize(
-        fold_around(instants, product, day, order, before=previous)
-        .where(~F.col("price").eqNullSafe(F.col("previous.price")))
-        .drop("previous")
-    )
-    versions = fold_around(
-        changes,
-        product,
-        day,
-        order,
-        before={"earlier": total(F.lit(1))},
-        after={"valid_to": lowest("valid_from")},
-    )
+    is_repeat = F.col("price").eqNullSafe(F.col("previous.price"))
+    changes = fold_around(instants, *by_day, before=previous).where(~is_repeat).drop("previous")
+    earlier, following = {"earlier": total(F.lit(1))}, {"valid_to": lowest("valid_from")}
+    versions = fold_around(changes, *by_day, before=earlier, after=following)
     version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
     return versions.select("product_id", version_no, "price", "valid_from", "valid_to")
+
+
+def product_price_history(detail: DataFrame) -> DataFrame:
+    """Each product's prices as numbered versions, each valid until the next one starts.
+
+    Where events of the same second disagree, the highest price holds.
+    """
+    prices = detail.select("product_id", F.col("event_ts").alias("valid_from"), "price")
+    prices = prices.dropna().where(F.col("price") > 0)
+    hot = hot_keys(prices, "product_id")
+    return _versions(prices.where(~hot)).union(_versions_in_blocks(prices.where(hot)))

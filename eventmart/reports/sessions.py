@@ -10,14 +10,24 @@ from eventmart.functions.events import (
     session_type,
     stage_counts,
     stage_no,
-    summed,
 )
-from eventmart.functions.money import amount, purchase_cents
+from eventmart.functions.money import purchase_amt
 from eventmart.functions.rates import rounded_ratio
-from eventmart.functions.times import HOUR, MINUTE, date_of, seconds_between, time_slot
+from eventmart.functions.times import (
+    HOUR,
+    MINUTE,
+    date_of,
+    epoch_seconds,
+    seconds_between,
+    time_slot,
+)
+from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import expand_copies, fold_around, total
+from eventmart.operators.skew import hot_keys
 from eventmart.sources.scratch import materialize
 
+_EVENT_ORDER = ("event_ts", "stage", "product_id", "user_session")
+
 
 def session_paths(detail: DataFrame) -> DataFrame:
     """Count and class the events of every session; those with most purchases and carts first."""
@@ -64,33 +74,35 @@ def daily_session_quality(detail: DataFrame) -> DataFrame:
     )
 
 
-def _joined_without_runs(order: str) -> Column:
-    """Aggregate: the group's `letters` in `order`, with each run of one letter written once."""
-    in_order = F.sort_array(F.collect_list(F.struct(order, "letters")))["letters"]
-    return F.regexp_replace(F.array_join(in_order, ""), r"(.)(?=\1)", "").alias("letters")
+def _without_runs(letters: Column) -> Column:
+    """An array of letters as one word, with each run of one letter written once."""
+    return F.regexp_replace(F.array_join(letters, ""), r"(.)(?=\1)", "").alias("letters")
+
+
+def _spelled(moments: DataFrame, *keys: str) -> DataFrame:
+    """The path of each group of moments, with one digit for each stage."""
+    in_order = F.sort_array(F.collect_list("moment"))
+    digits = F.transform(in_order, lambda moment: F.pmod(moment, len(STAGES)).cast("string"))
+    return moments.groupBy(*keys).agg(_without_runs(digits))
 
 
 def session_path_patterns(detail: DataFrame) -> DataFrame:
     """Count the orders, such as `view>cart>view>purchase`, in which sessions pass the stages.
 
-    A path is spelled with one letter per stage and assembled in steps: per second, then per day,
-    then per session. Runs collapse at each step, so a task holds at most a day's seconds of a
-    session besides the path itself.
+    A hot user's sessions are spelled a day at a time, from at most one moment per stage and
+    second. Runs collapse within each day before the days are put together.
     """
-    # The letters of the stages in each possible set, indexed by the set's bit mask.
-    spellings = [
-        "".join(str(no) for no in range(len(STAGES)) if mask >> no & 1)
-        for mask in range(1 << len(STAGES))
-    ]
-    stages_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), stage_no()))
+    moment = (epoch_seconds() * len(STAGES) + stage_no()).alias("moment")
+    events, hot = detail.where(has_session()).dropna(subset="event_ts"), hot_keys(detail, "user_id")
+    # Lists do not shrink before a shuffle, so they are only gathered after it.
+    ordinary = events.where(~hot).select(*SESSION, moment).repartition(*SESSION)
+    busy = events.where(hot).select(*SESSION, moment, date_of().alias("day")).distinct()
+    days = F.sort_array(F.collect_list(F.struct("day", "letters")))
     patterns = (
-        detail.where(has_session() & F.col("event_ts").isNotNull())
-        .groupBy(*SESSION, "event_ts")
-        .agg(F.lit(spellings)[stages_seen].alias("letters"))
-        .groupBy(*SESSION, date_of().alias("day"))
-        .agg(_joined_without_runs("event_ts"))
+        _spelled(busy, *SESSION, "day")
         .groupBy(*SESSION)
-        .agg(_joined_without_runs("day"))
+        .agg(_without_runs(days["letters"]))
+        .union(_spelled(ordinary, *SESSION))
         .groupBy("letters")
         .agg(F.count("*").alias("session_cnt"), F.count_distinct("user_id").alias("user_cnt"))
         .transform(materialize)
@@ -105,65 +117,65 @@ def session_path_patterns(detail: DataFrame) -> DataFrame:
     )
 
 
+def _with_visit_no(spans: DataFrame, start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Number the visits along each user's spans of time, which must not overlap."""
+    in_time = Window.partitionBy("user_id").orderBy(start)
+    begins = F.when(seconds_between("previous_end", start) <= gap_seconds, 0).otherwise(1)
+    spans = spans.withColumn("previous_end", F.lag(end).over(in_time))
+    return spans.withColumn("visit_no", F.sum(begins).over(in_time).cast("int"))
+
+
+def _visit_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", "visit_no").agg(
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.count("*").alias("event_cnt"),
+        F.count_distinct(F.when(has_session(), F.col("user_session"))).alias("session_cnt"),
+        purchase_amt(),
+    )
+
+
 def inactivity_visits(detail: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Cut each user's events into visits wherever more than `gap_seconds` pass in silence.
 
-    No visit can end inside a slot as long as the gap. Events are therefore reduced to slots
-    first, and the window over a user sees at most 48 rows a day, however active the account.
+    No visit can end inside a slot as long as the gap. A hot user's visits are therefore numbered
+    on such slots, 48 a day however active the account, and joined back to the events.
     """
-    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    pieces = (
-        detail.where(F.col("event_ts").isNotNull())
-        .groupBy("user_id", time_slot(gap_seconds).alias("slot"), "user_session")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("event_cnt"),
-            purchase_cents().alias("cents"),
-        )
-    )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    continues = seconds_between("previous_end", "start_ts") <= gap_seconds
-    visit_of_slot = (
-        pieces.groupBy("user_id", "slot")
-        .agg(*span)
-        .withColumn("previous_end", F.lag("end_ts").over(in_time))
-        .withColumn("visit_no", F.sum(F.when(continues, 0).otherwise(1)).over(in_time).cast("int"))
-        .select("user_id", "slot", "visit_no")
-    )
-    return (
-        pieces.join(visit_of_slot, ["user_id", "slot"])
-        .groupBy("user_id", "visit_no")
-        .agg(
-            *span,
-            *summed("event_cnt"),
-            F.count_distinct(F.when(has_session(), F.col("user_session"))).alias("session_cnt"),
-            amount(F.sum("cents")).alias("purchase_amt"),
-        )
-    )
+    events, hot = detail.dropna(subset="event_ts"), hot_keys(detail, "user_id")
+    ordinary = _with_visit_no(events.where(~hot), "event_ts", "event_ts", gap_seconds)
 
+    slot = ["user_id", "slot"]
+    busy = events.where(hot).withColumn("slot", time_slot(gap_seconds))
+    slots = busy.groupBy(*slot).agg(F.min("event_ts").alias("from"), F.max("event_ts").alias("to"))
+    busy = join_on(busy, _with_visit_no(slots, "from", "to", gap_seconds), slot)
+    return _visit_totals(ordinary).union(_visit_totals(busy))
 
-def user_event_sequence(detail: DataFrame, block_seconds: int = HOUR) -> DataFrame:
-    """Number each user's events from 1, by time, stage, product and session, nulls first.
 
-    Equal rows are numbered as one row with a count and expanded again at the end. The others are
-    numbered within blocks of `block_seconds`, on top of the count of all earlier blocks.
+def _numbered_in_blocks(events: DataFrame) -> DataFrame:
+    """Number a hot user's events within each hour, on top of the count of all earlier hours.
+
+    Equal rows are numbered as one row with a count, and expanded again at the end.
     """
-    fields = ["event_ts", "event_type", "product_id", "user_session"]
-    events = (
-        detail.groupBy("user_id", *fields)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("stage", stage_no())
-    )
     # Events without a time come first, and are cut into blocks by stage and product instead.
     untimed = F.col("event_ts").isNull()
     block = F.struct(
-        time_slot(block_seconds).alias("slot"),
+        time_slot(HOUR).alias("slot"),
         F.when(untimed, F.col("stage")).alias("stage"),
         F.when(untimed, F.col("product_id")).alias("product"),
     )
-    order = ["event_ts", "stage", "product_id", "user_session"]
-    counted = fold_around(events, ["user_id"], block, order, before={"earlier": total("copies")})
-    return expand_copies(counted, "copies", "copy_no").select(
-        "user_id", (F.col("earlier") + F.col("copy_no")).alias("event_seq"), *fields
-    )
+    distinct = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    earlier = {"earlier": total("copies")}
+    counted = fold_around(distinct, ["user_id"], block, _EVENT_ORDER, before=earlier)
+    expanded = expand_copies(counted, "copies", "copy_no")
+    return expanded.select(*events.columns, F.col("earlier") + F.col("copy_no"))
+
+
+def user_event_sequence(detail: DataFrame) -> DataFrame:
+    """Number each user's events from 1, by time, stage, product and session, nulls first."""
+    fields = ["event_ts", "event_type", "product_id", "user_session"]
+    events = detail.select("user_id", *fields, stage_no().alias("stage"))
+    hot = hot_keys(events, "user_id")
+    in_order = Window.partitionBy("user_id").orderBy(*_EVENT_ORDER)
+    ordinary = events.where(~hot).withColumn("event_seq", F.row_number().over(in_order))
+    numbered = ordinary.union(_numbered_in_blocks(events.where(hot)))
+    return numbered.select("user_id", "event_seq", *fields)
