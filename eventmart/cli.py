@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart import schemas
 from eventmart.catalog import DETAIL_REPORTS, QUERIES
 from eventmart.errors import CheckFailed
-from eventmart.plans import build, compaction, erasure
+from eventmart.plans import build, compaction, erasure, late
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, PARQUET_LAYOUT, Warehouse
 from eventmart.quality import validation
 from eventmart.reports import spending
 from eventmart.session import local_session
 from eventmart.sources.landing import LandingFolder
+from eventmart.sources.records import convert_with_defects, well_formed
 from eventmart.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     build.run(_warehouse(spark, args), landing, args.files, args.reset, expected)
 
 
+def add(spark: SparkSession, args: Namespace) -> None:
+    """Add CSV files of late events to their stored days, leaving out retries."""
+    records = LandingFolder(spark, args.landing).records()
+    late.catch_up(_warehouse(spark, args), well_formed(convert_with_defects(records)))
+
+
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty the five tables and keep their definitions."""
     print(*_warehouse(spark, args).reset(args.dry_run), sep="\n")
@@ -153,6 +160,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--files", nargs="+", metavar="NAME", help="load only these files")
     loading.add_argument("--reset", action="store_true", help="empty the tables first")
     loading.add_argument("--expect", help=targets)
+    command(add, place).add_argument("landing", help="folder of the late CSV files")
     command(reset, place, preview)
     command(teardown, place, preview)
     command(validate, place, output).add_argument("expect", help=targets)

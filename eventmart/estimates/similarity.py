@@ -50,7 +50,7 @@ def _signatures(audiences: DataFrame, rings: int, min_users: int, crawlers: list
 
 
 def _candidates(signatures: DataFrame, hashes: int, threshold: float) -> DataFrame:
-    """The pairs that share a bucket, and whose sizes and signatures leave the threshold in reach."""
+    """Pairs that share a bucket, and whose sizes and signatures leave the threshold in reach."""
     members = signatures.select("product_id", F.explode("buckets").alias("bucket")).dropna()
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     pairs = tiled_pairs(join_on(members, shared, ["bucket"]), ["bucket"], "product_id", "count")

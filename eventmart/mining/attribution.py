@@ -22,7 +22,7 @@ _CHANCES = schemas.columns(
 
 
 def _chances_by_matrix(chain: DataFrame) -> DataFrame:
-    """The chances to reach each category and to buy from there, doubling the path length each pass."""
+    """The chances to reach each category and to buy from it. Each pass doubles the path length."""
     steps = chain.collect()
     index = {state: no for no, state in enumerate({step.source for step in steps} - {None})}
     onward = np.zeros((len(index), len(index)))
@@ -47,8 +47,8 @@ def _chances_by_iteration(chain: DataFrame, scratch: Scratch) -> DataFrame:
     """The same from joins, for a chain of any size."""
 
     def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-        through = first.toDF("source", "via", "before").join(second.toDF("via", "target", "after"), "via")
-        return through.selectExpr("source", "target", "before * after AS chance")
+        first, second = first.toDF("source", "via", "before"), second.toDF("via", "target", "after")
+        return first.join(second, "via").selectExpr("source", "target", "before * after AS chance")
 
     def added_up(paths: DataFrame) -> DataFrame:
         return paths.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
@@ -68,7 +68,8 @@ def _chances_by_iteration(chain: DataFrame, scratch: Scratch) -> DataFrame:
         .selectExpr("source AS category_id", "chance AS returns")
         .join(entered.selectExpr("target AS category_id", "chance AS entries"), "category_id")
         .join(buy.selectExpr("source AS category_id", "chance AS buy"), "category_id", "left")
-        .selectExpr("category_id", "coalesce(buy, 0D) AS buy_chance", "entries / returns AS reach_chance")
+        .selectExpr("category_id", "coalesce(buy, 0D)", "entries / returns")
+        .toDF(*_CHANCES.names)
     )
 
 
@@ -87,22 +88,24 @@ def category_attribution(detail: DataFrame, max_dense_states: int = MAX_DENSE_ST
         inner, last = steps.where(target.isNotNull()), steps.where(target.isNull())
         endings = last.join(buyers.withColumn("bought", F.lit(True)), list(SESSION), "left")
         counts, paths = scratch.store_measured(
-            endings.unionByName(inner, allowMissingColumns=True).groupBy(source, target, "bought").count(),
+            endings.unionByName(inner, allowMissingColumns=True)
+            .groupBy(source, target, "bought")
+            .count(),
             all=F.sum(F.when(source.isNull(), F.col("count"))),
             buying=F.sum(F.when(F.col("bought"), F.col("count"))),
         )
         leaving = counts.groupBy("source").agg(F.sum("count").alias("leaving"))
         chain = join_on(counts, leaving, ["source"]).withColumn("chance", F.expr("count / leaving"))
+        session_cnt = F.count_distinct(*SESSION).alias("session_cnt")
         categories, seen = scratch.store_measured(
-            inner.groupBy(target.alias("category_id")).agg(F.count_distinct(*SESSION).alias("session_cnt")),
-            states=F.count("*"),
+            inner.groupBy(target.alias("category_id")).agg(session_cnt), states=F.count("*")
         )
         if seen["states"] <= max_dense_states:
             chances = _chances_by_matrix(chain)
         else:
             chances = _chances_by_iteration(chain, scratch)
 
-        # The chain is fitted to the paths themselves, so from the start it buys as often as they do.
+        # The chain is fitted to the paths, so from the start it buys as often as they do.
         conversion = paths["buying"] and paths["buying"] / paths["all"]
         lost = F.col("reach_chance") * F.col("buy_chance") / F.lit(conversion)
         return materialize(

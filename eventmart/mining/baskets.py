@@ -31,7 +31,9 @@ class Baskets:
     def of(cls, detail: DataFrame, scratch: Scratch) -> "Baskets":
         bought = detail.where(is_purchase() & has_session() & F.col("product_id").isNotNull())
         items = bought.select(*SESSION, "product_id").distinct()
-        sizes = items.groupBy(*SESSION).agg(F.count("*").alias("size"), F.min("product_id").alias("lead"))
+        sizes = items.groupBy(*SESSION).agg(
+            F.count("*").alias("size"), F.min("product_id").alias("lead")
+        )
         stored, seen = scratch.store_measured(
             join_on(items, sizes, SESSION),
             count=F.count_if(F.col("product_id") == F.col("lead")),
@@ -44,7 +46,7 @@ class Baskets:
 def _common_pairs(
     baskets: Baskets, min_baskets: int, scratch: Scratch, giant_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The products, and the pairs `a < b`, that are in at least `min_baskets` (two or more) baskets.
+    """The products, and the pairs `a < b`, that are in at least `min_baskets` baskets.
 
     The pairs of a giant basket would outnumber all other rows, and nearly all occur only there.
     Each product instead carries a mask of the giants that hold it, and the bits that two masks
@@ -72,7 +74,8 @@ def _common_pairs(
         .where(F.col("baskets") >= min_baskets)
     )
     ordinary = items.where("bit = 0 AND size > 1").join(products, "product_id", "semi")
-    proposed = tiled_pairs(ordinary, ["basket"], "product_id", "size").selectExpr("a", "b", "1 AS seen")
+    proposed = tiled_pairs(ordinary, ["basket"], "product_id", "size")
+    proposed = proposed.selectExpr("a", "b", "1 AS seen")
     if has_giants:
         bits = F.expr(f"filter(sequence(0, {_MAX_GIANTS - 1}), no -> getbit(giants, no) = 1)")
         # Without an ordinary basket, a pair needs `min_baskets` giants.
@@ -94,7 +97,9 @@ def _common_pairs(
     return products, pairs.withColumn("pair_baskets", together).where(together >= min_baskets)
 
 
-def co_purchase_pairs(detail: DataFrame, min_baskets: int = 2, giant_size: int = GIANT_SIZE) -> DataFrame:
+def co_purchase_pairs(
+    detail: DataFrame, min_baskets: int = 2, giant_size: int = GIANT_SIZE
+) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
     scratch = Scratch(detail.sparkSession, "baskets")
     baskets = Baskets.of(detail, scratch)
@@ -119,7 +124,7 @@ def frequent_baskets(
     min_support: Fraction = Fraction(1, 5000),
     giant_size: int = GIANT_SIZE,
 ) -> DataFrame:
-    """Every set of products, of any size, that is in `min_baskets` baskets and `min_support` of all.
+    """Every product set, of any size, that is in `min_baskets` baskets and `min_support` of all.
 
     Sets grow by one product per pass. For each frequent `prefix` in it, a basket keeps only the
     `rest` of its products that are known to extend that prefix, so the work follows the number of

@@ -22,7 +22,8 @@ def linked_accounts(detail: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     links = join_on(used, shared, ["user_session"]).withColumnRenamed("user_id", "high")
-    members = connected_components(links.where("high > low"), Scratch(detail.sparkSession, "identities"))
+    scratch = Scratch(detail.sparkSession, "identities")
+    members = connected_components(links.where("high > low"), scratch)
     sizes = members.groupBy(F.col("root").alias("identity_id")).agg(F.count("*").alias("others"))
     users = (
         detail.select("user_id")

@@ -41,8 +41,9 @@ WITH steps AS (
     FROM steps WHERE product_id <> next_product_id GROUP BY product_id, next_product_id
 )
 SELECT product_id,
-       (row_number() OVER (PARTITION BY product_id
-                           ORDER BY user_cnt DESC, move_cnt DESC, next_product_id))::INT AS next_rank,
+       (row_number() OVER (
+           PARTITION BY product_id ORDER BY user_cnt DESC, move_cnt DESC, next_product_id
+       ))::INT AS next_rank,
        next_product_id, user_cnt, move_cnt
 FROM moves QUALIFY next_rank <= 5
 """

@@ -34,7 +34,9 @@ FEATURES = {
     "session_carts": "log1p(session_cart_cnt)",
     "first_cart": "session_cart_cnt = 0",
     "checked_out": "session_purchase_cnt > 0",
-    "cart_rate": "ln((user_cart_cnt + session_cart_cnt + 1) / (user_view_cnt + session_view_cnt + 6))",
+    "cart_rate": (
+        "ln((user_cart_cnt + session_cart_cnt + 1) / (user_view_cnt + session_view_cnt + 6))"
+    ),
     "buying_rate": "ln((user_purchase_cnt + 2) / (user_cart_cnt + 4))",
 }
 

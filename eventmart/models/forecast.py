@@ -79,6 +79,7 @@ def category_demand_forecast(
             (F.col("weight") * F.col("per_weight")).alias("forecast"),
         )
     )
-    errors = (F.sum(F.abs(F.col(name) - F.col("actual_cnt"))) for name in ("forecast", "last_week_cnt"))
-    log.info("absolute error: %s, against %s for repeating last week", *forecasts.agg(*errors).first())
+    errors = (f"sum(abs({name} - actual_cnt))" for name in ("forecast", "last_week_cnt"))
+    ours, naive = forecasts.selectExpr(*errors).first()
+    log.info("absolute error: %s, against %s for repeating last week", ours, naive)
     return forecasts

@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.models import cart_conversion, forecast, propensity, recommendations, segments, vectors
+from eventmart.models import (
+    cart_conversion,
+    forecast,
+    propensity,
+    recommendations,
+    segments,
+    vectors,
+)
 from eventmart.sources.datasets import detail_archive
 from eventmart.sources.scratch import Scratch
 

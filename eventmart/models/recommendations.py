@@ -48,7 +48,7 @@ def _mixed(weights) -> str:
 
 
 def _ranked(products: DataFrame, within: list[str], by: str) -> DataFrame:
-    """Products with their `place` from 1 by a count, ties to the lowest id, without one big sort."""
+    """Products with their `place` from 1 by a count, ties to the lowest id."""
     ordered = products.withColumn("_fewer", -F.col(by))
     block = F.struct("_fewer", F.shiftright("product_id", 16))
     ahead = fold_around(ordered, within, block, ["product_id"], before={"place": total(F.lit(1))})
@@ -107,7 +107,7 @@ class TasteModel:
         return cls(products, join_on(pairs, users, ["user_id"]).select(*PAIR, "bought", own))
 
     def tastes(self) -> DataFrame:
-        """Each user's share of interest in each category, and how many of its products they bought."""
+        """Each user's share of interest in each category, and their products bought in it."""
         return (
             join_on(self.interests, self.products, ["product_id"])
             .groupBy("user_id", "category")
@@ -124,7 +124,7 @@ class TasteModel:
             .fillna(0, ["bought", "own", "taste"])
             .where("bought = 0")
         )
-        likelihoods = parts.selectExpr(*(f"sum(ln{_mixed(weights)})" for weights in _MIXTURES)).first()
+        likelihoods = parts.selectExpr(*(f"sum(ln{_mixed(mix)})" for mix in _MIXTURES)).first()
         return max(zip(_MIXTURES, likelihoods), key=lambda tried: tried[1] or 0.0)[0]
 
     def recommend(self, k: int = 10) -> DataFrame:
@@ -157,7 +157,8 @@ class TasteModel:
     def best_sellers(self, users: DataFrame, k: int = 10) -> DataFrame:
         """For comparison: the `k` products with most buyers that each given user has not bought."""
         known = self.interests.join(users, "user_id", "semi")
-        wanted = known.groupBy("user_id").agg(F.sum("bought").alias("bought")).select("user_id", _places(k))
+        wanted = known.groupBy("user_id").agg(F.sum("bought").alias("bought"))
+        wanted = wanted.select("user_id", _places(k))
         offered = join_on(wanted, _ranked(self.products, [], "buyers"), ["place"])
         unbought = offered.join(known.where("bought > 0"), list(PAIR), "anti")
         return _best(unbought.withColumn("score", F.col("buyers")), k)
@@ -175,11 +176,12 @@ class TasteModel:
         return cls(*tables, tuple((folder / "weights.json").read_json()))
 
 
-def hits(model: TasteModel, recommended: DataFrame, later: DataFrame, k: int = 10) -> dict[str, int]:
+def hits(model: TasteModel, recommended: DataFrame, later: DataFrame, k: int) -> dict[str, int]:
     """How many users bought a product from their list in `later` events, by the kind of list."""
     purchases = later.where(is_purchase()).select(*PAIR).distinct()
+    baseline = model.best_sellers(purchases.select("user_id").distinct(), k)
     lists = recommended.select(*PAIR, F.lit("model").alias("kind")).union(
-        model.best_sellers(purchases.select("user_id").distinct(), k).select(*PAIR, F.lit("best_sellers"))
+        baseline.select(*PAIR, F.lit("best_sellers"))
     )
     counts = lists.join(purchases, list(PAIR)).groupBy("kind").agg(F.count_distinct("user_id"))
     return {"model": 0, "best_sellers": 0} | dict(counts.collect())

@@ -24,9 +24,9 @@ _MAX_EDGES_PER_TASK = 5_000_000
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """From links (`high`, `low`) with `high > low`: each `node` with the lowest id that it reaches.
 
-    The lowest node of a component, its `root`, has no row. Large-star and small-star steps alternate
-    until every component is a star (Kiveris et al., "Connected Components in MapReduce and
-    Beyond"), which takes a logarithmic number of iterations even for a long chain.
+    The lowest node of a component, its `root`, has no row. Large-star and small-star steps
+    alternate until every component is a star (Kiveris et al., "Connected Components in MapReduce
+    and Beyond"), which takes a logarithmic number of iterations even for a long chain.
     """
     high, low, parent = F.col("high"), F.col("low"), F.col("parent")
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links = scratch.store(links.select("high", "low").distinct())
     while moved:
         shortcut = join_on(links, parents(links).withColumnRenamed("high", "low"), ["low"], "left")
-        shortcut = shortcut.select(high, F.least(low, parent).alias("low"), (parent < low).alias("moved"))
+        shortcut = shortcut.selectExpr("high", "least(low, parent) AS low", "parent < low AS moved")
         gathered = (
             join_on(shortcut, parents(shortcut), ["high"])
             .groupBy(F.when(low == parent, high).otherwise(low).alias("node"), "parent")
@@ -102,9 +102,9 @@ def steady_flow(
             for steps in range(_STEPS_PER_JOB, max_steps + 1, _STEPS_PER_JOB):
                 # In the solution, as much leaves as enters. Scaling to that removes the slowest
                 # part of the error and more than halves the number of steps.
-                flows = flows.select("source", (F.col("flow") * (size["inflow"] / outflow)).alias("flow"))
+                flows = flows.withColumn("flow", F.col("flow") * (size["inflow"] / outflow))
                 for extra in [[]] * (_STEPS_PER_JOB - 1) + [for_checks]:
-                    sent = graph.join(flows.hint("shuffle_hash"), "source")
+                    sent = graph.join(flows.select("source", "flow").hint("shuffle_hash"), "source")
                     flows = sent.groupBy(receiver).agg(received, *extra)
                 flows, seen = scratch.store_measured(
                     flows,
@@ -148,6 +148,12 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float, sweep:
     )
 
 
+def _relabel(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
+    """Replace the node in the named column by its label."""
+    joined = join_on(rows, nodes.select(F.col("node").alias(name), "label"), [name])
+    return joined.withColumn(name, F.col("label")).drop("label")
+
+
 def modularity_communities(
     links: DataFrame, scratch: Scratch, levels: int = 3, sweeps: int = 3
 ) -> DataFrame:
@@ -162,7 +168,7 @@ def modularity_communities(
     total_weight = seen["total"]
     members = degrees.select("node", F.col("node").alias("community"))
     for _ in range(levels if total_weight else 0):
-        links = scratch.store(join_on(links, degrees.withColumnRenamed("node", "source"), ["source"]))
+        links = scratch.store(join_on(links, degrees.toDF("source", "degree"), ["source"]))
         nodes, moves = degrees.withColumn("label", F.col("node")), 0
         for sweep in range(sweeps):
             moved = _move_nodes(links, nodes, total_weight, sweep)
@@ -172,15 +178,10 @@ def modularity_communities(
                 break
         if not moves:
             break
-
-        def relabel(rows: DataFrame, name: str, labels: DataFrame = nodes) -> DataFrame:
-            joined = join_on(rows, labels.select(F.col("node").alias(name), "label"), [name])
-            return joined.withColumn(name, F.col("label")).drop("label")
-
-        members = relabel(members, "community")
+        members = _relabel(members, "community", nodes)
         degrees = nodes.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
         links = (
-            relabel(relabel(links, "source"), "target")
+            _relabel(_relabel(links, "source", nodes), "target", nodes)
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg(F.sum("weight").alias("weight"))

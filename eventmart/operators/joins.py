@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 _JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal `keys`, with null equal to null. The result holds each key once.
 
     This form is also the one to use for setting events beside an aggregate of themselves. A

@@ -102,6 +102,7 @@ def overlapping_files(ranges: DataFrame, key: str) -> DataFrame:
     # Files of a single value end where they start: count none against itself, and no pair twice.
     apart = starts * ended - points * (points + 1) / 2
     file_cnt = F.sum(starts)
+    overlapping = (file_cnt * (file_cnt - 1) / 2 - F.sum("apart")).cast("long")
     return (
         ranges.select("dt", (low == high).alias("point"), F.posexplode(F.array(low, high)))
         .groupBy("dt", F.col("col").alias("at"))
@@ -112,10 +113,7 @@ def overlapping_files(ranges: DataFrame, key: str) -> DataFrame:
         )
         .withColumn("apart", apart)
         .groupBy("dt")
-        .agg(
-            (file_cnt * (file_cnt - 1) / 2 - F.sum("apart")).cast("long").alias("overlapping_pairs"),
-            file_cnt.alias("file_cnt"),
-        )
+        .agg(overlapping.alias("overlapping_pairs"), file_cnt.alias("file_cnt"))
     )
 
 

@@ -36,15 +36,15 @@ def append_by_arrival(table: Table, events: DataFrame, rows_per_task: int = 1_00
 
 def with_file(stored: DataFrame) -> DataFrame:
     """Stored rows with the path and the size of the file that each one is in."""
-    file = F.col("_metadata")
-    return stored.select("*", file["file_path"].alias("file"), file["file_size"].alias("file_bytes"))
+    file = ("_metadata.file_path AS file", "_metadata.file_size AS file_bytes")
+    return stored.selectExpr("*", *file)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days whose files average under half of `target_bytes` into files of that size.
 
     The old files are packed into new ones by size, so a large day is rewritten by many tasks.
-    They are given up only after the rows have been saved aside and counted. Returns each day's
+    They are given up only after the new ones have been written and counted. Returns each day's
     number of `files_before`.
     """
     table.recover()

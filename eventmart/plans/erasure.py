@@ -1,57 +1,68 @@
 """Deleting the users who asked to be forgotten."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart import schemas
 from eventmart.errors import CheckFailed
 from eventmart.operators.summaries import daily_funnel
 from eventmart.plans.warehouse import Warehouse
+from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import Scratch
 from eventmart.sources.tables import Table
 
+ERASED_ROWS = schemas.columns(dt=schemas.TEXT, erased_rows=schemas.BIGINT)
+
 
 def _personal_tables(warehouse: Warehouse) -> list[Table]:
-    """The stored tables that name users. Text staging is a view of files that are not ours."""
+    """The stored layers that name users. Text staging is a view of files that are not ours."""
     tables = [warehouse.dws, warehouse.dwd, warehouse.ods]
     if not warehouse.layout.text_staging:
         tables.append(warehouse.staging)
     return [table for table in tables if table.exists()]
 
 
-def erase_users(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
+def _rows_per_partition(table: Table, users: DataFrame) -> dict:
+    """How many rows the users have in each partition that holds any."""
+    found = table.read().join(users, "user_id", "semi")
+    return dict(found.groupBy(table.partition_by or F.lit(None)).count().collect())
+
+
+def _restate_funnel(funnel: Table, summary: DataFrame, days: set[str]) -> None:
+    restated = funnel.overwrite(daily_funnel(summary))
+    funnel.drop_partitions(days - set(restated))
+
+
+def erase_users(warehouse: Warehouse, profiles: DataFrame, also: Sequence[Table] = ()) -> DataFrame:
     """Delete all rows of the users with an `erase_requested_at`, and restate the funnel.
 
-    Each table is searched for itself, and only its days that hold such a user are rewritten; a
-    day left empty is dropped. So a run that stopped is completed by running it again. Afterwards
-    the files are searched directly, and `CheckFailed` is raised if a user is still in one.
+    This covers the layers, and `also` any further tables with a `user_id`, such as those of the
+    streaming jobs. Only the days that hold such a user are rewritten, and a day left empty is
+    dropped, so a run that stopped is completed by running it again. Afterwards the files are
+    searched directly, and `CheckFailed` is raised if a user is still in one.
 
     Returns the number of `erased_rows` on each touched day of the detail layer.
     """
-    audit = Scratch(warehouse.spark, "erased-rows")
-    erased_rows = {}
+    tables, erased = [*_personal_tables(warehouse), *also], {}
     with Scratch(warehouse.spark, "erasure") as scratch:
         # Stored, so that Spark can tell from their size whether they may be broadcast.
         users = scratch.store(profiles.dropna(subset="erase_requested_at").select("user_id"))
-        tables = _personal_tables(warehouse)
         for table in tables:
             table.recover()
-            found = table.read().join(users, "user_id", "semi")
-            if not table.partition_by:
-                if not found.isEmpty():
-                    table.rewrite(table.read().join(users, "user_id", "anti"))
-                continue
-            per_day = found.groupBy("dt").agg(F.count("*").alias("erased_rows"))
-            erased_rows[table.name], days = audit.store_with_values(per_day, "dt")
-            if not days:
+            erased[table.name] = touched = _rows_per_partition(table, users)
+            if not touched:
                 continue
-            remaining = table.read(days).join(users, "user_id", "anti")
-            if table is warehouse.dws:
+            stored = table.read(touched if table.partition_by else None)
+            remaining = stored.join(users, "user_id", "anti")
+            if table is warehouse.dws and warehouse.ads.exists():
                 # The funnel goes first: once the summary is clean, nothing names these days.
-                restated = warehouse.ads.overwrite(daily_funnel(remaining))
-                warehouse.ads.drop_partitions(set(days) - set(restated))
-            table.rewrite(remaining, days)
+                _restate_funnel(warehouse.ads, remaining, set(touched))
+            table.rewrite(remaining, touched)
 
         for table in tables:
-            if left := table.read_files().join(users, "user_id", "semi").count():
-                raise CheckFailed(f"files of {table.name} still hold {left} rows of erased users")
-    return erased_rows[warehouse.dwd.name]
+            if left := table.read_every_copy().join(users, "user_id", "semi").count():
+                place = table.home.path
+                raise CheckFailed(f"files under {place} still hold {left} rows of erased users")
+    return small_frame(warehouse.spark, erased.get(warehouse.dwd.name, {}).items(), ERASED_ROWS)

@@ -8,7 +8,7 @@ from eventmart.functions.events import STAGE_COUNTS, STAGE_USERS
 from eventmart.operators.cleaning import clean, to_raw
 from eventmart.operators.joins import join_on
 from eventmart.operators.summaries import add_user_behavior, daily_funnel, user_behavior
-from eventmart.plans.build import summarise
+from eventmart.plans.build import build_dwd, summarise
 from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.scratch import Scratch, materialize
 from eventmart.sources.tables import Table
@@ -48,6 +48,18 @@ def insert_unseen(warehouse: Warehouse, late: DataFrame) -> DataFrame:
     return unseen
 
 
+def catch_up(warehouse: Warehouse, late: DataFrame) -> list[str]:
+    """Bring late events into all four layers, leaving out retries, and return their days.
+
+    The layers above the raw one are rebuilt for these days whether or not anything was new, so a
+    run that stopped is completed by running it again.
+    """
+    insert_unseen(warehouse, late)
+    days = [day for (day,) in to_raw(late, warehouse.validity).select("dt").distinct().collect()]
+    summarise(warehouse, build_dwd(warehouse, days))
+    return days
+
+
 def merge_user_behavior(warehouse: Warehouse, events: DataFrame, batch_id: str) -> list[str]:
     """Upsert a batch of staged events into the summary layer, and return the days it touches.
 

@@ -1,6 +1,6 @@
 """Copying the detail layer: to another storage format with proof, or without its repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.errors import CheckFailed
@@ -11,7 +11,7 @@ from eventmart.sources.scratch import Scratch, materialize
 from eventmart.sources.tables import Table
 
 
-def _paid(copies: str):
+def _paid(copies: str) -> Column:
     """Aggregate: the purchase amount of distinct rows that each stand for `copies` events."""
     paid = F.sum(F.when(is_purchase(), cents("price") * F.col(copies)))
     return amount(F.coalesce(paid, F.lit(0)))
@@ -25,15 +25,15 @@ def compare_detail(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     if source.dtypes != target.dtypes:
         raise CheckFailed(f"columns differ: {source.dtypes} against {target.dtypes}")
-    sides = source.withColumn("copied", F.lit(False)).union(target.withColumn("copied", F.lit(True)))
-    in_source, in_target = F.col("in_source"), F.col("in_target")
+    sides = source.selectExpr("*", "false AS copied").union(target.selectExpr("*", "true"))
+    copied, in_source, in_target = F.col("copied"), F.col("in_source"), F.col("in_target")
 
-    def of_target(name: str):
+    def of_target(name: str) -> Column:
         return F.when(in_target > 0, F.col(name))
 
     return (
         sides.groupBy(*source.columns)
-        .agg(F.count_if(~F.col("copied")).alias("in_source"), F.count_if("copied").alias("in_target"))
+        .agg(F.count_if(~copied).alias("in_source"), F.count_if(copied).alias("in_target"))
         .groupBy("dt")
         .agg(
             F.sum(in_source).alias("source_rows"),

@@ -18,10 +18,11 @@ from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, Layout, Warehouse, scratch_warehouse
 from eventmart.quality.validation import layer_row_counts
 from eventmart.sources import datasets
+from eventmart.sources.external import ExternalTable, export_by_day
 from eventmart.sources.frames import small_frame
 from eventmart.sources.landing import restore_files, scratch_landing
 from eventmart.sources.scratch import Scratch
-from eventmart.sources.tables import Buckets, ExternalTable, export_by_day
+from eventmart.sources.tables import Buckets
 
 
 def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
@@ -40,12 +41,16 @@ def _funnel_users(warehouse: Warehouse) -> DataFrame:
     return warehouse.ads.read().select("dt", *STAGE_USERS)
 
 
+def _sizes_and_funnel(warehouse: Warehouse) -> DataFrame:
+    sizes = side_by_side(*_stored_per_day(warehouse, "ods", "dwd", "dws"))
+    return join_on(sizes, warehouse.ads.read(), ["dt"])
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed CSV files to all five tables; gives each day's layer sizes and funnel."""
     warehouse = scratch_warehouse(spark)
     build.run(warehouse, scratch_landing(datasets.landing_lines(spark, data_dir)))
-    sizes = _stored_per_day(warehouse, "ods", "dwd", "dws")
-    return join_on(side_by_side(*sizes), warehouse.ads.read(), ["dt"])
+    return _sizes_and_funnel(warehouse)
 
 
 def warehouse_end_to_end_orc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,10 @@ def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = dict(layer_row_counts(warehouse, *present).collect()) if present else {}
         states += [(step_no, layer, layer in present, counts.get(layer)) for layer in LAYERS]
     state = schemas.columns(
-        step_no=schemas.INT, layer=schemas.TEXT, table_exists=schemas.BOOLEAN, row_count=schemas.BIGINT
+        step_no=schemas.INT,
+        layer=schemas.TEXT,
+        table_exists=schemas.BOOLEAN,
+        row_count=schemas.BIGINT,
     )
     return small_frame(spark, states, state)
 
@@ -195,14 +203,15 @@ def reload_resent_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the late events to the stored raw layer; gives each day's rows before and after."""
     warehouse = scratch_warehouse(spark, "ods")
-    staged, arrived = datasets.staging_events(spark, data_dir), datasets.late_events(spark, data_dir)
+    staged = datasets.staging_events(spark, data_dir)
+    arrived = datasets.late_events(spark, data_dir)
     build.build_ods(warehouse, staged)
     late.append_raw(warehouse, arrived)
-    stored = warehouse.ods.read().groupBy("dt")
+    after = F.count("*").alias("rows_after"), F.count_distinct("user_id").alias("users_after")
     return side_by_side(
         _rows_per_day(to_raw(staged), "rows_before"),
         _rows_per_day(to_raw(arrived), "rows_added"),
-        stored.agg(F.count("*").alias("rows_after"), F.count_distinct("user_id").alias("users_after")),
+        warehouse.ods.read().groupBy("dt").agg(*after),
     )
 
 
@@ -213,6 +222,14 @@ def insert_unseen_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.insert_unseen(warehouse, datasets.late_events(spark, data_dir))
 
 
+def catch_up_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the late events into every layer, without retries; gives each day's figures."""
+    warehouse = scratch_warehouse(spark, "ods", "dwd", "dws", "ads")
+    build.build_layers(warehouse, datasets.staging_events(spark, data_dir))
+    late.catch_up(warehouse, datasets.late_events(spark, data_dir))
+    return _sizes_and_funnel(warehouse)
+
+
 def merge_late_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the late events into the summary layer; gives it with what happened to each row."""
     warehouse = scratch_warehouse(spark, "dws")

@@ -21,12 +21,16 @@ _STAGED_AND_LATE = f"""(SELECT {FIELDS}, false AS is_late FROM staging_events
     UNION ALL SELECT {FIELDS}, true FROM late_events)"""
 _DETAIL_ROWS = "count(*) AS dwd_rows, count(DISTINCT user_id) AS dws_rows"
 
-WAREHOUSE_END_TO_END = f"""
-SELECT * FROM (SELECT dt, count(*) AS ods_rows FROM {valid(WELL_FORMED)} GROUP BY dt)
-JOIN (SELECT dt, {_DETAIL_ROWS}, {STAGE_USERS}, {RATES} FROM {clean(WELL_FORMED)} GROUP BY dt)
-USING (dt)
+
+def _sizes_and_funnel(staged: str) -> str:
+    return f"""
+SELECT * FROM (SELECT dt, count(*) AS ods_rows FROM {valid(staged)} GROUP BY dt)
+JOIN (SELECT dt, {_DETAIL_ROWS}, {STAGE_USERS}, {RATES} FROM {clean(staged)} GROUP BY dt) USING (dt)
 """
 
+
+WAREHOUSE_END_TO_END = _sizes_and_funnel(WELL_FORMED)
+
 WAREHOUSE_END_TO_END_ORC = f"SELECT * FROM {summary(clean(RECORDS))}"
 
 WAREHOUSE_LIFECYCLE = f"""
@@ -125,6 +129,11 @@ FROM {valid("(FROM late_events UNION ALL BY NAME FROM staging_events)")}
 GROUP BY ALL HAVING count(received_at) = count(*)
 """
 
+CATCH_UP_LATE_EVENTS = _sizes_and_funnel(
+    f"""(SELECT {FIELDS} FROM staging_events
+    UNION ALL (SELECT {FIELDS} FROM late_events EXCEPT SELECT {FIELDS} FROM staging_events))"""
+)
+
 MERGE_LATE_USER_BEHAVIOR = f"""
 SELECT * FROM {summary(clean(_STAGED_AND_LATE))}
 JOIN (SELECT user_id, dt, CASE WHEN bool_and(is_late) THEN 'inserted'
@@ -181,6 +190,19 @@ SELECT dt, CASE WHEN dt < '2019-10-01' THEN 1 ELSE 2 END AS found_in, count(*) A
 FROM detail_archive GROUP BY dt
 """
 
+# The next two leave out the numbers of files that are up to the writer.
+COMPACTED_DAYS = f"""
+SELECT dt, count(*) AS row_cnt, count(DISTINCT user_id) AS user_cnt,
+       count(DISTINCT received_at::DATE) AS arrival_days, 1::BIGINT AS files_after
+FROM {valid("late_events")} GROUP BY dt
+"""
+
+CLUSTERED_DAYS = """
+SELECT dt, count(*) AS row_cnt, count(DISTINCT user_id) AS user_cnt, min(user_id) AS min_user_id,
+       max(user_id) AS max_user_id, 0::BIGINT AS overlapping_pairs
+FROM detail_archive GROUP BY dt
+"""
+
 BUCKETED_USER_JOIN = f"""
 SELECT user_id, region, channel, count(*) AS event_cnt,
        count(*) FILTER (event_type = 'purchase') AS purchase_cnt, {AMOUNT} AS purchase_amt,

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.operators.cleaning import Validity
+from eventmart.sources import ddl
 from eventmart.sources.files import Location
 from eventmart.sources.scratch import Scratch, at_scope_exit
-from eventmart.sources.tables import Buckets, Table, sql_text
+from eventmart.sources.tables import Buckets, Table
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,9 @@ class Warehouse:
         self.root = Location(spark, root).qualified()
         self.staging = self._table("ods", "ods_events_staging", schemas.STAGING, partition_by=None)
         self.ods = self._table("ods", "ods_events_raw", schemas.ODS)
-        self.dwd = self._table("dwd", "dwd_events_clean", schemas.DWD, buckets=layout.detail_buckets)
+        self.dwd = self._table(
+            "dwd", "dwd_events_clean", schemas.DWD, buckets=layout.detail_buckets
+        )
         self.dws = self._table("dws", "dws_user_behavior", schemas.DWS)
         self.ads = self._table("ads", "ads_funnel_daily", schemas.ADS)
         self.tables = dict(zip(LAYERS, (self.staging, self.ods, self.dwd, self.dws, self.ads)))
@@ -87,7 +90,7 @@ class Warehouse:
     def create_database(self, layer: str) -> str:
         database = self.database(layer)
         if not self._has_database(database):
-            place = sql_text(self._folder(database).path)
+            place = ddl.literal(self._folder(database).path)
             self.spark.sql(f"CREATE DATABASE {database} LOCATION {place}")
         return database
 
@@ -114,8 +117,8 @@ class Warehouse:
     def teardown(self, dry_run: bool = False) -> list[str]:
         """Drop the databases with their tables. Landed files stay. Returns the actions."""
         actions = {
-            f"drop database {database}": partial(self.spark.sql, f"DROP DATABASE {database} CASCADE")
-            for database in self._own_databases()
+            f"drop database {name}": partial(self.spark.sql, f"DROP DATABASE {name} CASCADE")
+            for name in self._own_databases()
         }
         return _perform(actions, dry_run)
 
@@ -125,7 +128,7 @@ class Warehouse:
     def _table(self, layer: str, name: str, schema: StructType, **storage) -> Table:
         database = self.database(layer)
         home = self._folder(database) / "tables" / name
-        return Table(f"{database}.{name}", schema, home, **{"format": self.layout.format, **storage})
+        return Table(f"{database}.{name}", schema, home, format=self.layout.format, **storage)
 
     def _has_database(self, database: str) -> bool:
         if not self.spark.catalog.databaseExists(database):
@@ -142,8 +145,7 @@ class Warehouse:
     def _detach_staging(self) -> None:
         """The landed files are not ours to delete, so point the table at an empty folder."""
         self.staging.data.make_folder()
-        place = sql_text(self.staging.data.path)
-        self.spark.sql(f"ALTER TABLE {self.staging.name} SET LOCATION {place}")
+        self.staging.point_at_data()
 
 
 def _perform(actions: dict[str, Callable[[], object]], dry_run: bool) -> list[str]:

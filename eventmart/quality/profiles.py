@@ -45,8 +45,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .count()
     )
     # Keeps a row for every column when there are no cells at all.
-    no_cells = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(True).alias("is_null"), F.lit(0).alias("count")
+    no_cells = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS column_no", "true AS is_null", "0 AS count"
     )
     return (
         values.unionByName(no_cells, allowMissingColumns=True)
@@ -79,7 +79,8 @@ def dropped_row_audit(staged: DataFrame, validity: Validity = Validity()) -> Dat
         .otherwise("kept")
     )
     day = F.when(validity.has_time(), event_day())
-    return staged.groupBy(day.alias("dt"), outcome.alias("outcome")).agg(F.count("*").alias("row_cnt"))
+    outcomes = staged.groupBy(day.alias("dt"), outcome.alias("outcome"))
+    return outcomes.agg(F.count("*").alias("row_cnt"))
 
 
 def daily_volume_alerts(
@@ -94,7 +95,7 @@ def daily_volume_alerts(
     The baseline is the median of the preceding dates, which one sale or outage does not move.
     """
     calendar = staged.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first_day.isoformat()), F.col("id").cast("int")).cast("string").alias("dt"),
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).cast("string").alias("dt"),
         F.explode(F.lit(list(validity.event_types))).alias("event_type"),
     )
     counts = to_raw(staged, validity).groupBy("dt", "event_type").agg(F.count("*").alias("row_cnt"))
@@ -124,7 +125,10 @@ def resend_differences(staged: DataFrame, resent: DataFrame) -> DataFrame:
     return (
         old.unionByName(new)
         .groupBy("dt", "delivery_no", *schemas.EVENT_FIELDS)
-        .agg(F.count_if(~F.col("is_new")).alias("staged_cnt"), F.count_if("is_new").alias("resent_cnt"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("staged_cnt"),
+            F.count_if("is_new").alias("resent_cnt"),
+        )
         .where(F.col("staged_cnt") != F.col("resent_cnt"))
     )
 
@@ -158,8 +162,8 @@ def loader_parity(records: DataFrame, dialect: CsvDialect = CsvDialect()) -> Dat
         .agg(F.count_if(typed).alias("typed"), F.count_if(text).alias("text"))
         .groupBy("dt")
         .agg(
-            *(F.sum(loader).alias(f"{loader}_rows") for loader in ("typed", "text")),
-            *(F.count_if(F.col(loader) > 0).alias(f"{loader}_users") for loader in ("typed", "text")),
+            *(F.sum(side).alias(f"{side}_rows") for side in ("typed", "text")),
+            *(F.count_if(F.col(side) > 0).alias(f"{side}_users") for side in ("typed", "text")),
         )
         .where(F.col("typed_rows") + F.col("text_rows") > 0)
         .withColumn("agree", F.col("typed_rows") == F.col("text_rows"))

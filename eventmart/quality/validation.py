@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas
@@ -48,11 +48,8 @@ class Validation:
 
 def layer_row_counts(warehouse: Warehouse, *layers: str) -> DataFrame:
     """The `row_count` of each given `layer`."""
-    counts = (
-        warehouse.tables[layer].read().agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
-        for layer in layers
-    )
-    return reduce(DataFrame.union, counts)
+    counts = (warehouse.tables[layer].read().agg(F.lit(layer), F.count("*")) for layer in layers)
+    return reduce(DataFrame.union, counts).toDF("layer", "row_count")
 
 
 def measures(warehouse: Warehouse) -> DataFrame:
@@ -60,7 +57,8 @@ def measures(warehouse: Warehouse) -> DataFrame:
 
     def listed(figures: DataFrame, checks: dict[str, str], *keys: str) -> DataFrame:
         values = [F.col(column).cast(schemas.FIGURE).alias(name) for name, column in checks.items()]
-        return figures.select(*keys, *values).unpivot(list(keys), list(checks), "check_name", "actual")
+        wide = figures.select(*keys, *values)
+        return wide.unpivot(list(keys), list(checks), "check_name", "actual")
 
     row_counts = layer_row_counts(warehouse, *ROW_COUNT_CHECKS.values()).select(
         F.concat("layer", F.lit("_row_count")).alias("check_name"),
@@ -114,7 +112,7 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
         warehouse.ads.read().select("dt", *(F.col(n).alias(f"ads_{n}") for n in STAGE_USERS)),
     )
 
-    def stale(layer: str, source: str, figures: tuple[str, ...]):
+    def stale(layer: str, source: str, figures: tuple[str, ...]) -> Column:
         own, due = (F.struct(*(f"{side}_{name}" for name in figures)) for side in (layer, source))
         return F.when(own != due, layer)
 

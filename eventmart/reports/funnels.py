@@ -28,6 +28,12 @@ def _funnel_and_sales(groups: DataFrame, *keys: str) -> DataFrame:
     return groups.select(*keys, *STAGE_USERS, *conversion_rates(), sales)
 
 
+def _with_zero_row(rows: DataFrame, *zeros: str) -> DataFrame:
+    """Add a row of `zeros` and null keys, so that there is a grand total even without events."""
+    row = rows.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0 AS {n}" for n in zeros))
+    return rows.unionByName(row, allowMissingColumns=True)
+
+
 def ordered_funnel(detail: DataFrame) -> DataFrame:
     """Journeys in which one session views, then carts, then buys one product, by starting date."""
     journey = [*SESSION, "product_id"]
@@ -72,6 +78,7 @@ def category_funnel_rollup(detail: DataFrame) -> DataFrame:
         .agg(*stage_counts(), purchase_cents().alias("cents"))
         .groupingSets(nodes, *CATEGORY_LEVELS, "user_id")
         .agg(depth.alias("depth"), *summed(*STAGE_COUNTS, "cents"))
+        .transform(_with_zero_row, "depth", *STAGE_COUNTS, "cents")
         .groupBy("depth", *CATEGORY_LEVELS)
         .agg(*stage_users(), *summed("cents"))
         .transform(_funnel_and_sales, "depth", *CATEGORY_LEVELS)
@@ -84,7 +91,7 @@ def segment_funnel_cube(detail: DataFrame, profiles: DataFrame) -> DataFrame:
     Events are reduced to one row per user before they meet the profiles. Each user is in one
     segment, so the subtotals can then be added up from the segments.
     """
-    segment = ("region", "channel")
+    segment, figures = ("region", "channel"), (*STAGE_USERS, "cents")
     return (
         detail.groupBy("user_id")
         .agg(*stage_counts(), purchase_cents().alias("cents"))
@@ -93,6 +100,9 @@ def segment_funnel_cube(detail: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(*stage_users(), *summed("cents"))
         .withColumns({name: tidy_label(name) for name in segment})
         .cube(*segment)
-        .agg(*summed(*STAGE_USERS, "cents"))
+        .agg(*summed(*figures))
+        .transform(_with_zero_row, *figures)
+        .groupBy(*segment)
+        .agg(*summed(*figures))
         .transform(_funnel_and_sales, *segment)
     )

@@ -29,6 +29,7 @@ def user_running_totals(detail: DataFrame) -> DataFrame:
     """Each user's lifetime counts and spend as of every day on which they were active."""
     in_time = _by_user("event_date")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    previous_date = F.lag("event_date").over(in_time)
     return (
         _timed(detail)
         .groupBy("user_id", date_of().alias("event_date"))
@@ -37,7 +38,7 @@ def user_running_totals(detail: DataFrame) -> DataFrame:
             "user_id",
             "event_date",
             F.row_number().over(in_time).alias("active_day_no"),
-            F.datediff("event_date", F.lag("event_date").over(in_time)).alias("days_since_previous"),
+            F.datediff("event_date", previous_date).alias("days_since_previous"),
             F.sum("view_cnt").over(so_far).alias("total_views"),
             F.sum("cart_cnt").over(so_far).alias("total_carts"),
             F.sum("purchase_cnt").over(so_far).alias("total_purchases"),

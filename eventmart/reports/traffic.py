@@ -38,7 +38,8 @@ def crawler_detection(detail: DataFrame, limit: int = 20, span_seconds: int = 60
     )
     own_block = F.floor(F.col("second") / block_seconds)
     earliest_block = F.floor((F.col("second") - span_seconds + 1) / block_seconds)
-    span = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(0, span_seconds - 1)
+    in_time = Window.partitionBy("user_id", "block").orderBy("second")
+    span = in_time.rangeBetween(0, span_seconds - 1)
     users = (
         seconds.withColumn("block", F.explode(F.sequence(earliest_block, own_block)))
         .withColumn("in_span", F.sum("actions").over(span))

@@ -8,7 +8,14 @@ rows from a single scan. As in the join, the figures of a missing side are null
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import STAGE_COUNTS, is_cart, is_purchase, is_view, stage_counts, summed
+from eventmart.functions.events import (
+    STAGE_COUNTS,
+    is_cart,
+    is_purchase,
+    is_view,
+    stage_counts,
+    summed,
+)
 from eventmart.functions.money import amount, purchase_cents
 from eventmart.operators.joins import join_on
 
@@ -28,7 +35,8 @@ def _per_product(events: DataFrame) -> DataFrame:
 
 def purchases_with_day_totals(detail: DataFrame, summary: DataFrame) -> DataFrame:
     """Each purchase beside its user's totals for the day, with its share of the day's spend."""
-    purchases = detail.where(is_purchase()).select("user_id", "dt", "event_ts", "product_id", "price")
+    fields = ("user_id", "dt", "event_ts", "product_id", "price")
+    purchases = detail.where(is_purchase()).select(*fields)
     joined = join_on(purchases, summary.where(_has("purchase_cnt")), ["user_id", "dt"])
     return joined.withColumn("spend_share", F.try_divide("price", "purchase_amt"))
 

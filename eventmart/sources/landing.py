@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.sources.ddl import partition_value
+from eventmart.sources.external import ExternalTable
 from eventmart.sources.files import Location
 from eventmart.sources.records import FINISHED_SUFFIX, TEXT_RECORD, CsvDialect, split_records
 from eventmart.sources.scratch import Scratch
-from eventmart.sources.tables import ExternalTable
 
 _FILE_SEARCH = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "recursiveFileLookup": "true"}
 # Unlike the text reader, the CSV reader can skip each file's first line. Without quotes, and with
@@ -135,10 +136,10 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
             .text(scratch.folder.path)
         )
         for piece_folder in scratch.folder.children():
-            piece_no = int(piece_folder.name.partition("=")[2])
+            piece_no = int(partition_value(piece_folder.name))
             home = target / f"piece-{piece_no:06d}" if piece_no else target
             for file_folder in piece_folder.children():
-                name = unquote(file_folder.name.partition("=")[2])
+                name = partition_value(file_folder.name)
                 if "/" in name or name.startswith(("_", ".")):
                     raise ValueError(f"{name!r} cannot be the name of a landed file")
                 (written,) = file_folder.children()

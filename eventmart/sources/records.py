@@ -88,11 +88,6 @@ def as_number(field: str) -> Column:
     return F.when(F.col(field).rlike(form), F.col(field).try_cast(kind))
 
 
-def is_unreadable(field: str) -> Column:
-    """True where a numeric field holds text that is not a number of its type."""
-    return F.col(field).isNotNull() & as_number(field).isNull()
-
-
 def convert_forgivingly(records: DataFrame) -> DataFrame:
     """Type every text record. A number that cannot be read becomes null; the record stays."""
     typed = records.withColumns({field: as_number(field) for field in NUMERIC_FIELDS})

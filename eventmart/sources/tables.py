@@ -3,66 +3,45 @@
 * `append` adds rows and leaves every stored file alone.
 * `overwrite` replaces the partitions that the new rows fall in. If it is interrupted, run it again.
 * `rewrite` does the same for rows that were computed from the table itself. These could not be
-  computed again from a half-replaced table, so they are saved aside before anything is replaced.
+  computed again from a half-replaced table, so they are written aside and then swapped in.
 
 A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.operators.joins import join_on
 from eventmart.session import session_settings
+from eventmart.sources import ddl
 from eventmart.sources.files import Location
 from eventmart.sources.journal import Journal
 from eventmart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# Decides which rows are written by the same task, and so into the same files.
 Arrangement = Callable[[DataFrame], DataFrame]
 
-# Opening a file costs the same however little goes into it, so a small write that touches many
-# partitions should not be coalesced into a single task.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
 
 def as_arranged(rows: DataFrame) -> DataFrame:
     """The arrangement for rows that already lie together by partition: no shuffle."""
     return rows
 
 
-def sql_text(value: object) -> str:
-    """A string literal for a DDL statement."""
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
-
-
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
-def _option_list(options: Mapping[str, str]) -> str:
-    return ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in options.items())
+def spread_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep a small write to many partitions from being coalesced into a single task.
 
-
-def list_partitions(spark: SparkSession, table_name: str) -> list[str]:
-    """The partition values that the catalog holds for a table with one partition column."""
-    listed = spark.sql(f"SHOW PARTITIONS {table_name}").collect()
-    return sorted(unquote(row.partition.partition("=")[2]) for row in listed)
-
-
-def export_by_day(rows: DataFrame, folder: Location, file_format: str) -> None:
-    """Add rows to a plain folder, outside any table, with one subfolder for each `dt`."""
-    writer = rows.hint("rebalance", "dt").write.format(file_format).option("compression", "snappy")
-    with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        writer.mode("append").partitionBy("dt").save(folder.path)
+    Opening a file costs the same however little goes into it.
+    """
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
 
 
 @dataclass(frozen=True)
@@ -110,22 +89,21 @@ class Table:
             return
         # As a table option, dynamic overwrite holds whatever the session is set to.
         options = {"compression": self.compression, "partitionOverwriteMode": "dynamic"}
-        clauses = [
-            f"CREATE TABLE {self.name} ({_column_list(self.schema)})",
-            f"USING {self.format} OPTIONS ({_option_list(options)})",
-        ]
-        if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({self.partition_by})")
+        create = ddl.create_table(self.name, self.schema, self.format, options, self.partition_by)
         if self.buckets:
             key, count = self.buckets.key, self.buckets.count
-            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS")
+            create += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
         stored_before = self.data.exists()
         self.data.make_folder()
-        self.spark.sql(" ".join(clauses))
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self.data.path)}")
+        self.spark.sql(create)
+        self.point_at_data()
         if stored_before and self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def point_at_data(self) -> None:
+        """Make the table's own `data` folder its location in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {ddl.literal(self.data.path)}")
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows; with `partitions`, only those folders are listed and scanned."""
         rows = self.spark.table(self.name)
@@ -136,16 +114,20 @@ class Table:
         return rows.where(chosen | column.isNull() if None in wanted else chosen)
 
     def read_files(self) -> DataFrame:
-        """Every data file under the table, whether or not the catalog lists its partition."""
-        stored = StructType([field for field in self.schema if field.name != self.partition_by])
-        reader = self.spark.read.format(self.format).schema(stored)
-        return reader.option("recursiveFileLookup", True).load(self.data.path)
+        """The table as plain files, in ordinary splits, without regard to catalog or buckets."""
+        return self._reader().load(self.data.path, recursiveFileLookup=True)
 
-    def partitions(self) -> list[str]:
-        return list_partitions(self.spark, self.name)
+    def read_every_copy(self) -> DataFrame:
+        """As `read_files`, together with whatever stopped rewrites have left beside the table."""
+        search = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{self.format}"}
+        return self._reader().load(self.home.path, **search)
+
+    def partitions(self) -> list[str | None]:
+        return ddl.list_partitions(self.spark, self.name)
 
     def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> list:
         """Add rows, and return the partitions that received some."""
+        self.recover()
         return self._insert(rows, arrange, overwrite=False)
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> list:
@@ -153,6 +135,7 @@ class Table:
 
         A table without partitions is replaced as a whole.
         """
+        self.recover()
         return self._insert(rows, arrange, overwrite=True)
 
     def rewrite(
@@ -165,25 +148,28 @@ class Table:
     ) -> None:
         """Replace stored rows by rows computed from them, so that a stop at any point loses none.
 
-        Call `recover` before reading the table to compute `rows`. Any of
-        `partitions` that is left without rows is dropped. `check` sees the saved rows while the
-        old files are still in place, and can raise to call the change off.
+        Call `recover` before reading the table to compute `rows`. Any of `partitions` that is left
+        without rows is dropped. `check` sees the new files while the old ones are still in place,
+        and can raise to call the change off.
         """
         if self.journal.pending():
             raise RuntimeError(f"{self.name} has an unfinished change; recover it before reading")
         change_id = change_id or uuid4().hex
         aside = Scratch(self.spark, "rewrite", self.home)
         try:
-            rows.write.parquet(aside.folder.path)
-            saved = self.spark.read.schema(rows.schema).parquet(aside.folder.path)
+            self._write_aside(self._arranged(rows, arrange), aside.folder)
             if check:
-                check(saved)
+                check(self._reader().load(aside.folder.path))
         except Exception:
             aside.remove()
             raise
-        partitions = list(partitions)
-        self.journal.begin(change_id, {"saved_in": aside.folder.name, "partitions": partitions})
-        self._publish(change_id, saved, partitions, arrange)
+        note = {
+            "saved_in": aside.folder.name,
+            "saved": [entry.name for entry in aside.folder.children()],
+            "partitions": list(partitions),
+        }
+        self.journal.begin(change_id, note)
+        self._publish(change_id, note)
         aside.remove()
 
     def merge(
@@ -209,52 +195,33 @@ class Table:
                 matched = join_on(self.read(), changes.select(*moving_key), moving_key, "semi")
                 homes = matched.select(self.partition_by).distinct().collect()
                 touched = list({*touched, *(home for (home,) in homes)})
-            self.rewrite(combine(self.read(touched), changes), touched, change_id)
+            if touched:
+                self.rewrite(combine(self.read(touched), changes), touched, change_id)
         return touched
 
     def recover(self) -> None:
-        """Complete a `rewrite` that an earlier run began, from the rows that it saved."""
+        """Complete a `rewrite` that an earlier run began. Any later, it would undo newer writes."""
         for change_id, note in self.journal.pending().items():
-            path = (self.home / note["saved_in"]).path
-            saved = self.spark.read.schema(self.schema).parquet(path)
-            self._publish(change_id, saved, note["partitions"], None)
-            log.warning("completed a stopped change of %s; %s is no longer needed", self.name, path)
+            self._publish(change_id, note)
+            spare = (self.home / note["saved_in"]).path
+            log.warning("completed a stopped change of %s; %s is now unused", self.name, spare)
 
     def drop_partitions(self, partitions: Iterable) -> None:
-        specs = ", ".join(f"PARTITION ({self.partition_by} = {sql_text(p)})" for p in partitions)
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs} PURGE")
+        if specs := ddl.partition_specs(self.partition_by, partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)} PURGE")
 
     def truncate(self) -> None:
         """Empty the table. Changes recorded so far no longer count as applied."""
         self.journal.start_afresh()
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
-    def _publish(
-        self, change_id: str, saved: DataFrame, partitions: list, arrange: Arrangement | None
-    ) -> None:
-        written = self._write(saved, arrange, overwrite=True)
-        self.drop_partitions(set(partitions) - set(written))
-        self.journal.finish(change_id)
-
-    def _insert(self, rows: DataFrame, arrange: Arrangement | None, overwrite: bool) -> list:
-        # Completing a stopped rewrite any later would undo this write.
-        self.recover()
-        return self._write(rows, arrange, overwrite)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).schema(self.schema)
 
-    def _write(self, rows: DataFrame, arrange: Arrangement | None, overwrite: bool) -> list:
+    def _arranged(self, rows: DataFrame, arrange: Arrangement | None) -> DataFrame:
         # An insert binds columns by position, and a table keeps its partition column last.
         names = sorted(self.schema.names, key=lambda name: name == self.partition_by)
-        rows = (arrange or self._gather)(rows).select(*names)
-        seen = Observation()
-        if self.partition_by:
-            # A set of plain values would leave out the null partition.
-            rows = rows.observe(seen, F.collect_set(F.array(self.partition_by)).alias("written"))
-        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            rows.write.insertInto(self.name, overwrite=overwrite)
-        # A streaming batch writes through a session of its own, which has its own file listings.
-        self.spark.catalog.refreshTable(self.name)
-        return [value for (value,) in seen.get["written"]] if self.partition_by else []
+        return (arrange or self._gather)(rows).select(*names)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each output file's rows together. A rebalance splits partitions that are large."""
@@ -264,44 +231,53 @@ class Table:
             keys.append("_bucket")
         return rows.hint("rebalance", *keys) if keys else rows
 
+    def _insert(self, rows: DataFrame, arrange: Arrangement | None, overwrite: bool) -> list:
+        rows, seen = self._arranged(rows, arrange), Observation()
+        if self.partition_by:
+            # A set of plain values would leave out the null partition.
+            rows = rows.observe(seen, F.collect_set(F.array(self.partition_by)).alias("written"))
+        with spread_writes(rows.sparkSession):
+            rows.write.insertInto(self.name, overwrite=overwrite)
+        # A streaming batch writes through a session of its own, which has its own file listings.
+        self.spark.catalog.refreshTable(self.name)
+        return [value for (value,) in seen.get["written"]] if self.partition_by else []
 
-@dataclass(frozen=True)
-class ExternalTable:
-    """A catalog name for files that belong to someone else and are never changed through it."""
+    def _write_aside(self, rows: DataFrame, folder: Location) -> None:
+        """Write files in the table's own layout, but outside it."""
+        writer = rows.write.format(self.format).option("compression", self.compression)
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        with spread_writes(rows.sparkSession):
+            if self.buckets:
+                # Only a table can have buckets. This one is external, so its files outlive it.
+                name, key = f"{self.name}_{uuid4().hex}", self.buckets.key
+                writer = writer.bucketBy(self.buckets.count, key).sortBy(key)
+                writer.saveAsTable(name, path=folder.path)
+                self.spark.sql(f"DROP TABLE {name}")
+            else:
+                writer.save(folder.path)
+
+    def _publish(self, change_id: str, note: dict) -> None:
+        aside = self.home / note["saved_in"]
+        if self.partition_by:
+            self._swap_in(aside, note["saved"], note["partitions"])
+        else:
+            self._insert(self._reader().load(aside.path), as_arranged, overwrite=True)
+        self.journal.finish(change_id)
 
-    name: str
-    schema: StructType
-    folder: Location
-    format: str
-    partition_by: str | None = "dt"
-    options: Mapping[str, str] | None = None
-
-    def register(self) -> None:
-        """Enter the table in the catalog if it is absent. No file is copied."""
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(self.schema)})",
-            f"USING {self.format}",
-            f"OPTIONS ({_option_list(self.options)})" if self.options else "",
-            f"PARTITIONED BY ({self.partition_by})" if self.partition_by else "",
-            f"LOCATION {sql_text(self.folder.qualified().path)}",
-        ]
-        self.folder.spark.sql(" ".join(clauses))
-
-    def discover(self) -> list[str]:
-        """Enter the partition folders that the catalog lacks, and return their values."""
-        spark = self.folder.spark
-        known = set(list_partitions(spark, self.name))
-        spark.catalog.recoverPartitions(self.name)
-        return [value for value in list_partitions(spark, self.name) if value not in known]
-
-    def read(self) -> DataFrame:
-        self.folder.spark.catalog.refreshTable(self.name)
-        return self.folder.spark.table(self.name)
-
-    def unregister(self) -> None:
-        """Drop the table from the catalog. Its files stay where they are."""
-        spark = self.folder.spark
-        if spark.catalog.tableExists(self.name):
-            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table")
-            spark.sql(f"DROP TABLE {self.name}")
+    def _swap_in(self, aside: Location, saved: list[str], replaced: list) -> None:
+        """Move the `saved` partition folders in. Those no longer aside were moved before a stop."""
+        waiting = {ddl.partition_value(folder.name): folder for folder in aside.children()}
+        new = set(map(ddl.partition_value, saved))
+        emptied = {None if value is None else str(value) for value in replaced} - new
+        # Only a partition in the catalog can be dropped, and a stopped drop may have left files.
+        on_disk = {ddl.partition_value(folder.name) for folder in self.data.children()}
+        self._add_partitions(on_disk & {*waiting, *emptied})
+        self.drop_partitions({*waiting, *emptied})
+        for folder in waiting.values():
+            folder.move_to(self.data / folder.name)
+        self._add_partitions(new)
+
+    def _add_partitions(self, partitions: Iterable) -> None:
+        if specs := ddl.partition_specs(self.partition_by, partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")

@@ -38,7 +38,7 @@ def match_carts(actions: DataFrame, wait_seconds: int) -> DataFrame:
     in_time = seconds_between("event_ts", "next_purchase") <= wait_seconds
     return (
         actions.distinct()
-        .withColumn("slot", F.explode(F.when(buys, F.array(slot - 1, slot)).otherwise(F.array(slot))))
+        .withColumn("slot", F.explode(F.sequence(slot - buys.cast("int"), slot)))
         .withColumn("next_purchase", F.min(F.when(buys, F.col("event_ts"))).over(backwards))
         .where(~buys)
         .select(
@@ -83,4 +83,5 @@ class CartOutcomes:
         reach = math.ceil(self.wait_seconds / DAY)
         affected = _shifted(self.actions.append(batch.rows.distinct()), range(-reach, 1))
         around = self.actions.read(_shifted(affected, range(reach + 1)))
-        self.table.overwrite(match_carts(around, self.wait_seconds).where(F.col("dt").isin(affected)))
+        outcomes = match_carts(around, self.wait_seconds)
+        self.table.overwrite(outcomes.where(F.col("dt").isin(affected)))

@@ -80,13 +80,15 @@ class LatenessRouter:
     def _route(self, batch: Batch) -> None:
         note = self.marks.finished(f"{batch.stream_id}-{batch.number - 1}") or {}
         last_arrival, mark_before, mark_after = (
-            F.lit(note.get(key)).cast("long") for key in ("last_arrival", "mark_before", "mark_after")
+            F.lit(note.get(key)).cast("long")
+            for key in ("last_arrival", "mark_before", "mark_after")
         )
         happened, arrived = F.col("happened"), F.col("arrived")
         rows = batch.rows.withColumns(
             {"happened": epoch_seconds("event_ts"), "arrived": epoch_seconds("received_at")}
         )
-        instants = rows.groupBy("arrived").agg(F.max(F.when(happened <= arrived, happened)).alias("own"))
+        believable = F.when(happened <= arrived, happened)
+        instants = rows.groupBy("arrived").agg(F.max(believable).alias("own"))
         # A batch may begin with the rest of the instant on which the one before it ended.
         inherited = F.when(arrived > last_arrival, mark_after).otherwise(mark_before)
         marks = fold_around(

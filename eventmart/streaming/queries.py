@@ -38,7 +38,8 @@ def stream_landing_to_ods(spark: SparkSession, data_dir: str, batches: int = 3)
     home = Scratch(spark, "intake").folder
     ods, schedule = (home / "ods_events_raw").path, Schedule((home / "progress").path)
     files_per_batch = math.ceil(len(landing.file_names()) / batches)
-    intake.landing_to_ods(landing, ods, schedule, files_per_batch=files_per_batch).awaitTermination()
+    job = intake.landing_to_ods(landing, ods, schedule, files_per_batch=files_per_batch)
+    job.awaitTermination()
     return spark.read.schema(schemas.ODS).parquet(ods)
 
 

@@ -30,9 +30,15 @@ def _month_of(name: str) -> Column:
     return F.substring(F.col(name).cast("string"), 1, 7).alias("month")
 
 
-def upsert_user_behavior(warehouse: Warehouse, staged: DataFrame, schedule: Schedule) -> StreamingQuery:
+def upsert_user_behavior(
+    warehouse: Warehouse, staged: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Clean a stream of staged events and add each batch to the summary layer exactly once."""
-    return schedule.start(staged, lambda batch: merge_user_behavior(warehouse, batch.rows, batch.id))
+
+    def merge(batch: Batch) -> None:
+        merge_user_behavior(warehouse, batch.rows, batch.id)
+
+    return schedule.start(staged, merge)
 
 
 class LiveFunnel:
@@ -60,7 +66,8 @@ class LiveFunnel:
 class LiveSessions:
     """Each session's counts, first and last time, and class, from a stream of detail events.
 
-    A session is filed under its first day, so a batch rewrites the days on which its sessions began.
+    A session is filed under its first day. It may resume at any time, so a batch looks its sessions
+    up in the whole table's keys, and then rewrites the days on which they began.
     """
 
     SCHEMA = schemas.columns(
@@ -128,7 +135,9 @@ class CategoryTraffic:
         forget_after: str | None = None,
     ):
         self.length, self.slide, self.forget_after = length, slide, forget_after
-        self.table = warehouse.add_table("ads", "ads_category_traffic", self.SCHEMA, partition_by="month")
+        self.table = warehouse.add_table(
+            "ads", "ads_category_traffic", self.SCHEMA, partition_by="month"
+        )
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
         # Watermarks need an instant, so the zone-less times are read as UTC and turned back after.
@@ -166,7 +175,9 @@ class RegionSales:
 
     def __init__(self, warehouse: Warehouse, profiles: DataFrame):
         self.regions = profiles.select("user_id", "region")
-        self.table = warehouse.add_table("ads", "ads_region_sales", self.SCHEMA, partition_by="month")
+        self.table = warehouse.add_table(
+            "ads", "ads_region_sales", self.SCHEMA, partition_by="month"
+        )
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.start(detail.where(is_purchase()).dropna(subset="event_ts"), self._apply)
@@ -179,9 +190,10 @@ class RegionSales:
             .join(self.regions, "user_id", "left")
             .withColumns({"region": tidy_label("region"), "month": _month_of("hour_start")})
         )
-        self.table.merge(
-            self._add_up(buyers), lambda stored, more: self._add_up(stored.unionByName(more)), batch.id
-        )
+        self.table.merge(self._add_up(buyers), self._combine, batch.id)
+
+    def _combine(self, stored: DataFrame, more: DataFrame) -> DataFrame:
+        return self._add_up(stored.unionByName(more))
 
     def _add_up(self, sales: DataFrame) -> DataFrame:
         return sales.groupBy(*self.KEY).agg(*summed("purchase_cnt"), summed_amount())

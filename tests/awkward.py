@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.rows import HEADER
+
 USERS = [100_001, 100_002, 200_003, 200_004, 2**40, 2**63 - 1]
 PRODUCTS = [None, -3, 0, 7, 9, 10, 2**62]
 CATEGORIES = [None, -1, 2_000_000_000_000_000_001, 2_000_000_000_000_000_002]
@@ -28,10 +30,10 @@ STARTS = [
 # On and beside the limits of a minute, a visit, an hour, a day and a week.
 OFFSETS = [0, 0, 1, 59, 60, 1800, 3600, 3601, 5402, 86_400, 86_401, 604_800, 604_801]
 
-HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 NUMBERS = ["", '""', "+7", "-7", "007", '"7"', " 7", "7.0", "7e2", "guest", "9" * 19, "٧", "0x1F"]
 AMOUNTS = ["", "8", "8.", ".5", "-0.0", "$8.40", '"8,40"', "NaN", "Infinity", "1d", "8.4 "]
-TEXTS = ["", '""', "x", '"a,b"', r'"a\"b"', r'"a\\"', r"a\b", " pad ", 'in"ch', '"open', "#", "null"]
+QUOTED = ['""', '"a,b"', r'"a\"b"', r'"a\\"']
+TEXTS = ["", "x", *QUOTED, r"a\b", " pad ", 'in"ch', '"open', "#", "null"]
 
 
 def _moment(draw: random.Random) -> datetime:
@@ -78,7 +80,8 @@ def _staged(draw: random.Random) -> dict:
 
 
 def _line(draw: random.Random) -> str:
-    fields = [f"{_moment(draw)} UTC", draw.choice(STAGES), "7", "8", "p.q", "x", "8.4", "200003", "a"]
+    time = f"{_moment(draw)} UTC"
+    fields = [time, draw.choice(STAGES), "7", "8", "p.q", "x", "8.4", "200003", "a"]
     odd = {0: ["", '"event_time"', "007", "n/a"], 2: NUMBERS, 3: NUMBERS, 6: AMOUNTS, 7: NUMBERS}
     for place in draw.sample(range(len(fields)), 2):
         fields[place] = draw.choice(odd.get(place, TEXTS if place in (5, 8) else [fields[place]]))

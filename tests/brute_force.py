@@ -87,8 +87,9 @@ def attribution(events: list[Event]) -> dict[int, tuple[int, float, float]]:
     }
 
 
-def similar_products(events: list[Event], threshold: float = 0.25, min_users: int = 10) -> set[tuple]:
-    large = {p: users for p, users in audiences(events, "product_id").items() if len(users) >= min_users}
+def similar_products(events: list[Event], threshold: float = 0.25, min_users: int = 10) -> set:
+    viewers = audiences(events, "product_id")
+    large = {product: users for product, users in viewers.items() if len(users) >= min_users}
     pairs = (
         (a, b, len(of_a), len(of_b), len(of_a & of_b), len(of_a & of_b) / len(of_a | of_b))
         for (a, of_a), (b, of_b) in combinations(sorted(large.items()), 2)

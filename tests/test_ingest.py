@@ -25,8 +25,8 @@ DAMAGED = {
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    files = {"mixed.csv": [GOOD, "", HEADER, *DAMAGED], "good.csv": [GOOD, GOOD], "a.csv.tmp": [GOOD]}
-    return land(spark, tmp_path, files)
+    finished = {"mixed.csv": [GOOD, "", HEADER, *DAMAGED], "good.csv": [GOOD, GOOD]}
+    return land(spark, tmp_path, finished | {"a.csv.tmp": [GOOD]})
 
 
 def side_table(new_warehouse, schema):
@@ -91,7 +91,7 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     landing = land(spark, tmp_path, {"a.csv": lines})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         numbered = landing.numbered_lines().collect()
-    assert_same_rows(numbered, [("a.csv", *place) for place in enumerate([HEADER, *lines], start=1)])
+    assert_same_rows(numbered, [("a.csv", *place) for place in enumerate([HEADER, *lines], 1)])
 
 
 def test_a_file_restored_in_pieces_holds_the_same_records(spark, landing, tmp_path):

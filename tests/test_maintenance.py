@@ -9,15 +9,14 @@ import pytest
 
 from eventmart import schemas
 from eventmart.errors import CheckFailed
-from eventmart.plans import build, clustering, compaction, erasure, late, migration, queries
+from eventmart.plans import build, clustering, compaction, erasure, late, migration, queries, sql
 from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import Layout
 from eventmart.session import session_settings
 from eventmart.sources import datasets
 from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import materialize
-from eventmart.sources.tables import Buckets, Table
-from eventmart.sql_parts import valid
+from eventmart.sources.tables import Buckets
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     ANN,
@@ -34,7 +33,7 @@ from tests.rows import (
     staged,
 )
 
-STORED = (event("view"), event("purchase", BOB), event("view", BOB, DAY_2), event("view", CAT, DAY_3))
+STORED = (event(), event("purchase", BOB), event("view", BOB, DAY_2), event("view", CAT, DAY_3))
 MONDAY = datetime(2024, 3, 4)
 
 
@@ -73,6 +72,14 @@ def test_retries_are_not_inserted_and_stored_files_stay(spark, loaded):
     assert files_of(loaded.ods) > before
 
 
+def test_catching_up_again_completes_a_run_that_only_reached_the_raw_layer(spark, loaded):
+    batch = arrivals(spark, STORED[0], event("cart"))
+    late.insert_unseen(loaded, batch)
+    assert late.catch_up(loaded, batch) == [DAY_1]
+    assert loaded.dwd.read([DAY_1]).count() == 3
+    assert loaded.ads.read([DAY_1]).collect() == [(1, 1, 1, 1.0, 1.0, DAY_1)]
+
+
 def test_a_second_refresh_leaves_the_funnel_as_it_is(spark, loaded):
     batch = arrivals(spark, event("view"), event("cart", CAT))
     assert late.refresh_funnel(loaded, batch).collect() == [(DAY_1, 1, 0, 1, 1, 1, 1, 1.0, 1.0)]
@@ -81,9 +88,12 @@ def test_a_second_refresh_leaves_the_funnel_as_it_is(spark, loaded):
 
 def test_erasure_reaches_every_layer_and_drops_emptied_days(spark, loaded):
     untouched = files_of(loaded.dwd, DAY_3)
-    erased = erasure.erase_users(loaded, asks_to_be_erased(spark, BOB))
+    by_run = schemas.columns(schemas.STAGING, run_no=schemas.INT)
+    runs = loaded.add_table("ods", "runs", by_run, partition_by="run_no")
+    runs.append(frame(spark, by_run, [row | {"run_no": no // 3} for no, row in enumerate(STORED)]))
+    erased = erasure.erase_users(loaded, asks_to_be_erased(spark, BOB), also=[runs])
     assert dict(erased.collect()) == {DAY_1: 1, DAY_2: 1}
-    for table in (loaded.staging, loaded.ods, loaded.dwd, loaded.dws):
+    for table in (loaded.staging, loaded.ods, loaded.dwd, loaded.dws, runs):
         assert {row.user_id for row in table.read_files().collect()} == {ANN, CAT}
     assert loaded.dwd.partitions() == loaded.ads.partitions() == [DAY_1, DAY_3]
     assert loaded.ads.read([DAY_1]).first().purchase_users == 0
@@ -95,7 +105,7 @@ def test_erasure_reaches_every_layer_and_drops_emptied_days(spark, loaded):
 
 
 def test_erasure_fails_while_a_stray_file_holds_the_user(spark, loaded):
-    detail(spark, event(user=ANN + 9)).write.parquet((loaded.dwd.data / "stray").path)
+    detail(spark, event(user=ANN + 9)).write.parquet((loaded.dwd.home / "stray").path)
     with pytest.raises(CheckFailed, match="still hold 1 rows"):
         erasure.erase_users(loaded, asks_to_be_erased(spark, ANN + 9))
 
@@ -113,10 +123,7 @@ def test_compaction_merges_scattered_days_and_leaves_compact_ones(spark, new_war
 
 def test_daily_appends_compact_to_one_file_a_day(spark, awkward_dir):
     days = materialize(queries.compact_day_partitions(spark, awkward_dir))
-    contents = f"""SELECT dt, count(*) AS row_cnt, count(DISTINCT user_id) AS user_cnt,
-        count(DISTINCT received_at::DATE) AS arrival_days, 1::BIGINT AS files_after
-        FROM {valid("late_events")} GROUP BY dt"""
-    assert_matches_sql(days.drop("files_before"), contents, awkward_dir)
+    assert_matches_sql(days.drop("files_before"), sql.COMPACTED_DAYS, awkward_dir)
     assert days.where("files_before < arrival_days").isEmpty()
 
 
@@ -140,7 +147,8 @@ def test_an_older_batch_never_overwrites_newer_product_values(spark, new_warehou
     products = ProductDimension(new_warehouse())
     products.upsert(detail(spark, event(day=DAY_2, brand="", price=7.0)))
     products.upsert(detail(spark, event(day=DAY_1, brand="acme", price=9.0)))
-    assert products.read().select("brand", "category_id", "price").collect() == [("acme", None, 7.0)]
+    (product,) = products.read().collect()
+    assert (product.brand, product.category_id, product.price) == ("acme", None, 7.0)
 
 
 def test_clustering_sorts_files_into_disjoint_ranges_and_splits_a_large_user(spark, new_warehouse):
@@ -157,11 +165,8 @@ def test_clustering_sorts_files_into_disjoint_ranges_and_splits_a_large_user(spa
 
 
 def test_the_clustered_archive_has_no_overlapping_files(spark, awkward_dir):
-    contents = """SELECT dt, count(*) AS row_cnt, count(DISTINCT user_id) AS user_cnt,
-        min(user_id) AS min_user_id, max(user_id) AS max_user_id, 0::BIGINT AS overlapping_pairs
-        FROM detail_archive GROUP BY dt"""
     days = queries.cluster_by_user(spark, awkward_dir).where("file_cnt > 0").drop("file_cnt")
-    assert_matches_sql(days, contents, awkward_dir)
+    assert_matches_sql(days, sql.CLUSTERED_DAYS, awkward_dir)
 
 
 def test_overlaps_are_counted_as_by_trying_every_pair(spark):
@@ -179,7 +184,8 @@ def test_z_order_lets_lookups_by_either_key_skip_most_files(spark, shop_dir):
     assert files.row_cnt.sum() == len(events)
     for key in ("user_id", "product_id"):
         low, high = files[f"min_{key}"], files[f"max_{key}"]
-        opened = events[key].dropna().drop_duplicates().map(lambda x: (low.le(x) & high.ge(x)).mean())
+        lookups = events[key].dropna().drop_duplicates()
+        opened = lookups.map(lambda x: (low.le(x) & high.ge(x)).mean())
         assert opened.min() > 0 and opened.mean() < 0.35
 
 

@@ -50,7 +50,8 @@ def test_giant_baskets_count_towards_pairs_like_any_other(spark, giant_size):
     contents = [sorted(draw.sample(range(60), size)) for size in [1, 2, 3, 4] * 40 + [30, 40, 50]]
     together = Counter(pair for basket in contents for pair in combinations(basket, 2))
     pairs = baskets.co_purchase_pairs(checkouts(spark, contents), giant_size=giant_size).collect()
-    assert {row[:2]: row.pair_baskets for row in pairs} == {p: n for p, n in together.items() if n > 1}
+    expected = {pair: count for pair, count in together.items() if count >= 2}
+    assert {row[:2]: row.pair_baskets for row in pairs} == expected
 
 
 def test_frequent_sets_equal_counting_every_subset(spark):
@@ -64,7 +65,8 @@ def test_frequent_sets_equal_counting_every_subset(spark):
         for subset in combinations(basket, size)
     )
     found = baskets.frequent_baskets(checkouts(spark, contents), giant_size=8).collect()
-    assert {row.products: row.basket_cnt for row in found} == {s: n for s, n in subsets.items() if n > 2}
+    expected = {subset: count for subset, count in subsets.items() if count >= 3}
+    assert {row.products: row.basket_cnt for row in found} == expected
 
 
 def test_communities_cover_all_products_and_recover_categories(spark, shop_dir, shop_events):

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.models import cart_conversion, forecast, propensity, queries, recommendations, segments
+from eventmart.models import cart_conversion, forecast, propensity, queries, segments
 from eventmart.models.classifier import Classifier, quality
 from eventmart.models.queries import CUTOFF
+from eventmart.models.recommendations import product_recommendations
 from eventmart.models.vectors import product_vectors
 from eventmart.sources.datasets import detail_archive
 from tests.brute_force import area_under_roc, grouped, paths, purchases
@@ -121,20 +122,20 @@ def test_recommendations_beat_the_best_sellers(archive, shop_events, tmp_path):
         for pair in islice(((user, p) for p in charts if (user, p) not in owned), 10)
     }
 
-    rows = recommendations.product_recommendations(archive, CUTOFF, str(tmp_path / "a")).collect()
+    rows = product_recommendations(archive, CUTOFF, str(tmp_path / "a")).collect()
     offered = {(row.user_id, row.product_id) for row in rows}
     assert Counter(user for user, _ in offered) == dict.fromkeys(users, 10)
     assert not offered & owned
     assert sorted(rows) == sorted(rows, key=lambda row: (row.user_id, -row.score, row.product_id))
     assert len(dict(offered & later)) > len(dict(best_sellers & later))
 
-    blind = recommendations.product_recommendations(before(archive, CUTOFF), CUTOFF, str(tmp_path / "b"))
+    blind = product_recommendations(before(archive, CUTOFF), CUTOFF, str(tmp_path / "b"))
     assert sorted(blind.collect()) == sorted(rows)
 
 
 def test_a_small_catalogue_is_recommended_whole(spark, tmp_path):
     events = detail(spark, event("purchase"), event(product_id=2), event(user=BOB, product_id=3))
-    rows = recommendations.product_recommendations(events, date(2025, 1, 1), str(tmp_path / "model"))
+    rows = product_recommendations(events, date(2025, 1, 1), str(tmp_path / "model"))
     offered = sorted(rows.select("user_id", "product_id").collect())
     assert offered == [(ANN, 2), (ANN, 3), (BOB, 1), (BOB, 2), (BOB, 3)]
 
@@ -152,7 +153,8 @@ def test_the_forecast_is_no_worse_than_repeating_last_week(archive, shop_events)
     assert ours <= sum(abs(row.last_week_cnt - row.actual_cnt) for row in rows)
 
     blind = forecast.category_demand_forecast(before(archive, first_day), first_day).collect()
-    assert {row[:2]: row.forecast for row in blind} == pytest.approx({r[:2]: r.forecast for r in rows})
+    forecasts = {row[:2]: row.forecast for row in rows}
+    assert {row[:2]: row.forecast for row in blind} == pytest.approx(forecasts)
 
 
 def test_a_sale_day_does_not_bend_the_weekly_pattern():
@@ -171,7 +173,8 @@ def test_substitutes_mostly_come_from_the_same_category(spark, shop_dir, shop_ev
         assert row.substitute_id != row.product_id
         assert row.similarity == pytest.approx(cosine, abs=1e-5)
     category = {e.product_id: e.category_id for e in shop_events if e.category_id}
-    assert np.mean([category.get(r.product_id) == category.get(r.substitute_id) for r in rows]) > 0.7
+    alike = [category.get(row.product_id) == category.get(row.substitute_id) for row in rows]
+    assert np.mean(alike) > 0.7
 
 
 def test_vectors_alone_tell_categories_better_than_the_commonest_move(spark, shop_dir, shop_events):

@@ -40,7 +40,7 @@ def test_joins_match_null_keys(spark, how, expected):
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "rand(1)")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "rand(1)")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -55,7 +55,8 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
 
 def test_folds_carry_over_from_block_to_block(spark):
     draw = random.Random(3)
-    rows = [(key, at, draw.choice([None, *range(9)])) for key in (1, 2) for at in range(-20, 40, key)]
+    values = [None, *range(9)]
+    rows = [(key, at, draw.choice(values)) for key in (1, 2) for at in range(-20, 40, key)]
     folded = ordered.fold_around(
         numbers(spark, "key at value", rows),
         ["key"],
@@ -103,7 +104,7 @@ def test_copies_are_numbered_across_chunks(spark):
 
 
 def test_tiles_give_each_pair_once(spark):
-    members = numbers(spark, "size member", [(size, no) for size in (1, 3, 23) for no in range(size)])
+    members = numbers(spark, "size member", [(n, no) for n in (1, 3, 23) for no in range(n)])
     pairs = tiled_pairs(members, ["size"], "member", "size", tile=4)
     expected = [(size, *pair) for size in (3, 23) for pair in combinations(range(size), 2)]
     assert_same_rows(pairs.collect(), expected)
@@ -111,7 +112,8 @@ def test_tiles_give_each_pair_once(spark):
 
 def test_components_of_a_long_chain_and_of_a_star(spark):
     chain = random.Random(4).sample(range(120), 120)
-    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, n) for n in range(500, 600)]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)]
+    links += [(999, n) for n in range(500, 600)]
     with Scratch(spark, "test") as scratch:
         roots = graphs.connected_components(numbers(spark, "high low", links), scratch).collect()
     expected = [(n, 0) for n in range(1, 120)] + [(n, 500) for n in [*range(501, 600), 999]]

@@ -51,7 +51,7 @@ def deliver(job, *deliveries):
         "stream_cart_outcomes",
     ],
 )
-def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, awkward_dir, monkeypatch, name):
+def test_random_order_and_a_replayed_batch_change_nothing(spark, awkward_dir, monkeypatch, name):
     def in_random_halves(rows, order, job):
         tossed = Scratch(spark, "test").store(rows.withColumn("early", F.rand(1) < 0.5))
         deliver(job, *(tossed.where(half).drop("early") for half in ("early", "NOT early")))

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.plans.warehouse import ORC_LAYOUT
+from eventmart.sources.external import ExternalTable, export_by_day
 from eventmart.sources.files import Location
 from eventmart.sources.journal import Journal
 from eventmart.sources.scratch import Scratch, scratch_scope, shared_root
-from eventmart.sources.tables import ExternalTable, Table, export_by_day
+from eventmart.sources.tables import Table
 from tests.compare import assert_same_rows
-from tests.rows import DAY_1, DAY_2, Stopped, detail, event, plan_of, stop
+from tests.rows import ANN, DAY_1, DAY_2, Stopped, detail, event, plan_of, stop
 
 
 @pytest.fixture
@@ -34,22 +36,61 @@ def test_a_new_catalog_entry_takes_over_the_stored_rows(table):
     assert_same_rows(twin.read().collect(), table.read().collect())
 
 
-@pytest.mark.parametrize("stop_at", [(Table, "_write"), (Table, "drop_partitions"), (Journal, "finish")])
-def test_a_stopped_rewrite_is_completed_exactly_once(table, monkeypatch, stop_at):
-    doubled = table.read([DAY_1]).withColumn("price", F.col("price") * 2)
+def doubled(rows):
+    return rows.withColumn("price", F.col("price") * 2)
+
+
+def stop_before_moving(day):
+    """The worst that a stop can leave: the old files are gone and the new ones not yet in place."""
+    move_to = Location.move_to
+    return lambda folder, to: stop() if folder.name == f"dt={day}" else move_to(folder, to)
+
+
+@pytest.mark.parametrize(
+    "stopping",
+    [
+        (Table, "drop_partitions", stop),
+        (Location, "move_to", stop_before_moving(DAY_1)),
+        (Location, "move_to", stop_before_moving(DAY_2)),
+        (Journal, "finish", stop),
+    ],
+)
+def test_a_stopped_rewrite_is_completed_exactly_once(table, monkeypatch, stopping):
+    rows = doubled(table.read([DAY_1, DAY_2]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(*stop_at, stop)
-        table.rewrite(doubled, [DAY_1, "n/a"])
-    # The worst that a stop can leave: the old files are gone and the new ones not yet in place.
-    table.drop_partitions([DAY_1])
+        patch.setattr(*stopping)
+        table.rewrite(rows, [DAY_1, DAY_2, "n/a"])
     with pytest.raises(RuntimeError, match="unfinished change"):
-        table.rewrite(doubled, [DAY_1])
+        table.rewrite(rows, [DAY_1])
 
     table.recover()
     table.recover()
+    assert prices(table) == {DAY_1: 20.0, DAY_2: 20.0}
+    assert table.read_every_copy().count() == 2
+
+
+def test_a_stopped_rewrite_of_a_table_without_partitions(spark, new_warehouse, monkeypatch):
+    table = new_warehouse().add_table("dwd", "flat", schemas.DWD, partition_by=None)
+    table.append(detail(spark, event()))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Journal, "finish", stop)
+        table.rewrite(doubled(table.read()))
+    spark.sql(f"TRUNCATE TABLE {table.name}")
+    table.append(detail(spark, event(day=DAY_2)))
     assert prices(table) == {DAY_1: 20.0, DAY_2: 10.0}
 
 
+def test_a_rewrite_keeps_the_buckets_and_reaches_the_null_day(spark, new_warehouse):
+    table, users = new_warehouse(ORC_LAYOUT).setup("dwd").dwd, range(ANN, ANN + 20)
+    table.append(detail(spark, *(event(user=u, dt=day) for u in users for day in (DAY_1, None))))
+    table.rewrite(doubled(table.read([None])), [None])
+    spend = table.read().groupBy("user_id").sum("price")
+    assert "Exchange" not in plan_of(spend)
+    assert_same_rows(spend.collect(), [(user, 30.0) for user in users])
+    table.rewrite(table.read().limit(0), [None])
+    assert table.partitions() == [DAY_1]
+
+
 def test_a_failed_check_calls_a_rewrite_off(table):
     before = prices(table)
     with pytest.raises(Stopped):
