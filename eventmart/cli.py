@@ -1,6 +1,6 @@
 """Build, check and maintain a clickstream warehouse, and run reports on it.
 
-The exit status is 1 if a check on the data fails.
+The exit status is 1 if a check on the data fails, or if the warehouse or a listed file is missing.
 """
 
 import argparse
@@ -27,8 +27,14 @@ log = logging.getLogger(__name__)
 LAYOUTS = {"parquet": PARQUET_LAYOUT, "orc": ORC_LAYOUT}
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, args.name, LAYOUTS[args.layout]).attach()
+def _warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Warehouse:
+    """The warehouse in the layout that was asked for, or else in the one found under the root."""
+    layouts = [LAYOUTS[args.layout]] if args.layout else LAYOUTS.values()
+    candidates = [Warehouse(spark, args.root, args.name, layout) for layout in layouts]
+    found = [warehouse for warehouse in candidates if warehouse.stored_layers()]
+    if not (found or may_be_new):
+        raise FileNotFoundError(f"no warehouse named {args.name} in {args.root}")
+    return (found or candidates)[0].attach()
 
 
 def _targets(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +50,14 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the databases and tables that are missing."""
-    _warehouse(spark, args).setup()
+    _warehouse(spark, args, may_be_new=True).setup()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Take the landed CSV files through all five tables."""
     expected = _targets(spark, args.expect) if args.expect else None
     landing = LandingFolder(spark, args.landing)
-    build.run(_warehouse(spark, args), landing, args.files, args.reset, expected)
+    build.run(_warehouse(spark, args, may_be_new=True), landing, args.files, args.reset, expected)
 
 
 def add(spark: SparkSession, args: Namespace) -> None:
@@ -62,12 +68,12 @@ def add(spark: SparkSession, args: Namespace) -> None:
 
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty the five tables and keep their definitions."""
-    print(*_warehouse(spark, args).reset(args.dry_run), sep="\n")
+    print(*_warehouse(spark, args, may_be_new=True).reset(args.dry_run), sep="\n")
 
 
 def teardown(spark: SparkSession, args: Namespace) -> None:
     """Drop the databases with their tables."""
-    print(*_warehouse(spark, args).teardown(args.dry_run), sep="\n")
+    print(*_warehouse(spark, args, may_be_new=True).teardown(args.dry_run), sep="\n")
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +134,7 @@ def _shared_options() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
     place, output, preview = (ArgumentParser(add_help=False) for _ in range(3))
     place.add_argument("root", help="folder of the warehouse")
     place.add_argument("--name", default="shop", help="prefix of its databases (default: shop)")
-    place.add_argument("--layout", choices=LAYOUTS, default="parquet")
+    place.add_argument("--layout", choices=LAYOUTS, help="default: as stored, or else parquet")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
     preview.add_argument("--dry-run", action="store_true", help="only list the actions")
@@ -191,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.run(spark, args)
-    except CheckFailed as failure:
+    except (CheckFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

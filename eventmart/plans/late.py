@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.errors import CheckFailed
 from eventmart.functions.events import STAGE_COUNTS, STAGE_USERS
 from eventmart.operators.cleaning import clean, to_raw
 from eventmart.operators.joins import join_on
@@ -19,7 +20,7 @@ def append_raw(warehouse: Warehouse, late: DataFrame) -> list[str]:
     return warehouse.ods.append(to_raw(late, warehouse.validity))
 
 
-def unseen_events(ods: Table, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+def _unseen_events(ods: Table, candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """Those of the distinct raw-layer `candidates` that the table does not hold.
 
     Only the candidates' days are read. The stored rows are first narrowed to the candidates,
@@ -31,8 +32,15 @@ def unseen_events(ods: Table, candidates: DataFrame, scratch: Scratch) -> DataFr
     return join_on(candidates, known, event, "anti")
 
 
+def append_unseen(ods: Table, raw: DataFrame) -> None:
+    """Add one copy of each of the raw-layer events that the table does not hold."""
+    ods.recover()
+    with Scratch(ods.spark, "unseen") as scratch:
+        ods.append(_unseen_events(ods, raw.select(*schemas.ODS.names).distinct(), scratch))
+
+
 def insert_unseen(warehouse: Warehouse, late: DataFrame) -> DataFrame:
-    """Add one copy of each valid late event that is no retry of a stored one.
+    """As `append_unseen` for events with a `received_at`, and with an account of what was added.
 
     Returns the added events with `first_received_at`. A second run finds none to add.
     """
@@ -43,7 +51,7 @@ def insert_unseen(warehouse: Warehouse, late: DataFrame) -> DataFrame:
     )
     warehouse.ods.recover()
     with Scratch(warehouse.spark, "unseen") as scratch:
-        unseen = materialize(unseen_events(warehouse.ods, arrived, scratch))
+        unseen = materialize(_unseen_events(warehouse.ods, arrived, scratch))
     warehouse.ods.append(unseen)
     return unseen
 
@@ -54,8 +62,13 @@ def catch_up(warehouse: Warehouse, late: DataFrame) -> list[str]:
     The layers above the raw one are rebuilt for these days whether or not anything was new, so a
     run that stopped is completed by running it again.
     """
-    insert_unseen(warehouse, late)
-    days = [day for (day,) in to_raw(late, warehouse.validity).select("dt").distinct().collect()]
+    raw = to_raw(late, warehouse.validity)
+    days = [day for (day,) in raw.select("dt").distinct().collect()]
+    warehouse.ods.recover()
+    without_raw = set(warehouse.dwd.partitions()) - set(warehouse.ods.partitions())
+    if at_risk := without_raw.intersection(days):
+        raise CheckFailed(f"days without raw events cannot be rebuilt: {sorted(at_risk, key=str)}")
+    append_unseen(warehouse.ods, raw)
     summarise(warehouse, build_dwd(warehouse, days))
     return days
 

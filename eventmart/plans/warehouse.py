@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ from eventmart import schemas
 from eventmart.operators.cleaning import Validity
 from eventmart.sources import ddl
 from eventmart.sources.files import Location
+from eventmart.sources.landing import LandingFolder
 from eventmart.sources.scratch import Scratch, at_scope_exit
 from eventmart.sources.tables import Buckets, Table
 
@@ -69,6 +71,7 @@ class Warehouse:
         self.tables = dict(zip(LAYERS, (self.staging, self.ods, self.dwd, self.dws, self.ads)))
 
     def database(self, layer: str) -> str:
+        """The name of the layer's database. Staging shares that of the raw layer."""
         if not self.layout.database_per_layer:
             return self.name
         return f"{self.name}_{'ods' if layer == 'staging' else layer}"
@@ -77,17 +80,26 @@ class Warehouse:
         """Create whatever is missing of the given layers, or of all five. Stored rows are kept."""
         for layer in layers or LAYERS:
             self.create_database(layer)
-            if not (layer == "staging" and self.layout.text_staging):
+            if layer == "staging" and self.layout.text_staging:
+                self.staging.data.make_folder()
+                nothing_landed = LandingFolder(self.spark, self.staging.data.path)
+                nothing_landed.as_table(self.staging.name).register()
+            else:
                 self.tables[layer].create()
         return self
 
+    def stored_layers(self) -> list[str]:
+        """The layers that have been set up under the root, by this session or an earlier one."""
+        return [layer for layer, table in self.tables.items() if table.data.exists()]
+
     def attach(self) -> "Warehouse":
-        """Enter the layers found under the root in the catalog, which may have started empty."""
+        """Enter the stored layers in the catalog, which may have started empty."""
         self._own_databases()
-        stored = [layer for layer, table in self.tables.items() if table.data.exists()]
+        stored = self.stored_layers()
         return self.setup(*stored) if stored else self
 
     def create_database(self, layer: str) -> str:
+        """Create the layer's database if it is absent, and return its name."""
         database = self.database(layer)
         if not self._has_database(database):
             place = ddl.literal(self._folder(database).path)
@@ -133,7 +145,7 @@ class Warehouse:
     def _has_database(self, database: str) -> bool:
         if not self.spark.catalog.databaseExists(database):
             return False
-        found = self.spark.catalog.getDatabase(database).locationUri
+        found = unquote(self.spark.catalog.getDatabase(database).locationUri)
         if Location(self.spark, found).qualified() != self._folder(database):
             raise ValueError(f"database {database} is at {found}, outside this warehouse")
         return True

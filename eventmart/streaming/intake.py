@@ -11,7 +11,7 @@ from eventmart.functions.times import DAY, epoch_seconds, parse_event_time
 from eventmart.operators.cleaning import Validity, to_raw
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, highest
-from eventmart.plans.late import unseen_events
+from eventmart.plans.late import append_unseen
 from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.files import Location
 from eventmart.sources.journal import Journal
@@ -42,13 +42,8 @@ def landing_to_ods(
 
 def drop_repeats(warehouse: Warehouse, staged: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Append each valid event to the raw layer when it is first seen, and never again."""
-
-    def append_unseen(batch: Batch) -> None:
-        warehouse.ods.recover()
-        with Scratch(warehouse.spark, "unseen") as scratch:
-            warehouse.ods.append(unseen_events(warehouse.ods, batch.rows.distinct(), scratch))
-
-    return schedule.start(to_raw(staged, warehouse.validity), append_unseen)
+    raw = to_raw(staged, warehouse.validity)
+    return schedule.start(raw, lambda batch: append_unseen(warehouse.ods, batch.rows))
 
 
 class LatenessRouter:

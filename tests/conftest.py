@@ -44,7 +44,7 @@ def new_warehouse(spark, tmp_path):
 
     def make(layout=PARQUET_LAYOUT, **options) -> Warehouse:
         name = f"shop_{uuid4().hex[:8]}"
-        return Warehouse(spark, str(tmp_path / name), name, layout, **options)
+        return Warehouse(spark, str(tmp_path / f"home of {name}"), name, layout, **options)
 
     return make
 

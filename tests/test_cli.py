@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import pytest
 
+from eventmart import schemas
 from eventmart.cli import main
 from eventmart.sources.scratch import shared_root
-from tests.rows import ANN, BOB, DAY_1, as_line, detail, event, land
+from tests.rows import ANN, BOB, DAY_1, as_line, detail, event, files_of, frame, land
 
 
 @pytest.fixture
@@ -40,6 +43,27 @@ def test_failed_checks_set_the_exit_status(spark, shop, tmp_path):
     assert run("reconcile") == 1
 
 
+def test_late_files_are_added_compacted_and_erased(spark, shop, tmp_path):
+    warehouse, run = shop
+    assert run("add", land(spark, tmp_path, {"b.csv": [as_line(event("cart"))]}).path) == 0
+    assert warehouse.ads.read().collect() == [(2, 1, 1, 0.5, 1.0, DAY_1)]
+    assert run("compact", "ods") == 0
+    assert len(files_of(warehouse.ods)) == 1 and warehouse.ods.read().count() == 4
+
+    request = {"user_id": BOB, "erase_requested_at": datetime(2024, 3, 4)}
+    frame(spark, schemas.USER_PROFILES, [request]).write.parquet(str(tmp_path / "profiles"))
+    assert run("erase", tmp_path / "profiles") == 0
+    assert warehouse.ads.read().collect() == [(1, 1, 0, 1.0, 0.0, DAY_1)]
+
+
+def test_the_layout_is_recognised_and_a_missing_warehouse_is_an_error(spark, tmp_path):
+    place = [str(tmp_path), "--name", "older_shop"]
+    assert main(["reconcile", *place]) == 1
+    assert main(["setup", *place, "--layout", "orc"]) == 0
+    assert len(spark.catalog.listTables("older_shop")) == 5
+    assert main(["reconcile", *place]) == 0
+
+
 def test_a_preview_lists_actions_and_changes_nothing(shop, capsys):
     warehouse, run = shop
     run("teardown", "--dry-run")

@@ -80,6 +80,13 @@ def test_catching_up_again_completes_a_run_that_only_reached_the_raw_layer(spark
     assert loaded.ads.read([DAY_1]).collect() == [(1, 1, 1, 1.0, 1.0, DAY_1)]
 
 
+def test_catching_up_refuses_a_day_whose_raw_events_are_gone(spark, loaded):
+    loaded.ods.drop_partitions([DAY_1])
+    with pytest.raises(CheckFailed, match=DAY_1):
+        late.catch_up(loaded, arrivals(spark, event("cart")))
+    assert loaded.dwd.read([DAY_1]).count() == 2
+
+
 def test_a_second_refresh_leaves_the_funnel_as_it_is(spark, loaded):
     batch = arrivals(spark, event("view"), event("cart", CAT))
     assert late.refresh_funnel(loaded, batch).collect() == [(DAY_1, 1, 0, 1, 1, 1, 1, 1.0, 1.0)]
