@@ -1,4 +1,4 @@
-"""Ratios of counts, rounded on the exact quotient."""
+"""Ratios and rounding that come out the same on every run."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,14 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def settled(value: Column) -> Column:
+    """A double cut to nine decimals, which hides the order in which its terms were added up.
+
+    `round` would do the same through a decimal, at many times the cost.
+    """
+    return F.rint(value * 1e9) / 1e9
+
+
 def rounded_ratio(numerator: str, denominator: str, places: int = 4) -> Column:
     """The ratio of two counts rounded half up, or null where the denominator is 0.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import SESSION, has_session
+from eventmart.functions.events import has_session
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_on
 from eventmart.sources.scratch import Scratch
@@ -15,15 +15,15 @@ def linked_accounts(detail: DataFrame) -> DataFrame:
     The users of a session are linked to its lowest one only, which connects the same people as
     linking them all to each other.
     """
-    used = detail.where(has_session()).select(*SESSION).distinct()
-    shared = (
+    scratch = Scratch(detail.sparkSession, "identities")
+    used = detail.where(has_session()).select(F.col("user_id").alias("high"), "user_session")
+    # Few sessions are shared. Stored, so that Spark can see this and spare the events a shuffle.
+    shared = scratch.store(
         used.groupBy("user_session")
-        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
-        .where(F.col("users") > 1)
+        .agg(F.min("high").alias("low"), F.max("high").alias("highest"))
+        .where("low < highest")
     )
-    links = join_on(used, shared, ["user_session"]).withColumnRenamed("user_id", "high")
-    scratch = Scratch(detail.sparkSession, "identities")
-    members = connected_components(links.where("high > low"), scratch)
+    members = connected_components(used.join(shared, "user_session").where("high > low"), scratch)
     sizes = members.groupBy(F.col("root").alias("identity_id")).agg(F.count("*").alias("others"))
     users = (
         detail.select("user_id")

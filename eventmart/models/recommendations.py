@@ -17,7 +17,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import is_purchase, stage_counts
+from eventmart.functions.events import is_purchase, stage_counts, summed
+from eventmart.functions.rates import settled
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, total
 from eventmart.sources.files import Location
@@ -25,12 +26,17 @@ from eventmart.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
+# The weights of popularity, taste and own interest.
+Weights = tuple[float, float, float]
+
 PAIR = ("user_id", "product_id")
+# A chart ranks the products of one category or, if it is `shop_wide`, all of them.
+_CHART = ("shop_wide", "category")
 # A user's shares are taken of their interest plus this much, so one stray view says little.
 _PRIOR_INTEREST = 3
 # Towards a product's popularity, a buyer counts as this many more visitors.
 _BUYER_WEIGHT = 5
-# The weights of popularity, taste and own interest that are tried; the first is the fallback.
+# The weights that are tried. The first stand where there are no purchases to learn from.
 _MIXTURES = [(0.4, 0.5, 0.1)] + [
     (popularity / 10, (10 - popularity - own) / 10, own / 10)
     for own in range(1, 9)
@@ -42,12 +48,12 @@ def _before(day: date) -> Column:
     return F.col("event_ts") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _mixed(weights) -> str:
+def _mixed(weights: Weights) -> str:
     popularity, taste, own = weights
     return f"({popularity}D * overall + {taste}D * taste * in_category + {own}D * own)"
 
 
-def _ranked(products: DataFrame, within: list[str], by: str) -> DataFrame:
+def _ranked(products: DataFrame, within: tuple[str, ...], by: str) -> DataFrame:
     """Products with their `place` from 1 by a count, ties to the lowest id."""
     ordered = products.withColumn("_fewer", -F.col(by))
     block = F.struct("_fewer", F.shiftright("product_id", 16))
@@ -56,8 +62,8 @@ def _ranked(products: DataFrame, within: list[str], by: str) -> DataFrame:
 
 
 def _places(k: int) -> Column:
-    """As many places of a ranking as hold `k` products that the user has not `bought`."""
-    return F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + k)).alias("place")
+    """As many places of a chart as hold `k` products that the user has not `bought`."""
+    return F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + k))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -66,57 +72,58 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rec_rank") <= k).select("user_id", "rec_rank", "product_id", "score")
 
 
+def _interest(events: DataFrame) -> DataFrame:
+    """Each user's `interest` in each product, and 1 or 0 for having `bought` it."""
+    bought = (F.col("purchase_cnt") > 0).cast("long")
+    interest = F.log1p("view_cnt") + 2 * F.log1p("cart_cnt") + bought
+    return (
+        events.groupBy(*PAIR)
+        .agg(*stage_counts(), F.max("category_id").alias("category"))
+        .select(*PAIR, "category", bought.alias("bought"), interest.alias("interest"))
+    )
+
+
+def _product_shares(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    products, seen = scratch.store_measured(
+        pairs.groupBy("product_id").agg(
+            F.coalesce(F.max("category"), F.lit(-1)).alias("category"),
+            F.sum("bought").alias("buyers"),
+            F.sum(1 + _BUYER_WEIGHT * F.col("bought")).alias("fans"),
+        ),
+        fans=F.sum("fans"),
+    )
+    categories = products.groupBy("category").agg(F.sum("fans").alias("category_fans"))
+    return join_on(products, categories, ["category"]).select(
+        *products.columns,
+        (F.col("fans") / (seen["fans"] or 1)).alias("overall"),
+        (F.col("fans") / F.col("category_fans")).alias("in_category"),
+    )
+
+
+def _user_shares(pairs: DataFrame) -> DataFrame:
+    users = pairs.groupBy("user_id").agg((F.sum("interest") + _PRIOR_INTEREST).alias("all"))
+    own = settled(F.col("interest") / F.col("all")).alias("own")
+    return join_on(pairs, users, ["user_id"]).select(*PAIR, "bought", own)
+
+
 @dataclass(frozen=True)
 class TasteModel:
     """`products` has popularity and category; `interests` has each user's share in each product."""
 
     products: DataFrame
     interests: DataFrame
-    weights: tuple[float, float, float] = _MIXTURES[0]
-
-    @classmethod
-    def count(cls, history: DataFrame, scratch: Scratch) -> "TasteModel":
-        """The shares in some events, with the fallback weights."""
-        bought = (F.col("purchase_cnt") > 0).cast("long")
-        pairs = scratch.store(
-            history.groupBy(*PAIR)
-            .agg(*stage_counts(), F.max("category_id").alias("category"))
-            .select(
-                *PAIR,
-                "category",
-                bought.alias("bought"),
-                (F.log1p("view_cnt") + 2 * F.log1p("cart_cnt") + bought).alias("interest"),
-            )
-        )
-        products, seen = scratch.store_measured(
-            pairs.groupBy("product_id").agg(
-                F.coalesce(F.max("category"), F.lit(-1)).alias("category"),
-                F.sum("bought").alias("buyers"),
-                F.sum(1 + _BUYER_WEIGHT * F.col("bought")).alias("fans"),
-            ),
-            fans=F.sum("fans"),
-        )
-        categories = products.groupBy("category").agg(F.sum("fans").alias("category_fans"))
-        products = join_on(products, categories, ["category"]).select(
-            *products.columns,
-            (F.col("fans") / (seen["fans"] or 1)).alias("overall"),
-            (F.col("fans") / F.col("category_fans")).alias("in_category"),
-        )
-        users = pairs.groupBy("user_id").agg((F.sum("interest") + _PRIOR_INTEREST).alias("all"))
-        own = F.round(F.col("interest") / F.col("all"), 9).alias("own")
-        return cls(products, join_on(pairs, users, ["user_id"]).select(*PAIR, "bought", own))
+    weights: Weights = _MIXTURES[0]
 
     def tastes(self) -> DataFrame:
         """Each user's share of interest in each category, and their products bought in it."""
         return (
             join_on(self.interests, self.products, ["product_id"])
             .groupBy("user_id", "category")
-            .agg(F.round(F.sum("own"), 9).alias("taste"), F.sum("bought").alias("bought"))
+            .agg(settled(F.sum("own")).alias("taste"), *summed("bought"))
         )
 
-    def likeliest_weights(self, later: DataFrame) -> tuple[float, float, float]:
-        """The mixture that best explains the first-time purchases among some `later` events."""
-        purchases = later.where(is_purchase()).select(*PAIR).distinct()
+    def likeliest_weights(self, purchases: DataFrame) -> Weights:
+        """The mixture that best explains those of some later `purchases` that are first ones."""
         parts = (
             join_on(purchases, self.products, ["product_id"])
             .join(self.interests, list(PAIR), "left")
@@ -130,37 +137,54 @@ class TasteModel:
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's `k` best-scored products among those that they have not bought.
 
-        Apart from a user's own products, the score follows popularity within each category. So the
-        exact best `k` are among the own products, the leaders of the user's categories and the
-        overall leaders, and users are never paired with the whole catalogue.
+        Apart from a user's own products, the score follows popularity within each chart. So the
+        exact best `k` are among the own products and the leaders of the user's charts, and users
+        are never paired with the whole catalogue.
+        """
+        score = F.expr(_mixed(self.weights))
+        with Scratch(self.products.sparkSession, "charts") as scratch:
+            charts, followed = self._charts(k, scratch)
+            own = join_on(self.interests, self.products, ["product_id"])
+            tastes = followed.where("NOT shop_wide").drop("bought")
+            own = join_on(own, tastes, ["user_id", "category"])
+            leaders = join_on(followed.withColumn("place", _places(k)), charts, [*_CHART, "place"])
+            own, leaders = (
+                part.where(score >= F.col("floor")).select(*PAIR, "bought", score.alias("score"))
+                for part in (own, leaders.withColumn("bought", F.lit(0)))
+            )
+            candidates = own.union(leaders).groupBy(*PAIR)
+            candidates = candidates.agg(F.max("score").alias("score"), *summed("bought"))
+            return materialize(_best(candidates.where("bought = 0"), k))
+
+    def _charts(self, k: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The charts as far down as anyone needs them, and the ones that each user follows.
+
+        Any one chart offers a user `k` products by its place `bought + k`. The best score at such
+        a place is therefore a `floor`, and no product below it needs to be shuffled.
         """
-        tastes, zero = self.tastes(), F.lit(0)
-        users = self.interests.groupBy("user_id").agg(F.sum("bought").alias("bought"))
-        own = join_on(self.interests, self.products, ["product_id"])
-        own = join_on(own, tastes.drop("bought"), ["user_id", "category"])
-        by_taste = join_on(
-            tastes.select("user_id", "category", "taste", _places(k)),
-            _ranked(self.products, ["category"], "fans"),
-            ["category", "place"],
-        ).withColumns({"own": zero, "bought": zero})
-        by_popularity = join_on(
-            users.select("user_id", _places(k)), _ranked(self.products, [], "fans"), ["place"]
-        ).withColumns({"own": zero, "bought": zero, "taste": zero})
-        own, by_taste, by_popularity = (
-            part.selectExpr(*PAIR, "bought", f"{_mixed(self.weights)} AS score")
-            for part in (own, by_taste, by_popularity)
+        shop_wide = {"shop_wide": F.lit(True), "category": F.lit(0)}
+        products = self.products.withColumns({"shop_wide": F.lit(False), "own": F.lit(0.0)})
+        charts = _ranked(products.union(products.withColumns(shop_wide)), _CHART, "fans")
+        buyers = self.interests.where("bought > 0").groupBy("user_id").count()
+        most_bought = F.coalesce(buyers.agg(F.max("count")).scalar(), F.lit(0))
+        charts = scratch.store(charts.where(F.col("place") <= most_bought + k))
+
+        tastes = self.tastes().withColumn("shop_wide", F.lit(False))
+        users = self.interests.groupBy("user_id").agg(F.lit(0.0).alias("taste"), *summed("bought"))
+        followed = tastes.unionByName(users.withColumns(shop_wide))
+        last_needed = followed.withColumn("place", F.col("bought") + k)
+        floor = F.max(F.expr(_mixed(self.weights))).over(Window.partitionBy("user_id"))
+        floors = join_on(last_needed, charts, [*_CHART, "place"], "left").select(
+            *followed.columns, F.coalesce(floor, F.lit(0.0)).alias("floor")
         )
-        candidates = own.union(by_taste).union(by_popularity).groupBy(*PAIR)
-        candidates = candidates.agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
-        return _best(candidates.where("bought = 0"), k)
+        return charts, scratch.store(floors)
 
     def best_sellers(self, users: DataFrame, k: int = 10) -> DataFrame:
         """For comparison: the `k` products with most buyers that each given user has not bought."""
-        known = self.interests.join(users, "user_id", "semi")
-        wanted = known.groupBy("user_id").agg(F.sum("bought").alias("bought"))
-        wanted = wanted.select("user_id", _places(k))
-        offered = join_on(wanted, _ranked(self.products, [], "buyers"), ["place"])
-        unbought = offered.join(known.where("bought > 0"), list(PAIR), "anti")
+        known = self.interests.groupBy("user_id").agg(*summed("bought"))
+        wanted = known.join(users, "user_id", "semi").withColumn("place", _places(k))
+        offered = join_on(wanted, _ranked(self.products, (), "buyers"), ["place"])
+        unbought = offered.join(self.interests.where("bought > 0"), list(PAIR), "anti")
         return _best(unbought.withColumn("score", F.col("buyers")), k)
 
     def save(self, path: str) -> None:
@@ -176,9 +200,25 @@ class TasteModel:
         return cls(*tables, tuple((folder / "weights.json").read_json()))
 
 
+def _purchases(events: DataFrame) -> DataFrame:
+    return events.where(is_purchase()).select(*PAIR).distinct()
+
+
+def fit(history: DataFrame, tuning_from: date, scratch: Scratch) -> TasteModel:
+    """Count the shares in all of history, and tune the weights on its days from `tuning_from`."""
+    early = scratch.store(_interest(history.where(_before(tuning_from))))
+    purchases = scratch.store(_purchases(history.where(~_before(tuning_from))))
+    of_buyers = early.join(purchases.select("user_id").distinct(), "user_id", "semi")
+    trial = TasteModel(_product_shares(early, scratch), scratch.store(_user_shares(of_buyers)))
+    weights = trial.likeliest_weights(purchases)
+
+    pairs = scratch.store(_interest(history))
+    return TasteModel(_product_shares(pairs, scratch), _user_shares(pairs), weights)
+
+
 def hits(model: TasteModel, recommended: DataFrame, later: DataFrame, k: int) -> dict[str, int]:
     """How many users bought a product from their list in `later` events, by the kind of list."""
-    purchases = later.where(is_purchase()).select(*PAIR).distinct()
+    purchases = _purchases(later)
     baseline = model.best_sellers(purchases.select("user_id").distinct(), k)
     lists = recommended.select(*PAIR, F.lit("model").alias("kind")).union(
         baseline.select(*PAIR, F.lit("best_sellers"))
@@ -195,14 +235,11 @@ def product_recommendations(
     The model is saved at `model_path`, which must not exist yet.
     """
     spark, events = detail.sparkSession, detail.dropna(subset="product_id")
-    history, is_early = events.where(_before(cutoff)), _before(cutoff - timedelta(tuning_days))
     with Scratch(spark, "tastes") as scratch:
-        early = TasteModel.count(history.where(is_early), scratch)
-        weights = early.likeliest_weights(history.where(~is_early))
-        whole = TasteModel.count(history, scratch)
-        TasteModel(whole.products, whole.interests, weights).save(model_path)
+        history = events.where(_before(cutoff))
+        fit(history, cutoff - timedelta(tuning_days), scratch).save(model_path)
     model = TasteModel.load(spark, model_path)
-    recommended = materialize(model.recommend(k))
+    recommended = model.recommend(k)
     held_out = hits(model, recommended, events.where(~_before(cutoff)), k)
-    log.info("recommendations with weights %s: hits from %s on: %s", weights, cutoff, held_out)
+    log.info("hits from %s on, with weights %s: %s", cutoff, model.weights, held_out)
     return recommended

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.rates import settled
 from eventmart.operators.joins import join_on
 from eventmart.session import session_settings
 from eventmart.sources.scratch import Scratch
@@ -138,7 +139,7 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float, sweep:
     else:
         may_move = F.pmod(F.xxhash64(node, F.lit(sweep)), 4) > 0
     others = volume - F.when(own, degree).otherwise(0)
-    gain = F.round(F.col("weight") - degree * others / total_weight, 9)
+    gain = settled(F.col("weight") - degree * others / total_weight)
     return (
         join_on(offers, nodes.groupBy("label").agg(F.sum(degree).alias("volume")), ["label"])
         .where(own | may_move)

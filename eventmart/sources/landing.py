@@ -7,8 +7,9 @@ its name; a large export may arrive in pieces of the same name, each in its own
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventmart import schemas
 from eventmart.sources.ddl import partition_value
@@ -21,7 +22,6 @@ _FILE_SEARCH = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "recursiveFileLookup":
 # Unlike the text reader, the CSV reader can skip each file's first line. Without quotes, and with
 # a separator that no line can contain, it hands over the other lines whole.
 _BODY_LINES = {"header": "true", "sep": "\r\r", "quote": "", **_FILE_SEARCH}
-_LINE = schemas.columns(line=schemas.TEXT)
 
 
 def _decoded(uri_part: str) -> Column:
@@ -43,7 +43,8 @@ class LandingFolder:
 
     def file_names(self) -> list[str]:
         """The names of the finished files."""
-        return sorted({unquote(uri.rpartition("/")[2]) for uri in self._body().inputFiles()})
+        files = self._body(self.spark.read).inputFiles()
+        return sorted({unquote(uri.rpartition("/")[2]) for uri in files})
 
     def text_fields(self) -> DataFrame:
         """`file_name` and nine strings for every line but each file's first and the blank ones."""
@@ -52,7 +53,7 @@ class LandingFolder:
 
     def records(self, file_names: list[str] | None = None) -> DataFrame:
         """The text records of the named files, or of all, each with its `file_name` and `line`."""
-        lines = self._body().select(_file_name(), "line")
+        lines = self._body(self.spark.read)
         if file_names is not None:
             if missing := set(file_names) - set(self.file_names()):
                 raise FileNotFoundError(f"not in {self.path}: {', '.join(sorted(missing))}")
@@ -61,10 +62,10 @@ class LandingFolder:
 
     def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
         """The text records of each file once, as the files arrive."""
-        reader = self.spark.readStream.schema(_LINE).options(**_BODY_LINES)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return split_records(reader.csv(self.path), self.dialect)
+        return split_records(self._body(reader), self.dialect)
 
     def as_table(self, name: str) -> ExternalTable:
         """The definition of a catalog table that shows the files as nine text columns."""
@@ -106,8 +107,11 @@ class LandingFolder:
     def _options(self) -> dict[str, str]:
         return {"header": "true", **_FILE_SEARCH, **self.dialect.options()}
 
-    def _body(self) -> DataFrame:
-        return self.spark.read.schema(_LINE).options(**_BODY_LINES).csv(self.path)
+    def _body(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Named after the usual header, so that Spark warns only of files that have another.
+        whole_line = schemas.columns(**{self.dialect.header: schemas.TEXT})
+        lines = reader.schema(whole_line).options(**_BODY_LINES).csv(self.path)
+        return lines.select(_file_name(), "*").toDF("file_name", "line")
 
 
 def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 250_000) -> None:
@@ -119,7 +123,7 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
     piece = F.floor((F.col("line_no") - 1) / piece_lines)
     body = lines.where(F.col("line_no") != 1).withColumn("piece", piece)
     own_header = F.when((F.col("line_no") == 1) & F.col("line").rlike(r"\w"), F.col("line"))
-    plain_header = F.lit(landing.dialect.separator.join(schemas.EVENT_FIELDS))
+    plain_header = F.lit(landing.dialect.header)
     headers = lines.groupBy("file_name", piece.alias("piece")).agg(
         F.coalesce(F.max(own_header), plain_header).alias("line")
     )

@@ -27,10 +27,16 @@ _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 @dataclass(frozen=True)
 class CsvDialect:
+    """How an export separates and quotes its fields. No record may span lines."""
+
     separator: str = ","
     quote: str = '"'
     escape: str = "\\"
 
+    @property
+    def header(self) -> str:
+        return self.separator.join(schemas.EVENT_FIELDS)
+
     def options(self) -> dict[str, str]:
         """Options under which Spark's CSV parser gives text records and rejects nothing."""
         return {

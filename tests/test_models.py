@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventmart.models import cart_conversion, forecast, propensity, queries, segments
 from eventmart.models.classifier import Classifier, quality
 from eventmart.models.queries import CUTOFF
-from eventmart.models.recommendations import product_recommendations
+from eventmart.models.recommendations import TasteModel, product_recommendations
 from eventmart.models.vectors import product_vectors
 from eventmart.sources.datasets import detail_archive
 from tests.brute_force import area_under_roc, grouped, paths, purchases
@@ -133,6 +133,29 @@ def test_recommendations_beat_the_best_sellers(archive, shop_events, tmp_path):
     assert sorted(blind.collect()) == sorted(rows)
 
 
+def test_recommendations_equal_scoring_every_product_for_every_user(spark, awkward_dir, tmp_path):
+    path = str(tmp_path / "model")
+    rows = product_recommendations(detail_archive(spark, awkward_dir), CUTOFF, path).collect()
+    model = TasteModel.load(spark, path)
+    products = model.products.collect()
+    tastes = {row[:2]: row.taste for row in model.tastes().collect()}
+    known = {row[:2]: (row.bought, row.own) for row in model.interests.collect()}
+    by_popularity, by_taste, by_own = model.weights
+
+    def scored(user):
+        for product in products:
+            bought, own = known.get((user, product.product_id), (0, 0.0))
+            liking = by_taste * tastes.get((user, product.category), 0.0) * product.in_category
+            if not bought:
+                yield -(by_popularity * product.overall + liking + by_own * own), product.product_id
+
+    assert sorted(rows) == [
+        (user, rank, product, -cost)
+        for user in sorted({user for user, _ in known})
+        for rank, (cost, product) in enumerate(sorted(scored(user))[:10], start=1)
+    ]
+
+
 def test_a_small_catalogue_is_recommended_whole(spark, tmp_path):
     events = detail(spark, event("purchase"), event(product_id=2), event(user=BOB, product_id=3))
     rows = product_recommendations(events, date(2025, 1, 1), str(tmp_path / "model"))
