@@ -88,7 +88,7 @@ def build_layers(
 
 
 class Deliveries:
-    """Applies numbered exports of whole days, and keeps a log of which one each day came from."""
+    """Applies numbered exports of whole days in order, and logs which one each day came from."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse

@@ -28,13 +28,14 @@ def _unseen_events(ods: Table, candidates: DataFrame, scratch: Scratch) -> DataF
     """
     event = schemas.ODS.names
     candidates, days = scratch.store_with_values(candidates, "dt")
+    ods.recover()
+    ods.adopt_partitions(days)
     known = join_on(ods.read(days), candidates.select(*event), event, "semi").distinct()
     return join_on(candidates, known, event, "anti")
 
 
 def append_unseen(ods: Table, raw: DataFrame) -> None:
     """Add one copy of each of the raw-layer events that the table does not hold."""
-    ods.recover()
     with Scratch(ods.spark, "unseen") as scratch:
         ods.append(_unseen_events(ods, raw.select(*schemas.ODS.names).distinct(), scratch))
 
@@ -49,7 +50,6 @@ def insert_unseen(warehouse: Warehouse, late: DataFrame) -> DataFrame:
         .groupBy(*schemas.ODS.names)
         .agg(F.min("received_at").alias("first_received_at"))
     )
-    warehouse.ods.recover()
     with Scratch(warehouse.spark, "unseen") as scratch:
         unseen = materialize(_unseen_events(warehouse.ods, arrived, scratch))
     warehouse.ods.append(unseen)

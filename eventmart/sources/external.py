@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from eventmart.sources import ddl
 from eventmart.sources.files import Location
-from eventmart.sources.tables import spread_writes
+from eventmart.sources.tables import write_settings
 
 
 def export_by_day(rows: DataFrame, folder: Location, file_format: str) -> None:
     """Add rows to a plain folder, outside any table, with one subfolder for each `dt`."""
     writer = rows.hint("rebalance", "dt").write.option("compression", "snappy")
-    with spread_writes(rows.sparkSession):
+    with write_settings(rows.sparkSession):
         writer.save(folder.path, file_format, mode="append", partitionBy="dt")
 
 

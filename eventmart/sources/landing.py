@@ -141,13 +141,19 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
         )
         for piece_folder in scratch.folder.children():
             piece_no = int(partition_value(piece_folder.name))
-            home = target / f"piece-{piece_no:06d}" if piece_no else target
-            for file_folder in piece_folder.children():
-                name = partition_value(file_folder.name)
-                if "/" in name or name.startswith(("_", ".")):
-                    raise ValueError(f"{name!r} cannot be the name of a landed file")
-                (written,) = file_folder.children()
-                written.move_to(home / name)
+            _move_files(piece_folder, target / f"piece-{piece_no:06d}" if piece_no else target)
+
+
+def _move_files(written: Location, home: Location) -> None:
+    """Give the one file in each `file_name=` folder that name, under `home`."""
+    for folder in written.children():
+        name = partition_value(folder.name) or ""
+        # Spark does not see names that start like this, and ".." would leave the folder.
+        if all(part and not part.startswith(("_", ".")) for part in name.split("/")):
+            (file,) = folder.children()
+            file.move_to(home / name)
+        elif name.endswith(FINISHED_SUFFIX):
+            raise ValueError(f"{name!r} cannot be the name of a landed file")
 
 
 def scratch_landing(lines: DataFrame) -> LandingFolder:

@@ -9,7 +9,7 @@ A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -36,12 +36,20 @@ def as_arranged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def spread_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep a small write to many partitions from being coalesced into a single task.
+def _as_text(partitions: Iterable) -> set[str | None]:
+    return {None if value is None else str(value) for value in partitions}
 
-    Opening a file costs the same however little goes into it.
-    """
-    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which one write should run."""
+    settings = {
+        # Opening a file costs the same however little goes into it, so a small write to many
+        # partitions should not be coalesced into a single task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        # Under the same attempt number, a write would also publish the files of a killed one.
+        "mapreduce.job.application.attempt.id": str(uuid4().int % 2**31),
+    }
+    return session_settings(spark, settings)
 
 
 @dataclass(frozen=True)
@@ -206,8 +214,15 @@ class Table:
             spare = (self.home / note["saved_in"]).path
             log.warning("completed a stopped change of %s; %s is now unused", self.name, spare)
 
-    def drop_partitions(self, partitions: Iterable) -> None:
+    def adopt_partitions(self, partitions: Collection) -> None:
+        """Enter those of the partitions in the catalog that have files, as a stop may not have."""
+        on_disk = {ddl.partition_value(folder.name) for folder in self.data.children()}
+        self._add_partitions(on_disk & _as_text(partitions))
+
+    def drop_partitions(self, partitions: Collection) -> None:
+        """Drop the partitions with their rows. Absent ones are passed over."""
         if specs := ddl.partition_specs(self.partition_by, partitions):
+            self.adopt_partitions(partitions)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)} PURGE")
 
     def truncate(self) -> None:
@@ -236,7 +251,7 @@ class Table:
         if self.partition_by:
             # A set of plain values would leave out the null partition.
             rows = rows.observe(seen, F.collect_set(F.array(self.partition_by)).alias("written"))
-        with spread_writes(rows.sparkSession):
+        with write_settings(rows.sparkSession):
             rows.write.insertInto(self.name, overwrite=overwrite)
         # A streaming batch writes through a session of its own, which has its own file listings.
         self.spark.catalog.refreshTable(self.name)
@@ -247,7 +262,7 @@ class Table:
         writer = rows.write.format(self.format).option("compression", self.compression)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        with spread_writes(rows.sparkSession):
+        with write_settings(rows.sparkSession):
             if self.buckets:
                 # Only a table can have buckets. This one is external, so its files outlive it.
                 name, key = f"{self.name}_{uuid4().hex}", self.buckets.key
@@ -269,10 +284,7 @@ class Table:
         """Move the `saved` partition folders in. Those no longer aside were moved before a stop."""
         waiting = {ddl.partition_value(folder.name): folder for folder in aside.children()}
         new = set(map(ddl.partition_value, saved))
-        emptied = {None if value is None else str(value) for value in replaced} - new
-        # Only a partition in the catalog can be dropped, and a stopped drop may have left files.
-        on_disk = {ddl.partition_value(folder.name) for folder in self.data.children()}
-        self._add_partitions(on_disk & {*waiting, *emptied})
+        emptied = _as_text(replaced) - new
         self.drop_partitions({*waiting, *emptied})
         for folder in waiting.values():
             folder.move_to(self.data / folder.name)

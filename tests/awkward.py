@@ -17,7 +17,8 @@ BRANDS = [None, "", " ", "acme", " ACME ", "\tacme", "unknown", 'a "b" \\ c, d',
 PRICES = [None, 0.0, -0.0, -5.0, 0.1, 0.2, 0.3, 19.99, 19.99, 999_999.99]
 SESSIONS = [None, "", "a", "a", "A", "b", " "]
 STAGES = ["view", "view", "cart", "purchase"]
-ODD_DAYS = ["n/a", "N/A", "01/09/2019", "2019-02-30", "007", "a=b%2F:'\\", " x ", "${dt}", "*[?"]
+UNSAFE_IN_PATHS = ["a=b%2F:'\\", " x ", "${dt}", "*[?", "1. März"]
+ODD_DAYS = ["n/a", "N/A", "01/09/2019", "2019-02-30", "007", *UNSAFE_IN_PATHS]
 
 # Midnight of a month's end, the hour that New York skips, both sides of 1970, and plain days.
 STARTS = [
@@ -96,7 +97,8 @@ def _files(draw: random.Random) -> list[dict]:
         "a b+c%20.csv": ["﻿" + HEADER] + [_line(draw) for _ in range(150)],
         "z.csv": [HEADER] + [_line(draw) for _ in range(150)],
         "z.csv.tmp": [HEADER, _line(draw)],
-        "header_only.csv": [HEADER],
+        "header_only_[é].csv": [HEADER],
+        "_upload.log": ["started"],
     }
     return [
         {"file_name": name, "line_no": no, "line": line}

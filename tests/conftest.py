@@ -11,6 +11,8 @@ from tests.brute_force import Event, read_events
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The JVM encodes file names by its locale, and some days and files here have accents.
+    os.environ["LC_ALL"] = "C.UTF-8"
     settings = {
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

@@ -1,5 +1,6 @@
 import pytest
 
+from eventmart import schemas
 from eventmart.errors import CheckFailed
 from eventmart.plans import ingest
 from eventmart.session import session_settings
@@ -7,7 +8,7 @@ from eventmart.sources.landing import LandingFolder, restore_files
 from eventmart.sources.records import CsvDialect, convert_with_defects, well_formed
 from eventmart.sources.tables import Table
 from tests.compare import assert_same_rows
-from tests.rows import ANN, BOB, HEADER, Stopped, as_line, event, land, stop
+from tests.rows import ANN, BOB, HEADER, Stopped, as_line, event, frame, land, stop
 
 GOOD = as_line(event())
 
@@ -102,6 +103,12 @@ def test_a_file_restored_in_pieces_holds_the_same_records(spark, landing, tmp_pa
     assert_same_rows(restored.text_fields().collect(), landing.text_fields().collect())
 
 
+def test_an_archived_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
+    lines = frame(spark, schemas.LINES, [{"file_name": "../a.csv", "line_no": 2, "line": GOOD}])
+    with pytest.raises(ValueError, match="cannot be the name"):
+        restore_files(lines, LandingFolder(spark, str(tmp_path / "restored")))
+
+
 def test_a_stopped_incremental_load_neither_loses_nor_doubles_a_file(
     spark, new_warehouse, tmp_path, monkeypatch
 ):

@@ -14,6 +14,7 @@ from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import Layout
 from eventmart.session import session_settings
 from eventmart.sources import datasets
+from eventmart.sources.external import export_by_day
 from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Buckets
@@ -72,6 +73,13 @@ def test_retries_are_not_inserted_and_stored_files_stay(spark, loaded):
     assert files_of(loaded.ods) > before
 
 
+def test_events_whose_day_never_reached_the_catalog_count_as_seen(spark, loaded):
+    on_a_new_day = event(day="2024-03-09")
+    export_by_day(frame(spark, schemas.ODS, [on_a_new_day]), loaded.ods.data, "parquet")
+    assert late.insert_unseen(loaded, arrivals(spark, on_a_new_day)).isEmpty()
+    assert loaded.ods.read().count() == len(STORED) + 1
+
+
 def test_catching_up_again_completes_a_run_that_only_reached_the_raw_layer(spark, loaded):
     batch = arrivals(spark, STORED[0], event("cart"))
     late.insert_unseen(loaded, batch)

@@ -36,6 +36,13 @@ def test_a_new_catalog_entry_takes_over_the_stored_rows(table):
     assert_same_rows(twin.read().collect(), table.read().collect())
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, table):
+    finished_task = table.data / "_temporary" / "0" / "task_20240301_0001_m_000000"
+    detail(spark, event()).write.partitionBy("dt").parquet(finished_task.path)
+    table.append(detail(spark, event()))
+    assert table.read([DAY_1]).count() == 2
+
+
 def doubled(rows):
     return rows.withColumn("price", F.col("price") * 2)
 
