@@ -12,7 +12,7 @@ def quotient(dividend: Column, divisor: Column) -> Column:
 def settled(value: Column) -> Column:
     """A double cut to nine decimals, which hides the order in which its terms were added up.
 
-    `round` would do the same through a decimal, at many times the cost.
+    Rounding to places would do the same through a decimal, which costs far more.
     """
     return F.rint(value * 1e9) / 1e9
 

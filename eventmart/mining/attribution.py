@@ -35,7 +35,7 @@ def _chances_by_matrix(chain: DataFrame) -> DataFrame:
         elif step.bought:
             buying[index[step.source]] = step.chance
 
-    # Unlike an inversion, adding up paths leaves an exact zero wherever there is no path.
+    # Unlike inverting the matrix, adding up paths leaves an exact zero where there is none.
     visits = np.eye(len(index))
     while onward.sum() > _NEGLIGIBLE:
         visits, onward = visits + onward @ visits, onward @ onward

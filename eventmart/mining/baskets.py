@@ -1,6 +1,8 @@
 """Products that are bought together. A basket is the distinct products that one session bought."""
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -29,6 +31,7 @@ class Baskets:
 
     @classmethod
     def of(cls, detail: DataFrame, scratch: Scratch) -> "Baskets":
+        """The baskets in some events, stored in `scratch`."""
         bought = detail.where(is_purchase() & has_session() & F.col("product_id").isNotNull())
         items = bought.select(*SESSION, "product_id").distinct()
         sizes = items.groupBy(*SESSION).agg(
@@ -43,6 +46,33 @@ class Baskets:
         return cls(items, seen["count"], seen["largest"] or 0)
 
 
+def _with_giant_bits(items: DataFrame, giant_size: int, scratch: Scratch) -> DataFrame:
+    """The items with the `bit` of their basket if it is a giant, else 0."""
+    largest = items.where(F.col("size") > giant_size).select("basket", "size").distinct()
+    giants = scratch.store(
+        largest.orderBy(F.desc("size"), "basket")
+        .limit(_MAX_GIANTS)
+        .agg(F.collect_list("basket").alias("baskets"))
+        .select(F.posexplode("baskets").alias("no", "basket"))
+        .selectExpr("basket", "shiftleft(1L, no) AS bit")
+    )
+    return items.join(F.broadcast(giants), "basket", "left").fillna(0, "bit")
+
+
+def _pairs_among_giants(products: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that giants alone may make common. Each lies in the overlap of two of them."""
+    bits = F.expr(f"filter(sequence(0, {_MAX_GIANTS - 1}), no -> getbit(giants, no) = 1)")
+    two = ["one", "other"]
+    overlaps = (
+        products.where(F.bit_count("giants") >= min_baskets)
+        .withColumn("one", F.explode(bits))
+        .withColumn("other", F.explode(bits))
+        .where("one < other")
+    )
+    sized = join_on(overlaps, overlaps.groupBy(*two).count(), two)
+    return tiled_pairs(sized, two, "product_id", "count")
+
+
 def _common_pairs(
     baskets: Baskets, min_baskets: int, scratch: Scratch, giant_size: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -50,23 +80,15 @@ def _common_pairs(
 
     The pairs of a giant basket would outnumber all other rows, and nearly all occur only there.
     Each product instead carries a mask of the giants that hold it, and the bits that two masks
-    share complete a pair's count. A pair that no ordinary basket proposes must be in two giants,
-    so it is found in the overlap of those two.
+    share complete a pair's count.
     """
     if min_baskets < 2:
         raise ValueError("a pair must be required to occur in at least two baskets")
-    items = baskets.items.withColumn("bit", F.lit(0).cast("long"))
     has_giants = baskets.largest > giant_size
     if has_giants:
-        largest = items.where(F.col("size") > giant_size).select("basket", "size").distinct()
-        giants = scratch.store(
-            largest.orderBy(F.desc("size"), "basket")
-            .limit(_MAX_GIANTS)
-            .agg(F.collect_list("basket").alias("baskets"))
-            .select(F.posexplode("baskets").alias("no", "basket"))
-            .selectExpr("basket", "shiftleft(1L, no) AS bit")
-        )
-        items = baskets.items.join(F.broadcast(giants), "basket", "left").fillna(0, "bit")
+        items = _with_giant_bits(baskets.items, giant_size, scratch)
+    else:
+        items = baskets.items.selectExpr("*", "0L AS bit")
 
     products = scratch.store(
         items.groupBy("product_id")
@@ -77,23 +99,13 @@ def _common_pairs(
     proposed = tiled_pairs(ordinary, ["basket"], "product_id", "size")
     proposed = proposed.selectExpr("a", "b", "1 AS seen")
     if has_giants:
-        bits = F.expr(f"filter(sequence(0, {_MAX_GIANTS - 1}), no -> getbit(giants, no) = 1)")
-        # Without an ordinary basket, a pair needs `min_baskets` giants.
-        overlaps = (
-            products.where(F.bit_count("giants") >= min_baskets)
-            .withColumn("one", F.explode(bits))
-            .withColumn("other", F.explode(bits))
-            .where("one < other")
-        )
-        two = ["one", "other"]
-        overlaps = join_on(overlaps, overlaps.groupBy(*two).count(), two)
-        in_overlaps = tiled_pairs(overlaps, two, "product_id", "count")
-        proposed = proposed.union(in_overlaps.selectExpr("a", "b", "0 AS seen"))
+        among_giants = _pairs_among_giants(products, min_baskets)
+        proposed = proposed.union(among_giants.selectExpr("a", "b", "0 AS seen"))
 
     pairs = proposed.groupBy("a", "b").agg(F.sum("seen").alias("seen"))
     for side in "ab":
         pairs = pairs.join(products.toDF(side, f"baskets_{side}", f"giants_{side}"), side)
-    together = F.expr("seen + bit_count(giants_a & giants_b)" if has_giants else "seen")
+    together = F.expr("seen + bit_count(giants_a & giants_b)")
     return products, pairs.withColumn("pair_baskets", together).where(together >= min_baskets)
 
 
@@ -118,6 +130,45 @@ def co_purchase_pairs(
     )
 
 
+def _sets_by_size(
+    items: DataFrame, pairs: DataFrame, needed: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The `members` and `basket_cnt` of the frequent sets of two, three and more products.
+
+    For each frequent `prefix` in it, a basket keeps only the `rest` of its products that are known
+    to extend that prefix, so the work follows the number of frequent sets rather than of subsets.
+    """
+    # However large a basket is, the support threshold bounds its number of frequent products.
+    growing = (
+        items.groupBy("basket")
+        .agg(F.collect_list("product_id").alias("rest"))
+        .select(F.explode("rest").alias("first"), "rest")
+        .selectExpr("array(first) AS prefix", "rest")
+    )
+    frequent = pairs.selectExpr("array(a) AS prefix", "b AS last", "pair_baskets AS basket_cnt")
+    for size in itertools.count(2):
+        frequent, seen = scratch.store_measured(frequent, sets=F.count("*"))
+        yield frequent.selectExpr("array_append(prefix, last) AS members", "basket_cnt")
+        # A frequent set of one more product would have `size + 1` subsets among these.
+        if seen["sets"] <= size:
+            return
+        extensions = frequent.groupBy("prefix").agg(F.collect_list("last").alias("allowed"))
+        narrowed = scratch.store(
+            join_on(growing, extensions, ["prefix"])
+            .selectExpr("prefix", "sort_array(array_intersect(allowed, rest)) AS rest")
+            .where("size(rest) > 1")
+        )
+        growing = narrowed.select("*", F.posexplode("rest")).selectExpr(
+            "array_append(prefix, col) AS prefix", "slice(rest, pos + 2, size(rest)) AS rest"
+        )
+        frequent = (
+            growing.select("prefix", F.explode("rest").alias("last"))
+            .groupBy("prefix", "last")
+            .agg(F.count("*").alias("basket_cnt"))
+            .where(F.col("basket_cnt") >= needed)
+        )
+
+
 def frequent_baskets(
     detail: DataFrame,
     min_baskets: int = 3,
@@ -126,50 +177,18 @@ def frequent_baskets(
 ) -> DataFrame:
     """Every product set, of any size, that is in `min_baskets` baskets and `min_support` of all.
 
-    Sets grow by one product per pass. For each frequent `prefix` in it, a basket keeps only the
-    `rest` of its products that are known to extend that prefix, so the work follows the number of
-    frequent sets rather than the number of subsets. (A prefix tree, as in MLlib's FP-growth, is
-    as deep as the longest basket, and overflows the stack on a giant one.)
+    Sets grow by one product per pass. A prefix tree, as in MLlib's FP-growth, would be as deep as
+    the longest basket, and overflow the stack on a giant one.
     """
     with Scratch(detail.sparkSession, "baskets") as scratch:
         baskets = Baskets.of(detail, scratch)
         needed = max(min_baskets, math.ceil(baskets.count * min_support))
         products, pairs = _common_pairs(baskets, needed, scratch, giant_size)
-
-        # However large a basket is, the support threshold bounds its number of frequent products.
-        growing = (
-            baskets.items.where("size > 2")
-            .join(products, "product_id", "semi")
-            .groupBy("basket")
-            .agg(F.collect_list("product_id").alias("rest"))
-            .select(F.explode("rest").alias("first"), "rest")
-            .selectExpr("array(first) AS prefix", "rest")
-        )
-        found = [products.selectExpr("array(product_id) AS members", "baskets AS basket_cnt")]
-        frequent = pairs.selectExpr("array(a) AS prefix", "b AS last", "pair_baskets AS basket_cnt")
-        while True:
-            frequent, seen = scratch.store_measured(frequent, sets=F.count("*"))
-            found.append(frequent.selectExpr("array_append(prefix, last)", "basket_cnt"))
-            # A set of one more product has that many frequent subsets of the present size.
-            if seen["sets"] <= len(found):
-                break
-            extensions = frequent.groupBy("prefix").agg(F.collect_list("last").alias("allowed"))
-            narrowed = scratch.store(
-                growing.join(extensions, "prefix")
-                .selectExpr("prefix", "sort_array(array_intersect(allowed, rest)) AS rest")
-                .where("size(rest) > 1")
-            )
-            growing = narrowed.select("*", F.posexplode("rest")).selectExpr(
-                "array_append(prefix, col) AS prefix", "slice(rest, pos + 2, size(rest)) AS rest"
-            )
-            frequent = (
-                growing.select("prefix", F.explode("rest").alias("last"))
-                .groupBy("prefix", "last")
-                .agg(F.count("*").alias("basket_cnt"))
-                .where(F.col("basket_cnt") >= needed)
-            )
+        singles = products.selectExpr("array(product_id) AS members", "baskets AS basket_cnt")
+        items = baskets.items.where("size > 2").join(products, "product_id", "semi")
+        found = reduce(DataFrame.union, _sets_by_size(items, pairs, needed, scratch), singles)
         return materialize(
-            reduce(DataFrame.union, found).select(
+            found.select(
                 F.array_join(F.col("members").cast("array<string>"), ",").alias("products"),
                 F.size("members").alias("set_size"),
                 "basket_cnt",

@@ -24,6 +24,7 @@ class Segmentation:
     centres: list[list[float]]
 
     def point(self) -> Column:
+        """A user's standardised coordinates."""
         scaled = zip(MEASURES, self.means, self.scales)
         return F.array(*((F.log1p(name) - mean) * scale for name, mean, scale in scaled))
 

@@ -6,6 +6,8 @@ and the loss of an executor costs no more than the iteration under way.
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +52,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return links.toDF("node", "root")
 
 
-def steady_flow(
-    edges: DataFrame,
-    inflow: DataFrame,
-    scratch: Scratch,
-    tolerance: float = 1e-7,
-    max_steps: int = 10_000,
-) -> DataFrame:
-    """Solve `flow(node) = inflow(node) + sum(weight * flow(source))` over the edges into each node.
+def _with_loops(edges: DataFrame, inflow: DataFrame) -> DataFrame:
+    """Give each node a weightless loop that carries its `inflow`, and the share that it `leak`s.
 
-    `edges` are (`source`, `target`, `weight`), the weights out of a node adding up to at most 1;
-    the rest of its flow leaves the graph. `inflow` lists every `node`. Iteration ends when a step
-    changes no flow by more than the share `tolerance`.
+    With these constants among the edges, a step is one join and one sum.
     """
     kept = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("kept"))
-    # A weightless loop on each node carries its constants, so that a step is one join and one sum.
     loops = inflow.join(kept, "node", "left").select(
         F.col("node").alias("source"),
         F.col("node").alias("target"),
@@ -72,52 +65,77 @@ def steady_flow(
         F.col("inflow").cast("double"),
         (1 - F.coalesce("kept", F.lit(0.0))).alias("leak"),
     )
-    graph, size = scratch.store_measured(
-        loops.unionByName(edges, allowMissingColumns=True),
-        edges=F.count("*"),
-        inflow=F.sum("inflow"),
-        leak=F.sum("leak"),
-    )
-    flows = graph.where("inflow IS NOT NULL").selectExpr("target AS source", "1D AS flow")
-    if not size["inflow"]:
-        return flows.selectExpr("source AS node", "0D AS flow")
+    return loops.unionByName(edges, allowMissingColumns=True)
 
-    cores = edges.sparkSession.sparkContext.defaultParallelism
+
+@contextmanager
+def _held_in_place(graph: DataFrame, edge_count: int) -> Iterator[DataFrame]:
+    """Cache the edges by source under one fixed partitioning, so that steps shuffle only flows."""
+    spark = graph.sparkSession
     tasks = max(
-        min(math.ceil(size["edges"] / _MIN_EDGES_PER_TASK), cores),
-        math.ceil(size["edges"] / _MAX_EDGES_PER_TASK),
+        min(math.ceil(edge_count / _MIN_EDGES_PER_TASK), spark.sparkContext.defaultParallelism),
+        math.ceil(edge_count / _MAX_EDGES_PER_TASK),
     )
-    # With one fixed partitioning the edges stay where they are, and a step shuffles only flows.
     fixed = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(tasks),
     }
-    receiver = F.col("target").alias("source")
-    received = F.expr("sum(weight * flow) + sum(inflow) AS flow")
-    for_checks = [F.expr("sum(if(leak IS NULL, 0, flow)) AS before"), F.expr("sum(leak) AS leak")]
-    with session_settings(edges.sparkSession, fixed):
-        graph = graph.repartition(tasks, "source").persist()
+    with session_settings(spark, fixed):
+        cached = graph.repartition(tasks, "source").persist()
         try:
-            outflow = size["leak"]
-            for steps in range(_STEPS_PER_JOB, max_steps + 1, _STEPS_PER_JOB):
-                # In the solution, as much leaves as enters. Scaling to that removes the slowest
-                # part of the error and more than halves the number of steps.
-                flows = flows.withColumn("flow", F.col("flow") * (size["inflow"] / outflow))
-                for extra in [[]] * (_STEPS_PER_JOB - 1) + [for_checks]:
-                    sent = graph.join(flows.select("source", "flow").hint("shuffle_hash"), "source")
-                    flows = sent.groupBy(receiver).agg(received, *extra)
-                flows, seen = scratch.store_measured(
-                    flows,
-                    change=F.expr("max(try_divide(abs(flow - before), greatest(flow, before)))"),
-                    outflow=F.expr("sum(flow * leak)"),
-                )
-                log.debug("flows changed by %.2g in step %d", seen["change"], steps)
-                if seen["change"] <= tolerance:
-                    return flows.selectExpr("source AS node", "flow")
-                outflow = seen["outflow"]
+            yield cached
         finally:
-            graph.unpersist()
+            cached.unpersist()
+
+
+def _flow_step(graph: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each node's next `flow`, beside the one `before` and its `leak`."""
+    sent = graph.join(flows.selectExpr("node AS source", "flow").hint("shuffle_hash"), "source")
+    return sent.groupBy(F.col("target").alias("node")).agg(
+        F.expr("sum(weight * flow) + sum(inflow) AS flow"),
+        F.expr("sum(if(leak IS NULL, 0, flow)) AS before"),
+        F.expr("sum(leak) AS leak"),
+    )
+
+
+def steady_flow(
+    edges: DataFrame,
+    inflow: DataFrame,
+    scratch: Scratch,
+    tolerance: float = 1e-7,
+    max_steps: int = 10_000,
+) -> DataFrame:
+    """Solve `flow(node) = inflow(node) + sum(weight * flow(source))` over the edges into each node.
+
+    `edges` are (`source`, `target`, `weight`), the weights out of a node adding up to at most 1;
+    the rest of its flow leaves the graph. `inflow` lists every `node`. Iteration ends when a step
+    changes no flow by more than the share `tolerance`.
+    """
+    graph, totals = scratch.store_measured(
+        _with_loops(edges, inflow), edges=F.count("*"), inflow=F.sum("inflow"), leak=F.sum("leak")
+    )
+    flows = graph.dropna(subset="inflow").selectExpr("target AS node", "1D AS flow")
+    if not totals["inflow"]:
+        return flows.withColumn("flow", F.lit(0.0))
+
+    outflow = totals["leak"]
+    with _held_in_place(graph, totals["edges"]) as graph:
+        for steps in range(_STEPS_PER_JOB, max_steps + 1, _STEPS_PER_JOB):
+            # In the solution, as much leaves as enters. Scaling to that removes the slowest part
+            # of the error.
+            flows = flows.withColumn("flow", F.col("flow") * (totals["inflow"] / outflow))
+            for _ in range(_STEPS_PER_JOB):
+                flows = _flow_step(graph, flows)
+            flows, seen = scratch.store_measured(
+                flows,
+                change=F.expr("max(try_divide(abs(flow - before), greatest(flow, before)))"),
+                outflow=F.expr("sum(flow * leak)"),
+            )
+            log.debug("flows changed by %.2g in step %d", seen["change"], steps)
+            if seen["change"] <= tolerance:
+                return flows.select("node", "flow")
+            outflow = seen["outflow"]
     raise RuntimeError(f"the flows did not settle in {max_steps} steps")
 
 

@@ -35,18 +35,21 @@ def build_ods(warehouse: Warehouse, staged: DataFrame) -> list[str]:
 
 
 def build_dwd(warehouse: Warehouse, days: list[str]) -> list[str]:
+    """Clean the stored raw events of these days into the detail layer."""
     # The raw files already lie by day, so only buckets call for a shuffle.
     arrange = None if warehouse.dwd.buckets else as_arranged
     return warehouse.dwd.overwrite(to_detail(warehouse.ods.read(days)), arrange)
 
 
 def build_dws(warehouse: Warehouse, days: list[str]) -> list[str]:
+    """Summarise the stored detail of these days by user."""
     # A scan by bucket would leave all of a crawler's events to one task.
     with session_settings(warehouse.spark, {"spark.sql.sources.bucketing.enabled": "false"}):
         return warehouse.dws.overwrite(user_behavior(warehouse.dwd.read(days)))
 
 
 def build_ads(warehouse: Warehouse, days: list[str]) -> list[str]:
+    """Count the funnel of these days from their stored summaries."""
     return warehouse.ads.overwrite(daily_funnel(warehouse.dws.read(days)))
 
 

@@ -6,8 +6,6 @@ those ranges are, the more files a lookup can skip.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_purchase
 from eventmart.functions.money import purchase_amt
+from eventmart.operators.skew import hot_keys
 from eventmart.plans.compaction import TARGET_FILE_BYTES, with_file
 from eventmart.sources.tables import Table, as_arranged
 
@@ -117,12 +116,12 @@ def overlapping_files(ranges: DataFrame, key: str) -> DataFrame:
     )
 
 
-def user_summary(events: Table, profiles: Table, hot_share: float = 0.02) -> DataFrame:
+def user_summary(events: Table, profiles: Table) -> DataFrame:
     """Each registered user's profile beside their totals, from two tables with the same buckets.
 
     Matching buckets are joined and aggregated without a shuffle. A bucket cannot be split between
-    tasks, so users who may hold over `hot_share` of the events are taken out of theirs and read
-    in ordinary splits. There are at most `1 / hot_share` of them, which bounds the broadcast.
+    tasks, so hot users are taken out of theirs and read in ordinary splits. There are fewer than
+    two of them for each bucket, which bounds the broadcast.
     """
     if not events.buckets or events.buckets != profiles.buckets:
         raise ValueError(f"{events.name} and {profiles.name} need the same buckets")
@@ -136,10 +135,8 @@ def user_summary(events: Table, profiles: Table, hot_share: float = 0.02) -> Dat
             F.count_if(F.col("event_ts") < F.col("signup_ts")).alias("events_before_signup"),
         )
 
-    user, in_splits = F.col("user_id"), events.read_files()
-    (hot,) = in_splits.freqItems(["user_id"], hot_share).first()
-    # Unlike NOT IN, these reach the file reader, which skips the row groups that a hot user fills.
-    is_ordinary = reduce(and_, (user != user_id for user_id in hot), F.lit(True))
-    ordinary = totals(events.read().where(is_ordinary), profiles.read())
-    hot_profiles = F.broadcast(profiles.read().where(user.isin(hot)))
-    return ordinary.unionByName(totals(in_splits.where(user.isin(hot)), hot_profiles))
+    in_splits = events.read_files()
+    hot = hot_keys(in_splits, "user_id", events.buckets.count)
+    ordinary = totals(events.read().where(~hot), profiles.read())
+    busy = totals(in_splits.where(hot), F.broadcast(profiles.read().where(hot)))
+    return ordinary.union(busy)

@@ -27,6 +27,8 @@ def _sighting(name: str, usable: Column) -> Column:
 
 
 class ProductDimension:
+    """One row for each product, with the latest usable value of each of its `ATTRIBUTES`."""
+
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.add_table("dwd", "dim_product", PRODUCTS, partition_by=None)
 
@@ -53,5 +55,6 @@ class ProductDimension:
         self.table.rewrite(known.agg(*latest, F.min("first_seen").alias("first_seen")))
 
     def read(self) -> DataFrame:
+        """The products with plain attribute values, and when each was first and last seen."""
         values = {name: F.col(f"{name}.value") for name in ATTRIBUTES}
         return self.table.read().withColumns(values)

@@ -45,15 +45,12 @@ def abandoned_carts(detail: DataFrame, wait_seconds: int = DAY) -> DataFrame:
     )
 
 
-def purchase_last_view(detail: DataFrame, lookback_seconds: int = WEEK) -> DataFrame:
-    """Attribute each purchase to the user's latest view of the product within the lookback.
+def _timeline(events: DataFrame, lookback_seconds: int) -> DataFrame:
+    """The `change` in the count of live views `at` each second; null marks a purchase.
 
-    Views are never paired with purchases. Both go on one timeline, where a view raises a running
-    count when it happens and lowers it when it expires, and a purchase reads the count off. The
-    timeline is cut into periods as long as the lookback, and a view is entered in its own and
-    the next, so a window partition is bounded by the seconds in a period.
+    The timeline is cut into periods as long as the lookback. A view is entered in its own `period`
+    and in the next, where it expires, so each period can be read without the others.
     """
-    events = _placed(detail)
     bought = events.where(is_purchase()).select(*PAIR, "event_ts").distinct()
     second = F.col("second")
     period = F.floor(second / lookback_seconds)
@@ -77,7 +74,16 @@ def purchase_last_view(detail: DataFrame, lookback_seconds: int = WEEK) -> DataF
     readings = bought.withColumn("second", epoch_seconds()).select(
         *PAIR, "event_ts", period.alias("period"), second.alias("at")
     )
+    return viewed.unionByName(readings, allowMissingColumns=True)
+
 
+def purchase_last_view(detail: DataFrame, lookback_seconds: int = WEEK) -> DataFrame:
+    """Attribute each purchase to the user's latest view of the product within the lookback.
+
+    Views are never paired with purchases. Both go on one timeline, where a view raises a running
+    count when it happens and lowers it when it expires, and a purchase reads the count off. A
+    window partition is bounded by the seconds in one lookback.
+    """
     is_reading = F.col("change").isNull()
     so_far = (
         Window.partitionBy(*PAIR, "period")
@@ -86,7 +92,7 @@ def purchase_last_view(detail: DataFrame, lookback_seconds: int = WEEK) -> DataF
     )
     a_view = F.when(F.col("change") > 0, F.struct("event_ts", "price"))
     attributed = (
-        viewed.unionByName(readings, allowMissingColumns=True)
+        _timeline(_placed(detail), lookback_seconds)
         .withColumns(
             {
                 "view_cnt": F.sum("change").over(so_far),

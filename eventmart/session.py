@@ -23,7 +23,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then restore what was there."""
+    """Apply SQL settings to the actions inside the block, then restore what was there.
+
+    The settings belong to the whole session, so jobs that run at once should each have their own.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -35,6 +35,7 @@ def create_table(
 
 
 def partition_specs(column: str, values: Iterable) -> list[str]:
+    """One `PARTITION (...)` clause for each value."""
     names = (_NULL_PARTITION if value is None else value for value in values)
     return [f"PARTITION ({column} = {literal(name)})" for name in names]
 

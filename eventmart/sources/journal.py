@@ -31,9 +31,11 @@ class Journal:
         }
 
     def begin(self, change_id: str, details: dict) -> None:
+        """Note a change that must be completed from now on, with the `details` needed for that."""
         self._write(self._note("pending", change_id), details)
 
     def finish(self, change_id: str) -> None:
+        """Mark a begun change as complete."""
         self._note("pending", change_id).move_to(self._note("done", change_id))
 
     def record(self, change_id: str, details: dict) -> None:

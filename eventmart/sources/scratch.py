@@ -67,6 +67,7 @@ class Scratch:
         self.remove()
 
     def remove(self) -> None:
+        """Delete this folder. Its name was made up here, so nothing else can lie in it."""
         self.folder.file_system.delete(self.folder.hadoop_path, True)
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ class CartOutcomes:
         self.table = warehouse.add_table("dws", "dws_cart_outcomes", OUTCOMES)
 
     def start(self, carts: DataFrame, purchases: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Keep `table` current from two streams of detail events."""
         needed = [*_ITEM.names, "event_ts"]
         actions = (
             carts.select(*needed, F.lit(False).alias("buys"))

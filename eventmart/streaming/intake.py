@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,52 +66,62 @@ class LatenessRouter:
         self.marks = Journal(Location(spark, path) / "_marks")
 
     def start(self, arrivals: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.start(arrivals.withColumn("event_ts", parse_event_time()), self._route)
+        """Route a stream of staged events that have a `received_at`."""
+        return schedule.start(arrivals.withColumn("event_ts", parse_event_time()), self._apply)
 
     def read(self) -> DataFrame:
+        """Every event so far, with its `route` and its parsed time."""
         Location(self.spark, self.path).make_folder()
         return self.spark.read.schema(self.SCHEMA).parquet(self.path).drop("batch")
 
-    def _route(self, batch: Batch) -> None:
-        note = self.marks.finished(f"{batch.stream_id}-{batch.number - 1}") or {}
+    @staticmethod
+    def _marks(rows: DataFrame, note: dict, scratch: Scratch) -> tuple[DataFrame, dict]:
+        """The `mark` of each second of arrival after the batch that left `note`, and a new note."""
         last_arrival, mark_before, mark_after = (
             F.lit(note.get(key)).cast("long")
             for key in ("last_arrival", "mark_before", "mark_after")
         )
         happened, arrived = F.col("happened"), F.col("arrived")
-        rows = batch.rows.withColumns(
-            {"happened": epoch_seconds("event_ts"), "arrived": epoch_seconds("received_at")}
-        )
         believable = F.when(happened <= arrived, happened)
         instants = rows.groupBy("arrived").agg(F.max(believable).alias("own"))
-        # A batch may begin with the rest of the instant on which the one before it ended.
-        inherited = F.when(arrived > last_arrival, mark_after).otherwise(mark_before)
         marks = fold_around(
             instants, [], F.floor(arrived / DAY), ["arrived"], before={"mark": highest("own")}
-        ).withColumn("mark", F.greatest("mark", inherited))
-        route = (
+        )
+        # A batch may begin with the rest of the instant on which the one before it ended.
+        inherited = F.when(arrived > last_arrival, mark_after).otherwise(mark_before)
+        return scratch.store_measured(
+            marks.withColumn("mark", F.greatest("mark", inherited)),
+            last_arrival=F.greatest(F.max(arrived), last_arrival),
+            mark_before=F.greatest(F.max("mark"), mark_before),
+            mark_after=F.greatest(F.max("own"), mark_after),
+            out_of_order=F.bool_or(arrived < last_arrival),
+        )
+
+    def _route(self) -> Column:
+        happened = F.col("happened")
+        return (
             F.when(happened.isNull(), "unreadable")
-            .when(happened > arrived, "future")
+            .when(happened > F.col("arrived"), "future")
             .when(F.col("mark") - happened > self.allowed_seconds, "late")
             .otherwise("on_time")
         )
+
+    def _apply(self, batch: Batch) -> None:
+        previous = self.marks.finished(f"{batch.stream_id}-{batch.number - 1}") or {}
+        rows = batch.rows.withColumns(
+            {"happened": epoch_seconds("event_ts"), "arrived": epoch_seconds("received_at")}
+        )
         with Scratch(self.spark, "marks") as scratch:
-            marks, next_note = scratch.store_measured(
-                marks,
-                last_arrival=F.greatest(F.max(arrived), last_arrival),
-                mark_before=F.greatest(F.max("mark"), mark_before),
-                mark_after=F.greatest(F.max("own"), mark_after),
-                out_of_order=F.bool_or(arrived < last_arrival),
-            )
+            marks, note = self._marks(rows, previous, scratch)
             (
                 join_on(rows, marks, ["arrived"])
-                .withColumns({"route": route, "batch": F.lit(batch.id)})
+                .withColumns({"route": self._route(), "batch": F.lit(batch.id)})
                 .select(*self.SCHEMA.names)
                 .write.partitionBy("route", "batch")
                 .option("partitionOverwriteMode", "dynamic")
                 .parquet(self.path, mode="overwrite")
             )
-        if next_note["out_of_order"]:
+        if note["out_of_order"]:
             log.warning("batch %s was received out of order; its marks may be too high", batch.id)
         if not self.marks.finished(batch.id):
-            self.marks.record(batch.id, next_note)
+            self.marks.record(batch.id, note)

@@ -33,6 +33,7 @@ class Schedule:
     every: str | None = None
 
     def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
+        """A writer with this trigger and checkpoint, still without a sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint)

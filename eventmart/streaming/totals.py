@@ -20,6 +20,7 @@ from eventmart.operators.joins import join_on
 from eventmart.operators.summaries import daily_funnel
 from eventmart.plans.late import merge_user_behavior
 from eventmart.plans.warehouse import Warehouse
+from eventmart.session import session_settings
 from eventmart.streaming.schedule import Batch, Schedule
 
 _COUNTS = dict.fromkeys(STAGE_COUNTS, schemas.BIGINT)
@@ -55,6 +56,7 @@ class LiveFunnel:
         self.table = warehouse.add_table("ads", "ads_funnel_live", self.SCHEMA)
 
     def start(self, staged: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Keep `table` current from a stream of staged events."""
         return schedule.start(staged, self._apply)
 
     def _apply(self, batch: Batch) -> None:
@@ -84,6 +86,7 @@ class LiveSessions:
         self.table = warehouse.add_table("dws", "dws_sessions", self.SCHEMA)
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Keep `table` current from a stream of detail events."""
         return schedule.start(detail, self._apply)
 
     def _apply(self, batch: Batch) -> None:
@@ -133,13 +136,16 @@ class CategoryTraffic:
         length: str = "60 minutes",
         slide: str = "15 minutes",
         forget_after: str | None = None,
+        state_partitions: int = 8,
     ):
         self.length, self.slide, self.forget_after = length, slide, forget_after
+        self.state_partitions = state_partitions
         self.table = warehouse.add_table(
             "ads", "ads_category_traffic", self.SCHEMA, partition_by="month"
         )
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Keep `table` current from a stream of detail events."""
         # Watermarks need an instant, so the zone-less times are read as UTC and turned back after.
         events = detail.dropna(subset="event_ts").withColumn("at", as_instant("event_ts"))
         if self.forget_after:
@@ -150,7 +156,10 @@ class CategoryTraffic:
             .withColumn("window_start", as_wall_clock("window.start"))
             .select(*self.KEY, *STAGE_COUNTS, "purchase_amt", _month_of("window_start"))
         )
-        return schedule.start(windows, self._apply, mode="update")
+        # Each partition of the state writes files in every batch, however little it holds.
+        few = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with session_settings(detail.sparkSession, few):
+            return schedule.start(windows, self._apply, mode="update")
 
     def _apply(self, batch: Batch) -> None:
         # The rows are whole totals, so applying them again is harmless. A replayed batch must not
@@ -180,6 +189,7 @@ class RegionSales:
         )
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Keep `table` current from a stream of detail events."""
         return schedule.start(detail.where(is_purchase()).dropna(subset="event_ts"), self._apply)
 
     def _apply(self, batch: Batch) -> None:
