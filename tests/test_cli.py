@@ -1,8 +1,10 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from eventmart import schemas
+from eventmart.catalog import QUERIES
 from eventmart.cli import main
 from eventmart.sources.scratch import shared_root
 from tests.rows import ANN, BOB, DAY_1, as_line, detail, event, files_of, frame, land
@@ -75,6 +77,11 @@ def test_a_preview_lists_actions_and_changes_nothing(shop, capsys):
     assert not warehouse.dwd.exists()
 
 
+def test_the_guide_lists_every_ready_made_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_a_ready_made_query_leaves_nothing_behind(spark, shop_dir, capsys):
     before = spark.catalog.listDatabases(), shared_root(spark).children()
     assert main(["query", "build_daily_funnel", shop_dir]) == 0
