@@ -18,11 +18,10 @@ from eventmart.plans.ingest import load_staging
 from eventmart.plans.warehouse import Warehouse
 from eventmart.quality.validation import layer_row_counts, validate
 from eventmart.reports.spending import top_spenders
-from eventmart.session import session_settings
 from eventmart.sources.frames import small_frame
 from eventmart.sources.landing import LandingFolder
 from eventmart.sources.records import convert_forgivingly
-from eventmart.sources.tables import as_arranged
+from eventmart.sources.tables import as_arranged, even_scans
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +42,7 @@ def build_dwd(warehouse: Warehouse, days: list[str]) -> list[str]:
 
 def build_dws(warehouse: Warehouse, days: list[str]) -> list[str]:
     """Summarise the stored detail of these days by user."""
-    # A scan by bucket would leave all of a crawler's events to one task.
-    with session_settings(warehouse.spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+    with even_scans(warehouse.spark):
         return warehouse.dws.overwrite(user_behavior(warehouse.dwd.read(days)))
 
 

@@ -11,7 +11,7 @@ from eventmart.operators.summaries import daily_funnel
 from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import Scratch
-from eventmart.sources.tables import Table
+from eventmart.sources.tables import Table, even_scans
 
 ERASED_ROWS = schemas.columns(dt=schemas.TEXT, erased_rows=schemas.BIGINT)
 
@@ -46,7 +46,7 @@ def erase_users(warehouse: Warehouse, profiles: DataFrame, also: Sequence[Table]
     Returns the number of `erased_rows` on each touched day of the detail layer.
     """
     tables, erased = [*_personal_tables(warehouse), *also], {}
-    with Scratch(warehouse.spark, "erasure") as scratch:
+    with Scratch(warehouse.spark, "erasure") as scratch, even_scans(warehouse.spark):
         # Stored, so that Spark can tell from their size whether they may be broadcast.
         users = scratch.store(profiles.dropna(subset="erase_requested_at").select("user_id"))
         for table in tables:

@@ -8,7 +8,7 @@ from eventmart.functions.events import is_purchase
 from eventmart.functions.money import amount, cents, purchase_amt
 from eventmart.operators.joins import side_by_side
 from eventmart.sources.scratch import Scratch, materialize
-from eventmart.sources.tables import Table
+from eventmart.sources.tables import Table, even_scans
 
 
 def _paid(copies: str) -> Column:
@@ -53,8 +53,9 @@ def migrate(source: Table, target: Table) -> DataFrame:
 
     Returns the comparison, or raises `CheckFailed` with it if any day differs.
     """
-    target.overwrite(source.read())
-    report = materialize(compare_detail(source.read(), target.read()))
+    with even_scans(source.spark):
+        target.overwrite(source.read())
+        report = materialize(compare_detail(source.read(), target.read()))
     if bad_days := report.where(F.col("differing_rows") > 0).count():
         raise CheckFailed(f"{source.name} and {target.name} differ on {bad_days} days", report)
     return report

@@ -52,6 +52,17 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which a hot user's or day's stored rows are scanned by many tasks."""
+    settings = {
+        # A scan by bucket has one task for each bucket, however full.
+        "spark.sql.sources.bucketing.enabled": "false",
+        # At the usual 4 MB, many small files fill most tasks and the largest all share one.
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return session_settings(spark, settings)
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Hash buckets, which let joins and aggregations on `key` do without a shuffle."""

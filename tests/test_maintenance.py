@@ -11,7 +11,7 @@ from eventmart import schemas
 from eventmart.errors import CheckFailed
 from eventmart.plans import build, clustering, compaction, erasure, late, migration, queries, sql
 from eventmart.plans.products import ProductDimension
-from eventmart.plans.warehouse import Layout
+from eventmart.plans.warehouse import ORC_LAYOUT, Layout
 from eventmart.session import session_settings
 from eventmart.sources import datasets
 from eventmart.sources.external import export_by_day
@@ -119,6 +119,16 @@ def test_erasure_reaches_every_layer_and_drops_emptied_days(spark, loaded):
     assert files_of(loaded.dwd) == after
 
 
+def test_erasure_keeps_the_buckets_of_the_older_layout(spark, new_warehouse):
+    warehouse = new_warehouse(ORC_LAYOUT).setup()
+    users = range(BOB, BOB + 20)
+    build.build_layers(warehouse, staged(spark, *STORED, *(event(user=user) for user in users)))
+    erasure.erase_users(warehouse, asks_to_be_erased(spark, BOB))
+    left = warehouse.dwd.read().select("user_id").distinct()
+    assert "Exchange" not in plan_of(left)
+    assert sorted(user for (user,) in left.collect()) == [ANN, *users[1:]]
+
+
 def test_erasure_fails_while_a_stray_file_holds_the_user(spark, loaded):
     detail(spark, event(user=ANN + 9)).write.parquet((loaded.dwd.home / "stray").path)
     with pytest.raises(CheckFailed, match="still hold 1 rows"):
