@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.sources.scratch import Scratch
-from eventmart.streaming import intake, queries, sql
+from eventmart.streaming import intake, queries, sql, totals
 from eventmart.streaming.schedule import Schedule
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import ANN, BOB, DAY_1, DAY_2, DAY_3, Stopped, as_line, event, frame, land
+from tests.rows import (
+    ANN,
+    BOB,
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    Stopped,
+    as_line,
+    detail,
+    event,
+    frame,
+    land,
+    staged,
+)
 
 
 class StopBeforeCommit(Schedule):
@@ -61,6 +74,30 @@ def test_random_order_and_a_replayed_batch_change_nothing(spark, awkward_dir, mo
     assert_matches_sql(result, getattr(sql, name.upper()), awkward_dir)
 
 
+def test_a_job_that_stays_up_is_current_after_every_batch(spark, new_warehouse, tmp_path):
+    inbox, funnel = str(tmp_path / "inbox"), totals.LiveFunnel(new_warehouse())
+    staged(spark, event("wishlist")).write.parquet(inbox)
+    stream = spark.readStream.schema(schemas.STAGING).parquet(inbox)
+    job = funnel.start(stream, Schedule(str(tmp_path / "progress"), every="100 milliseconds"))
+    try:
+        job.processAllAvailable()
+        assert funnel.table.read().isEmpty()
+        for views in (1, 2):
+            staged(spark, event("view")).write.parquet(inbox, mode="append")
+            job.processAllAvailable()
+            assert funnel.table.read().select("pv", "view_users").collect() == [(views, 1)]
+    finally:
+        job.stop()
+
+
+def test_traffic_can_forget_old_windows_and_keeps_their_stored_totals(spark, new_warehouse):
+    traffic = totals.CategoryTraffic(new_warehouse(), slide="1 hour", forget_after="1 day")
+    events = detail(spark, event(day=DAY_1), event(day=DAY_3))
+    deliver(traffic.start, events, events)
+    views = traffic.table.read().select(F.dayofmonth("window_start"), "view_cnt")
+    assert dict(views.collect()) == {1: 1, 3: 2}
+
+
 def test_a_batch_may_end_in_the_middle_of_an_arrival_instant(spark, tmp_path):
     def arrived(*arrivals):
         rows = [event(day=day, received_at=datetime(2024, 3, 5, hour)) for day, hour in arrivals]
