@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.events import has_session
+from eventmart.functions.events import SESSION, has_session
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_on
 from eventmart.sources.scratch import Scratch
@@ -16,17 +16,18 @@ def linked_accounts(detail: DataFrame) -> DataFrame:
     linking them all to each other.
     """
     scratch = Scratch(detail.sparkSession, "identities")
-    used = detail.where(has_session()).select(F.col("user_id").alias("high"), "user_session")
-    # Few sessions are shared. Stored, so that Spark can see this and spare the events a shuffle.
+    sessions = scratch.store(detail.select(*SESSION).distinct())
+    used = sessions.where(has_session()).withColumnRenamed("user_id", "high")
+    # Few sessions are shared. Stored, so that Spark can see this and spare the rest a shuffle.
     shared = scratch.store(
         used.groupBy("user_session")
-        .agg(F.min("high").alias("low"), F.max("high").alias("highest"))
-        .where("low < highest")
+        .agg(F.min("high").alias("low"), F.count("*").alias("users"))
+        .where("users > 1")
     )
     members = connected_components(used.join(shared, "user_session").where("high > low"), scratch)
     sizes = members.groupBy(F.col("root").alias("identity_id")).agg(F.count("*").alias("others"))
     users = (
-        detail.select("user_id")
+        sessions.select("user_id")
         .distinct()
         .join(members.withColumnRenamed("node", "user_id"), "user_id", "left")
         .select("user_id", F.coalesce("root", "user_id").alias("identity_id"))

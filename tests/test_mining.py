@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from eventmart.mining import attribution, baskets, queries
+from eventmart.mining import attribution, baskets, identities, queries
 from eventmart.sources.datasets import detail_archive
 from tests import brute_force
 from tests.rows import ANN, BOB, detail, event
@@ -69,6 +69,14 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     assert {row.products: row.basket_cnt for row in found} == expected
 
 
+def test_a_session_shared_by_a_third_of_all_users_makes_one_identity(spark):
+    events = spark.range(30_000).selectExpr(
+        "id AS user_id", "element_at(array('kiosk', '', NULL), int(id % 3 + 1)) AS user_session"
+    )
+    expected = [(user, user, 1) if user % 3 else (user, 0, 10_000) for user in range(30_000)]
+    assert sorted(identities.linked_accounts(events).collect()) == expected
+
+
 def test_communities_cover_all_products_and_recover_categories(spark, shop_dir, shop_events):
     products = queries.product_communities(spark, shop_dir).toPandas()
     assert sorted(products.product_id) == sorted({e.product_id for e in shop_events} - {None})
