@@ -57,10 +57,13 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, which must not exist yet."""
         with closing(self.file_system.create(self.hadoop_path, False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
+
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
 
     def read_json(self) -> Any:
         with closing(self.file_system.open(self.hadoop_path)) as stream:

@@ -12,7 +12,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.sources.files import Location
@@ -77,10 +77,13 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-        """As `store`, and evaluate some aggregates over the rows in the same pass."""
-        seen = Observation()
-        named = (measure.alias(name) for name, measure in measures.items())
-        return self.store(rows.observe(seen, *named)), seen.get
+        """As `store`, and evaluate some aggregates over the stored rows.
+
+        An `Observation` would save the scan, but leaves a session that MLlib cannot serialize.
+        """
+        stored = self.store(rows)
+        (seen,) = stored.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+        return stored, seen.asDict()
 
     def store_with_values(self, rows: DataFrame, column: str) -> tuple[DataFrame, list]:
         """As `store`, and list the distinct values of a partition column such as the day."""

@@ -27,16 +27,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def shop_dir() -> str:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_dir(data_root) -> str:
     """Datasets that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(data_root, tmp_path_factory) -> str:
     """The smallest datasets, with ties, boundary values, nulls and repeats added."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_with_awkward_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_with_awkward_rows(os.path.join(data_root, "sf0.001"), folder)
     return str(folder)
 
 
