@@ -1,4 +1,4 @@
-"""The error that a job raises when the data does not pass one of its checks."""
+"""The errors that a job raises when stored data is not as it should be."""
 
 from pyspark.sql import DataFrame
 
@@ -9,3 +9,7 @@ class CheckFailed(RuntimeError):
     def __init__(self, message: str, report: DataFrame | None = None):
         super().__init__(message)
         self.report = report
+
+
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of a change, so its files may hold only some of its rows."""

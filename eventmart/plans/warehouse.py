@@ -6,7 +6,7 @@
 import logging
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,6 +18,7 @@ from eventmart import schemas
 from eventmart.operators.cleaning import Validity
 from eventmart.sources import ddl
 from eventmart.sources.files import Location
+from eventmart.sources.journal import Journal
 from eventmart.sources.landing import LandingFolder
 from eventmart.sources.scratch import Scratch, at_scope_exit
 from eventmart.sources.tables import Buckets, Table
@@ -92,24 +93,58 @@ class Warehouse:
         """The layers that have been set up under the root, by this session or an earlier one."""
         return [layer for layer, table in self.tables.items() if table.data.exists()]
 
-    def attach(self) -> "Warehouse":
-        """Enter the stored layers in the catalog, which may have started empty."""
+    def stored_tables(self) -> list[Table]:
+        """The stored layers that hold rows of their own, and every table that a job has added."""
+        view = "staging" if self.layout.text_staging else None
+        tables = [self.tables[layer] for layer in self.stored_layers() if layer != view]
+        for database in dict.fromkeys(map(self.database, LAYERS)):
+            for home in (self._folder(database) / "tables").children():
+                if (note := _definitions(home).finished(home.name)) and (home / "data").exists():
+                    tables.append(self._defined_table(home.name, note))
+        return tables
+
+    def attach(self, as_writer: bool = False) -> "Warehouse":
+        """Enter the stored tables in the catalog, which may have started empty.
+
+        The writer completes any change that was stopped. Anyone else gets `UnfinishedChange`.
+        """
         self._own_databases()
-        stored = self.stored_layers()
-        return self.setup(*stored) if stored else self
+        for layer in self.stored_layers():
+            self.setup(layer)
+        for table in self.stored_tables():
+            self._create_database(table.name.partition(".")[0])
+            table.create()
+            if as_writer:
+                table.recover()
+            table.require_settled()
+        return self
 
     def create_database(self, layer: str) -> str:
         """Create the layer's database if it is absent, and return its name."""
-        database = self.database(layer)
-        if not self._has_database(database):
-            place = ddl.literal(self._folder(database).path)
-            self.spark.sql(f"CREATE DATABASE {database} LOCATION {place}")
-        return database
+        return self._create_database(self.database(layer))
 
-    def add_table(self, layer: str, name: str, schema: StructType, **storage) -> Table:
-        """A further table in a layer's database, created if it is absent."""
+    def add_table(
+        self,
+        layer: str,
+        name: str,
+        schema: StructType,
+        partition_by: str | None = "dt",
+        buckets: Buckets | None = None,
+    ) -> Table:
+        """A further table in a layer's database, created if it is absent.
+
+        Its definition is stored with it, so that later sessions and erasure find it.
+        """
         self.create_database(layer)
-        table = self._table(layer, name, schema, **storage)
+        note = {
+            "layer": layer,
+            "schema": schema.jsonValue(),
+            "partition_by": partition_by,
+            "buckets": buckets and asdict(buckets),
+        }
+        table = self._defined_table(name, note)
+        if not _definitions(table.home).finished(name):
+            _definitions(table.home).record(name, note)
         table.create()
         return table
 
@@ -142,6 +177,17 @@ class Warehouse:
         home = self._folder(database) / "tables" / name
         return Table(f"{database}.{name}", schema, home, format=self.layout.format, **storage)
 
+    def _defined_table(self, name: str, note: dict) -> Table:
+        schema, buckets = StructType.fromJson(note["schema"]), note["buckets"]
+        storage = {"partition_by": note["partition_by"], "buckets": buckets and Buckets(**buckets)}
+        return self._table(note["layer"], name, schema, **storage)
+
+    def _create_database(self, database: str) -> str:
+        if not self._has_database(database):
+            place = ddl.literal(self._folder(database).path)
+            self.spark.sql(f"CREATE DATABASE {database} LOCATION {place}")
+        return database
+
     def _has_database(self, database: str) -> bool:
         if not self.spark.catalog.databaseExists(database):
             return False
@@ -160,6 +206,10 @@ class Warehouse:
         self.staging.point_at_data()
 
 
+def _definitions(home: Location) -> Journal:
+    return Journal(home / "definition")
+
+
 def _perform(actions: dict[str, Callable[[], object]], dry_run: bool) -> list[str]:
     for description, action in actions.items():
         log.info("%s%s", "would " if dry_run else "", description)

@@ -1,13 +1,29 @@
 """Spark session set-up. Every job also runs on a session that was built elsewhere."""
 
+import atexit
+import os
+import shutil
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The environment variable that names the scratch folder of local sessions without their own.
+LOCAL_SCRATCH = "EVENTMART_LOCAL_SCRATCH"
+
+
+def provide_local_scratch() -> None:
+    """Give such sessions a temporary folder, removed on exit. A cluster never uses it."""
+    if LOCAL_SCRATCH not in os.environ:
+        folder = tempfile.mkdtemp(prefix="eventmart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        os.environ[LOCAL_SCRATCH] = f"file://{folder}"
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests."""
+    provide_local_scratch()
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

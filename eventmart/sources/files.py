@@ -1,8 +1,10 @@
 """Paths on whichever file system Spark itself reads and writes: local, HDFS or an object store."""
 
 import json
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -15,20 +17,30 @@ class Location:
 
     spark: SparkSession
     path: str
+    # What a folder has looked up in the JVM also serves everything below it.
+    _parent: "Location | None" = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @cached_property
+    def _path_class(self):
+        if self._parent:
+            return self._parent._path_class
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def file_system(self):
+        if self._parent:
+            return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> "Location":
@@ -68,3 +80,9 @@ class Location:
     def read_json(self) -> Any:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename each source to its target, several at a time: an object store copies to rename."""
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda move: Location.move_to(*move), moves))

@@ -4,9 +4,7 @@ Intermediate results are written there as Parquet. They outlive the loss of any
 Spark knows their real size when it decides whether one of them is small enough to broadcast.
 """
 
-import atexit
-import shutil
-import tempfile
+import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -15,22 +13,20 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.session import LOCAL_SCRATCH
 from eventmart.sources.files import Location
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> Location:
-    """The configured shared folder. Only a local session may do without one."""
+    """The configured shared folder. Only a local session may fall back on `LOCAL_SCRATCH`."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_SCRATCH)
     if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        temporary = tempfile.mkdtemp(prefix="eventmart-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(f"file://{temporary}")
-        root = context.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Location(spark, root)
 
 

@@ -1,27 +1,28 @@
 """Catalog tables, and the three ways in which jobs write to them.
 
 * `append` adds rows and leaves every stored file alone.
-* `overwrite` replaces the partitions that the new rows fall in. If it is interrupted, run it again.
-* `rewrite` does the same for rows that were computed from the table itself. These could not be
-  computed again from a half-replaced table, so they are written aside and then swapped in.
+* `overwrite` replaces the partitions that the new rows fall in.
+* `rewrite` does the same for rows that were computed from the table itself.
 
-A table has one writer at a time.
+Each writes its files aside, notes the change in the table's journal, and then moves them in. Until
+that is complete the table refuses to be read, and after a stop the next write completes it. A table
+has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from eventmart.operators.joins import join_on
+from eventmart.errors import UnfinishedChange
 from eventmart.session import session_settings
 from eventmart.sources import ddl
-from eventmart.sources.files import Location
+from eventmart.sources.files import Location, move_all
 from eventmart.sources.journal import Journal
 from eventmart.sources.scratch import Scratch
 
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # Decides which rows are written by the same task, and so into the same files.
 Arrangement = Callable[[DataFrame], DataFrame]
+# Sees the new files while the old ones are still in place, and can raise to call the change off.
+Check = Callable[[DataFrame], None]
 
 
 def as_arranged(rows: DataFrame) -> DataFrame:
@@ -123,8 +126,19 @@ class Table:
         """Make the table's own `data` folder its location in the catalog."""
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {ddl.literal(self.data.path)}")
 
+    def require_settled(self) -> None:
+        """Raise if a change is under way or was stopped.
+
+        A reader cannot tell which, so it must not complete the change beside a live writer.
+        """
+        if self.journal.pending():
+            raise UnfinishedChange(
+                f"{self.name} has an unfinished change; wait for its writer, or else recover it"
+            )
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows; with `partitions`, only those folders are listed and scanned."""
+        self.require_settled()
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
@@ -134,6 +148,7 @@ class Table:
 
     def read_files(self) -> DataFrame:
         """The table as plain files, in ordinary splits, without regard to catalog or buckets."""
+        self.require_settled()
         return self._reader().load(self.data.path, recursiveFileLookup=True)
 
     def read_every_copy(self) -> DataFrame:
@@ -144,18 +159,27 @@ class Table:
     def partitions(self) -> list[str | None]:
         return ddl.list_partitions(self.spark, self.name)
 
-    def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> list:
-        """Add rows, and return the partitions that received some."""
+    def append(
+        self,
+        rows: DataFrame,
+        arrange: Arrangement | None = None,
+        change_id: str | None = None,
+        check: Check | None = None,
+    ) -> list:
+        """Add rows, and return the partitions that received some. A `change_id` is added once."""
         self.recover()
-        return self._insert(rows, arrange, overwrite=False)
+        note = self._applied(change_id) or self._change(rows, arrange, change_id, check, adds=True)
+        return self._written(note)
 
-    def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> list:
+    def overwrite(
+        self, rows: DataFrame, arrange: Arrangement | None = None, check: Check | None = None
+    ) -> list:
         """Replace the partitions present in `rows` and return them.
 
         A table without partitions is replaced as a whole.
         """
         self.recover()
-        return self._insert(rows, arrange, overwrite=True)
+        return self._written(self._change(rows, arrange, None, check))
 
     def rewrite(
         self,
@@ -163,72 +187,44 @@ class Table:
         partitions: Iterable = (),
         change_id: str | None = None,
         arrange: Arrangement | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Replace stored rows by rows computed from them, so that a stop at any point loses none.
 
         Call `recover` before reading the table to compute `rows`. Any of `partitions` that is left
-        without rows is dropped. `check` sees the new files while the old ones are still in place,
-        and can raise to call the change off.
+        without rows is dropped.
         """
-        if self.journal.pending():
-            raise RuntimeError(f"{self.name} has an unfinished change; recover it before reading")
-        change_id = change_id or uuid4().hex
-        aside = Scratch(self.spark, "rewrite", self.home)
-        try:
-            self._write_aside(self._arranged(rows, arrange), aside.folder)
-            if check:
-                check(self._reader().load(aside.folder.path))
-        except Exception:
-            aside.remove()
-            raise
-        note = {
-            "saved_in": aside.folder.name,
-            "saved": [entry.name for entry in aside.folder.children()],
-            "partitions": list(partitions),
-        }
-        self.journal.begin(change_id, note)
-        self._publish(change_id, note)
-        aside.remove()
+        self.require_settled()
+        self._change(rows, arrange, change_id, check, replaced=partitions)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: str | None = None,
-        moving_key: Sequence[str] = (),
     ) -> list:
-        """Upsert: `combine(stored, changes)` becomes the contents of the touched partitions.
+        """Upsert: `combine(stored, changes)` replaces the partitions that `changes` fall in.
 
-        These are the partitions that `changes` fall in. Where a row can move between partitions,
-        name its `moving_key`, and those that hold a changed key are included. Returns the touched
-        partitions, also when `change_id` has been applied before and nothing is done.
+        Returns those partitions, also when `change_id` has been applied before and nothing is done.
         """
         self.recover()
-        if change_id and (note := self.journal.finished(change_id)):
-            log.info("%s already holds change %s", self.name, change_id)
+        if note := self._applied(change_id):
             return note["partitions"]
         with Scratch(self.spark, "merge") as scratch:
             changes, touched = scratch.store_with_values(changes, self.partition_by)
-            if moving_key:
-                matched = join_on(self.read(), changes.select(*moving_key), moving_key, "semi")
-                homes = matched.select(self.partition_by).distinct().collect()
-                touched = list({*touched, *(home for (home,) in homes)})
             if touched:
                 self.rewrite(combine(self.read(touched), changes), touched, change_id)
         return touched
 
     def recover(self) -> None:
-        """Complete a `rewrite` that an earlier run began. Any later, it would undo newer writes."""
+        """Complete a change that an earlier run began. Any later, it would undo newer writes."""
         for change_id, note in self.journal.pending().items():
             self._publish(change_id, note)
-            spare = (self.home / note["saved_in"]).path
-            log.warning("completed a stopped change of %s; %s is now unused", self.name, spare)
+            log.warning("completed a stopped change of %s", self.name)
 
     def adopt_partitions(self, partitions: Collection) -> None:
         """Enter those of the partitions in the catalog that have files, as a stop may not have."""
-        on_disk = {ddl.partition_value(folder.name) for folder in self.data.children()}
-        self._add_partitions(on_disk & _as_text(partitions))
+        self._add_partitions(self._on_disk() & _as_text(partitions))
 
     def drop_partitions(self, partitions: Collection) -> None:
         """Drop the partitions with their rows. Absent ones are passed over."""
@@ -245,9 +241,8 @@ class Table:
         return self.spark.read.format(self.format).schema(self.schema)
 
     def _arranged(self, rows: DataFrame, arrange: Arrangement | None) -> DataFrame:
-        # An insert binds columns by position, and a table keeps its partition column last.
-        names = sorted(self.schema.names, key=lambda name: name == self.partition_by)
-        return (arrange or self._gather)(rows).select(*names)
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return (arrange or self._gather)(rows).select(*typed)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each output file's rows together. A rebalance splits partitions that are large."""
@@ -257,16 +252,49 @@ class Table:
             keys.append("_bucket")
         return rows.hint("rebalance", *keys) if keys else rows
 
-    def _insert(self, rows: DataFrame, arrange: Arrangement | None, overwrite: bool) -> list:
-        rows, seen = self._arranged(rows, arrange), Observation()
-        if self.partition_by:
-            # A set of plain values would leave out the null partition.
-            rows = rows.observe(seen, F.collect_set(F.array(self.partition_by)).alias("written"))
-        with write_settings(rows.sparkSession):
-            rows.write.insertInto(self.name, overwrite=overwrite)
-        # A streaming batch writes through a session of its own, which has its own file listings.
-        self.spark.catalog.refreshTable(self.name)
-        return [value for (value,) in seen.get["written"]] if self.partition_by else []
+    def _on_disk(self) -> set[str | None]:
+        return {ddl.partition_value(folder.name) for folder in self.data.children()}
+
+    def _applied(self, change_id: str | None) -> dict | None:
+        if change_id and (note := self.journal.finished(change_id)):
+            log.info("%s already holds change %s", self.name, change_id)
+            return note
+        return None
+
+    def _written(self, note: dict) -> list:
+        """The partitions in which a change put rows."""
+        if not self.partition_by:
+            return []
+        parse = int if isinstance(self.schema[self.partition_by].dataType, IntegralType) else str
+        return [value and parse(value) for value in map(ddl.partition_value, note["saved"])]
+
+    def _change(
+        self,
+        rows: DataFrame,
+        arrange: Arrangement | None,
+        change_id: str | None,
+        check: Check | None,
+        replaced: Iterable = (),
+        adds: bool = False,
+    ) -> dict:
+        aside, change_id = Scratch(self.spark, "change", self.home), change_id or uuid4().hex
+        try:
+            self._write_aside(self._arranged(rows, arrange), aside.folder)
+            if check:
+                check(self._reader().load(aside.folder.path))
+        except BaseException:
+            aside.remove()
+            raise
+        note = {
+            "saved_in": aside.folder.name,
+            "saved": [entry.name for entry in aside.folder.children()],
+            "partitions": list(replaced),
+            "adds": adds,
+        }
+        self.journal.begin(change_id, note)
+        self._publish(change_id, note)
+        aside.remove()
+        return note
 
     def _write_aside(self, rows: DataFrame, folder: Location) -> None:
         """Write files in the table's own layout, but outside it."""
@@ -284,22 +312,28 @@ class Table:
                 writer.save(folder.path)
 
     def _publish(self, change_id: str, note: dict) -> None:
-        aside = self.home / note["saved_in"]
-        if self.partition_by:
-            self._swap_in(aside, note["saved"], note["partitions"])
-        else:
-            self._insert(self._reader().load(aside.path), as_arranged, overwrite=True)
+        """Move the saved entries in. Those that are no longer aside were moved before a stop."""
+        waiting, data = (self.home / note["saved_in"]).children(), self.data
+        if not note.get("adds"):
+            self._make_room(waiting, note)
+        taken, moves = {entry.name for entry in data.children()}, []
+        for entry in waiting:
+            if entry.name in taken:
+                moves += [(file, data / entry.name / file.name) for file in entry.children()]
+            else:
+                moves.append((entry, data / entry.name))
+        move_all(moves)
+        self._add_partitions(self._written(note))
+        self.spark.catalog.refreshTable(self.name)
         self.journal.finish(change_id)
 
-    def _swap_in(self, aside: Location, saved: list[str], replaced: list) -> None:
-        """Move the `saved` partition folders in. Those no longer aside were moved before a stop."""
-        waiting = {ddl.partition_value(folder.name): folder for folder in aside.children()}
-        new = set(map(ddl.partition_value, saved))
-        emptied = _as_text(replaced) - new
-        self.drop_partitions({*waiting, *emptied})
-        for folder in waiting.values():
-            folder.move_to(self.data / folder.name)
-        self._add_partitions(new)
+    def _make_room(self, waiting: list[Location], note: dict) -> None:
+        if self.partition_by:
+            in_the_way = {ddl.partition_value(folder.name) for folder in waiting} & self._on_disk()
+            emptied = _as_text(note["partitions"]) - _as_text(self._written(note))
+            self.drop_partitions(in_the_way | emptied)
+        elif len(waiting) == len(note["saved"]) and self.data.children():
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def _add_partitions(self, partitions: Iterable) -> None:
         if specs := ddl.partition_specs(self.partition_by, partitions):

@@ -4,19 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.plans.warehouse import ORC_LAYOUT
+from eventmart.errors import UnfinishedChange
+from eventmart.plans.warehouse import ORC_LAYOUT, Warehouse
+from eventmart.sources import tables
 from eventmart.sources.external import ExternalTable, export_by_day
 from eventmart.sources.files import Location
 from eventmart.sources.journal import Journal
 from eventmart.sources.scratch import Scratch, scratch_scope, shared_root
 from eventmart.sources.tables import Table
 from tests.compare import assert_same_rows
-from tests.rows import ANN, DAY_1, DAY_2, Stopped, detail, event, plan_of, stop
+from tests.rows import ANN, DAY_1, DAY_2, DAY_3, Stopped, detail, event, plan_of, stop
 
 
 @pytest.fixture
-def table(spark, new_warehouse):
-    table = new_warehouse().setup("dwd").dwd
+def warehouse(new_warehouse):
+    return new_warehouse().setup("dwd")
+
+
+@pytest.fixture
+def table(spark, warehouse):
+    table = warehouse.dwd
     table.append(detail(spark, event(day=DAY_1), event(day=DAY_2), event(day="n/a")))
     return table
 
@@ -62,31 +69,47 @@ def stop_before_moving(day):
         (Journal, "finish", stop),
     ],
 )
-def test_a_stopped_rewrite_is_completed_exactly_once(table, monkeypatch, stopping):
+def test_a_stopped_rewrite_stops_readers_and_is_completed_exactly_once(
+    spark, warehouse, table, monkeypatch, stopping
+):
     rows = doubled(table.read([DAY_1, DAY_2]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*stopping)
         table.rewrite(rows, [DAY_1, DAY_2, "n/a"])
     with pytest.raises(RuntimeError, match="unfinished change"):
         table.rewrite(rows, [DAY_1])
+    restarted = Warehouse(spark, warehouse.root.path, warehouse.name)
+    for reading in (restarted.attach, restarted.dwd.read, restarted.dwd.read_files):
+        with pytest.raises(UnfinishedChange, match=table.name):
+            reading()
 
-    table.recover()
+    restarted.attach(as_writer=True)
     table.recover()
     assert prices(table) == {DAY_1: 20.0, DAY_2: 20.0}
     assert table.read_every_copy().count() == 2
 
 
-def test_a_stopped_rewrite_of_a_table_without_partitions(spark, new_warehouse, monkeypatch):
+@pytest.mark.parametrize("stopping", [(tables, "move_all"), (Journal, "finish")])
+def test_a_stopped_rewrite_without_partitions(spark, new_warehouse, monkeypatch, stopping):
     table = new_warehouse().add_table("dwd", "flat", schemas.DWD, partition_by=None)
     table.append(detail(spark, event()))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Journal, "finish", stop)
+        patch.setattr(*stopping, stop)
         table.rewrite(doubled(table.read()))
-    spark.sql(f"TRUNCATE TABLE {table.name}")
     table.append(detail(spark, event(day=DAY_2)))
     assert prices(table) == {DAY_1: 20.0, DAY_2: 10.0}
 
 
+def test_an_append_that_stopped_halfway_is_added_once(spark, table, monkeypatch):
+    rows = detail(spark, event(day=DAY_1), event(day=DAY_3))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", stop_before_moving(DAY_3))
+        table.append(rows, change_id="late")
+    for _ in range(2):
+        assert table.append(rows, change_id="late") == [DAY_1, DAY_3]
+    assert table.read().count() == 5
+
+
 def test_a_rewrite_keeps_the_buckets_and_reaches_the_null_day(spark, new_warehouse):
     table, users = new_warehouse(ORC_LAYOUT).setup("dwd").dwd, range(ANN, ANN + 20)
     table.append(detail(spark, *(event(user=u, dt=day) for u in users for day in (DAY_1, None))))
