@@ -2,6 +2,9 @@
 
 A sum of doubles depends on the order of the rows, so equal spends could rank differently from
 one run to the next. Prices have at most two decimals, which makes the sum of their cents exact.
+
+The cents are held in doubles. Those add whole numbers exactly up to 90 trillion currency units, and
+an absurd price beyond that only costs its own group the last digits instead of stopping the job.
 """
 
 from pyspark.sql import Column
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 def cents(name: str) -> Column:
     """The named amount as a whole number of cents."""
-    return F.rint(F.col(name) * 100).cast("long")
+    return F.rint(F.col(name) * 100)
 
 
 def amount(in_cents: Column | str) -> Column:

@@ -104,8 +104,8 @@ def product_abc_classes(detail: DataFrame, a_percent: int = 80, b_percent: int =
         .groupBy("product_id")
         .agg(purchase_cents().alias("cents"))
     )
-    above = F.col("weight_above").cast("decimal(20,0)")
-    everything = products.agg(F.sum("cents").cast("decimal(20,0)")).scalar()
+    above = F.col("weight_above").cast("decimal(34,0)")
+    everything = products.agg(F.sum("cents").cast("decimal(34,0)")).scalar()
     classes = ladder(products, "cents", F.col("cents")).select(
         "cents",
         amount("weight_above").alias("revenue_above"),
