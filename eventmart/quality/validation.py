@@ -4,14 +4,16 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.functions.events import STAGE_COUNTS, STAGE_USERS, stage_users
-from eventmart.functions.money import amount, cents, purchase_amt
-from eventmart.operators.cleaning import has_usable_price
+from eventmart.functions.events import STAGE_COUNTS
+from eventmart.functions.money import purchase_amt, summed_amount
+from eventmart.operators.cleaning import to_detail
+from eventmart.operators.differences import differing_rows
 from eventmart.operators.joins import join_on, side_by_side
+from eventmart.operators.summaries import daily_funnel, user_behavior
 from eventmart.plans.warehouse import Warehouse
 from eventmart.reports.spending import top_spenders
 from eventmart.sources.scratch import Scratch
@@ -56,7 +58,7 @@ def measures(warehouse: Warehouse) -> DataFrame:
     """The `actual` figure of each `check_name`. Only a funnel check has a `day`."""
 
     def listed(figures: DataFrame, checks: dict[str, str], *keys: str) -> DataFrame:
-        values = [F.col(column).cast(schemas.FIGURE).alias(name) for name, column in checks.items()]
+        values = [F.col(of).try_cast(schemas.FIGURE).alias(name) for name, of in checks.items()]
         wide = figures.select(*keys, *values)
         return wide.unpivot(list(keys), list(checks), "check_name", "actual")
 
@@ -97,28 +99,29 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
 
     A reload leaves a layer's day alone when it has no rows for it, and late events may have gone
     into some layers only, so the layers can drift apart without any job having failed.
-    `stale_layer` names the lowest one that needs rebuilding, and is null where all agree.
+    Each layer is derived again from the stored one below and compared with it row by row.
+    `stale_layer` names the lowest one that differs, and is null where all agree.
     """
-    raw = warehouse.ods.read().where(has_usable_price()).groupBy("dt")
-    detail, summary = warehouse.dwd.read().groupBy("dt"), warehouse.dws.read().groupBy("dt")
+    raw, detail, summary = (warehouse.tables[layer].read() for layer in ("ods", "dwd", "dws"))
+    due = {"dwd": to_detail(raw), "dws": user_behavior(detail), "ads": daily_funnel(summary)}
+
+    def totals(events: DataFrame, layer: str) -> DataFrame:
+        figures = F.count("*").alias(f"{layer}_events"), purchase_amt().alias(f"{layer}_amt")
+        return events.groupBy("dt").agg(*figures)
+
+    def differences(layer: str) -> DataFrame:
+        found = differing_rows(due[layer], warehouse.tables[layer].read())
+        return found.select("dt", F.expr("missing_rows + surplus_rows").alias(layer))
+
     days = side_by_side(
-        raw.agg(F.count("*").alias("ods_events"), purchase_amt().alias("ods_amt")),
-        detail.agg(F.count("*").alias("dwd_events"), purchase_amt().alias("dwd_amt")),
-        summary.agg(
+        totals(due["dwd"], "ods"),
+        totals(detail, "dwd"),
+        summary.groupBy("dt").agg(
             sum(F.sum(name) for name in STAGE_COUNTS).alias("dws_events"),
-            amount(F.sum(cents("purchase_amt"))).alias("dws_amt"),
-            *(users.alias(f"dws_{name}") for users, name in zip(stage_users(), STAGE_USERS)),
+            summed_amount().alias("dws_amt"),
         ),
-        warehouse.ads.read().select("dt", *(F.col(n).alias(f"ads_{n}") for n in STAGE_USERS)),
-    )
-
-    def stale(layer: str, source: str, figures: tuple[str, ...]) -> Column:
-        own, due = (F.struct(*(f"{side}_{name}" for name in figures)) for side in (layer, source))
-        return F.when(own != due, layer)
-
-    totals = ("events", "amt")
-    stale_layer = F.coalesce(
-        stale("dwd", "ods", totals), stale("dws", "dwd", totals), stale("ads", "dws", STAGE_USERS)
+        *map(differences, due),
     )
-    figures = (f"{layer}_{name}" for name in totals for layer in ("ods", "dwd", "dws"))
+    stale_layer = F.coalesce(*(F.when(F.col(layer) > 0, layer) for layer in due))
+    figures = (f"{layer}_{name}" for name in ("events", "amt") for layer in ("ods", "dwd", "dws"))
     return days.select("dt", *figures, stale_layer.alias("stale_layer"))

@@ -1,6 +1,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.errors import CheckFailed
@@ -163,7 +166,7 @@ def test_reset_and_teardown_leave_the_landed_files(spark, new_warehouse, tmp_pat
 
     assert warehouse.teardown(dry_run=True) == warehouse.teardown()
     assert not any(table.exists() or table.data.exists() for table in warehouse.tables.values())
-    assert landing.file_names() == ["a.csv"]
+    assert landing.files().collect() == [("a.csv",)]
 
 
 def test_someone_elses_database_of_the_same_name_is_refused(spark, warehouse, tmp_path):
@@ -177,3 +180,32 @@ def test_someone_elses_database_of_the_same_name_is_refused(spark, warehouse, tm
 def test_a_name_must_be_a_plain_identifier(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), "shop CASCADE")
+
+
+def test_reconciliation_sees_changed_contents_behind_equal_totals(spark, warehouse):
+    days = [f"2024-03-0{no}" for no in range(1, 7)]
+    events = (event(kind, day=day) for day in days for kind in ("view", "cart"))
+    build.build_layers(warehouse, staged(spark, *events))
+    changes = (
+        ("ods", "user_id", BOB, "dwd"),
+        ("ods", "event_type", "cart", "dwd"),
+        ("ods", "product_id", 2, "dwd"),
+        ("dws", "user_id", BOB, "dws"),
+        ("ads", "view_to_cart_rate", 0.5, "ads"),
+    )
+    for day, (layer, column, value, _) in zip(days, changes):
+        table = warehouse.tables[layer]
+        table.rewrite(table.read([day]).withColumn(column, F.lit(value)))
+    stale = [row.stale_layer for row in sorted(reconcile_layers(warehouse).collect())]
+    assert stale == [*(layer for *_, layer in changes), None]
+
+
+def test_an_absurd_price_stops_nothing_and_the_session_stays_usable(spark, warehouse, tmp_path):
+    lines = [as_line(event("purchase", price="9" * 19)), as_line(event("purchase", BOB, price=0.1))]
+    assert build.run(warehouse, land(spark, tmp_path, {"a.csv": lines})).top_spender.user_id == ANN
+    ranks = spending_rank(warehouse.dws.read(), DAY_1).select("purchase_amt", "spending_rank")
+    assert ranks.collect() == [(1e19, 1), (0.1, 2)]
+
+    examples = spark.range(2).select(array_to_vector(F.array("id")).alias("features"), "id")
+    model = LogisticRegression(labelCol="id", maxIter=1).fit(examples)
+    assert len(model.transform(examples).collect()) == 2
