@@ -1,19 +1,23 @@
 """Build, check and maintain a clickstream warehouse, and run reports on it.
 
-The exit status is 1 if a check on the data fails, or if the warehouse or a listed file is missing.
+The exit status is 1 if a check on the data fails, if the warehouse or a listed file is missing, or
+if a command that only reads meets a table in the middle of a change.
 """
 
 import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import schemas
 from eventmart.catalog import DETAIL_REPORTS, QUERIES
-from eventmart.errors import CheckFailed
-from eventmart.plans import build, compaction, erasure, late
+from eventmart.errors import CheckFailed, UnfinishedChange
+from eventmart.plans import build, compaction, erasure, expiry, ingest, late
+from eventmart.plans.incremental import IncrementalLoader
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, PARQUET_LAYOUT, Warehouse
 from eventmart.quality import validation
 from eventmart.reports import spending
@@ -25,6 +29,7 @@ from eventmart.sources.scratch import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 LAYOUTS = {"parquet": PARQUET_LAYOUT, "orc": ORC_LAYOUT}
+_TARGETS = "CSV file with the columns check_name, dt and expected"
 
 
 def _warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Warehouse:
@@ -34,7 +39,7 @@ def _warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -
     found = [warehouse for warehouse in candidates if warehouse.stored_layers()]
     if not (found or may_be_new):
         raise FileNotFoundError(f"no warehouse named {args.name} in {args.root}")
-    return (found or candidates)[0].attach()
+    return (found or candidates)[0].attach(as_writer=args.run not in _READERS)
 
 
 def _targets(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +65,39 @@ def load(spark: SparkSession, args: Namespace) -> None:
     build.run(_warehouse(spark, args, may_be_new=True), landing, args.files, args.reset, expected)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Add the files that have landed since the last update to all five tables."""
+    loader = IncrementalLoader(_warehouse(spark, args, may_be_new=True))
+    loader.run(LandingFolder(spark, args.landing))
+
+
+def strict(spark: SparkSession, args: Namespace) -> None:
+    """Stage only the files without a malformed record, and fail if any is refused."""
+    warehouse = _warehouse(spark, args, may_be_new=True)
+    lines = LandingFolder(spark, args.landing).numbered_lines()
+    verdicts = ingest.load_strictly(ingest.strict_staging(warehouse), lines, args.files)
+    _emit(verdicts.orderBy("accepted", "file_name"), args)
+    if refused := verdicts.where("NOT accepted").count():
+        raise CheckFailed(f"{refused} files were refused")
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Store the malformed records of the landed files with their places and reasons."""
+    table = ingest.quarantine_table(_warehouse(spark, args, may_be_new=True))
+    ingest.quarantine(table, LandingFolder(spark, args.landing).numbered_lines())
+    _emit(table.read().orderBy("file_name", "line_no"), args)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Complete the changes of a job that was stopped. No job may be writing meanwhile."""
+    _warehouse(spark, args)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move the detail of the days before a cutoff to the cold table."""
+    expiry.expire_days(_warehouse(spark, args), args.cutoff)
+
+
 def add(spark: SparkSession, args: Namespace) -> None:
     """Add CSV files of late events to their stored days, leaving out retries."""
     records = LandingFolder(spark, args.landing).records()
@@ -121,7 +159,13 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet datasets."""
-    _emit(QUERIES[args.query](spark, args.data_dir), args)
+    run, options = QUERIES[args.query], {"model_dir": args.model_dir} if args.model_dir else {}
+    if not options.keys() <= signature(run).parameters.keys():
+        raise SystemExit(f"{args.query} has no model to save")
+    _emit(run(spark, args.data_dir, **options), args)
+
+
+_READERS = (validate, reconcile, rank, report, sql)
 
 
 def _described(functions: dict[str, Callable]) -> str:
@@ -141,6 +185,19 @@ def _shared_options() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
     return place, output, preview
 
 
+def _add_loading_commands(command: Callable, place: ArgumentParser, output: ArgumentParser) -> None:
+    landing, files = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    landing.add_argument("landing", help="folder of the CSV files")
+    files.add_argument("--files", nargs="+", metavar="NAME", help="load only these files")
+    loading = command(load, place, landing, files)
+    loading.add_argument("--reset", action="store_true", help="empty the tables first")
+    loading.add_argument("--expect", help=_TARGETS)
+    command(update, place, landing)
+    command(add, place, landing)
+    command(strict, place, landing, files, output)
+    command(quarantine, place, landing, output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="eventmart", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -159,17 +216,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    targets = "CSV file with the columns check_name, dt and expected"
     command(setup, place)
-    loading = command(load, place)
-    loading.add_argument("landing", help="folder of the landed CSV files")
-    loading.add_argument("--files", nargs="+", metavar="NAME", help="load only these files")
-    loading.add_argument("--reset", action="store_true", help="empty the tables first")
-    loading.add_argument("--expect", help=targets)
-    command(add, place).add_argument("landing", help="folder of the late CSV files")
+    _add_loading_commands(command, place, output)
+    command(recover, place)
+    command(expire, place).add_argument("cutoff", type=date.fromisoformat, help="as yyyy-MM-dd")
     command(reset, place, preview)
     command(teardown, place, preview)
-    command(validate, place, output).add_argument("expect", help=targets)
+    command(validate, place, output).add_argument("expect", help=_TARGETS)
     command(reconcile, place, output)
     compacting = command(compact, place)
     compacting.add_argument("layer", choices=LAYERS[1:])
@@ -183,6 +236,7 @@ def _parser() -> ArgumentParser:
     querying = command(query, output, menu=_described(QUERIES))
     querying.add_argument("query", choices=QUERIES, metavar="query")
     querying.add_argument("data_dir", help="folder with one <name>.parquet for each dataset")
+    querying.add_argument("--model-dir", help="new folder for a model and its held-out measures")
     return parser
 
 
@@ -198,7 +252,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.run(spark, args)
-    except (CheckFailed, FileNotFoundError) as failure:
+    except (CheckFailed, FileNotFoundError, UnfinishedChange) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -1,7 +1,5 @@
 """Deleting the users who asked to be forgotten."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +14,6 @@ from eventmart.sources.tables import Table, even_scans
 ERASED_ROWS = schemas.columns(dt=schemas.TEXT, erased_rows=schemas.BIGINT)
 
 
-def _personal_tables(warehouse: Warehouse) -> list[Table]:
-    """The stored layers that name users. Text staging is a view of files that are not ours."""
-    tables = [warehouse.dws, warehouse.dwd, warehouse.ods]
-    if not warehouse.layout.text_staging:
-        tables.append(warehouse.staging)
-    return [table for table in tables if table.exists()]
-
-
 def _rows_per_partition(table: Table, users: DataFrame) -> dict:
     """How many rows the users have in each partition that holds any."""
     found = table.read().join(users, "user_id", "semi")
@@ -35,22 +25,22 @@ def _restate_funnel(funnel: Table, summary: DataFrame, days: set[str]) -> None:
     funnel.drop_partitions(days - set(restated))
 
 
-def erase_users(warehouse: Warehouse, profiles: DataFrame, also: Sequence[Table] = ()) -> DataFrame:
+def erase_users(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     """Delete all rows of the users with an `erase_requested_at`, and restate the funnel.
 
-    This covers the layers, and `also` any further tables with a `user_id`, such as those of the
-    streaming jobs. Only the days that hold such a user are rewritten, and a day left empty is
-    dropped, so a run that stopped is completed by running it again. Afterwards the files are
-    searched directly, and `CheckFailed` is raised if a user is still in one.
+    This covers every stored table that has a `user_id`, whichever job added it. Only the partitions
+    that hold such a user are rewritten, and one left empty is dropped, so a run that stopped is
+    completed by running it again. Afterwards the files are searched directly, and `CheckFailed`
+    names a file that still holds a user, such as one that a killed write left beside its table.
 
     Returns the number of `erased_rows` on each touched day of the detail layer.
     """
-    tables, erased = [*_personal_tables(warehouse), *also], {}
+    stored_tables = warehouse.attach(as_writer=True).stored_tables()
+    tables, erased = [table for table in stored_tables if "user_id" in table.schema.names], {}
     with Scratch(warehouse.spark, "erasure") as scratch, even_scans(warehouse.spark):
         # Stored, so that Spark can tell from their size whether they may be broadcast.
         users = scratch.store(profiles.dropna(subset="erase_requested_at").select("user_id"))
         for table in tables:
-            table.recover()
             erased[table.name] = touched = _rows_per_partition(table, users)
             if not touched:
                 continue
@@ -62,7 +52,9 @@ def erase_users(warehouse: Warehouse, profiles: DataFrame, also: Sequence[Table]
             table.rewrite(remaining, touched)
 
         for table in tables:
-            if left := table.read_every_copy().join(users, "user_id", "semi").count():
-                place = table.home.path
-                raise CheckFailed(f"files under {place} still hold {left} rows of erased users")
+            copies = table.read_every_copy().select("user_id", "_metadata.file_path")
+            found = copies.join(users, "user_id", "semi")
+            left, file = found.agg(F.count("*"), F.min("file_path")).first()
+            if left:
+                raise CheckFailed(f"files such as {file} still hold {left} rows of erased users")
     return small_frame(warehouse.spark, erased.get(warehouse.dwd.name, {}).items(), ERASED_ROWS)

@@ -1,6 +1,11 @@
 """Taking in events that missed their day's export, without reloading the day."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+from itertools import batched
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas
@@ -14,23 +19,40 @@ from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.scratch import Scratch, materialize
 from eventmart.sources.tables import Table
 
+_RANGES_PER_SCAN = 32
+
 
 def append_raw(warehouse: Warehouse, late: DataFrame) -> list[str]:
     """Add the valid late events to their days in the raw layer as new files; returns the days."""
     return warehouse.ods.append(to_raw(late, warehouse.validity))
 
 
+def _at_times_of(events: DataFrame) -> Column:
+    """A test that holds at every time that the events have, and that a scan can use to skip files.
+
+    Each hour gives a range. Where they are many, neighbouring ones are joined into wider ones.
+    """
+    time = F.col("event_time")
+    hours = events.groupBy(F.substring(time, 1, len("yyyy-MM-dd HH"))).agg(F.min(time), F.max(time))
+    found = [(first, last) for _, first, last in hours.collect()]
+    ranges = sorted(set(found) - {(None, None)})
+    joined = batched(ranges, math.ceil(len(ranges) / _RANGES_PER_SCAN) or 1)
+    timeless = time.isNull() if len(ranges) < len(found) else F.lit(False)
+    return reduce(or_, (time.between(some[0][0], some[-1][1]) for some in joined), timeless)
+
+
 def _unseen_events(ods: Table, candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """Those of the distinct raw-layer `candidates` that the table does not hold.
 
-    Only the candidates' days are read. The stored rows are first narrowed to the candidates,
-    which spares them the shuffle whenever the candidates are few enough to broadcast.
+    Copies share their time, so only the candidates' times are read. Those rows are first narrowed
+    to the candidates, which spares them the shuffle whenever these are few enough to broadcast.
     """
     event = schemas.ODS.names
     candidates, days = scratch.store_with_values(candidates, "dt")
     ods.recover()
     ods.adopt_partitions(days)
-    known = join_on(ods.read(days), candidates.select(*event), event, "semi").distinct()
+    stored = ods.read(days).where(_at_times_of(candidates))
+    known = join_on(stored, candidates.select(*event), event, "semi").distinct()
     return join_on(candidates, known, event, "anti")
 
 
@@ -95,13 +117,15 @@ def with_merge_action(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return merged.select(*schemas.DWS.names, action.alias("merge_action"))
 
 
-def refresh_funnel(warehouse: Warehouse, late: DataFrame) -> DataFrame:
+def refresh_funnel(warehouse: Warehouse, late: DataFrame, batch_id: str) -> DataFrame:
     """Add late events to the detail layer and restate the funnel of the days that they touch.
 
     Distinct users cannot be added up, so those days are recomputed, along with their summaries if
-    the warehouse keeps any. Returns each day's old user counts beside its new funnel.
+    the warehouse keeps any. A `batch_id` is only ever added once, so a retry changes no table.
+    Returns each day's old user counts beside its new funnel.
     """
-    days = warehouse.dwd.append(clean(late, warehouse.validity))
+    days = warehouse.dwd.append(clean(late, warehouse.validity), change_id=batch_id)
+    warehouse.ads.recover()
     old_users = (F.col(name).alias(f"old_{name}") for name in STAGE_USERS)
     before = materialize(warehouse.ads.read(days).select("dt", *old_users))
     if warehouse.dws.exists():

@@ -3,6 +3,9 @@
 That warehouse lies in the shared scratch space, and the result is read back from its tables.
 """
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from eventmart.functions.times import date_of
 from eventmart.operators.cleaning import clean, to_raw
 from eventmart.operators.joins import join_on, side_by_side
 from eventmart.operators.summaries import daily_funnel, user_behavior
-from eventmart.plans import build, clustering, compaction, erasure, ingest, late, migration
+from eventmart.plans import build, clustering, compaction, erasure, expiry, ingest, late, migration
+from eventmart.plans.incremental import IncrementalLoader
 from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, Layout, Warehouse, scratch_warehouse
 from eventmart.quality.validation import layer_row_counts
@@ -21,7 +25,7 @@ from eventmart.sources import datasets
 from eventmart.sources.external import ExternalTable, export_by_day
 from eventmart.sources.frames import small_frame
 from eventmart.sources.landing import restore_files, scratch_landing
-from eventmart.sources.scratch import Scratch
+from eventmart.sources.scratch import Scratch, materialize
 from eventmart.sources.tables import Buckets
 
 
@@ -122,17 +126,13 @@ def csv_load_strict(
     spark: SparkSession, data_dir: str, file_names: list[str] | None = None
 ) -> DataFrame:
     """Load only the files without a malformed record; gives the verdict on each file."""
-    staging = scratch_warehouse(spark).add_table(
-        "ods", "ods_staged_files", ingest.STAGING_BY_FILE, partition_by=None
-    )
+    staging = ingest.strict_staging(scratch_warehouse(spark))
     return ingest.load_strictly(staging, datasets.landing_lines(spark, data_dir), file_names)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the malformed CSV records aside; gives the quarantine table."""
-    table = scratch_warehouse(spark).add_table(
-        "ods", "ods_quarantine", ingest.QUARANTINE, partition_by=None
-    )
+    table = ingest.quarantine_table(scratch_warehouse(spark))
     ingest.quarantine(table, datasets.landing_lines(spark, data_dir))
     return table.read()
 
@@ -143,15 +143,37 @@ def load_new_files_once(
     """Run the incremental loader before and twice after the later files land; gives its ledger."""
     lines = datasets.landing_lines(spark, data_dir)
     is_later = F.col("file_name") >= later_from
-    loader = ingest.IncrementalLoader(scratch_warehouse(spark))
+    loader = IncrementalLoader(scratch_warehouse(spark))
     landing = scratch_landing(lines.where(~is_later))
-    loader.run(landing)
+    loader.stage(landing)
     restore_files(lines.where(is_later), landing)
-    loader.run(landing)
-    loader.run(landing)
+    loader.stage(landing)
+    loader.stage(landing)
     return loader.ledger.read().select("file_name", "run_no", "loaded_rows", "skipped_rows")
 
 
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, later_from: str = "events_20191204"
+) -> DataFrame:
+    """Carry new files through all five tables in three runs; gives the days that each changed."""
+    lines = datasets.landing_lines(spark, data_dir)
+    is_later = F.col("file_name") >= later_from
+    warehouse = scratch_warehouse(spark)
+    loader, landing = IncrementalLoader(warehouse), scratch_landing(lines.where(~is_later))
+
+    def run(run_no: int) -> DataFrame:
+        days = loader.run(landing)
+        sizes = _stored_per_day(warehouse, "ods", "dwd")
+        figures = side_by_side(*sizes, _summary_per_day(warehouse), _funnel_users(warehouse))
+        names = ("dt", "ods_rows", "dwd_rows", "dws_rows", *STAGE_USERS, "purchase_amt")
+        changed = figures.where(F.col("dt").isin(days))
+        return materialize(changed.select(F.lit(run_no).alias("run_no"), *names))
+
+    first = run(1)
+    restore_files(lines.where(is_later), landing)
+    return reduce(DataFrame.union, [first, run(2), run(3)])
+
+
 def build_ods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid staged events by day; gives the raw layer."""
     warehouse = scratch_warehouse(spark, "ods")
@@ -244,7 +266,7 @@ def refresh_funnel_after_late_events(spark: SparkSession, data_dir: str) -> Data
     warehouse = scratch_warehouse(spark, "dwd", "ads")
     warehouse.dwd.overwrite(clean(datasets.staging_events(spark, data_dir)))
     warehouse.ads.overwrite(daily_funnel(user_behavior(warehouse.dwd.read())))
-    return late.refresh_funnel(warehouse, datasets.late_events(spark, data_dir))
+    return late.refresh_funnel(warehouse, datasets.late_events(spark, data_dir), "late-events")
 
 
 def erase_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +277,21 @@ def erase_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(erased, *_stored_per_day(warehouse, "dwd", "dws"), _funnel_users(warehouse))
 
 
+def expire_old_days(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2019, 10, 1)
+) -> DataFrame:
+    """Move the archive's old detail to a cold table; gives where each day's rows now are."""
+    warehouse = scratch_warehouse(spark, "dwd", "dws", "ads")
+    days = build.load_detail(warehouse, datasets.detail_archive(spark, data_dir))
+    cold = _rows_per_day(expiry.expire_days(warehouse, cutoff).read(), "cold_rows")
+    statuses = [(day, expiry.day_status(day, cutoff)) for day in days]
+    return join_on(
+        small_frame(spark, statuses, schemas.columns(dt=schemas.TEXT, status=schemas.TEXT)),
+        side_by_side(*_stored_per_day(warehouse, "dwd"), cold, _summary_per_day(warehouse)),
+        ["dt"],
+    )
+
+
 def migrate_orc_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the archive from bucketed ORC to plain Parquet; gives the day-by-day comparison."""
     source = scratch_warehouse(spark, "dwd", layout=ORC_LAYOUT).dwd

@@ -79,6 +79,30 @@ SELECT file_name, CASE WHEN file_name < 'events_20191204' THEN 1 ELSE 2 END AS r
 FROM {FINISHED_FILES} LEFT JOIN {RECORDS} USING (file_name) GROUP BY file_name
 """
 
+WAREHOUSE_INCREMENTAL_LOAD = f"""
+WITH raw AS (
+    SELECT *, CASE WHEN file_name < 'events_20191204' THEN 1 ELSE 2 END AS loaded_in
+    FROM {valid(RECORDS)} WHERE defect IS NULL
+), so_far AS (
+    SELECT run_no, raw.* FROM raw JOIN (SELECT DISTINCT loaded_in AS run_no, dt FROM raw) USING (dt)
+    WHERE loaded_in <= run_no
+), detail AS (
+    SELECT run_no, dt, {_DETAIL_ROWS}, {STAGE_USERS}, {AMOUNT} AS purchase_amt
+    FROM so_far WHERE event_type <> 'purchase' OR price > 0 GROUP BY run_no, dt
+)
+SELECT run_no, dt, coalesce(COLUMNS('.*_(rows|users|amt)'), 0) AS "\\0"
+FROM (SELECT run_no, dt, count(*) AS ods_rows FROM so_far GROUP BY run_no, dt)
+LEFT JOIN detail USING (run_no, dt)
+"""
+
+EXPIRE_OLD_DAYS = f"""
+SELECT dt, CASE WHEN dt < '0001' OR try_cast(dt AS DATE)::VARCHAR IS DISTINCT FROM dt THEN 'undated'
+                WHEN dt < '2019-10-01' THEN 'expired' ELSE 'kept' END AS status,
+       (status <> 'expired')::INT * count(*) AS dwd_rows, count(*) - dwd_rows AS cold_rows,
+       count(DISTINCT user_id) AS dws_rows, {AMOUNT} AS purchase_amt
+FROM detail_archive GROUP BY dt
+"""
+
 BUILD_ODS = f"SELECT {FIELDS}, dt FROM {_RAW}"
 
 BUILD_DWD = f"""

@@ -4,8 +4,8 @@ Files are read in place and in parallel splits. Each starts with a header line a
 its name; a large export may arrive in pieces of the same name, each in its own subfolder.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +14,22 @@ from pyspark.sql.streaming import DataStreamReader
 from eventmart import schemas
 from eventmart.sources.ddl import partition_value
 from eventmart.sources.external import ExternalTable
-from eventmart.sources.files import Location
-from eventmart.sources.records import FINISHED_SUFFIX, TEXT_RECORD, CsvDialect, split_records
+from eventmart.sources.files import Location, move_all
+from eventmart.sources.records import (
+    FINISHED_SUFFIX,
+    TEXT_RECORD,
+    CsvDialect,
+    holds_record,
+    split_records,
+)
 from eventmart.sources.scratch import Scratch
 
 _FILE_SEARCH = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "recursiveFileLookup": "true"}
 # Unlike the text reader, the CSV reader can skip each file's first line. Without quotes, and with
 # a separator that no line can contain, it hands over the other lines whole.
 _BODY_LINES = {"header": "true", "sep": "\r\r", "quote": "", **_FILE_SEARCH}
+# The CSV reader passes over such lines as if they were empty, so they are read as text.
+_ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
 
 
 def _decoded(uri_part: str) -> Column:
@@ -33,6 +41,10 @@ def _file_name() -> Column:
     return _decoded("_metadata.file_name").alias("file_name")
 
 
+def _named(rows: DataFrame, file_names: list[str] | None) -> DataFrame:
+    return rows if file_names is None else rows.where(F.col("file_name").isin(file_names))
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The finished CSV files anywhere under `path`."""
@@ -41,24 +53,41 @@ class LandingFolder:
     path: str
     dialect: CsvDialect = CsvDialect()
 
-    def file_names(self) -> list[str]:
-        """The names of the finished files."""
-        files = self._body(self.spark.read).inputFiles()
-        return sorted({unquote(uri.rpartition("/")[2]) for uri in files})
+    def files(self) -> DataFrame:
+        """The `file_name` of each finished file that is not empty. No file is opened."""
+        listed = self.spark.read.format("binaryFile").options(**_FILE_SEARCH).load(self.path)
+        return listed.select(F.substring_index("path", "/", -1).alias("file_name")).distinct()
 
     def text_fields(self) -> DataFrame:
-        """`file_name` and nine strings for every line but each file's first and the blank ones."""
+        """`file_name` and nine strings for every line but each file's first and the empty ones."""
         lines = self.spark.read.schema(TEXT_RECORD).options(**self._options()).csv(self.path)
-        return lines.select(_file_name(), *schemas.EVENT_FIELDS)
+        blank = self._text().select(_file_name(), F.col("value").alias("line"))
+        blank = split_records(blank.where(F.col("line").rlike(_ONLY_WHITE_SPACE)), self.dialect)
+        fields = schemas.EVENT_FIELDS
+        return lines.select(_file_name(), *fields).union(blank.select("file_name", *fields))
 
     def records(self, file_names: list[str] | None = None) -> DataFrame:
-        """The text records of the named files, or of all, each with its `file_name` and `line`."""
-        lines = self._body(self.spark.read)
+        """The text records of the named files, or of all, each with its `file_name` and `line`.
+
+        Lines of only white space are left out, but `record_counts` counts them.
+        """
         if file_names is not None:
-            if missing := set(file_names) - set(self.file_names()):
+            found = {name for (name,) in _named(self.files(), file_names).collect()}
+            if missing := set(file_names) - found:
                 raise FileNotFoundError(f"not in {self.path}: {', '.join(sorted(missing))}")
-            lines = lines.where(F.col("file_name").isin(file_names))
-        return split_records(lines, self.dialect)
+        return split_records(_named(self._body(self.spark.read), file_names), self.dialect)
+
+    def record_counts(self, file_names: list[str] | None = None) -> DataFrame:
+        """The number of `records` under each `file_name`, counted without parsing them."""
+        counted = holds_record(self.dialect)
+        odd_header = (F.col("file_block_start") == 0) & F.min_by(counted, "position")
+        return (
+            self._placed_lines(file_names)
+            .groupBy("file_path", "file_block_start")
+            .agg((F.count_if(counted) - odd_header.cast("long")).alias("records"))
+            .groupBy(F.substring_index(_decoded("file_path"), "/", -1).alias("file_name"))
+            .agg(F.sum("records").alias("records"))
+        )
 
     def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
         """The text records of each file once, as the files arrive."""
@@ -76,18 +105,10 @@ class LandingFolder:
         """Every line with its place: `file_name`, as a path below the folder, and `line_no`.
 
         A first pass counts the lines of each file split. The second adds a line's position in
-        its split to the lines of the earlier splits, so no file has to be read by one task.
+        its split to the lines of the earlier splits, so no file has to be read by one task. Each
+        piece of an export is numbered by itself.
         """
-        lines = (
-            self.spark.read.options(**_FILE_SEARCH)
-            .text(self.path)
-            .select(
-                F.col("value").alias("line"),
-                "_metadata.file_path",
-                "_metadata.file_block_start",
-                F.monotonically_increasing_id().alias("position"),
-            )
-        )
+        lines = self._placed_lines()
         split = ["file_path", "file_block_start"]
         so_far = Window.partitionBy("file_path").orderBy("file_block_start")
         root = Location(self.spark, self.path).qualified().path
@@ -104,6 +125,21 @@ class LandingFolder:
         line_no = F.col("position") + F.col("shift")
         return numbered.select("file_name", line_no.alias("line_no"), "line")
 
+    def _text(self) -> DataFrame:
+        return self.spark.read.options(**_FILE_SEARCH).text(self.path)
+
+    def _placed_lines(self, file_names: list[str] | None = None) -> DataFrame:
+        """Each `line` with its file split, and a `position` that counts up along that split."""
+        lines = self._text()
+        if file_names is not None:
+            lines = lines.where(_decoded("_metadata.file_name").isin(file_names))
+        return lines.select(
+            F.col("value").alias("line"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+        )
+
     def _options(self) -> dict[str, str]:
         return {"header": "true", **_FILE_SEARCH, **self.dialect.options()}
 
@@ -139,19 +175,19 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
             .option("maxRecordsPerFile", 0)
             .text(scratch.folder.path)
         )
-        for piece_folder in scratch.folder.children():
-            piece_no = int(partition_value(piece_folder.name))
-            _move_files(piece_folder, target / f"piece-{piece_no:06d}" if piece_no else target)
+        move_all(move for piece in scratch.folder.children() for move in _moves(piece, target))
 
 
-def _move_files(written: Location, home: Location) -> None:
-    """Give the one file in each `file_name=` folder that name, under `home`."""
-    for folder in written.children():
+def _moves(piece: Location, landing: Location) -> Iterator[tuple[Location, Location]]:
+    """The one file in each `file_name=` folder of a piece, and its place under that name."""
+    piece_no = int(partition_value(piece.name))
+    home = landing / f"piece-{piece_no:06d}" if piece_no else landing
+    for folder in piece.children():
         name = partition_value(folder.name) or ""
         # Spark does not see names that start like this, and ".." would leave the folder.
         if all(part and not part.startswith(("_", ".")) for part in name.split("/")):
             (file,) = folder.children()
-            file.move_to(home / name)
+            yield file, home / name
         elif name.endswith(FINISHED_SUFFIX):
             raise ValueError(f"{name!r} cannot be the name of a landed file")
 

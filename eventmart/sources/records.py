@@ -60,7 +60,7 @@ def is_finished_file() -> Column:
     return F.col("file_name").endswith(FINISHED_SUFFIX)
 
 
-def _holds_record(dialect: CsvDialect) -> Column:
+def holds_record(dialect: CsvDialect) -> Column:
     """Exports that were glued together repeat the header in mid-file."""
     line = F.col("line")
     return (line != "") & ~line.startswith(HEADER_WORD + dialect.separator)
@@ -72,14 +72,14 @@ def _is_in_body() -> Column:
 
 def is_record_line(dialect: CsvDialect = CsvDialect()) -> Column:
     """Over numbered lines: true for all but headers, empty lines and unfinished files."""
-    return _is_in_body() & _holds_record(dialect)
+    return _is_in_body() & holds_record(dialect)
 
 
 def split_records(body: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Add the text record to each `line` that holds one, and leave out the other lines."""
     fields = F.from_csv("line", TEXT_RECORD.simpleString(), dialect.options())
     # As a generator, the parse happens once instead of being copied into every later filter.
-    return body.where(_holds_record(dialect)).select("*", F.inline(F.array(fields)))
+    return body.where(holds_record(dialect)).select("*", F.inline(F.array(fields)))
 
 
 def parse_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:

@@ -96,6 +96,7 @@ def _files(draw: random.Random) -> list[dict]:
     files = {
         "a b+c%20.csv": ["﻿" + HEADER] + [_line(draw) for _ in range(150)],
         "z.csv": [HEADER] + [_line(draw) for _ in range(150)],
+        "white_space.csv": [HEADER, " ", "\t", "", "  \t ", ",,,,,,,,"],
         "z.csv.tmp": [HEADER, _line(draw)],
         "header_only_[é].csv": [HEADER],
         "_upload.log": ["started"],

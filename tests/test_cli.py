@@ -87,3 +87,16 @@ def test_a_ready_made_query_leaves_nothing_behind(spark, shop_dir, capsys):
     assert main(["query", "build_daily_funnel", shop_dir]) == 0
     assert "view_to_cart_rate" in capsys.readouterr().out
     assert (spark.catalog.listDatabases(), shared_root(spark).children()) == before
+
+
+def test_damaged_files_can_be_refused_set_aside_or_loaded_in_part(spark, new_warehouse, tmp_path):
+    warehouse = new_warehouse()
+    files = {"good.csv": [as_line(event())], "mixed.csv": [as_line(event(user=BOB)), "junk"]}
+    place = [warehouse.root.path, land(spark, tmp_path, files).path, "--name", warehouse.name]
+    assert main(["strict", *place]) == 1
+    assert main(["strict", *place, "--files", "good.csv"]) == 0
+    assert main(["quarantine", *place, "--output", str(tmp_path / "rejects")]) == 0
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert rejects == [("mixed.csv", 3, "too_few_fields", "junk")]
+    assert main(["update", *place]) == 0
+    assert warehouse.ads.read().first().view_users == 2

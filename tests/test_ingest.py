@@ -2,13 +2,26 @@ import pytest
 
 from eventmart import schemas
 from eventmart.errors import CheckFailed
-from eventmart.plans import ingest
+from eventmart.plans import build, incremental, ingest
 from eventmart.session import session_settings
 from eventmart.sources.landing import LandingFolder, restore_files
 from eventmart.sources.records import CsvDialect, convert_with_defects, well_formed
 from eventmart.sources.tables import Table
 from tests.compare import assert_same_rows
-from tests.rows import ANN, BOB, HEADER, Stopped, as_line, event, frame, land, stop
+from tests.rows import (
+    ANN,
+    BOB,
+    DAY_1,
+    DAY_2,
+    HEADER,
+    Stopped,
+    as_line,
+    event,
+    files_of,
+    frame,
+    land,
+    stop,
+)
 
 GOOD = as_line(event())
 
@@ -99,7 +112,7 @@ def test_a_file_restored_in_pieces_holds_the_same_records(spark, landing, tmp_pa
     restored = LandingFolder(spark, str(tmp_path / "restored"))
     restore_files(landing.numbered_lines(), restored, piece_lines=3)
     assert len(list((tmp_path / "restored").rglob("mixed.csv"))) == 4
-    assert restored.file_names() == ["good.csv", "mixed.csv"]
+    assert sorted(restored.files().collect()) == [("good.csv",), ("mixed.csv",)]
     assert_same_rows(restored.text_fields().collect(), landing.text_fields().collect())
 
 
@@ -112,15 +125,45 @@ def test_an_archived_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path)
 def test_a_stopped_incremental_load_neither_loses_nor_doubles_a_file(
     spark, new_warehouse, tmp_path, monkeypatch
 ):
-    loader = ingest.IncrementalLoader(new_warehouse())
-    assert loader.run(land(spark, tmp_path, {"a.csv": [GOOD]})) == ["a.csv"]
+    loader = incremental.IncrementalLoader(new_warehouse())
+    assert loader.stage(land(spark, tmp_path, {"a.csv": [GOOD]})) == ["a.csv"]
     landing = land(spark, tmp_path, {"b.csv": [as_line(event(user=BOB)), "junk"]})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ingest, "side_by_side", stop)
-        loader.run(landing)
+        patch.setattr(incremental, "side_by_side", stop)
+        loader.stage(landing)
 
-    assert loader.run(land(spark, tmp_path, {"c.csv": []})) == ["b.csv", "c.csv"]
-    assert loader.run(landing) == []
+    assert loader.stage(land(spark, tmp_path, {"c.csv": []})) == ["b.csv", "c.csv"]
+    assert loader.stage(landing) == []
     assert_same_rows(loader.staging.read().select("user_id").collect(), [(ANN,), (BOB,)])
     ledger = [("a.csv", 1, 0, 1), ("b.csv", 1, 1, 2), ("c.csv", 0, 0, 2)]
     assert_same_rows(loader.ledger.read().collect(), ledger)
+
+
+def test_new_files_reach_each_layer_once_after_a_stop(spark, new_warehouse, tmp_path, monkeypatch):
+    warehouse, at_once = new_warehouse(), new_warehouse()
+    loader = incremental.IncrementalLoader(warehouse)
+    loader.run(land(spark, tmp_path, {"a.csv": [GOOD, as_line(event(day=DAY_2))]}))
+    untouched = files_of(warehouse.dws, DAY_2)
+    landing = land(spark, tmp_path, {"b.csv": [GOOD, as_line(event("purchase", BOB)), "junk"]})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental, "summarise", stop)
+        loader.run(landing)
+
+    assert loader.run(landing) == [DAY_1]
+    assert loader.run(landing) == []
+    build.run(at_once, landing)
+    for layer, table in warehouse.tables.items():
+        assert_same_rows(table.read().collect(), at_once.tables[layer].read().collect())
+    assert files_of(warehouse.dws, DAY_2) == untouched
+
+
+def test_lines_of_white_space_are_rows_and_count_as_skipped(spark, warehouse, tmp_path):
+    lines = ["an unusual header", *[" ", GOOD, "\t", "", " \t "] * 40]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("\n".join(lines))
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        assert landing.text_fields().count() == 160
+        loaded = ingest.load_staging(warehouse.staging, landing)
+        set_aside = ingest.quarantine(ingest.quarantine_table(warehouse), landing.numbered_lines())
+    assert loaded == set_aside == ingest.LoadCounts(loaded=40, skipped=120)

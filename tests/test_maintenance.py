@@ -1,7 +1,7 @@
 """Late events, erasure, compaction, migration and the layouts of the detail layer."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -9,15 +9,25 @@ import pytest
 
 from eventmart import schemas
 from eventmart.errors import CheckFailed
-from eventmart.plans import build, clustering, compaction, erasure, late, migration, queries, sql
+from eventmart.plans import (
+    build,
+    clustering,
+    compaction,
+    erasure,
+    expiry,
+    late,
+    migration,
+    queries,
+    sql,
+)
 from eventmart.plans.products import ProductDimension
-from eventmart.plans.warehouse import ORC_LAYOUT, Layout
+from eventmart.plans.warehouse import ORC_LAYOUT, Layout, Warehouse
 from eventmart.session import session_settings
 from eventmart.sources import datasets
 from eventmart.sources.external import export_by_day
 from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import materialize
-from eventmart.sources.tables import Buckets
+from eventmart.sources.tables import Buckets, Table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     ANN,
@@ -26,12 +36,14 @@ from tests.rows import (
     DAY_1,
     DAY_2,
     DAY_3,
+    Stopped,
     detail,
     event,
     files_of,
     frame,
     plan_of,
     staged,
+    stop,
 )
 
 STORED = (event(), event("purchase", BOB), event("view", BOB, DAY_2), event("view", CAT, DAY_3))
@@ -95,10 +107,28 @@ def test_catching_up_refuses_a_day_whose_raw_events_are_gone(spark, loaded):
     assert loaded.dwd.read([DAY_1]).count() == 2
 
 
-def test_a_second_refresh_leaves_the_funnel_as_it_is(spark, loaded):
-    batch = arrivals(spark, event("view"), event("cart", CAT))
-    assert late.refresh_funnel(loaded, batch).collect() == [(DAY_1, 1, 0, 1, 1, 1, 1, 1.0, 1.0)]
-    assert late.refresh_funnel(loaded, batch).collect() == [(DAY_1, 1, 1, 1, 1, 1, 1, 1.0, 1.0)]
+def test_a_second_refresh_changes_no_table(spark, loaded):
+    batch = arrivals(spark, event("purchase", BOB), event("cart", CAT))
+    for old_cart_users in (0, 1):
+        restated = late.refresh_funnel(loaded, batch, "monday").collect()
+        assert restated == [(DAY_1, 1, old_cart_users, 1, 1, 1, 1, 1.0, 1.0)]
+        assert loaded.dwd.read([DAY_1]).count() == 4
+        assert loaded.dws.read().groupBy().sum("purchase_amt").first() == (20.0,)
+
+
+@pytest.mark.parametrize("stopping", [(expiry, "differing_rows"), (Table, "drop_partitions")])
+def test_old_days_move_once_across_a_stop(spark, loaded, monkeypatch, stopping):
+    cutoff, rows = date.fromisoformat(DAY_3), loaded.dwd.read([DAY_1, DAY_2]).collect()
+    untouched = files_of(loaded.dwd, DAY_3) | files_of(loaded.dws)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(*stopping, stop)
+        expiry.expire_days(loaded, cutoff)
+    assert_same_rows(expiry.expire_days(loaded, cutoff).read().collect(), rows)
+    assert files_of(loaded.dwd) | files_of(loaded.dws) == untouched
+
+    loaded.dwd.append(detail(spark, STORED[0]))
+    assert expiry.expire_days(loaded, cutoff).read().count() == len(rows) + 1
+    assert loaded.dwd.partitions() == [DAY_3]
 
 
 def test_erasure_reaches_every_layer_and_drops_emptied_days(spark, loaded):
@@ -106,7 +136,8 @@ def test_erasure_reaches_every_layer_and_drops_emptied_days(spark, loaded):
     by_run = schemas.columns(schemas.STAGING, run_no=schemas.INT)
     runs = loaded.add_table("ods", "runs", by_run, partition_by="run_no")
     runs.append(frame(spark, by_run, [row | {"run_no": no // 3} for no, row in enumerate(STORED)]))
-    erased = erasure.erase_users(loaded, asks_to_be_erased(spark, BOB), also=[runs])
+    later = Warehouse(spark, loaded.root.path, loaded.name)
+    erased = erasure.erase_users(later, asks_to_be_erased(spark, BOB))
     assert dict(erased.collect()) == {DAY_1: 1, DAY_2: 1}
     for table in (loaded.staging, loaded.ods, loaded.dwd, loaded.dws, runs):
         assert {row.user_id for row in table.read_files().collect()} == {ANN, CAT}
@@ -222,8 +253,10 @@ def test_matching_buckets_join_without_a_shuffle(spark, new_warehouse):
     warehouse.dwd.overwrite(detail(spark, *STORED))
     users.overwrite(asks_to_be_erased(spark, BOB))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = warehouse.dwd.read().join(users.read(), "user_id")
-        assert "Exchange" not in plan_of(joined)
-        assert joined.count() == 3
+        summary = clustering.user_summary(warehouse.dwd, users)
+        # The last branch of the plan is that of the hot users, who are read outside their buckets.
+        in_buckets = "".join(line for line in plan_of(summary).splitlines() if line[:4] == "   :")
+        assert "SortMergeJoin" in in_buckets and "Exchange" not in in_buckets
+        assert sum(row.event_cnt for row in summary.collect()) == 3
     with pytest.raises(ValueError, match="same buckets"):
         clustering.user_summary(warehouse.dwd, warehouse.dws)
