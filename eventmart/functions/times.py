@@ -35,16 +35,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return _epoch() + seconds.cast("interval second")
 
 
-def as_instant(name: str) -> Column:
-    """A zone-less UTC time as a point in time."""
-    return F.timestamp_seconds(epoch_seconds(name))
-
-
-def as_wall_clock(name: str) -> Column:
-    """A point in time as a zone-less UTC time."""
-    return from_epoch_seconds(F.unix_seconds(name))
-
-
 def seconds_between(earlier: str, later: str) -> Column:
     return (F.col(later) - F.col(earlier)).cast("long")
 

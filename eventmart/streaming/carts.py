@@ -1,25 +1,25 @@
 """Matching a stream of carts with a stream of purchases."""
 
-import math
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart import schemas
-from eventmart.functions.times import DAY, HOUR, date_of, seconds_between, time_slot
+from eventmart.functions.times import HOUR, epoch_seconds, seconds_between, time_slot
 from eventmart.plans.warehouse import Warehouse
+from eventmart.sources.scratch import Scratch
 from eventmart.streaming.schedule import Batch, Schedule
 
 _ITEM = schemas.columns(user_id=schemas.BIGINT, product_id=schemas.BIGINT)
-ACTIONS = schemas.columns(_ITEM, event_ts=schemas.TIMESTAMP, buys=schemas.BOOLEAN, dt=schemas.TEXT)
+ACTIONS = schemas.columns(
+    _ITEM, event_ts=schemas.TIMESTAMP, buys=schemas.BOOLEAN, period=schemas.BIGINT
+)
 OUTCOMES = schemas.columns(
     _ITEM,
     cart_ts=schemas.TIMESTAMP,
     purchase_ts=schemas.TIMESTAMP,
     outcome=schemas.TEXT,
-    dt=schemas.TEXT,
+    period=schemas.BIGINT,
 )
 
 
@@ -46,28 +46,29 @@ def match_carts(actions: DataFrame, wait_seconds: int) -> DataFrame:
             F.col("event_ts").alias("cart_ts"),
             F.when(in_time, F.col("next_purchase")).alias("purchase_ts"),
             F.when(in_time, "bought").otherwise("abandoned").alias("outcome"),
-            "dt",
+            "period",
         )
     )
 
 
-def _shifted(days: list[str], offsets: range) -> list[str]:
-    return sorted({str(date.fromisoformat(day) + timedelta(n)) for day in days for n in offsets})
-
-
 class CartOutcomes:
     """One row per cart: `bought` if a purchase follows within the wait, else `abandoned`.
 
     A stream-stream outer join would need a watermark to ever give up on a cart, and would drop
-    the purchases behind it. Instead both streams are stored by day, and each batch restates the
-    days that it can affect. A cart thus reads as abandoned until its purchase arrives, however
-    late. Repeated actions change nothing, so neither does a replayed batch.
+    the purchases behind it. Instead both streams are stored by period, and a batch restates its own
+    items in the periods that it can reach. A cart thus reads as abandoned until its purchase
+    arrives, however late. Repeated actions change nothing, so neither does a replayed batch.
     """
 
-    def __init__(self, warehouse: Warehouse, wait_seconds: int = HOUR):
-        self.wait_seconds = wait_seconds
-        self.actions = warehouse.add_table("dws", "dws_cart_actions", ACTIONS)
-        self.table = warehouse.add_table("dws", "dws_cart_outcomes", OUTCOMES)
+    def __init__(
+        self, warehouse: Warehouse, wait_seconds: int = HOUR, period_seconds: int | None = None
+    ):
+        """A period is as long as the wait, unless batches span so much that a longer one suits."""
+        self.wait_seconds, self.period_seconds = wait_seconds, period_seconds or wait_seconds
+        if self.period_seconds < wait_seconds:
+            raise ValueError("a period must be at least as long as the wait")
+        self.actions = warehouse.add_table("dws", "dws_cart_actions", ACTIONS, "period")
+        self.table = warehouse.add_table("dws", "dws_cart_outcomes", OUTCOMES, "period")
 
     def start(self, carts: DataFrame, purchases: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep `table` current from two streams of detail events."""
@@ -76,13 +77,26 @@ class CartOutcomes:
             carts.select(*needed, F.lit(False).alias("buys"))
             .union(purchases.select(*needed, F.lit(True)))
             .dropna(subset=needed)
-            .withColumn("dt", date_of().cast("string"))
+            .withColumn("period", time_slot(self.period_seconds))
         )
         return schedule.start(actions, self._apply)
 
     def _apply(self, batch: Batch) -> None:
-        reach = math.ceil(self.wait_seconds / DAY)
-        affected = _shifted(self.actions.append(batch.rows.distinct()), range(-reach, 1))
-        around = self.actions.read(_shifted(affected, range(reach + 1)))
-        outcomes = match_carts(around, self.wait_seconds)
-        self.table.overwrite(outcomes.where(F.col("dt").isin(affected)))
+        period, looks_back = F.col("period"), F.col("buys").cast("int") * self.wait_seconds
+        earliest = F.floor((epoch_seconds() - looks_back) / self.period_seconds)
+        with Scratch(self.table.spark, "carts") as scratch:
+            actions, seen = scratch.store_measured(
+                batch.rows.distinct(),
+                reached=F.array_union(F.collect_set(earliest), F.collect_set(period)),
+            )
+            reached, items = seen["reached"], actions.select(*_ITEM.names).distinct()
+            self.actions.append(actions, change_id=batch.id)
+            around = (
+                self.actions.read({*reached, *(number + 1 for number in reached)})
+                .where(period.isin(reached) | earliest.isin(reached))
+                .join(items, _ITEM.names, "semi")
+            )
+            restated = match_carts(around, self.wait_seconds).where(period.isin(reached))
+            self.table.recover()
+            others = self.table.read(reached).join(items, _ITEM.names, "anti")
+            self.table.rewrite(others.unionByName(restated), reached)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.functions.events import SESSION, is_cart, is_purchase
-from eventmart.functions.times import date_of, epoch_seconds
+from eventmart.functions.times import DAY, date_of, epoch_seconds
 from eventmart.operators.cleaning import event_day
 from eventmart.plans.warehouse import scratch_warehouse
 from eventmart.sources import datasets
@@ -37,7 +37,7 @@ def stream_landing_to_ods(spark: SparkSession, data_dir: str, batches: int = 3)
     landing = scratch_landing(datasets.landing_lines(spark, data_dir))
     home = Scratch(spark, "intake").folder
     ods, schedule = (home / "ods_events_raw").path, Schedule((home / "progress").path)
-    files_per_batch = math.ceil(len(landing.file_names()) / batches)
+    files_per_batch = math.ceil(landing.files().count() / batches)
     job = intake.landing_to_ods(landing, ods, schedule, files_per_batch=files_per_batch)
     job.awaitTermination()
     return spark.read.schema(schemas.ODS).parquet(ods)
@@ -95,10 +95,11 @@ def stream_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive's carts and purchases; gives the outcome of each cart."""
-    outcomes = CartOutcomes(scratch_warehouse(spark))
+    # Each batch of this backfill spans weeks.
+    outcomes = CartOutcomes(scratch_warehouse(spark), period_seconds=DAY)
 
     def job(events: DataFrame, schedule: Schedule):
         return outcomes.start(events.where(is_cart()), events.where(is_purchase()), schedule)
 
     _replay_detail(spark, data_dir, job, "user_id", "product_id")
-    return outcomes.table.read().drop("dt")
+    return outcomes.table.read().drop("period")

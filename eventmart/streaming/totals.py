@@ -15,12 +15,12 @@ from eventmart.functions.events import (
 )
 from eventmart.functions.labels import tidy_label
 from eventmart.functions.money import purchase_amt, summed_amount
-from eventmart.functions.times import as_instant, as_wall_clock, hour_of
+from eventmart.functions.times import MINUTE, from_epoch_seconds, hour_of, time_slot
 from eventmart.operators.joins import join_on
 from eventmart.operators.summaries import daily_funnel
 from eventmart.plans.late import merge_user_behavior
 from eventmart.plans.warehouse import Warehouse
-from eventmart.session import session_settings
+from eventmart.sources.scratch import Scratch
 from eventmart.streaming.schedule import Batch, Schedule
 
 _COUNTS = dict.fromkeys(STAGE_COUNTS, schemas.BIGINT)
@@ -68,8 +68,10 @@ class LiveFunnel:
 class LiveSessions:
     """Each session's counts, first and last time, and class, from a stream of detail events.
 
-    A session is filed under its first day. It may resume at any time, so a batch looks its sessions
-    up in the whole table's keys, and then rewrites the days on which they began.
+    Spark's keyed state holds each session's totals and the days of its events. A session is filed
+    under its first day, so a batch knows where its sessions lie, and reads and rewrites only those
+    days. A session may resume at any time, so its state is kept for good: for a large shop, choose
+    the RocksDB state store.
     """
 
     SCHEMA = schemas.columns(
@@ -87,41 +89,40 @@ class LiveSessions:
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep `table` current from a stream of detail events."""
-        return schedule.start(detail, self._apply)
-
-    def _apply(self, batch: Batch) -> None:
-        sessions = batch.rows.groupBy(*SESSION).agg(
+        sessions = detail.groupBy(*SESSION).agg(
             *stage_counts(),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
             F.min("dt").alias("dt"),
+            # A set of plain values would leave out the null day.
+            F.collect_set(F.struct("dt")).alias("days"),
         )
-        self.table.merge(sessions, self._combine, batch.id, moving_key=SESSION)
-
-    @staticmethod
-    def _combine(stored: DataFrame, more: DataFrame) -> DataFrame:
-        return (
-            stored.drop("session_type")
-            .unionByName(more)
-            .groupBy(*SESSION)
-            .agg(
-                *summed(*STAGE_COUNTS),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.min("dt").alias("dt"),
-            )
-            .withColumn("session_type", session_type())
-        )
+        changed = sessions.withColumn("session_type", session_type())
+        return schedule.start(changed, self._apply, mode="update")
+
+    def _apply(self, batch: Batch) -> None:
+        # The rows are whole totals, so applying them again is harmless. A replayed batch must not
+        # be skipped, because Spark only saves its state when its rows are computed.
+        self.table.recover()
+        with Scratch(self.table.spark, "sessions") as scratch:
+            changed = scratch.store(batch.rows)
+            keys = changed.select(*SESSION)
+            possible = [day for (day,) in changed.select(F.inline("days")).distinct().collect()]
+            before = join_on(self.table.read(possible), keys, SESSION, "semi")
+            homes = before.select("dt").union(changed.select("dt")).distinct()
+            if days := [day for (day,) in homes.collect()]:
+                others = join_on(self.table.read(days), keys, SESSION, "anti")
+                self.table.rewrite(others.unionByName(changed.drop("days")), days)
 
 
 class CategoryTraffic:
     """Each top-level category's events and sales over a sliding window, for a dashboard.
 
-    The state is one row per window and category, whatever the traffic. By default it is kept for
-    good and no event is too late; `forget_after` trades that for a state of fixed size.
+    A batch is added up by slide first. Only those sums are spread over their windows and added to
+    the table, so there is no state beside it and no event is ever too late.
     """
 
-    KEY = ("window_start", "category_l1")
+    KEY = ("window_start", "category_l1", "month")
     SCHEMA = schemas.columns(
         window_start=schemas.TIMESTAMP,
         category_l1=schemas.TEXT,
@@ -130,44 +131,29 @@ class CategoryTraffic:
         month=schemas.TEXT,
     )
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        length: str = "60 minutes",
-        slide: str = "15 minutes",
-        forget_after: str | None = None,
-        state_partitions: int = 8,
-    ):
-        self.length, self.slide, self.forget_after = length, slide, forget_after
-        self.state_partitions = state_partitions
-        self.table = warehouse.add_table(
-            "ads", "ads_category_traffic", self.SCHEMA, partition_by="month"
-        )
+    def __init__(self, warehouse: Warehouse, slide_seconds: int = 15 * MINUTE, slides: int = 4):
+        """A window starts every `slide_seconds` and lasts for so many `slides`."""
+        self.slide_seconds, self.slides = slide_seconds, slides
+        self.table = warehouse.add_table("ads", "ads_category_traffic", self.SCHEMA, "month")
 
     def start(self, detail: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep `table` current from a stream of detail events."""
-        # Watermarks need an instant, so the zone-less times are read as UTC and turned back after.
-        events = detail.dropna(subset="event_ts").withColumn("at", as_instant("event_ts"))
-        if self.forget_after:
-            events = events.withWatermark("at", self.forget_after)
+        return schedule.start(detail.dropna(subset="event_ts"), self._apply)
+
+    def _apply(self, batch: Batch) -> None:
+        slide = F.col("slide")
         windows = (
-            events.groupBy(F.window("at", self.length, self.slide), "category_l1")
+            batch.rows.groupBy(time_slot(self.slide_seconds).alias("slide"), "category_l1")
             .agg(*stage_counts(), purchase_amt())
-            .withColumn("window_start", as_wall_clock("window.start"))
-            .select(*self.KEY, *STAGE_COUNTS, "purchase_amt", _month_of("window_start"))
+            .withColumn("slide", F.explode(F.sequence(slide - (self.slides - 1), slide)))
+            .withColumn("window_start", from_epoch_seconds(slide * self.slide_seconds))
+            .withColumn("month", _month_of("window_start"))
         )
-        # Each partition of the state writes files in every batch, however little it holds.
-        few = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with session_settings(detail.sparkSession, few):
-            return schedule.start(windows, self._apply, mode="update")
-
-    def _apply(self, batch: Batch) -> None:
-        # The rows are whole totals, so applying them again is harmless. A replayed batch must not
-        # be skipped, because Spark only saves its state when its rows are computed.
-        self.table.merge(batch.rows, self._replace)
+        self.table.merge(windows.drop("slide"), self._combine, batch.id)
 
-    def _replace(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_on(stored, changed.select(*self.KEY), self.KEY, "anti").unionByName(changed)
+    def _combine(self, stored: DataFrame, more: DataFrame) -> DataFrame:
+        both = stored.unionByName(more).groupBy(*self.KEY)
+        return both.agg(*summed(*STAGE_COUNTS), summed_amount())
 
 
 class RegionSales:

@@ -42,8 +42,9 @@ def test_only_possible_times_in_the_export_format_are_read(spark):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     skipped_in_new_york = detail(spark, event(day="2024-03-10", clock="02:30:00"))
-    results = skipped_in_new_york.withColumn("instant", times.as_instant("event_ts")).select(
-        times.hour_of(), times.week_of(), times.as_wall_clock("instant"), F.unix_seconds("instant")
+    seconds = times.epoch_seconds()
+    results = skipped_in_new_york.select(
+        times.hour_of(), times.week_of(), times.from_epoch_seconds(seconds), seconds
     )
     moment = datetime(2024, 3, 10, 2, 30)
     assert results.first() == (moment.replace(minute=0), date(2024, 3, 4), moment, 1_710_037_800)

@@ -1,14 +1,21 @@
 """No streaming job depends on the order of arrival, on batch boundaries or on restarts."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventmart import schemas
+from eventmart.functions.events import is_cart, is_purchase
+from eventmart.operators.cleaning import to_raw
+from eventmart.plans import late
+from eventmart.session import session_settings
 from eventmart.sources.scratch import Scratch
+from eventmart.sources.tables import Table
 from eventmart.streaming import intake, queries, sql, totals
+from eventmart.streaming.carts import CartOutcomes
 from eventmart.streaming.schedule import Schedule
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
@@ -23,6 +30,7 @@ from tests.rows import (
     event,
     frame,
     land,
+    plan_of,
     staged,
 )
 
@@ -90,12 +98,61 @@ def test_a_job_that_stays_up_is_current_after_every_batch(spark, new_warehouse,
         job.stop()
 
 
-def test_traffic_can_forget_old_windows_and_keeps_their_stored_totals(spark, new_warehouse):
-    traffic = totals.CategoryTraffic(new_warehouse(), slide="1 hour", forget_after="1 day")
-    events = detail(spark, event(day=DAY_1), event(day=DAY_3))
-    deliver(traffic.start, events, events)
-    views = traffic.table.read().select(F.dayofmonth("window_start"), "view_cnt")
-    assert dict(views.collect()) == {1: 1, 3: 2}
+def _cart_outcomes(warehouse):
+    def start(events, schedule):
+        return outcomes.start(events.where(is_cart()), events.where(is_purchase()), schedule)
+
+    outcomes = CartOutcomes(warehouse)
+    return start
+
+
+@pytest.mark.parametrize(
+    "job, as_frame",
+    [
+        (lambda warehouse: totals.LiveSessions(warehouse).start, detail),
+        (lambda warehouse: totals.CategoryTraffic(warehouse).start, detail),
+        (lambda warehouse: partial(intake.drop_repeats, warehouse.setup("ods")), staged),
+        (_cart_outcomes, detail),
+    ],
+    ids=["sessions", "traffic", "repeats", "carts"],
+)
+def test_a_batch_opens_no_file_of_the_older_history(spark, new_warehouse, tmp_path, job, as_frame):
+    warehouse, inbox = new_warehouse(), str(tmp_path / "inbox")
+    start, schedule = job(warehouse), Schedule(str(tmp_path / "progress"))
+
+    def send(*events):
+        rows = as_frame(spark, *events)
+        rows.write.parquet(inbox, mode="append")
+        start(spark.readStream.schema(rows.schema).parquet(inbox), schedule).awaitTermination()
+
+    send(*(event("cart", day=f"2023-{no:02d}-05", user_session=str(no)) for no in range(1, 11)))
+    history = list(tmp_path.glob("home of */**/data/*/*.parquet"))
+    assert len(history) >= 10
+    for file in history:
+        # Destroyed on purpose: a batch that read this file would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    send(event("cart"))
+    send(event("purchase", clock="09:10:00"))
+
+
+def test_retries_are_looked_for_only_at_their_own_times(spark, warehouse, monkeypatch):
+    late.append_unseen(warehouse.ods, to_raw(staged(spark, event(clock="08:00:00"))))
+    plans = []
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(plan_of(rows)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        late.append_unseen(warehouse.ods, to_raw(staged(spark, event(clock="17:00:00"))))
+    assert f"GreaterThanOrEqual(event_time,{DAY_1} 17:00:00 UTC)" in plans[0]
+
+
+def test_a_purchase_closes_a_cart_of_the_period_before(spark, new_warehouse):
+    warehouse = new_warehouse()
+    first = [event("cart", clock="09:30:00"), event("purchase", BOB, clock="10:29:59")]
+    first += [event("cart", product_id=2)]
+    second = [event("purchase", clock="10:30:00"), event("cart", BOB, clock="09:30:00")]
+    deliver(_cart_outcomes(warehouse), detail(spark, *first), detail(spark, *second))
+    outcomes = CartOutcomes(warehouse).table.read().select("user_id", "product_id", "outcome")
+    expected = [(ANN, 1, "bought"), (ANN, 2, "abandoned"), (BOB, 1, "bought")]
+    assert_same_rows(outcomes.collect(), expected)
 
 
 def test_a_batch_may_end_in_the_middle_of_an_arrival_instant(spark, tmp_path):
