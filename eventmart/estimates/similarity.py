@@ -1,103 +1,122 @@
-"""Products that are viewed by largely the same users, found by MinHash and then verified."""
+"""Products that are viewed by largely the same users.
+
+A lossless prefix filter proposes pairs, MinHash signatures weed out the hopeless ones, and the rest
+are verified on their whole audiences.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_view
 from eventmart.operators.joins import join_on
-from eventmart.operators.pairs import tiled_pairs
 from eventmart.sources.scratch import Scratch, materialize
 
 # Hash functions are evaluated in rings of this many, which keeps the generated code small.
 _RING = 16
-# How many buckets a pair right at the threshold shares on average. It shares none 2% of the time.
-_EXPECTED_COLLISIONS = 4.5
-_CRAWLER_PRODUCTS = 1000
+_RINGS = 6
+# Keeps a bound that is met exactly from being missed by a rounding error.
+_SLACK = 1e-6
 
 
-def _crawlers(audiences: DataFrame, most: int) -> list[int]:
-    """Up to `most` users who have viewed more products than a person does, the busiest first."""
-    users = audiences.groupBy("user_id").count().where(F.col("count") > _CRAWLER_PRODUCTS)
-    return [row.user_id for row in users.orderBy(F.desc("count"), "user_id").limit(most).collect()]
+def _memberships(audiences: DataFrame, threshold: float, min_users: int) -> DataFrame:
+    """Each `user_id` of each large enough audience, with its size and the user's `reach`.
 
+    An audience is ordered from its least active user to its most active. If a user is the first
+    that two audiences share, they share no more than are left from there on. `reach` is the largest
+    size of another audience for which that many would do. Crawlers come last, and reach nothing
+    unless they alone are enough to make two products similar.
+    """
+    activity = audiences.groupBy("user_id").agg(F.count("*").alias("activity"))
+    members = join_on(audiences, activity, ["user_id"])
+    product = Window.partitionBy("product_id")
+    left = F.sum("count").over(product.orderBy(F.desc("activity")))
+    # These windows see one row for each level of activity, however large the audience is.
+    levels = (
+        members.groupBy("product_id", "activity")
+        .count()
+        .withColumn("users", F.sum("count").over(product))
+        .withColumn("reach", left * (1 + threshold) / threshold - F.col("users") + _SLACK)
+        .where((F.col("users") >= min_users) & (F.col("reach") >= threshold * F.col("users")))
+    )
+    placed = join_on(members, levels, ["product_id", "activity"])
+    return placed.select("user_id", "product_id", "users", "reach")
 
-def _signatures(audiences: DataFrame, rings: int, min_users: int, crawlers: list[int]) -> DataFrame:
-    """Each large enough product's `users`, its `minima` under every hash, and its `buckets`.
 
-    A bucket is named by the winners of two neighbouring hashes, and only if they are different
-    users and not both `crawlers`. Having seen every product thus brings no two of them together.
+def proposed_pairs(
+    audiences: DataFrame, threshold: float, min_users: int, scratch: Scratch
+) -> DataFrame:
+    """Products `a` and `b` and their sizes, once for each user through whom they may be similar.
+
+    The smaller audience first finds the sizes within its reach, and only then the products of those
+    sizes, so pairs that are out of reach are not even tried.
     """
+    members = scratch.store(_memberships(audiences, threshold, min_users))
+    smaller = members.where("reach >= users").toDF("user_id", "a", "users_a", "reach_a")
+    larger = members.toDF("user_id", "b", "users_b", "reach_b")
+    return (
+        join_on(smaller, larger.select("user_id", "users_b").distinct(), ["user_id"])
+        .where("users_b BETWEEN users_a AND reach_a")
+        .join(larger, ["user_id", "users_b"])
+        .where("users_a <= reach_b AND (users_a < users_b OR a < b)")
+        .select("a", "b", "users_a", "users_b")
+    )
 
-    def bucket(one: Column, no: Column) -> Column:
-        other = F.col("winners")[(no + 1) % _RING]
-        is_telling = (one != other) & ~(one.isin(crawlers) & other.isin(crawlers))
-        return F.when(is_telling, F.xxhash64("ring", no, one, other))
 
-    winners = ", ".join(f"min_by(user_id, xxhash64(seed, {no}))" for no in range(_RING))
-    minima = F.transform("winners", lambda user, no: F.hash("ring", no, user))
+def _signatures(audiences: DataFrame, min_users: int) -> DataFrame:
+    """Each large enough product's `minima`: four bits of each hash function's lowest value."""
+    lowest = (f"shiftleft(min(xxhash64(seed, {no})) & 15, {4 * no})" for no in range(_RING))
+    rings = F.sort_array(F.collect_list(F.struct("ring", "minima")))
     return (
-        audiences.withColumn("ring", F.explode(F.lit(list(range(rings)))))
+        audiences.withColumn("ring", F.explode(F.lit(list(range(_RINGS)))))
         .withColumn("seed", F.xxhash64("user_id", "ring"))
         .groupBy("product_id", "ring")
-        .agg(F.count("*").alias("users"), F.expr(f"array({winners})").alias("winners"))
+        .agg(F.count("*").alias("users"), F.expr(" | ".join(lowest)).alias("minima"))
         .where(F.col("users") >= min_users)
-        .withColumns({"minima": minima, "buckets": F.transform("winners", bucket)})
-        .groupBy("product_id", "users")
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("minima", "buckets")))
+        .groupBy("product_id")
+        .agg(rings["minima"])
     )
 
 
-def _candidates(signatures: DataFrame, hashes: int, threshold: float) -> DataFrame:
-    """Pairs that share a bucket, and whose sizes and signatures leave the threshold in reach."""
-    members = signatures.select("product_id", F.explode("buckets").alias("bucket")).dropna()
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    pairs = tiled_pairs(join_on(members, shared, ["bucket"]), ["bucket"], "product_id", "count")
-    pairs = pairs.select("a", "b").distinct()
+def _promising(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose signatures leave the threshold within 2.5 standard deviations."""
     for side in "ab":
-        about = signatures.select("product_id", "users", "minima")
-        pairs = join_on(pairs, about.toDF(side, f"users_{side}", f"minima_{side}"), [side])
-    sizes = ("users_a", "users_b")
-    fewest_agreeing = hashes * threshold - 2.5 * math.sqrt(hashes * threshold * (1 - threshold))
-    return (
-        pairs.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .where(F.size(F.array_intersect("minima_a", "minima_b")) >= fewest_agreeing)
-        .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), *sizes)
-    )
+        pairs = pairs.join(signatures.toDF(side, f"minima_{side}"), side)
+    differences = (f"(minima_a[{ring}] ^ minima_b[{ring}])" for ring in range(_RINGS))
+    folded = (" | ".join(f"shiftright({bits}, {no})" for no in range(4)) for bits in differences)
+    unequal = sum(F.bit_count(F.expr(bits).bitwiseAND(int("1" * _RING, 16))) for bits in folded)
+    hashes, chance = _RING * _RINGS, (1 - threshold) * 15 / 16
+    most_unequal = hashes * chance + 2.5 * math.sqrt(hashes * chance * (1 - chance))
+    return pairs.where(unequal <= most_unequal).select("a", "b", "users_a", "users_b")
 
 
 def similar_products(detail: DataFrame, threshold: float = 0.25, min_users: int = 10) -> DataFrame:
     """Pairs of products whose audiences have a Jaccard similarity of at least `threshold`.
 
-    Audiences under `min_users` are left out. The figures of a reported pair are exact; a few
-    percent of the pairs near the threshold are missed.
+    Audiences under `min_users` are left out. The figures of a reported pair are exact; under one
+    percent of the pairs at the threshold are missed.
     """
-    fewest_shared = math.ceil(2 * min_users * threshold / (1 + threshold))
-    if fewest_shared < 2:
-        raise ValueError("with these limits, one common user would make two products similar")
-    collision_chance = threshold**2 * (1 - 1 / fewest_shared)
-    rings = math.ceil(_EXPECTED_COLLISIONS / collision_chance / _RING)
-
     with Scratch(detail.sparkSession, "similarity") as scratch:
         views = detail.where(is_view() & F.col("product_id").isNotNull())
         audiences = scratch.store(views.select("product_id", "user_id").distinct())
-        # A similar pair shares more users than this, so one of them can still name a bucket.
-        crawlers = _crawlers(audiences, most=fewest_shared - 1)
-        signatures = scratch.store(_signatures(audiences, rings, min_users, crawlers))
-        pairs = scratch.store(_candidates(signatures, rings * _RING, threshold))
+        pairs = proposed_pairs(audiences, threshold, min_users, scratch).distinct()
+        signatures = scratch.store(_signatures(audiences, min_users))
+        pairs = scratch.store(_promising(pairs, signatures, threshold))
 
         # Walk through the smaller audience of each pair and look its users up in the larger.
-        a, b = F.col("product_a"), F.col("product_b")
-        a_is_smaller = F.col("users_a") <= F.col("users_b")
-        either = F.col("users_a") + F.col("users_b") - F.col("shared_users")
         return materialize(
-            pairs.withColumn("product_id", F.when(a_is_smaller, a).otherwise(b))
-            .join(audiences, "product_id")
-            .withColumn("product_id", F.when(a_is_smaller, b).otherwise(a))
-            .join(audiences, ["product_id", "user_id"])
+            pairs.join(audiences.toDF("a", "user_id"), "a")
+            .join(audiences.toDF("b", "user_id"), ["b", "user_id"])
             .groupBy(*pairs.columns)
             .agg(F.count("*").alias("shared_users"))
-            .withColumn("similarity", F.col("shared_users") / either)
+            .selectExpr(
+                "least(a, b) AS product_a",
+                "greatest(a, b) AS product_b",
+                "if(a < b, users_a, users_b) AS users_a",
+                "if(a < b, users_b, users_a) AS users_b",
+                "shared_users",
+                "shared_users / (users_a + users_b - shared_users) AS similarity",
+            )
             .where(F.col("similarity") >= threshold)
         )

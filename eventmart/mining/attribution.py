@@ -1,79 +1,33 @@
 """Crediting categories for purchases, by their removal effect in a Markov chain of browsing."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart import schemas
 from eventmart.functions.events import SESSION, has_session, is_purchase
 from eventmart.mining.browsing import view_steps
+from eventmart.operators.graphs import expected_visits
 from eventmart.operators.joins import join_on
-from eventmart.sources.frames import small_frame
 from eventmart.sources.scratch import Scratch, materialize
 
-# Up to this many states, the chain is a matrix of at most 8 MB and is solved directly.
-MAX_DENSE_STATES = 1000
-# Paths are followed until all longer ones together have no more than this chance.
-_NEGLIGIBLE = 1e-12
 
-_CHANCES = schemas.columns(
-    category_id=schemas.BIGINT, buy_chance=schemas.DOUBLE, reach_chance=schemas.DOUBLE
-)
+def _chances(chain: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each `category_id`, the chances to ever reach it and to go on from it to buy.
 
-
-def _chances_by_matrix(chain: DataFrame) -> DataFrame:
-    """The chances to reach each category and to buy from it. Each pass doubles the path length."""
-    steps = chain.collect()
-    index = {state: no for no, state in enumerate({step.source for step in steps} - {None})}
-    onward = np.zeros((len(index), len(index)))
-    opening, buying = np.zeros(len(index)), np.zeros(len(index))
-    for step in steps:
-        if step.source is None:
-            opening[index[step.target]] = step.chance
-        elif step.target is not None:
-            onward[index[step.source], index[step.target]] = step.chance
-        elif step.bought:
-            buying[index[step.source]] = step.chance
-
-    # Unlike inverting the matrix, adding up paths leaves an exact zero where there is none.
-    visits = np.eye(len(index))
-    while onward.sum() > _NEGLIGIBLE:
-        visits, onward = visits + onward @ visits, onward @ onward
-    buy, reach = visits @ buying, opening @ visits / visits.diagonal()
-    return small_frame(chain.sparkSession, zip(index, buy.tolist(), reach.tolist()), _CHANCES)
-
-
-def _chances_by_iteration(chain: DataFrame, scratch: Scratch) -> DataFrame:
-    """The same from joins, for a chain of any size."""
-
-    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-        first, second = first.toDF("source", "via", "before"), second.toDF("via", "target", "after")
-        return first.join(second, "via").selectExpr("source", "target", "before * after AS chance")
-
-    def added_up(paths: DataFrame) -> DataFrame:
-        return paths.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
-
-    steps = chain.select("source", "target", "chance")
-    visits = steps.dropna(subset="source").selectExpr("source", "source AS target", "1D AS chance")
-    visits, far, still_browsing = visits.distinct(), steps.dropna(), 1.0
-    while still_browsing > _NEGLIGIBLE:
-        visits = scratch.store(added_up(visits.union(followed_by(far, visits))))
-        far, seen = scratch.store_measured(added_up(followed_by(far, far)), left=F.sum("chance"))
-        still_browsing = seen["left"] or 0.0
-
-    buy = added_up(followed_by(visits, chain.where("bought").select(*steps.columns)))
-    entered = added_up(followed_by(steps.where("source IS NULL"), visits))
-    return (
-        visits.where("source = target")
-        .selectExpr("source AS category_id", "chance AS returns")
-        .join(entered.selectExpr("target AS category_id", "chance AS entries"), "category_id")
-        .join(buy.selectExpr("source AS category_id", "chance AS buy"), "category_id", "left")
-        .selectExpr("category_id", "coalesce(buy, 0D)", "entries / returns")
-        .toDF(*_CHANCES.names)
-    )
-
-
-def category_attribution(detail: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+    Adding up walks leaves an exact zero where none leads to a purchase.
+    """
+    edges = chain.selectExpr("source", "target", "chance AS weight").dropna()
+    visits = expected_visits(edges, chain.selectExpr("source AS node").dropna().distinct(), scratch)
+    opening = chain.where("source IS NULL").selectExpr("target AS origin", "chance AS opening")
+    buying = chain.where("bought").selectExpr("source AS node", "chance AS buying")
+    # A path's visits to a category are its chance to get there times the visits from there on.
+    reach = F.expr("sum(opening * visits) / sum(if(origin = node, visits, 0)) AS reach_chance")
+    buy = F.expr("coalesce(sum(visits * buying), 0D) AS buy_chance")
+    into = visits.join(opening, "origin", "left").groupBy(F.col("node").alias("category_id"))
+    out_of = visits.join(buying, "node", "left").groupBy(F.col("origin").alias("category_id"))
+    return into.agg(reach).join(out_of.agg(buy), "category_id")
+
+
+def category_attribution(detail: DataFrame) -> DataFrame:
     """For each viewed category: its sessions, the chance to go on to buy, and its removal effect.
 
     Every session is a path from a start, through the categories that it views, to `bought` or
@@ -97,13 +51,8 @@ def category_attribution(detail: DataFrame, max_dense_states: int = MAX_DENSE_ST
         leaving = counts.groupBy("source").agg(F.sum("count").alias("leaving"))
         chain = join_on(counts, leaving, ["source"]).withColumn("chance", F.expr("count / leaving"))
         session_cnt = F.count_distinct(*SESSION).alias("session_cnt")
-        categories, seen = scratch.store_measured(
-            inner.groupBy(target.alias("category_id")).agg(session_cnt), states=F.count("*")
-        )
-        if seen["states"] <= max_dense_states:
-            chances = _chances_by_matrix(chain)
-        else:
-            chances = _chances_by_iteration(chain, scratch)
+        categories = inner.groupBy(target.alias("category_id")).agg(session_cnt)
+        chances = _chances(scratch.store(chain), scratch).fillna(0.0, "reach_chance")
 
         # The chain is fitted to the paths, so from the start it buys as often as they do.
         conversion = paths["buying"] and paths["buying"] / paths["all"]

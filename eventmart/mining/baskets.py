@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import SESSION, has_session, is_purchase
@@ -15,11 +15,6 @@ from eventmart.operators.joins import join_on
 from eventmart.operators.pairs import tiled_pairs
 from eventmart.sources.scratch import Scratch, materialize
 
-# A basket of more products than this is no ordinary checkout, and its pairs are not written out.
-GIANT_SIZE = 64
-# Each giant takes one bit of a mask. Should there be more, the smaller ones are paired in tiles.
-_MAX_GIANTS = 63
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -27,7 +22,6 @@ class Baskets:
 
     items: DataFrame
     count: int
-    largest: int
 
     @classmethod
     def of(cls, detail: DataFrame, scratch: Scratch) -> "Baskets":
@@ -38,84 +32,87 @@ class Baskets:
             F.count("*").alias("size"), F.min("product_id").alias("lead")
         )
         stored, seen = scratch.store_measured(
-            join_on(items, sizes, SESSION),
-            count=F.count_if(F.col("product_id") == F.col("lead")),
-            largest=F.max("size"),
+            join_on(items, sizes, SESSION), count=F.count_if(F.col("product_id") == F.col("lead"))
         )
         items = stored.select(F.struct(*SESSION).alias("basket"), "product_id", "size")
-        return cls(items, seen["count"], seen["largest"] or 0)
-
-
-def _with_giant_bits(items: DataFrame, giant_size: int, scratch: Scratch) -> DataFrame:
-    """The items with the `bit` of their basket if it is a giant, else 0."""
-    largest = items.where(F.col("size") > giant_size).select("basket", "size").distinct()
-    giants = scratch.store(
-        largest.orderBy(F.desc("size"), "basket")
-        .limit(_MAX_GIANTS)
-        .agg(F.collect_list("basket").alias("baskets"))
-        .select(F.posexplode("baskets").alias("no", "basket"))
-        .selectExpr("basket", "shiftleft(1L, no) AS bit")
-    )
-    return items.join(F.broadcast(giants), "basket", "left").fillna(0, "bit")
-
-
-def _pairs_among_giants(products: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that giants alone may make common. Each lies in the overlap of two of them."""
-    bits = F.expr(f"filter(sequence(0, {_MAX_GIANTS - 1}), no -> getbit(giants, no) = 1)")
-    two = ["one", "other"]
-    overlaps = (
-        products.where(F.bit_count("giants") >= min_baskets)
-        .withColumn("one", F.explode(bits))
-        .withColumn("other", F.explode(bits))
-        .where("one < other")
+        return cls(items, seen["count"])
+
+    def common(self, min_baskets: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The products that are in so many `baskets`, and their items in baskets of two or more."""
+        if min_baskets < 2:
+            raise ValueError("a pair must be required to occur in at least two baskets")
+        products = self.items.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        products = scratch.store(products.where(F.col("baskets") >= min_baskets))
+        return products, scratch.store(self.items.where("size > 1").join(products, "product_id"))
+
+
+def _pairs_in_overlaps(items: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs `a < b` that include all those which two baskets have in common among `items`.
+
+    Each overlap is paired by itself. Where a basket has so many that this would write more pairs
+    than the basket holds, the products in them are paired together, once.
+    """
+    holders = items.select("product_id", "baskets", F.struct("size", "basket").alias("holder"))
+    shared = tiled_pairs(holders, ["product_id"], "holder", "baskets")
+    shared = scratch.store(shared.toDF("product_id", "smaller", "larger"))
+    two = ["larger", "smaller"]
+    overlaps = shared.groupBy(*two).count().where("count > 1")
+    apart = F.sum(F.pow("count", 2)) <= F.pow("larger.size", 2)
+    plans = join_on(overlaps, overlaps.groupBy("larger").agg(apart.alias("apart")), ["larger"])
+    groups = join_on(shared, plans, two).selectExpr(
+        "larger",
+        "if(apart, smaller, NULL) AS smaller",
+        "if(apart, count, larger.size) AS size",
+        "product_id",
     )
-    sized = join_on(overlaps, overlaps.groupBy(*two).count(), two)
-    return tiled_pairs(sized, two, "product_id", "count")
+    return tiled_pairs(groups.distinct(), two, "product_id", "size").select("a", "b")
 
 
-def _common_pairs(
-    baskets: Baskets, min_baskets: int, scratch: Scratch, giant_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The products, and the pairs `a < b`, that are in at least `min_baskets` baskets.
+def _is_minor() -> Column:
+    """True for an item whose product is in fewer baskets than its basket has products."""
+    return F.col("baskets") < F.col("size")
+
 
-    The pairs of a giant basket would outnumber all other rows, and nearly all occur only there.
-    Each product instead carries a mask of the giants that hold it, and the bits that two masks
-    share complete a pair's count.
+def proposed_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows `a < b` for every pair that may be in two baskets. `seen` is 1 for a counted basket.
+
+    The pairs of a large basket would outnumber all other rows, and nearly all occur only there. So
+    each item is followed to its smaller side (Chiba and Nishizeki, 1985): two minor items of a
+    basket are paired only if they also lie together in another, and are counted afterwards.
     """
-    if min_baskets < 2:
-        raise ValueError("a pair must be required to occur in at least two baskets")
-    has_giants = baskets.largest > giant_size
-    if has_giants:
-        items = _with_giant_bits(baskets.items, giant_size, scratch)
-    else:
-        items = baskets.items.selectExpr("*", "0L AS bit")
-
-    products = scratch.store(
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("giants"))
-        .where(F.col("baskets") >= min_baskets)
+    minor, major = items.where(_is_minor()), items.where(~_is_minor())
+    mixed = minor.join(major.selectExpr("basket", "product_id AS other"), "basket")
+    return (
+        tiled_pairs(major, ["basket"], "product_id", "size")
+        .selectExpr("a", "b", "1 AS seen")
+        .union(mixed.selectExpr("least(product_id, other)", "greatest(product_id, other)", "1"))
+        .union(_pairs_in_overlaps(minor, scratch).withColumn("seen", F.lit(0)))
     )
-    ordinary = items.where("bit = 0 AND size > 1").join(products, "product_id", "semi")
-    proposed = tiled_pairs(ordinary, ["basket"], "product_id", "size")
-    proposed = proposed.selectExpr("a", "b", "1 AS seen")
-    if has_giants:
-        among_giants = _pairs_among_giants(products, min_baskets)
-        proposed = proposed.union(among_giants.selectExpr("a", "b", "0 AS seen"))
-
-    pairs = proposed.groupBy("a", "b").agg(F.sum("seen").alias("seen"))
-    for side in "ab":
-        pairs = pairs.join(products.toDF(side, f"baskets_{side}", f"giants_{side}"), side)
-    together = F.expr("seen + bit_count(giants_a & giants_b)")
-    return products, pairs.withColumn("pair_baskets", together).where(together >= min_baskets)
 
 
-def co_purchase_pairs(
-    detail: DataFrame, min_baskets: int = 2, giant_size: int = GIANT_SIZE
+def _common_pairs(
+    products: DataFrame, items: DataFrame, min_baskets: int, scratch: Scratch
 ) -> DataFrame:
+    """The pairs `a < b` that are in at least `min_baskets` baskets, with all three counts."""
+    proposed = proposed_pairs(items, scratch).groupBy("a", "b").agg(F.sum("seen").alias("seen"))
+    proposed, minor = scratch.store(proposed), items.where(_is_minor())
+    uncounted = (
+        proposed.join(minor.selectExpr("product_id AS a", "basket"), "a")
+        .join(minor.selectExpr("product_id AS b", "basket"), ["b", "basket"], "semi")
+        .selectExpr("a", "b", "1L AS seen")
+    )
+    pairs = proposed.union(uncounted).groupBy("a", "b").agg(F.sum("seen").alias("pair_baskets"))
+    pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
+    for side in "ab":
+        pairs = pairs.join(products.toDF(side, f"baskets_{side}"), side)
+    return pairs
+
+
+def co_purchase_pairs(detail: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
     scratch = Scratch(detail.sparkSession, "baskets")
     baskets = Baskets.of(detail, scratch)
-    _, pairs = _common_pairs(baskets, min_baskets, scratch, giant_size)
+    pairs = _common_pairs(*baskets.common(min_baskets, scratch), min_baskets, scratch)
     together = F.col("pair_baskets").cast("double")
     with_a, with_b = F.col("baskets_a").cast("double"), F.col("baskets_b").cast("double")
     return pairs.select(
@@ -135,45 +132,38 @@ def _sets_by_size(
 ) -> Iterator[DataFrame]:
     """The `members` and `basket_cnt` of the frequent sets of two, three and more products.
 
-    For each frequent `prefix` in it, a basket keeps only the `rest` of its products that are known
-    to extend that prefix, so the work follows the number of frequent sets rather than of subsets.
+    A set is a `prefix` and a `last` product, from the rarest to the commonest, so a best seller
+    opens few of them. Two frequent sets of a basket with the same prefix make a larger one if their
+    last products are a frequent pair. All of this is done on rows: no basket is ever gathered.
     """
-    # However large a basket is, the support threshold bounds its number of frequent products.
-    growing = (
-        items.groupBy("basket")
-        .agg(F.collect_list("product_id").alias("rest"))
-        .select(F.explode("rest").alias("first"), "rest")
-        .selectExpr("array(first) AS prefix", "rest")
-    )
-    frequent = pairs.selectExpr("array(a) AS prefix", "b AS last", "pair_baskets AS basket_cnt")
+    a, b = (F.struct(F.col(f"baskets_{x}").alias("n"), F.col(x).alias("id")) for x in "ab")
+    ends = F.least(a, b)["id"].alias("last"), F.greatest(a, b)["id"].alias("next")
+    steps = scratch.store(pairs.select(*ends, F.col("pair_baskets").alias("basket_cnt")))
+    frequent = steps.selectExpr("array(last) AS prefix", "next AS last", "basket_cnt")
+    held = items.selectExpr("basket", "array()::array<long> AS prefix", "product_id AS last")
+
+    def grown(sets: DataFrame) -> DataFrame:
+        siblings = sets.withColumnRenamed("last", "next")
+        return (
+            sets.join(steps.select("last", "next"), "last")
+            .join(siblings, ["basket", "prefix", "next"], "semi")
+            .selectExpr("basket", "array_append(prefix, last) AS prefix", "next AS last")
+        )
+
+    held = grown(held)
     for size in itertools.count(2):
-        frequent, seen = scratch.store_measured(frequent, sets=F.count("*"))
-        yield frequent.selectExpr("array_append(prefix, last) AS members", "basket_cnt")
+        yield frequent.selectExpr("sort_array(array_append(prefix, last)) AS members", "basket_cnt")
         # A frequent set of one more product would have `size + 1` subsets among these.
-        if seen["sets"] <= size:
+        if frequent.count() <= size:
             return
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("last").alias("allowed"))
-        narrowed = scratch.store(
-            join_on(growing, extensions, ["prefix"])
-            .selectExpr("prefix", "sort_array(array_intersect(allowed, rest)) AS rest")
-            .where("size(rest) > 1")
-        )
-        growing = narrowed.select("*", F.posexplode("rest")).selectExpr(
-            "array_append(prefix, col) AS prefix", "slice(rest, pos + 2, size(rest)) AS rest"
-        )
-        frequent = (
-            growing.select("prefix", F.explode("rest").alias("last"))
-            .groupBy("prefix", "last")
-            .agg(F.count("*").alias("basket_cnt"))
-            .where(F.col("basket_cnt") >= needed)
-        )
+        candidates = scratch.store(grown(scratch.store(held)))
+        counts = candidates.groupBy("prefix", "last").agg(F.count("*").alias("basket_cnt"))
+        frequent = scratch.store(counts.where(F.col("basket_cnt") >= needed))
+        held = candidates.join(frequent, ["prefix", "last"], "semi")
 
 
 def frequent_baskets(
-    detail: DataFrame,
-    min_baskets: int = 3,
-    min_support: Fraction = Fraction(1, 5000),
-    giant_size: int = GIANT_SIZE,
+    detail: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 5000)
 ) -> DataFrame:
     """Every product set, of any size, that is in `min_baskets` baskets and `min_support` of all.
 
@@ -183,10 +173,11 @@ def frequent_baskets(
     with Scratch(detail.sparkSession, "baskets") as scratch:
         baskets = Baskets.of(detail, scratch)
         needed = max(min_baskets, math.ceil(baskets.count * min_support))
-        products, pairs = _common_pairs(baskets, needed, scratch, giant_size)
+        products, items = baskets.common(needed, scratch)
+        pairs = _common_pairs(products, items, needed, scratch)
         singles = products.selectExpr("array(product_id) AS members", "baskets AS basket_cnt")
-        items = baskets.items.where("size > 2").join(products, "product_id", "semi")
-        found = reduce(DataFrame.union, _sets_by_size(items, pairs, needed, scratch), singles)
+        larger = _sets_by_size(items.where("size > 2"), pairs, needed, scratch)
+        found = reduce(DataFrame.union, larger, singles)
         return materialize(
             found.select(
                 F.array_join(F.col("members").cast("array<string>"), ",").alias("products"),

@@ -19,9 +19,13 @@ from eventmart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# A hub's edges are spread over the tasks in slices of about this many.
+SLICE_EDGES = 10_000
+
 _STEPS_PER_JOB = 8
-_MIN_EDGES_PER_TASK = 25_000
-_MAX_EDGES_PER_TASK = 5_000_000
+# Work is counted in flows that are sent along an edge in one step.
+_MIN_WORK_PER_TASK = 100_000
+_MAX_WORK_PER_TASK = 5_000_000
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,51 +56,66 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return links.toDF("node", "root")
 
 
-def _with_loops(edges: DataFrame, inflow: DataFrame) -> DataFrame:
-    """Give each node a weightless loop that carries its `inflow`, and the share that it `leak`s.
+def _sliced(edges: DataFrame, nodes: DataFrame, slice_edges: int) -> DataFrame:
+    """Deal each node's edges into `slices`, and give it a weightless loop with its `inflow`.
 
-    With these constants among the edges, a step is one join and one sum.
+    The loop also carries the share that the node `leak`s, and each edge knows its target's number
+    of slices. With these constants among the edges, a step is one join and one sum.
     """
-    kept = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("kept"))
-    loops = inflow.join(kept, "node", "left").select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("weight"),
-        F.col("inflow").cast("double"),
-        (1 - F.coalesce("kept", F.lit(0.0))).alias("leak"),
+    out = edges.groupBy(F.col("source").alias("node"))
+    out = out.agg(F.sum("weight").alias("kept"), F.ceil(F.count("*") / slice_edges).alias("slices"))
+    nodes = nodes.join(out, "node", "left").fillna({"kept": 0.0, "slices": 1})
+    loops = nodes.selectExpr(
+        "node AS source",
+        "node AS target",
+        "0D AS weight",
+        "double(inflow) AS inflow",
+        "1 - kept AS leak",
+        "0L AS slice",
+        "slices",
     )
-    return loops.unionByName(edges, allowMissingColumns=True)
+    dealt = join_on(edges, nodes.selectExpr("node AS source", "slices"), ["source"])
+    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("target"), "slices")).drop("slices")
+    dealt = join_on(dealt, nodes.selectExpr("node AS target", "slices"), ["target"])
+    return loops.unionByName(dealt, allowMissingColumns=True)
 
 
 @contextmanager
-def _held_in_place(graph: DataFrame, edge_count: int) -> Iterator[DataFrame]:
-    """Cache the edges by source under one fixed partitioning, so that steps shuffle only flows."""
+def _held_in_place(graph: DataFrame, work: int) -> Iterator[DataFrame]:
+    """Cache the slices under one fixed partitioning, so that steps shuffle only flows."""
     spark = graph.sparkSession
     tasks = max(
-        min(math.ceil(edge_count / _MIN_EDGES_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(edge_count / _MAX_EDGES_PER_TASK),
+        min(math.ceil(work / _MIN_WORK_PER_TASK), spark.sparkContext.defaultParallelism),
+        math.ceil(work / _MAX_WORK_PER_TASK),
     )
     fixed = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.shuffle.partitions": str(max(tasks, 1)),
     }
     with session_settings(spark, fixed):
-        cached = graph.repartition(tasks, "source").persist()
+        cached = graph.repartition("source", "slice").persist()
         try:
             yield cached
         finally:
             cached.unpersist()
 
 
-def _flow_step(graph: DataFrame, flows: DataFrame) -> DataFrame:
-    """Each node's next `flow`, beside the one `before` and its `leak`."""
-    sent = graph.join(flows.selectExpr("node AS source", "flow").hint("shuffle_hash"), "source")
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        F.expr("sum(weight * flow) + sum(inflow) AS flow"),
-        F.expr("sum(if(leak IS NULL, 0, flow)) AS before"),
-        F.expr("sum(leak) AS leak"),
-    )
+def _flow_steps(graph: DataFrame, flows: DataFrame, inflow: str, *keys: str) -> DataFrame:
+    """Each node's `flow` some steps on, beside the one `before` the last step, and its `leak`.
+
+    A hub's flow is copied to each of its slices. `keys` tell separate flows in one graph apart.
+    """
+    copies = (*keys, "node AS source", "flow", "explode(sequence(0L, slices - 1)) AS slice")
+    for _ in range(_STEPS_PER_JOB):
+        sent = graph.join(flows.selectExpr(*copies).hint("shuffle_hash"), ["source", "slice"])
+        flows = sent.groupBy(*keys, F.col("target").alias("node")).agg(
+            F.expr(f"sum(weight * flow + coalesce({inflow}, 0)) AS flow"),
+            F.expr("sum(if(leak IS NULL, 0, flow)) AS before"),
+            F.expr("sum(leak) AS leak"),
+            F.expr("max(slices) AS slices"),
+        )
+    return flows
 
 
 def steady_flow(
@@ -104,43 +123,69 @@ def steady_flow(
     inflow: DataFrame,
     scratch: Scratch,
     tolerance: float = 1e-7,
-    max_steps: int = 10_000,
+    slice_edges: int = SLICE_EDGES,
 ) -> DataFrame:
     """Solve `flow(node) = inflow(node) + sum(weight * flow(source))` over the edges into each node.
 
-    `edges` are (`source`, `target`, `weight`), the weights out of a node adding up to at most 1;
+    `edges` are (`source`, `target`, `weight`), the weights out of a node adding up to less than 1;
     the rest of its flow leaves the graph. `inflow` lists every `node`. Iteration ends when a step
     changes no flow by more than the share `tolerance`.
     """
     graph, totals = scratch.store_measured(
-        _with_loops(edges, inflow), edges=F.count("*"), inflow=F.sum("inflow"), leak=F.sum("leak")
+        _sliced(edges, inflow, slice_edges),
+        edges=F.count("*"),
+        inflow=F.sum("inflow"),
+        leak=F.sum("leak"),
     )
-    flows = graph.dropna(subset="inflow").selectExpr("target AS node", "1D AS flow")
+    flows = graph.dropna(subset="inflow").selectExpr("target AS node", "1D AS flow", "slices")
     if not totals["inflow"]:
-        return flows.withColumn("flow", F.lit(0.0))
+        return flows.select("node", F.lit(0.0).alias("flow"))
 
-    outflow = totals["leak"]
+    seen = {"change": math.inf, "outflow": totals["leak"]}
     with _held_in_place(graph, totals["edges"]) as graph:
-        for steps in range(_STEPS_PER_JOB, max_steps + 1, _STEPS_PER_JOB):
+        while seen["change"] > tolerance:
             # In the solution, as much leaves as enters. Scaling to that removes the slowest part
             # of the error.
-            flows = flows.withColumn("flow", F.col("flow") * (totals["inflow"] / outflow))
-            for _ in range(_STEPS_PER_JOB):
-                flows = _flow_step(graph, flows)
+            flows = flows.withColumn("flow", F.col("flow") * (totals["inflow"] / seen["outflow"]))
             flows, seen = scratch.store_measured(
-                flows,
+                _flow_steps(graph, flows, "inflow"),
                 change=F.expr("max(try_divide(abs(flow - before), greatest(flow, before)))"),
                 outflow=F.expr("sum(flow * leak)"),
             )
-            log.debug("flows changed by %.2g in step %d", seen["change"], steps)
-            if seen["change"] <= tolerance:
-                return flows.select("node", "flow")
-            outflow = seen["outflow"]
-    raise RuntimeError(f"the flows did not settle in {max_steps} steps")
+    return flows.select("node", "flow")
+
+
+def expected_visits(
+    edges: DataFrame, nodes: DataFrame, scratch: Scratch, tolerance: float = 1e-11
+) -> DataFrame:
+    """The mean number of `visits` to each `node` of a random walk from each `origin`.
+
+    `nodes` lists every `node`. An edge's `weight` is the chance to take it, and every walk must end
+    sooner or later. Only pairs that a walk connects get a row. All walks advance along the edges
+    together, until a step adds no more than `tolerance` to any figure.
+    """
+    graph, totals = scratch.store_measured(
+        _sliced(edges, nodes.withColumn("inflow", F.lit(1)), SLICE_EDGES),
+        edges=F.count("*"),
+        nodes=F.count("inflow"),
+    )
+    starts = graph.dropna(subset="inflow")
+    flows = starts.selectExpr("target AS origin", "target AS node", "1D AS flow", "slices")
+    seen = {"added": totals["nodes"]}
+    with _held_in_place(graph, totals["edges"] * totals["nodes"]) as graph:
+        while seen["added"] > tolerance:
+            flows, seen = scratch.store_measured(
+                _flow_steps(graph, flows, "if(origin = target, inflow, 0)", "origin"),
+                added=F.expr("max((flow - before) / greatest(flow, 1))"),
+            )
+    return flows.selectExpr("origin", "node", "flow AS visits")
 
 
 def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Let nodes change to the neighbouring community that raises modularity most."""
+    """Let nodes change to the neighbouring community that raises modularity most.
+
+    Each node also reports its part of the `modularity` before the move, less a constant.
+    """
     node, label, own = F.col("node"), F.col("label"), F.col("own")
     degree, volume = F.col("degree"), F.col("volume")
     offers = (
@@ -158,12 +203,13 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float, sweep:
         may_move = F.pmod(F.xxhash64(node, F.lit(sweep)), 4) > 0
     others = volume - F.when(own, degree).otherwise(0)
     gain = settled(F.col("weight") - degree * others / total_weight)
+    part = F.when(own, (F.col("weight") - degree * volume / total_weight) / total_weight)
     return (
         join_on(offers, nodes.groupBy("label").agg(F.sum(degree).alias("volume")), ["label"])
         .where(own | may_move)
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, own, label)).alias("best"))
-        .select(node, "best.label", degree, (~F.col("best.own")).alias("moved"))
+        .agg(F.max(F.struct(gain, own, label)).alias("best"), F.sum(part).alias("modularity"))
+        .select(node, "best.label", degree, "modularity")
     )
 
 
@@ -173,31 +219,38 @@ def _relabel(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.col("label")).drop("label")
 
 
-def modularity_communities(
-    links: DataFrame, scratch: Scratch, levels: int = 3, sweeps: int = 3
-) -> DataFrame:
+def _settle(
+    links: DataFrame, nodes: DataFrame, total_weight: float, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Move nodes until a sweep gains under `min_gain`. Gives the best labels and their gain."""
+    labellings, scores = [], []
+    while len(scores) < 2 or scores[-1] >= scores[-2] + min_gain:
+        labellings.append(nodes)
+        moved = _move_nodes(links, nodes, total_weight, sweep=len(scores))
+        nodes, seen = scratch.store_measured(moved, modularity=settled(F.sum("modularity")))
+        scores.append(seen["modularity"])
+    log.info("%d sweeps raised modularity by %.4f", len(scores), max(scores) - scores[0])
+    return labellings[scores.index(max(scores))], max(scores) - scores[0]
+
+
+def modularity_communities(links: DataFrame, scratch: Scratch, min_gain: float = 1e-3) -> DataFrame:
     """The `community` of each `node`, from links (`source`, `target`, `weight`) given both ways.
 
-    A parallel form of the Louvain method: for a few `sweeps`, nodes move between neighbouring
-    communities; then each community becomes one node of a smaller graph, up to `levels` times.
+    A parallel form of the Louvain method: nodes move between neighbouring communities, and then
+    each community becomes one node of a smaller graph. Both go on for as long as they raise
+    modularity by `min_gain`.
     """
     links = scratch.store(links)
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     degrees, seen = scratch.store_measured(degrees, total=F.sum("degree"))
     total_weight = seen["total"]
     members = degrees.select("node", F.col("node").alias("community"))
-    for _ in range(levels if total_weight else 0):
+    gain = math.inf if total_weight else -math.inf
+    while gain >= min_gain:
         links = scratch.store(join_on(links, degrees.toDF("source", "degree"), ["source"]))
-        nodes, moves = degrees.withColumn("label", F.col("node")), 0
-        for sweep in range(sweeps):
-            moved = _move_nodes(links, nodes, total_weight, sweep)
-            nodes, seen = scratch.store_measured(moved, moves=F.count_if("moved"))
-            moves += seen["moves"]
-            if not seen["moves"]:
-                break
-        if not moves:
-            break
-        members = _relabel(members, "community", nodes)
+        alone = degrees.withColumn("label", F.col("node"))
+        nodes, gain = _settle(links, alone, total_weight, min_gain, scratch)
+        members = scratch.store(_relabel(members, "community", nodes))
         degrees = nodes.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
         links = (
             _relabel(_relabel(links, "source", nodes), "target", nodes)

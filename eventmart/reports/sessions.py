@@ -80,10 +80,16 @@ def _without_runs(letters: Column) -> Column:
 
 
 def _spelled(moments: DataFrame, *keys: str) -> DataFrame:
-    """The path of each group of moments, with one digit for each stage."""
+    """The path of each group of moments, with one digit for each stage.
+
+    Only the moments at which the stage changes are gathered, so no list is longer than its path.
+    """
+    stage = F.pmod("moment", len(STAGES))
+    before = F.lag(stage, default=-1).over(Window.partitionBy(*keys).orderBy("moment"))
+    changes = moments.withColumn("changed", stage != before).where("changed")
     in_order = F.sort_array(F.collect_list("moment"))
     digits = F.transform(in_order, lambda moment: F.pmod(moment, len(STAGES)).cast("string"))
-    return moments.groupBy(*keys).agg(_without_runs(digits))
+    return changes.groupBy(*keys).agg(F.array_join(digits, "").alias("letters"))
 
 
 def session_path_patterns(detail: DataFrame) -> DataFrame:
@@ -94,8 +100,7 @@ def session_path_patterns(detail: DataFrame) -> DataFrame:
     """
     moment = (epoch_seconds() * len(STAGES) + stage_no()).alias("moment")
     events, hot = detail.where(has_session()).dropna(subset="event_ts"), hot_keys(detail, "user_id")
-    # Lists do not shrink before a shuffle, so they are only gathered after it.
-    ordinary = events.where(~hot).select(*SESSION, moment).repartition(*SESSION)
+    ordinary = events.where(~hot).select(*SESSION, moment)
     busy = events.where(hot).select(*SESSION, moment, date_of().alias("day")).distinct()
     days = F.sort_array(F.collect_list(F.struct("day", "letters")))
     patterns = (

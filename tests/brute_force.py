@@ -100,3 +100,34 @@ def similar_products(events: list[Event], threshold: float = 0.25, min_users: in
 def area_under_roc(scores: Iterable[float], outcomes: Iterable[bool]) -> float:
     scores, outcomes = np.array(scores), np.array(outcomes)
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
+
+
+def modularity(links: list[tuple], community: dict) -> float:
+    """Of (source, target, weight) given both ways."""
+    volumes, inside = Counter(), 0
+    for source, target, weight in links:
+        volumes[community[source]] += weight
+        inside += weight * (community[source] == community[target])
+    total = volumes.total()
+    return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+
+def louvain(links: list[tuple]) -> dict:
+    """Each node's community, moving one node at a time until none gains by it."""
+    around = grouped((source, (target, weight)) for source, target, weight in links)
+    degree = {node: sum(weight for _, weight in others) for node, others in around.items()}
+    label, volume, total = {node: node for node in around}, dict(degree), sum(degree.values())
+    before = None
+    while label != before:
+        before = dict(label)
+        for node, others in around.items():
+            volume[label[node]] -= degree[node]
+            pull = Counter({label[node]: 1e-9})
+            for other, weight in others:
+                pull[label[other]] += weight * (other != node)
+            label[node] = max(pull, key=lambda to: pull[to] - degree[node] * volume[to] / total)
+            volume[label[node]] += degree[node]
+    if len(set(label.values())) == len(label):
+        return label
+    above = louvain([(label[source], label[target], weight) for source, target, weight in links])
+    return {node: above[own] for node, own in label.items()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.estimates import audiences, queries, similarity
 from eventmart.functions.events import STAGES
+from eventmart.sources.scratch import Scratch
 from tests import brute_force
 from tests.brute_force import grouped, views
 
@@ -97,3 +98,12 @@ def test_crawlers_that_see_everything_hide_no_similar_products(spark):
     )
     twins = [(a, a + 1, 10, 10, 10, 1.0) for a in range(0, 4000, 2)]
     assert sorted(similarity.similar_products(events).collect()) == twins
+
+
+def test_twenty_crawlers_propose_no_pairs(spark):
+    # Each of 2,000 products has 31 to 45 viewers of its own, and has been seen by all crawlers.
+    viewers = spark.range(130_000).selectExpr("id div 65 AS product_id", "id % 65 AS no", "id")
+    viewers = viewers.where("no < 51 + product_id % 15")
+    viewers = viewers.selectExpr("product_id", "if(no < 20, -1 - no, id) AS user_id")
+    with Scratch(spark, "test") as scratch:
+        assert similarity.proposed_pairs(viewers, 0.25, 10, scratch).isEmpty()

@@ -4,8 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from eventmart.mining import attribution, baskets, identities, queries
+from eventmart.mining import attribution, baskets, browsing, identities, queries
 from eventmart.sources.datasets import detail_archive
+from eventmart.sources.scratch import Scratch
 from tests import brute_force
 from tests.rows import ANN, BOB, detail, event
 
@@ -23,13 +24,9 @@ def test_pagerank_equals_dense_power_iteration(spark, awkward_dir, awkward_event
         assert figures == pytest.approx(expected[product], rel=1e-6)
 
 
-@pytest.mark.parametrize("max_dense_states", [1000, 0], ids=["matrix", "joins"])
-def test_removal_effects_equal_removing_each_category(
-    spark, awkward_dir, awkward_events, max_dense_states
-):
+def test_removal_effects_equal_removing_each_category(spark, awkward_dir, awkward_events):
     expected = brute_force.attribution(awkward_events)
-    events = detail_archive(spark, awkward_dir)
-    credited = attribution.category_attribution(events, max_dense_states).collect()
+    credited = queries.category_attribution(spark, awkward_dir).collect()
     assert len(credited) == len(expected)
     for category, sessions, chance, effect in credited:
         assert (sessions, chance, effect) == pytest.approx(expected[category], abs=1e-9)
@@ -44,12 +41,42 @@ def test_removal_effects_where_few_or_none_buy(spark):
     assert sorted(one_buyer.collect()) == [(1, 1, 1.0, 1.0), (2, 1, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize("giant_size", [2, 8])
-def test_giant_baskets_count_towards_pairs_like_any_other(spark, giant_size):
+def test_removal_effects_of_many_categories(spark):
+    # In each of 600 pairs of categories, one session sees both and buys, and one sees the first.
+    events = []
+    for first in range(0, 1200, 2):
+        buyer, other = ANN + first, ANN + first + 1
+        seen = ((buyer, first), (buyer, first + 1), (other, first))
+        events += [event("purchase", buyer), *(event(user=u, category_id=c) for u, c in seen)]
+    credited = sorted(attribution.category_attribution(detail(spark, *events)).collect())
+    assert len(credited) == 1200
+    for no, row in enumerate(credited):
+        assert row == pytest.approx((no, 2 - no % 2, 0.5 + no % 2 / 2, 1 / 600))
+
+
+def test_many_large_baskets_write_no_pairs_that_occur_once(spark):
+    # Any two of 200 baskets share one product, so each holds 199. The first two share another.
+    shared = list(combinations(range(200), 2)) + [(0, 1)]
+    contents = brute_force.grouped((no, item) for item, two in enumerate(shared) for no in two)
+    events = checkouts(spark, contents.values())
+    with Scratch(spark, "test") as scratch:
+        _, items = baskets.Baskets.of(events, scratch).common(2, scratch)
+        assert baskets.proposed_pairs(items, scratch).collect() == [(0, len(shared) - 1, 0)]
+
+
+def test_equal_large_baskets_are_paired_once_each(spark):
+    events = checkouts(spark, [range(40)] * 30)
+    with Scratch(spark, "test") as scratch:
+        _, items = baskets.Baskets.of(events, scratch).common(2, scratch)
+        assert baskets.proposed_pairs(items, scratch).count() <= 30 * 780
+    assert [row.pair_baskets for row in baskets.co_purchase_pairs(events).collect()] == [30] * 780
+
+
+def test_giant_baskets_count_towards_pairs_like_any_other(spark):
     draw = random.Random(5)
     contents = [sorted(draw.sample(range(60), size)) for size in [1, 2, 3, 4] * 40 + [30, 40, 50]]
     together = Counter(pair for basket in contents for pair in combinations(basket, 2))
-    pairs = baskets.co_purchase_pairs(checkouts(spark, contents), giant_size=giant_size).collect()
+    pairs = baskets.co_purchase_pairs(checkouts(spark, contents)).collect()
     expected = {pair: count for pair, count in together.items() if count >= 2}
     assert {row[:2]: row.pair_baskets for row in pairs} == expected
 
@@ -64,7 +91,7 @@ def test_frequent_sets_equal_counting_every_subset(spark):
         for size in range(1, len(basket) + 1)
         for subset in combinations(basket, size)
     )
-    found = baskets.frequent_baskets(checkouts(spark, contents), giant_size=8).collect()
+    found = baskets.frequent_baskets(checkouts(spark, contents)).collect()
     expected = {subset: count for subset, count in subsets.items() if count >= 3}
     assert {row.products: row.basket_cnt for row in found} == expected
 
@@ -86,3 +113,7 @@ def test_communities_cover_all_products_and_recover_categories(spark, shop_dir,
     assert products.community_size.median() >= 5
     by_chance = products.category_id.value_counts(normalize=True).max()
     assert products.main_category_share.mean() > 2 * by_chance
+
+    links = browsing.product_links(detail_archive(spark, shop_dir)).collect()
+    found = brute_force.modularity(links, dict(zip(products.product_id, products.community_id)))
+    assert found > brute_force.modularity(links, brute_force.louvain(links)) - 0.02

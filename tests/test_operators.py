@@ -128,3 +128,14 @@ def test_cliques_joined_by_single_links_become_communities(spark):
         members = graphs.modularity_communities(links.withColumn("weight", F.lit(1.0)), scratch)
         found = members.groupBy("community").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == list(map(list, cliques))
+
+
+def test_a_hub_in_slices_passes_on_the_same_flow(spark):
+    spokes = [(0, no) for no in range(1, 101)]
+    edges = numbers(spark, "source target", spokes + [spoke[::-1] for spoke in spokes])
+    edges = edges.selectExpr("*", "if(source = 0, 0.005D, 0.5D) AS weight")
+    inflow = spark.range(101).selectExpr("id AS node", "1 AS inflow")
+    with Scratch(spark, "test") as scratch:
+        flows = dict(graphs.steady_flow(edges, inflow, scratch, slice_edges=7).collect())
+    # The solution of hub = 1 + 100 * spoke / 2 and spoke = 1 + hub / 200.
+    assert flows == pytest.approx({0: 68} | dict.fromkeys(range(1, 101), 1.34))
