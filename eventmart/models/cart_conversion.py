@@ -1,6 +1,5 @@
 """Whether a product that has just been carted will be bought in the same session."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,13 +17,12 @@ from eventmart.functions.events import (
 from eventmart.functions.times import date_of
 from eventmart.models.classifier import Classifier, quality
 from eventmart.models.propensity import user_days
+from eventmart.models.measures import save_measures
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, total
 from eventmart.operators.skew import hot_keys
 from eventmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 ITEM = (*SESSION, "product_id")
 
 # Made from the cart's price, the session up to the cart, and the user's earlier days.
@@ -105,5 +103,5 @@ def cart_conversion(detail: DataFrame, cutoff: date, model_path: str) -> DataFra
     model = Classifier.fit(items.where("is_history"), list(FEATURES), "converted")
     model.save(detail.sparkSession, model_path)
     scored = model.with_score(items.where("NOT is_history"))
-    log.info("cart conversion from %s on: %s", cutoff, quality(scored, "converted"))
+    save_measures(detail.sparkSession, model_path, cutoff, **vars(quality(scored, "converted")))
     return scored.select(*ITEM, "cart_ts", "converted", "score")

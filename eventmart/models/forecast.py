@@ -1,8 +1,6 @@
 """Forecasting each top-level category's daily purchases."""
 
-import logging
 from datetime import date
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,40 +8,67 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_purchase
 from eventmart.functions.times import date_of
+from eventmart.models.measures import save_measures
+from eventmart.sources.files import Location
 from eventmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+# A day counts half as much for every two weeks of its age.
+_FADING = 2 ** (1 / 14)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median, or 0 if nothing has any weight."""
+    if not weights.any():
+        return 0.0
+    order = np.argsort(values)
+    passed = np.cumsum(weights[order])
+    return values[order[passed.searchsorted(passed[-1] / 2)]]
+
+
+def _weights(totals: np.ndarray) -> np.ndarray:
+    """Each day's weight. A week or more without any purchase is missing data, not low demand."""
+    time, busy = np.arange(len(totals)), np.flatnonzero(totals)
+    gaps = np.diff(np.r_[-1, busy, len(totals)]) - 1
+    is_missing = (totals == 0) & (gaps[busy.searchsorted(time)] >= 7)
+    return _FADING ** (time - len(totals)) * ~is_missing
 
 
 def extend_series(totals: np.ndarray, days: int) -> np.ndarray:
     """Continue a series of daily totals from its trend and its weekday pattern.
 
-    All estimates are medians of logarithms, so sale days and outages do not bend them. The trend
-    compares only equal weekdays, and the pattern is shrunk as far as noise could explain it.
+    All estimates are medians of logarithms over the whole series, weighted by age, so sale days and
+    outages do not bend them. The trend compares only equal weekdays, one, two, four and more weeks
+    apart, and the pattern is shrunk as far as noise could explain it.
     """
-    if len(totals) < 14:
-        return np.full(days, np.median(totals) if len(totals) else 0.0)
-    logs, time = np.log1p(totals), np.arange(len(totals))
-    weekdays = [time[first::7] for first in range(7)]
-    slopes = [(logs[b] - logs[a]) / (b - a) for same in weekdays for a, b in combinations(same, 2)]
-    slope = np.median(slopes)
+    logs, time, weights = np.log1p(totals), np.arange(len(totals)), _weights(totals)
+    weeks = np.count_nonzero(weights) / 7
+    if weeks < 2:
+        return np.full(days, _median(totals, weights), float)
+    lags = 7 << np.arange(((len(totals) - 1) // 7).bit_length())
+    slopes = [(logs[lag:] - logs[:-lag]) / lag for lag in lags]
+    # The further apart two days are, the less their noise tilts the slope between them.
+    trust = [lag * np.sqrt(weights[lag:] * weights[:-lag]) for lag in lags]
+    slope = _median(np.concatenate(slopes), np.concatenate(trust))
     flat = logs - slope * time
-    pattern = np.array([np.median(flat[same]) for same in weekdays]) - np.median(flat)
+    rest = flat - _median(flat, weights)
+    pattern = np.array([_median(rest[first::7], weights[first::7]) for first in range(7)])
     # 1.5 median deviations estimate a standard deviation; a median has 1.6 times a mean's variance.
-    noise = 1.5 * np.median(np.abs(flat - np.median(flat) - pattern[time % 7]))
-    pattern *= pattern.var() / (pattern.var() + 1.6 * noise**2 / len(weekdays[0]) + 1e-12)
-    level = np.median((flat - pattern[time % 7])[-21:])
+    noise = 1.5 * _median(np.abs(rest - pattern[time % 7]), weights)
+    samples = (weights / weights.max()).sum() / 7
+    pattern *= pattern.var() / (pattern.var() + 1.6 * noise**2 / samples + 1e-12)
+    level = _median(flat - pattern[time % 7], weights)
     future = len(totals) + np.arange(days)
     return np.maximum(np.expm1(level + slope * future + pattern[future % 7]), 0.0)
 
 
 def category_demand_forecast(
-    detail: DataFrame, first_day: date, days: int = 7, history_days: int = 56
+    detail: DataFrame, first_day: date, model_path: str, days: int = 7
 ) -> DataFrame:
     """Forecast `days` days from `first_day` on, beside what happened then and a week earlier.
 
     A single category has too few purchases to show a trend or a weekly rhythm. Both are fitted on
-    the shop's daily totals, and each category gets its recent share of the forecast total.
+    the shop's daily totals, one number for each day of all history, and each category gets its
+    age-weighted share. The forecast totals are saved as JSON at `model_path`, which must be new.
     """
     offset, count = F.col("offset"), F.col("count")
     counts = materialize(
@@ -53,33 +78,32 @@ def category_demand_forecast(
         .groupBy("category_l1", "offset")
         .count()
     )
-    is_recent = offset.between(-history_days, -1)
-    by_day = dict(counts.where(is_recent).groupBy("offset").agg(F.sum(count)).collect())
+    is_history = offset < 0
+    by_day = dict(counts.where(is_history).groupBy("offset").agg(F.sum(count)).collect())
     totals = np.array([by_day.get(day, 0) for day in range(min(by_day, default=0), 0)])
-    # A purchase counts half as much towards a category's share for every two weeks of its age.
-    fading = 2 ** (1 / 14)
-    all_weight = sum(purchases * fading**day for day, purchases in by_day.items()) or 1.0
-    per_weight = (extend_series(totals, days) / all_weight).tolist()
+    all_weight = sum(purchases * _FADING**day for day, purchases in by_day.items()) or 1.0
+    expected = extend_series(totals, days)
+    Location(detail.sparkSession, model_path).write_json({"daily_totals": expected.tolist()})
 
     def purchases_on(day):
         return F.coalesce(F.try_element_at("near", day), F.lit(0))
 
     near = F.map_from_entries(F.collect_list(F.when(offset >= -7, F.struct(offset, count))))
-    weight = F.sum(F.when(is_recent, count * F.pow(fading, offset)).otherwise(0))
+    weight = F.sum(F.when(is_history, count * F.pow(_FADING, offset)).otherwise(0))
     forecasts = (
         counts.groupBy("category_l1")
         .agg(F.min(offset).alias("first_seen"), near.alias("near"), weight.alias("weight"))
         .where(F.col("first_seen") < 0)
-        .select("*", F.posexplode(F.lit(per_weight)).alias("offset", "per_weight"))
+        .select("*", F.posexplode(F.lit(expected.tolist())).alias("offset", "total"))
         .select(
             "category_l1",
             F.date_add(F.lit(first_day.isoformat()), offset).alias("forecast_date"),
             purchases_on(offset).alias("actual_cnt"),
             purchases_on(offset - 7).alias("last_week_cnt"),
-            (F.col("weight") * F.col("per_weight")).alias("forecast"),
+            (F.col("weight") / all_weight * F.col("total")).alias("forecast"),
         )
     )
     errors = (f"sum(abs({name} - actual_cnt))" for name in ("forecast", "last_week_cnt"))
     ours, naive = forecasts.selectExpr(*errors).first()
-    log.info("absolute error: %s, against %s for repeating last week", ours, naive)
+    save_measures(detail.sparkSession, model_path, first_day, error=ours, last_week_error=naive)
     return forecasts

@@ -1,6 +1,5 @@
 """How likely each user is to buy in the coming days."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from eventmart.functions.events import stage_counts
 from eventmart.functions.times import date_of
 from eventmart.models.classifier import Classifier, quality
+from eventmart.models.measures import save_measures
 from eventmart.sources.scratch import Scratch, materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = ("activity", "silence", "cart_rate", "buying_rate", "recent_buying")
 _HALF_LIFE_DAYS = 14
 
@@ -65,5 +63,5 @@ def purchase_propensity(
         model.save(detail.sparkSession, model_path)
         scored = model.with_score(users_as_of(days, cutoff, horizon_days))
         scored = materialize(scored.select("user_id", "past_purchases", "bought", "score"))
-    log.info("purchase propensity from %s on: %s", cutoff, quality(scored, "bought"))
+    save_measures(detail.sparkSession, model_path, cutoff, **vars(quality(scored, "bought")))
     return scored

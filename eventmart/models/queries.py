@@ -1,4 +1,7 @@
-"""The models, each fitted on the datasets in a folder and saved in the shared scratch space."""
+"""The models, each fitted on the datasets in a folder.
+
+A model and its measures on the held-out days are saved in `model_dir`, or else in scratch space.
+"""
 
 from datetime import date
 
@@ -17,41 +20,49 @@ from eventmart.sources.scratch import Scratch
 
 # The last two weeks of the archive are held out.
 CUTOFF = date(2019, 10, 18)
+LAST_WEEK = date(2019, 10, 25)
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return (Scratch(spark, "model").folder / name).path
+def _model_path(spark: SparkSession, model_dir: str | None, name: str) -> str:
+    return f"{model_dir or Scratch(spark, 'model').folder.path}/{name}"
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Each user's chance of buying in the two weeks from the cutoff, and whether they did."""
-    path = _model_path(spark, "purchase_propensity.json")
+    path = _model_path(spark, model_dir, "purchase_propensity.json")
     return propensity.purchase_propensity(detail_archive(spark, data_dir), cutoff, path)
 
 
-def cart_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def cart_conversion_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """The chance that each cart from the cutoff on ends in a purchase, and whether it did."""
-    path = _model_path(spark, "cart_conversion.json")
+    path = _model_path(spark, model_dir, "cart_conversion.json")
     return cart_conversion.cart_conversion(detail_archive(spark, data_dir), cutoff, path)
 
 
-def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopper_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each user's activity, and which of five segments it puts them in."""
-    path = _model_path(spark, "segments.json")
+    path = _model_path(spark, model_dir, "segments.json")
     return segments.shopper_segments(detail_archive(spark, data_dir), path)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Ten products for each user known at the cutoff."""
-    path = _model_path(spark, "tastes")
+    path = _model_path(spark, model_dir, "tastes")
     return recommendations.product_recommendations(detail_archive(spark, data_dir), cutoff, path)
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2019, 10, 25)
+    spark: SparkSession, data_dir: str, first_day: date = LAST_WEEK, model_dir: str | None = None
 ) -> DataFrame:
     """Each top-level category's forecast and actual purchases in the archive's last week."""
-    return forecast.category_demand_forecast(detail_archive(spark, data_dir), first_day)
+    path = _model_path(spark, model_dir, "forecast.json")
+    return forecast.category_demand_forecast(detail_archive(spark, data_dir), first_day, path)
 
 
 def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

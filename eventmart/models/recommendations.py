@@ -10,7 +10,6 @@ The shares are counted from views, carts and purchases. The weights of the parts
 which the last days of history are most likely, given the days before them.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -19,13 +18,12 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_purchase, stage_counts, summed
 from eventmart.functions.rates import settled
+from eventmart.models.measures import save_measures
 from eventmart.operators.joins import join_on
 from eventmart.operators.ordered import fold_around, total
 from eventmart.sources.files import Location
 from eventmart.sources.scratch import Scratch, materialize
 
-log = logging.getLogger(__name__)
-
 # The weights of popularity, taste and own interest.
 Weights = tuple[float, float, float]
 
@@ -241,5 +239,5 @@ def product_recommendations(
     model = TasteModel.load(spark, model_path)
     recommended = model.recommend(k)
     held_out = hits(model, recommended, events.where(~_before(cutoff)), k)
-    log.info("hits from %s on, with weights %s: %s", cutoff, model.weights, held_out)
+    save_measures(spark, model_path, cutoff, hits=held_out)
     return recommended

@@ -6,23 +6,35 @@ et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection"
 every step is a join and a sum.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.mining.browsing import product_categories, product_links
+from eventmart.functions.events import is_view
+from eventmart.functions.rates import settled
+from eventmart.mining.browsing import product_links
 from eventmart.operators.joins import join_on
 from eventmart.sources.scratch import Scratch, materialize
 
 # The share of its own vector that a product keeps in a step, without which pairs would oscillate.
 _SELF_WEIGHT = 0.3
+# A substitute is e times as likely for each so much cosine similarity.
+_TEMPERATURE = 0.05
+# The search goes on through so many of a product's best neighbours.
+_FANOUT = 5
 
 
-def _normalised(links: DataFrame) -> DataFrame:
+def _degrees(detail: DataFrame, links: DataFrame) -> DataFrame:
+    """Every viewed product as a `source`, with the weight of its links as its `degree`."""
+    viewed = detail.where(is_view()).selectExpr("product_id AS source", "0D AS weight").dropna()
+    weights = viewed.union(links.select("source", "weight"))
+    return weights.groupBy("source").agg(F.sum("weight").alias("degree"))
+
+
+def _normalised(links: DataFrame, degrees: DataFrame) -> DataFrame:
     """Weights scaled by both ends' degrees, so that best sellers are not close to everything.
 
     Adding a little to each degree keeps an isolated pair of products from looking like a theme.
     """
-    degrees = links.groupBy("source").agg(F.sum("weight").alias("degree"))
     padded = degrees.select("source", F.col("degree") + degrees.agg(F.avg("degree") / 4).scalar())
     scaled = join_on(links, padded.toDF("source", "out"), ["source"])
     scaled = join_on(scaled, padded.toDF("target", "into"), ["target"])
@@ -52,34 +64,43 @@ def _projected(matrix: DataFrame, axes: list[str], steps: int) -> DataFrame:
     )
 
 
-def _substitutes(matrix: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
+def _likeliest(pairs: DataFrame, vectors: DataFrame, axes: list[str], count: int) -> DataFrame:
+    """Of pairs (`product_id`, `other_product_id`), each product's best, with their `similarity`.
+
+    As in skip-gram, the dot product says how much likelier than by its popularity the other is.
+    """
     theirs = {name: f"other_{name}" for name in vectors.columns}
-    pairs = matrix.where("source != target").toDF("product_id", "other_product_id", "weight")
-    candidate = F.struct(
-        (F.col("category_id") == F.col("other_category_id")).eqNullSafe(True),
-        F.expr(_dot(axes, [theirs[axis] for axis in axes])).cast("double").alias("similarity"),
-        F.col("other_product_id").alias("substitute_id"),
-    )
+    likelihood = settled(F.col("similarity") / _TEMPERATURE + F.log("other_degree"))
+    ranking = Window.partitionBy("product_id").orderBy(likelihood.desc(), "other_product_id")
     return (
-        pairs.join(vectors, "product_id")
-        .join(vectors.withColumnsRenamed(theirs), "other_product_id")
-        .select("product_id", candidate.alias("candidate"))
-        .groupBy("product_id")
-        .agg(F.max("candidate").alias("best"))
-        .select("product_id", "best.substitute_id", "best.similarity")
+        pairs.join(vectors.withColumnsRenamed(theirs), "other_product_id")
+        .transform(join_on, vectors, ["product_id"])
+        .withColumn("similarity", F.expr(_dot(axes, [theirs[x] for x in axes])).cast("double"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= count)
+        .select("product_id", "other_product_id", "similarity")
     )
 
 
 def product_vectors(detail: DataFrame, size: int = 32, steps: int = 3) -> DataFrame:
-    """A unit `vector` for each product that users moved to or from, and its best substitute.
+    """A unit `vector` for every viewed product, and its best substitute by cosine `similarity`.
 
-    The `substitute_id` has the highest cosine `similarity` among the products viewed next to it.
-    Those of its own category come first, since a close product of another is often an accessory.
+    Candidates are the products viewed next to it, and the best neighbours of its best neighbours.
+    Categories play no part. A product that nobody moved to or from keeps its random starting
+    vector and has no `substitute_id`.
     """
-    axes = [f"x{no}" for no in range(size)]
+    axes, pair = [f"x{no}" for no in range(size)], ["product_id", "other_product_id"]
     with Scratch(detail.sparkSession, "vectors") as scratch:
-        matrix = scratch.store(_normalised(scratch.store(product_links(detail))))
-        vectors = _projected(matrix, axes, steps).join(product_categories(detail), "product_id")
-        vectors = scratch.store(vectors)
+        links = scratch.store(product_links(detail))
+        degrees = scratch.store(_degrees(detail, links))
+        vectors = _projected(scratch.store(_normalised(links, degrees)), axes, steps)
+        vectors = scratch.store(vectors.join(degrees.toDF("product_id", "degree"), "product_id"))
+
+        beside = links.select("source", "target").toDF(*pair)
+        near = scratch.store(_likeliest(beside, vectors, axes, _FANOUT).select(*pair))
+        further = near.toDF("product_id", "via").join(near.toDF("via", "other_product_id"), "via")
+        candidates = near.union(further.select(*pair)).where("product_id != other_product_id")
+        best = _likeliest(candidates.distinct(), vectors, axes, 1)
         packed = vectors.select("product_id", F.array(*axes).alias("vector"))
-        return materialize(packed.join(_substitutes(matrix, vectors, axes), "product_id"))
+        substitutes = best.withColumnRenamed("other_product_id", "substitute_id")
+        return materialize(packed.join(substitutes, "product_id", "left"))

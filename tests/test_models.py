@@ -1,5 +1,6 @@
 """Each model is judged on days that it has not seen, and must not be able to peek at them."""
 
+import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import islice, pairwise
@@ -9,13 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.models import cart_conversion, forecast, propensity, queries, segments
+from eventmart.models import cart_conversion, forecast, propensity, segments
 from eventmart.models.classifier import Classifier, quality
 from eventmart.models.queries import CUTOFF
 from eventmart.models.recommendations import TasteModel, product_recommendations
 from eventmart.models.vectors import product_vectors
 from eventmart.sources.datasets import detail_archive
-from tests.brute_force import area_under_roc, grouped, paths, purchases
+from tests.brute_force import area_under_roc, grouped, paths, purchases, views
 from tests.rows import ANN, BOB, CAT, detail, event
 
 CUTOFF_TS = datetime(2019, 10, 18)
@@ -163,10 +164,10 @@ def test_a_small_catalogue_is_recommended_whole(spark, tmp_path):
     assert offered == [(ANN, 2), (ANN, 3), (BOB, 1), (BOB, 2), (BOB, 3)]
 
 
-def test_the_forecast_is_no_worse_than_repeating_last_week(archive, shop_events):
+def test_the_forecast_is_no_worse_than_repeating_last_week(archive, shop_events, tmp_path):
     first_day = date(2019, 10, 25)
     sold = Counter((e.category_l1, e.event_ts.date()) for e in purchases(shop_events) if e.event_ts)
-    rows = forecast.category_demand_forecast(archive, first_day).collect()
+    rows = forecast.category_demand_forecast(archive, first_day, f"{tmp_path}/a.json").collect()
     assert {row[:4] for row in rows} == {
         (category, day, sold[category, day], sold[category, day - timedelta(7)])
         for category in {category for category, day in sold if day < first_day}
@@ -174,12 +175,26 @@ def test_the_forecast_is_no_worse_than_repeating_last_week(archive, shop_events)
     }
     ours = sum(abs(row.forecast - row.actual_cnt) for row in rows)
     assert ours <= sum(abs(row.last_week_cnt - row.actual_cnt) for row in rows)
+    assert json.loads((tmp_path / "a.measures.json").read_text())["error"] == pytest.approx(ours)
 
-    blind = forecast.category_demand_forecast(before(archive, first_day), first_day).collect()
+    history = before(archive, first_day)
+    blind = forecast.category_demand_forecast(history, first_day, f"{tmp_path}/b.json").collect()
     forecasts = {row[:2]: row.forecast for row in rows}
     assert {row[:2]: row.forecast for row in blind} == pytest.approx(forecasts)
 
 
+def test_history_of_any_age_counts_towards_the_forecast(spark, tmp_path):
+    first_day = date(2024, 6, 1)
+    steady = [event("purchase", day=str(first_day - timedelta(age))) for age in range(1, 100)]
+    old = [event("purchase", day=str(first_day - timedelta(70)), category_l1="toys")] * 50
+    events = detail(spark, *steady, *old, event("purchase", day="1970-01-01"))
+    rows = forecast.category_demand_forecast(events, first_day, f"{tmp_path}/model.json", days=1)
+    forecasts = dict(rows.select("category_l1", "forecast").collect())
+    toys, others = 50 * 2**-5, sum(2 ** (-age / 14) for age in range(1, 100))
+    share = toys / (toys + others)
+    assert forecasts == pytest.approx({"toys": share, None: 1 - share})
+
+
 def test_a_sale_day_does_not_bend_the_weekly_pattern():
     week = np.array([100, 100, 100, 100, 120, 200, 180])
     totals = np.tile(week, 6)
@@ -187,23 +202,34 @@ def test_a_sale_day_does_not_bend_the_weekly_pattern():
     assert forecast.extend_series(totals, 7) == pytest.approx(week, rel=0.01)
 
 
-def test_substitutes_mostly_come_from_the_same_category(spark, shop_dir, shop_events):
-    rows = queries.product_vectors(spark, shop_dir).collect()
+def test_substitutes_beat_best_sellers_on_held_out_sessions(archive, shop_events):
+    rows = product_vectors(before(archive, CUTOFF).drop("category_id")).collect()
     vectors = {row.product_id: np.array(row.vector) for row in rows}
-    for row in rows:
-        assert np.linalg.norm(row.vector) == pytest.approx(1, abs=1e-5)
+    timed = [e for e in views(shop_events) if e.event_ts and e.product_id is not None]
+    seen = Counter(e.product_id for e in timed if e.event_ts < CUTOFF_TS)
+    assert vectors.keys() == seen.keys()
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
+    learned = {row.product_id: row.substitute_id for row in rows if row.substitute_id is not None}
+    for row in (row for row in rows if row.product_id in learned):
         cosine = vectors[row.product_id] @ vectors[row.substitute_id]
         assert row.substitute_id != row.product_id
         assert row.similarity == pytest.approx(cosine, abs=1e-5)
-    category = {e.product_id: e.category_id for e in shop_events if e.category_id}
-    alike = [category.get(row.product_id) == category.get(row.substitute_id) for row in rows]
-    assert np.mean(alike) > 0.7
+
+    earlier = {(e.user_id, e.user_session) for e in timed if e.event_ts < CUTOFF_TS}
+    later = [set(walk) for key, walk in paths(timed, "product_id").items() if key not in earlier]
+
+    def hits(substitute: dict) -> int:
+        return sum(substitute.get(product) in viewed for viewed in later for product in viewed)
+
+    first, second = (product for product, _ in seen.most_common(2))
+    assert hits(learned) > 1.2 * hits(dict.fromkeys(seen, first) | {first: second})
 
 
 def test_vectors_alone_tell_categories_better_than_the_commonest_move(spark, shop_dir, shop_events):
     category = {e.product_id: e.category_id for e in shop_events if e.category_id}
     unlabelled = detail_archive(spark, shop_dir).withColumn("category_id", F.lit(0))
-    learned = dict(product_vectors(unlabelled).select("product_id", "substitute_id").collect())
+    substitutes = product_vectors(unlabelled).select("product_id", "substitute_id")
+    learned = dict(substitutes.dropna().collect())
     steps = [step for walk in paths(shop_events, "product_id").values() for step in pairwise(walk)]
     beside = grouped(steps + [step[::-1] for step in steps])
     commonest = {product: mode(others) for product, others in beside.items()}
