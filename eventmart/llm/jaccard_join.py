@@ -22,6 +22,7 @@ from eventmart.sources.scratch import Scratch
 _SHINGLES_PER_PLACE = 512
 # Sets are intersected by multiplying matrices of this many columns at a time.
 _COLUMNS = 4096
+_BITMAP_WORDS = 1 << 20
 
 
 def _similarities(texts: pa.Array, left: slice, right: slice, width: int) -> np.ndarray:
@@ -78,6 +79,20 @@ def _blocks(members: DataFrame, texts: DataFrame, block_size: int, scratch: Scra
     return scratch.store(placed.select("text_id", "document", "copies", "block"))
 
 
+def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the candidates' texts. A bitmap of fixed size keeps other texts out of the shuffle.
+
+    It lets more of them through as it fills up, but never holds a candidate back.
+    """
+    digest = F.xxhash64("document")
+    word = F.pmod(F.shiftright(digest, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    likely = docs.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return join_on(likely, candidates, ["document"]).drop("document").dropDuplicates(["text_id"])
+
+
 def _verified_links(
     docs: DataFrame, texts: DataFrame, forest: Forest, block_size: int, scratch: Scratch
 ) -> DataFrame:
@@ -89,7 +104,7 @@ def _verified_links(
 
     visits = members.join(candidates, "text_id").selectExpr("node", "block AS other").distinct()
     routes = join_on(members, visits, ["node"]).select("text_id", "other").distinct()
-    with_text = join_on(docs, candidates, ["document"]).drop("document").dropDuplicates(["text_id"])
+    with_text = _with_text(candidates, docs)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, forest)
