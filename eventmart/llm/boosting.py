@@ -42,10 +42,8 @@ class BoostedTrees:
         quantiles = np.quantile(rows, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
         bins = (rows[:, :, None] > quantiles).sum(axis=2)
         cells = bins + np.arange(width) * _BINS
-        model = cls(
-            np.zeros((trees, depth), np.int64), np.zeros((trees, depth)), np.zeros((trees, 1 << depth))
-        )
-        margins = np.zeros(len(rows))
+        features, cuts = np.zeros((trees, depth), np.int64), np.zeros((trees, depth))
+        leaves, margins = np.zeros((trees, 1 << depth)), np.zeros(len(rows))
         for tree in range(trees):
             chance = sigmoid(margins)
             slope, curve = labels - chance, chance * (1 - chance)
@@ -58,12 +56,12 @@ class BoostedTrees:
                 above = below[..., -1:] - below
                 gain = sum((side[0] ** 2 / (side[1] + l2)).sum(axis=0) for side in (below, above))
                 feature, cut = np.unravel_index(gain[:, :-1].argmax(), quantiles.shape)
-                model.features[tree, level], model.cuts[tree, level] = feature, quantiles[feature, cut]
+                features[tree, level], cuts[tree, level] = feature, quantiles[feature, cut]
                 leaf += (bins[:, feature] > cut) << level
             pull, weight = (np.bincount(leaf, amount, 1 << depth) for amount in (slope, curve))
-            model.leaves[tree] = rate * pull / (weight + l2)
-            margins += model.leaves[tree, leaf]
-        return model
+            leaves[tree] = rate * pull / (weight + l2)
+            margins += leaves[tree, leaf]
+        return cls(features, cuts, leaves)
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,8 @@ class FactorisationMachine:
             return np.bincount(rows.features, amounts, len(self.weights))
 
         with_all = np.stack([by_feature(pull * dimension[row]) for dimension in sums])
-        return np.vstack([by_feature(pull), with_all - self.factors * by_feature(pull * rows.values)])
+        with_itself = self.factors * by_feature(pull * rows.values)
+        return np.vstack([by_feature(pull), with_all - with_itself])
 
     @classmethod
     def fit(

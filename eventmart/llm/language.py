@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from eventmart.llm.arrays import sigmoid
 from eventmart.llm.tasks import annotate
 from eventmart.llm.texts import Texts
+from eventmart.operators.joins import join_on
+from eventmart.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -121,13 +123,16 @@ class LanguageModel:
         return annotate(docs, identify, schema, "text", max_rows=_ROWS_AT_ONCE)
 
 
-def _examples(labelled: DataFrame, per_language: int, most: int) -> pa.Table:
+def _examples(labelled: DataFrame, per_language: int, most: int, scratch: Scratch) -> pa.Table:
     """The `lang` and two `profiles`, whole and excerpt, of a sample that treats languages alike."""
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    # Each task keeps its own first draws of a language, so a dominant one is never gathered.
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = texts.select("lang", "draw").distinct().withColumn("turn", turn)
+    draws = scratch.store(texts.select("lang", "draw").distinct())
+    # Thinned to about twice its quota first, a dominant language is never gathered in one task.
+    thinned = join_on(draws, draws.groupBy("lang").count(), ["lang"])
+    thinned = thinned.where(F.pmod("draw", "count") < 2 * per_language)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    draws = thinned.select("lang", "draw", turn.alias("turn"))
     chosen = draws.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(most)
     sample = texts.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
 
@@ -148,7 +153,8 @@ def fit_language_model(
 
     Rows without a language or a letter are ignored, and copies count once.
     """
-    examples = _examples(labelled, per_language, max_examples)
+    with Scratch(labelled.sparkSession, "languages") as scratch:
+        examples = _examples(labelled, per_language, max_examples, scratch)
     examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages, language = np.unique(examples["lang"].to_pylist(), return_inverse=True)
     code, language = codewords(len(languages)), np.repeat(language, 2)

@@ -20,8 +20,8 @@ PHRASES = (
 )
 
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
-    " License as published by the Free Software Foundation, either version {} of the License"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " Public License as published by the Free Software Foundation, either version {} of the License"
 )
 _GNU_LICENCES = (
     ("gpl-2", "General", "2"),

@@ -1,8 +1,8 @@
 """Finding licence notices by diagonal voting, with Spark's own functions only.
 
 Every run of three words in a document is hashed and joined to its positions in the templates. Each
-match votes for a *diagonal*, its position in the document less that in the template. A faithful copy
-puts all its votes on one diagonal, and an inserted or missing word moves the rest to the next one.
+match votes for a *diagonal*, its position in the document less that in the template. A faithful
+copy puts all its votes on one diagonal, and an inserted or missing word moves the rest to the next.
 So neighbouring diagonals are merged into spans, whose words are then compared with the template's.
 
 The texts are read once, and only the few words around a match are ever shuffled.
@@ -49,8 +49,8 @@ def _template_tables(
         if len(words) < _GRAM:
             raise ValueError(f"a template needs at least {_GRAM} words: {template.text!r}")
         rows.append((number, template.label, template.verbatim, words))
-    schema = StructType.fromDDL("template int, label string, verbatim boolean, wording array<string>")
-    table = small_frame(spark, rows, schema)
+    schema = "template int, label string, verbatim boolean, wording array<string>"
+    table = small_frame(spark, rows, StructType.fromDDL(schema))
     offsets = F.explode(F.sequence(F.lit(0), F.size("wording") - _GRAM))
     grams = table.withColumn("offset", offsets).select(
         "template", "offset", _gram_hash(F.col("wording"), F.col("offset")).alias("gram")
@@ -88,7 +88,7 @@ def _matches(docs: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def _spans(matches: DataFrame, templates: DataFrame) -> DataFrame:
-    """Gather the votes of each diagonal, and merge neighbouring diagonals' `votes` in text order."""
+    """Gather each diagonal's `votes`, and merge those of neighbouring diagonals in text order."""
     diagonal = F.col("diagonal")
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy(diagonal)
     drift = F.when(F.col("strict"), 0).otherwise(F.least(F.size("wording") / 4, F.lit(_MAX_DRIFT)))
@@ -175,7 +175,8 @@ def scan_licenses(
     spans = _verified(_spans(matches.where("position >= 0"), table), table, min_similarity)
 
     notice = F.struct("first_word", "end_word", "label", "verbatim", "similarity")
-    notices = _best_of_rivals(spans).groupBy(*_DOCUMENT).agg(F.collect_list(notice).alias("notices"))
+    kept = _best_of_rivals(spans)
+    notices = kept.groupBy(*_DOCUMENT).agg(F.collect_list(notice).alias("notices"))
     rows = matches.where("position < 0").select(*_DOCUMENT, "n_words")
     return join_on(rows, notices, _DOCUMENT, "left").select(
         "doc_id", "n_words", F.coalesce(F.sort_array("notices"), F.array()).alias("notices")

@@ -7,7 +7,9 @@ ones would, and favour no language.
 import random
 from itertools import accumulate
 
-_SYLLABLES = "a an be ca de el en er i in ka la le lo ma ne o on ra re sa st ta th ti un é ñ ü".split()
+_SYLLABLES = (
+    "a an be ca de el en er i in ka la le lo ma ne o on ra re sa st ta th ti un é ñ ü"
+).split()
 _SEPARATORS = (" | ", " | ", " > ", " * ", " / ", " :: ", " >> ")
 _SYMBOLS = "#*$%&|<>=_~"
 
@@ -27,7 +29,7 @@ class _Author:
         return str(self.random.randrange(10 ** self.random.choice((1, 2, 4, 4, 7, 12))))
 
     def sentence(self) -> str:
-        forms = ("{w}", "{w},", "{t}", "{n}", "({w})", '"{w}"', "{u}", "{w}{n}", "{n}%", "{w}@{w}.org")
+        forms = '{w} {w}, {t} {n} ({w}) "{w}" {u} {w}{n} {n}% {w}@{w}.org'.split()
         weights = (100, 10, 6, 3, 1, 1, 1, 1, 0.3, 0.3)
         text = " ".join(
             self.random.choices(forms, weights)[0].format(
@@ -78,7 +80,8 @@ class _Author:
 
     def page(self) -> tuple[str, list[bool]]:
         content = [self.paragraph] * 6 + [self.wrapped_prose, self.unspaced_prose, self.list_item]
-        noise = [self.menu, self.shouting, self.decoration, self.stuffing, self.markup, self.figures]
+        noise = [self.menu, self.shouting, self.decoration, self.stuffing]
+        noise += [self.markup, self.figures]
         content_share = self.random.choice((0.1, 0.6, 0.95))
         lines, labels = [], []
         for _ in range(self.random.randint(1, 4)):

@@ -13,14 +13,14 @@ TRIGGER = r"[0-9@=:]|[\[(](?:at|AT)[\])]| (?:dot|DOT) "
 
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) )"
-_LABEL = r"[\w-]{1,63}+"
+_MAILBOX, _LABEL = r"(?<![.-])[\w.+-]{1,64}+", r"[\w-]{1,63}+"
 
 # Each is tried at the start of every word, and proposes its one group.
 _GENERATORS = [
     (kind, re.compile(rf"(?<![\w+])(?={pattern}(?!\w))"))
     for kind, pattern in (
-        ("email", rf"(?<![.-])([\w.+-]{{1,64}}+(?:{_AT}|@){_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,4}})"),
-        ("email", rf"(?<![.-])([\w.+-]{{1,64}}+ (?:at|AT) {_LABEL}(?:{_DOT}{_LABEL}){{1,4}})"),
+        ("email", rf"({_MAILBOX}(?:{_AT}|@){_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,4}})"),
+        ("email", rf"({_MAILBOX} (?:at|AT) {_LABEL}(?:{_DOT}{_LABEL}){{1,4}})"),
         ("ip", r"([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})"),
         ("ip", r"(?<!:)([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})"),
         ("card", r"([0-9]{12,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"),

@@ -24,6 +24,10 @@ _SHORT_NUMBERS = ("########", "#########", "##########", "###########", "#######
 _DATES = ("Y-M-D", "D.M.Y", "M/D/Y")
 _DIGESTS = ("H" * 32, "H" * 40, "H" * 64)
 _KEYS = (r"\AKI\A" + "A#AA" * 4, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-######-" + "*" * 24)
+_AMOUNTS = ("# ### ###", "##.###.###", "#######.##", "#.######")
+_IBANS = ("AA## #### #### #### #### ##", "AA##AAAA##############")
+_TOKENS = (*_DIGESTS, "#" + "*" * 30)
+_NAMES = ("WWW", "W_W_W", "//W.org/W", "W(W)")
 _PLAIN = ("",)
 
 # The kind (None if harmless), the phrases that may lead up to a value, and its shapes.
@@ -41,22 +45,22 @@ _SITUATIONS = (
     ("phone", ("phone: ", "call me on ", "mobile ", "teléfono ", "Handy "), _SHORT_NUMBERS),
     ("phone", ("phone ", "call ", "tél. "), ("###-####", "### ### ###", "### ### ####")),
     (None, ("order ", "invoice no. ", "part ", "ticket #", "SKU: "), _PHONES[1:3] + _SHORT_NUMBERS),
-    (None, ("", "total ", "population ", "$"), ("# ### ###", "##.###.###", "#######.##", "#.######")),
+    (None, ("", "total ", "population ", "$"), _AMOUNTS),
     (None, ("", "ISBN ", "pages "), ("978-#-###-#####-#", "Y-Y", "## ## ## # ## #", "Y (##) ###")),
     (None, _PLAIN, (*_SHORT_NUMBERS, "#######", "A#######", "AA######", "# # # # # # # # #")),
     ("account", ("account no. ", "Konto ", "compte ", "cuenta: "), _SHORT_NUMBERS),
-    ("account", ("", "IBAN ", "wire to "), ("AA## #### #### #### #### ##", "AA##AAAA##############")),
+    ("account", ("", "IBAN ", "wire to "), _IBANS),
     ("national_id", ("", "SSN ", "ssn: "), ("###-##-####",)),
     ("national_id", ("passport ", "tax id ", "SSN ", "Ausweis "), ("#########", "A########")),
     ("birth_date", ("born ", "date of birth: ", "DOB ", "geboren am ", "born on "), _DATES),
     (None, ("", "", "published ", "updated: ", "due "), (*_DATES, "Y-M-D ##:##")),
     ("device", ("", "mac ", "device "), ("HH:HH:HH:HH:HH:HH", "HH-HH-HH-HH-HH-HH")),
-    ("secret", ('token = "', "api_key: ", "Bearer ", "secret='", "key="), (*_DIGESTS, "#" + "*" * 30)),
+    ("secret", ('token = "', "api_key: ", "Bearer ", "secret='", "key="), _TOKENS),
     ("secret", ("", "export X=", 'key = "'), _KEYS),
     ("secret", ("password: ", "pwd=", 'Passwort = "', "passwd: "), ("WW####", "*" * 10, "AW#W#!")),
     (None, ("", "commit ", "sha256: ", 'checksum = "', "md5 "), _DIGESTS),
     (None, ("", "uuid: ", "id="), ("HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "W/Y/M/W-W-W-W-W")),
-    (None, ("note: ", 'name = "', "color=", "see: ", "https:"), ("WWW", "W_W_W", "//W.org/W", "W(W)")),
+    (None, ("note: ", 'name = "', "color=", "see: ", "https:"), _NAMES),
 )
 
 

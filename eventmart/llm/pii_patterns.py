@@ -72,4 +72,6 @@ def certain_spans(text: str) -> Iterator[Span]:
         ("card", _DIGIT_RUN, is_card_number),
         ("phone", _INTERNATIONAL_NUMBER, _is_phone_number),
     ):
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        for match in pattern.finditer(text):
+            if is_valid(match[0]):
+                yield Span(kind, *match.span())

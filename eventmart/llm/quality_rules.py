@@ -97,16 +97,15 @@ def judge_documents(
     def judge(texts: pa.Array) -> dict:
         lines = _Lines(texts)
         boilerplate = model.decode(lines.features(), lines.offsets) == _BOILERPLATE
-        words, characters, symbols, repeated = (
-            lines.total(lines.counts[name]) for name in ("words", "characters", "symbol", "repeated")
-        )
+        totals = {name: lines.total(count) for name, count in lines.counts.items()}
+        words, characters, repeated = totals["words"], totals["characters"], totals["repeated"]
         failed = (words < min_words) | (100 * repeated > max_repeated_percent * words)
         share = lines.total(lines.counts["characters"] * ~boilerplate) / np.maximum(characters, 1)
         marked = np.flatnonzero(boilerplate)
         return {
             "n_words": words,
             "word_chars": characters,
-            "n_symbols": symbols,
+            "n_symbols": totals["symbol"],
             "n_dup_lines": lines.total(lines.seen_before),
             "n_repeat_words": repeated,
             "base_failed": failed,

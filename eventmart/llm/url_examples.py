@@ -5,8 +5,8 @@ UNWANTED = (
     "online casino bonus", "casino slots jackpot", "lucky spin casino", "poker bets win",
     "sports betting odds", "bet and win", "roulette blackjack slots", "lottery jackpot winner",
     "free spins bonus", "best bets gambling",
-    "adult videos xxx", "free porn tube", "hot sex cams", "adult dating hookup", "nude escort girls",
-    "xxx porn clips",
+    "adult videos xxx", "free porn tube", "hot sex cams", "adult dating hookup",
+    "nude escort girls", "xxx porn clips",
     "cheap viagra pills", "diet pills discount", "cialis no prescription", "cheap meds pharma",
     "payday loans instant cash", "get rich quick", "claim your prize", "crypto giveaway profit",
     "replica watches cheap",
@@ -17,14 +17,16 @@ UNWANTED = (
 
 # News, learning, government, health, software, culture, trade and everyday life.
 WANTED = (
-    "daily world news", "local news archive", "weather report", "sports results", "business journal",
-    "city public library", "state university research", "school of science", "online course lessons",
-    "free encyclopedia wiki", "history museum", "english dictionary", "mathematics papers",
+    "daily world news", "local news archive", "weather report", "sports results",
+    "business journal", "city public library", "state university research", "school of science",
+    "online course lessons", "free encyclopedia wiki", "history museum", "english dictionary",
+    "mathematics papers",
     "county council services", "government statistics office", "essex sussex middlesex",
     "hospital health advice", "medical therapist directory", "breast cancer support",
     "open source software", "developer docs guide", "experts exchange forum", "data analysis",
     "release notes download", "help center questions",
-    "book reviews", "classic music theatre", "art gallery", "film festival videos", "alphabet games",
+    "book reviews", "classic music theatre", "art gallery", "film festival videos",
+    "alphabet games",
     "garden and home", "cooking recipes", "travel guide maps", "winter hiking club", "family diary",
     "company about contact", "better jobs careers", "hardware shop products", "roads and bridges",
     "community magazine articles", "nature photography", "the best of the week",

@@ -88,11 +88,12 @@ class Unigrams:
     def split(self, names: DataFrame) -> DataFrame:
         """The `words` of each distinct `name`. A word of over 24 letters counts as unknown."""
         start, end, size = F.col("start"), F.col("end"), F.char_length("name")
+        ends = F.sequence(start + 1, F.least(size, start + _LONGEST_WORD))
         stretches = (
             names.select("name")
             .distinct()
             .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-            .withColumn("end", F.explode(F.sequence(start + 1, F.least(size, start + _LONGEST_WORD))))
+            .withColumn("end", F.explode(ends))
             .select(
                 F.unhex(F.md5("name")).alias("digest"),
                 # A long name travels once, not with each of its stretches.
@@ -116,7 +117,8 @@ class Unigrams:
             edges = ([tuple(edge.values()) for edge in lattice.as_py()] for lattice in lattices)
             return {"words": [best_split(*case, unknown) for case in zip(names.to_pylist(), edges)]}
 
-        return annotate(lattices, split, "words array<string>", "name", "known").select("name", "words")
+        names = annotate(lattices, split, "words array<string>", "name", "known")
+        return names.select("name", "words")
 
     def tokens(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows, once for each `word` into which their column `text` splits."""

@@ -114,7 +114,8 @@ def similarity_classes(rows: list[tuple]) -> list[tuple]:
         for shingle in sets[-1]:
             holders[shingle].append(number)
     classes, links = [{number} for number in range(len(rows))], Counter()
-    for a, b in {pair for some in set(map(tuple, holders.values())) for pair in combinations(some, 2)}:
+    overlapping = set(map(tuple, holders.values()))
+    for a, b in {pair for some in overlapping for pair in combinations(some, 2)}:
         if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
             links.update((a, b))
             if classes[a] is not classes[b]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from eventmart.sources.frames import small_frame
 
+_CLASHING_NAMES = "row kept score spans n_words fingerprint document length findings host".split()
 _SYLLABLES = "ba de fi go hu ka le mo nu pa ri so tu ve wi zo".split()
 
 
@@ -74,7 +75,7 @@ def write_with_odd_rows(source: str, folder: Path) -> None:
     for name, rows in extra.items():
         stored = pq.read_table(f"{source}/{name}.parquet")
         stored = pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)])
-        for clash in "row kept score spans n_words fingerprint document length findings host".split():
+        for clash in _CLASHING_NAMES:
             stored = stored.append_column(clash, pa.repeat("theirs", len(stored)))
         pq.write_table(stored, folder / f"{name}.parquet", row_group_size=100)
 

@@ -61,7 +61,8 @@ def test_spans_merge_across_shards_and_blocks_and_can_be_cut_out(spark):
     items = [(no % 11 or None, babble(draw.choice([0, 3, 4, 9]))) for no in range(16)]
     texts = [None, *(babble(draw.randrange(80)) for _ in range(60)), *(text for _, text in items)]
     benchmark = table(spark, "item_id long, text string", items)
-    found = find_contamination(documents(spark, texts), benchmark, 4, shard_bytes=500, block_bytes=150)
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark, 4, shard_bytes=500, block_bytes=150)
     rows = found.withColumn("rest", without_spans(F.col("text"), F.col("spans"))).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -69,7 +70,8 @@ def test_spans_merge_across_shards_and_blocks_and_can_be_cut_out(spark):
         assert [no for span in row.spans for no in range(*span[:2])] == sorted(hit)
         assert all(a.end_word < b.first_word for a, b in zip(row.spans, row.spans[1:]))
         assert (row.n_hit, row.item_ids) == (len(hit), item_ids)
-        assert plain_words(row.rest) == [w for n, w in enumerate(plain_words(row.text)) if n not in hit]
+        spared = [word for no, word in enumerate(plain_words(row.text)) if no not in hit]
+        assert plain_words(row.rest) == spared
         assert hit or row.rest == row.text
 
 

@@ -56,7 +56,7 @@ def test_an_item_goes_to_the_fullest_bin_with_room():
 
 def test_every_row_is_cut_and_placed(spark, odd_dir, odd_rows):
     pieces = queries.packed_pieces(spark, odd_dir).collect()
-    encoded = [(doc_id, token_ids(text, queries.PACKING_VOCABULARY, 0)) for doc_id, text in odd_rows]
+    encoded = [(no, token_ids(text, queries.PACKING_VOCABULARY, 0)) for no, text in odd_rows]
     expected = [
         (doc_id, no, start, len(ids[start : start + 2048]), checksum(ids[start : start + 2048]))
         for doc_id, ids in encoded
@@ -74,8 +74,8 @@ def test_partitions_with_gaps_gain_by_exchanging_pieces(spark, caplog):
     pieces = packing.pieces.collect()
     assert sorted(piece[:2] for piece in pieces) == [row[:2] for row in rows]
     assert count_sound_sequences(pieces, 100) == packing.n_sequences
-    without_exchange = caplog.records[0].args[0]
-    assert 0 <= packing.n_sequences - packing.lower_bound < 0.7 * (without_exchange - packing.lower_bound)
+    first_gap = caplog.records[0].args[0] - packing.lower_bound
+    assert 0 <= packing.n_sequences - packing.lower_bound < 0.7 * first_gap
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):

@@ -96,7 +96,8 @@ def test_trees_learn_an_interaction_and_their_scores_are_calibrated():
 
 
 def test_a_model_can_be_taught_from_marked_texts(spark):
-    marked = [(f"invoice {no:08d}", [{"kind": "account", "start": 8, "end": 16}]) for no in range(80)]
+    spans = [{"kind": "account", "start": 8, "end": 16}]
+    marked = [(f"invoice {no:08d}", spans) for no in range(80)]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     model = fit_span_model(table(spark, schema, marked))
     assert model.find("invoice 00000456") == [(("account", 8, 16), False)]

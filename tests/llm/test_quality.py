@@ -19,7 +19,8 @@ MENU = "Home | Shop | About | Contact"
 
 def test_measures_equal_counting_by_hand(spark, odd_dir, odd_rows):
     rows = queries.quality_verdicts(spark, odd_dir).collect()
-    assert_same_rows([row[:7] for row in rows], [(no, *text_measures(text)) for no, text in odd_rows])
+    expected = [(doc_id, *text_measures(text)) for doc_id, text in odd_rows]
+    assert_same_rows([row[:7] for row in rows], expected)
     assert not any(row.kept for row in rows if row.base_failed)
 
 
@@ -49,7 +50,8 @@ def test_a_field_learns_to_label_a_silent_element_like_its_neighbours():
 def test_the_content_share_decides(spark):
     article = "The river rose by 2 metres in May, and the council closed the old bridge for a week."
     clutter = [MENU, "BUY NOW!!! BEST DEALS!!!", '<a href="/x">more</a>', "News > World > Europe"]
-    texts = [f"{MENU}\n\n{article}\nIt is open again.", "\n".join([*clutter, "It is open again today."])]
+    texts = [f"{MENU}\n\n{article}\nIt is open again."]
+    texts.append("\n".join([*clutter, "It is open again today."]))
     framed, cluttered = sorted(judge_documents(documents(spark, texts)).collect())
     assert (framed.boilerplate_lines, framed.kept) == ([0], True)
     assert cluttered.boilerplate_lines[:4] == [0, 1, 2, 3]
@@ -97,7 +99,7 @@ def test_scores_predict_held_out_labels(spark, corpus_dir):
     assert np.mean([row.predicted == good for row, good in zip(tested, truth)]) > 0.97
 
 
-def test_odd_rows_are_scored_and_held_out_labels_play_no_part(spark, odd_dir, odd_rows, monkeypatch):
+def test_odd_rows_are_scored_without_held_out_labels(spark, odd_dir, odd_rows, monkeypatch):
     rows = queries.quality_scores(spark, odd_dir).collect()
     assert len(rows) == len(odd_rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)

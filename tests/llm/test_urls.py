@@ -38,7 +38,8 @@ CASES = {
 def test_viterbi_finds_the_likeliest_of_all_splits(seed):
     draw, unknown = random.Random(seed), -4.0
     name = "".join(draw.choices("ab", k=8))
-    words = {"".join(draw.choices("ab", k=draw.randint(1, 4))): -draw.uniform(1, 14) for _ in range(5)}
+    spellings = ("".join(draw.choices("ab", k=draw.randint(1, 4))) for _ in range(5))
+    words = {word: -draw.uniform(1, 14) for word in spellings}
 
     def likelihood(split: list[str]) -> float:
         return sum(max(words.get(w, -math.inf), unknown - len(w) * math.log(26)) for w in split)
