@@ -16,7 +16,7 @@ from eventmart.llm.columns import document_key, spare_name
 from eventmart.llm.lsh_forest import Forest, shingles
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_on
-from eventmart.sources.scratch import Scratch
+from eventmart.sources.scratch import Scratch, materialize
 
 # A text takes one place in a block, or one for each so many shingles.
 _SHINGLES_PER_PLACE = 512
@@ -114,9 +114,10 @@ def _verified_links(
     return scratch.store(tiles.applyInArrow(verify, "text_id long, links long, lowest long"))
 
 
-def _classify(docs: DataFrame, forest: Forest, block_size: int) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, forest: Forest, block_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The `fingerprint` of each `document`, and each fingerprint's `keeper` and `n_links`."""
-    scratch = Scratch(docs.sparkSession, "jaccard-join")
     # The flag sorts documents without an id last.
     document = F.struct(F.isnull("doc_id").alias("nameless"), document_key().alias("key"))
     docs = docs.select(document.alias("document"), "text")
@@ -165,10 +166,11 @@ def similarity_classes(
     A task compares about `block_size` texts with as many others. Exact copies cost linear time; to
     count the links in a group of different near copies, all its tiles have to be compared.
     """
-    signed, classes = _classify(docs, forest, block_size)
-    return join_on(signed.select("fingerprint", "document"), classes, ["fingerprint"]).select(
-        "document.key.doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links"
-    )
+    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+        signed, classes = _classify(docs, forest, block_size, scratch)
+        rows = join_on(signed.select("fingerprint", "document"), classes, ["fingerprint"])
+        class_id = F.col("keeper.doc_id").alias("class_id")
+        return materialize(rows.select("document.key.doc_id", class_id, "n_links"))
 
 
 def drop_near_duplicates(
@@ -176,6 +178,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, that of the lowest id, from each class of `similarity_classes`."""
     key = spare_name()
-    keepers = _classify(docs, forest, block_size)[1].select(F.col("keeper").alias(key)).distinct()
+    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+        _, classes = _classify(docs, forest, block_size, scratch)
+        keepers = materialize(classes.select(F.col("keeper").alias(key)).distinct())
     unrepeated = docs.withColumn(key, document_key()).dropDuplicates([key])
     return unrepeated.join(keepers, key, "left_semi").drop(key)

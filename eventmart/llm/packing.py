@@ -8,7 +8,7 @@ of their unfilled sequences and pack them again.
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
@@ -85,14 +85,14 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
         # The bound is rounded up, so even a certified partition has one remainder to share.
         offered &= np.arange(len(fill)) == fill.argmin()
     placed = {"sequence_id": sequences, "offset": offsets, "offered": offered[sequence]}
-    return pa.table({name: placed.get(name, partition[name]) for name in partition.column_names})
+    return pa.table({"length": lengths, "item": items, **placed})
 
 
 def _exchange(pool: DataFrame, partitions: int, seed: int, capacity: int) -> DataFrame:
     """Deal whole sequences out, so that each partition can fall back on what it was given."""
 
     def repack(partition: pa.Table) -> pa.Table:
-        return _repack(partition.drop_columns("partition"), capacity)
+        return _repack(partition, capacity)
 
     dealt = pool.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(seed)), partitions))
     return dealt.groupBy("partition").applyInArrow(repack, pool.schema)
@@ -108,34 +108,16 @@ def _length_counts(pieces: DataFrame, capacity: int) -> np.ndarray:
     return counts
 
 
-def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    partition_size: int = 20_000,
-    min_saving: float = 1e-6,
+def _place(
+    items: DataFrame, capacity: int, partition_size: int, min_saving: float, scratch: Scratch
 ) -> Packing:
-    """Give each row a `sequence_id` and a gapless `offset` there, by its `length`.
-
-    Every row is placed once, repeated ones too, and its other columns travel with it. A task holds
-    about `partition_size` rows. Exchanges end when the overall bound is reached, when one partition
-    has held all that is on offer, or when one saves at most the share `min_saving` of sequences.
-    """
-    supply_library(pieces.sparkSession)
-    scratch = Scratch(pieces.sparkSession, "packing")
-    # Storing the rows fixes their numbers, whichever tasks are run again later.
-    numbered = scratch.store(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("long"),
-            F.monotonically_increasing_id().alias("item"),
-        )
-    )
-    counts = _length_counts(numbered, capacity)
+    """Pack rows of a unique `item` and its `length`."""
+    counts = _length_counts(items, capacity)
     bound, sequences = lower_bound(counts), int(counts.sum())
 
     # At first each piece is a sequence of its own.
     offered, opens = F.col("offered"), F.col("offset") == 0
-    placed = numbered.selectExpr(
+    placed = items.selectExpr(
         "*", "item AS sequence_id", "0L AS offset", f"length < {capacity} AS offered"
     )
     pool_pieces = pool_sequences = int(counts[:-1].sum())
@@ -158,7 +140,36 @@ def pack_pieces(
         if partitions == 1 or saved <= min_saving * sequences:
             break
     everything = reduce(DataFrame.unionByName, settled, placed)
-    return Packing(everything.select("row.*", "sequence_id", "offset"), sequences, bound)
+    return Packing(everything.select("item", "sequence_id", "offset"), sequences, bound)
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    partition_size: int = 20_000,
+    min_saving: float = 1e-6,
+) -> Packing:
+    """Give each row a `sequence_id` and a gapless `offset` there, by its `length`.
+
+    Every row is placed once, repeated ones too. Only lengths are exchanged, about `partition_size`
+    to a task. Exchanges end when the overall bound is reached, when one partition has held all that
+    is on offer, or when one saves at most the share `min_saving` of the sequences.
+    """
+    supply_library(pieces.sparkSession)
+    scratch = Scratch(pieces.sparkSession, "packing")
+    # Storing the rows fixes their numbers, whichever tasks are run again later.
+    numbered = scratch.store(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"),
+            F.col("length").cast("long"),
+            F.monotonically_increasing_id().alias("item"),
+        )
+    )
+    plan = _place(numbered.drop("row"), capacity, partition_size, min_saving, scratch)
+    is_full = F.col("length") == capacity
+    alone = numbered.where(is_full).selectExpr("row.*", "item AS sequence_id", "0L AS offset")
+    shared = numbered.where(~is_full).join(plan.pieces, "item")
+    return replace(plan, pieces=alone.union(shared.select("row.*", "sequence_id", "offset")))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
