@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.boosting import BoostedTrees, Calibration, threshold_for_precision
+from eventmart.llm.columns import spare_name
 from eventmart.llm.pii_candidates import TRIGGER, candidate_spans, span_features
 from eventmart.llm.pii_examples import example_lines
 from eventmart.llm.pii_patterns import KINDS, Span, certain_spans, span_order
@@ -120,8 +121,8 @@ def default_span_model() -> SpanModel:
     return SpanModel.fit(example_lines(5000), precision=0.98)
 
 
-def _suspect_texts(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, TRIGGER).fill_null(False)
+def _suspect_rows(texts: pa.Array) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist()
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -134,16 +135,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     def find(texts: pa.Array) -> dict:
         findings = [[] for _ in range(len(texts))]
-        for row in pc.indices_nonzero(_suspect_texts(texts)).to_pylist():
+        for row in _suspect_rows(texts):
             findings[row] = [(*span, certain) for span, certain in model.find(texts[row].as_py())]
         return {"findings": findings}
 
     return annotate(docs, find, _FINDINGS, "text")
 
 
-def _redacted(text: str, model: SpanModel) -> str:
+def _redacted(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for span, _ in model.find(text):
+    for span in spans:
         if span.start >= done:
             parts += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
@@ -156,10 +157,16 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     Every other character stays, and so does a null text.
     """
     model = model or default_span_model()
+    changed = spare_name()
 
     def redact(texts: pa.Array) -> dict:
-        suspect = _suspect_texts(texts)
-        redacted = [_redacted(text, model) for text in texts.filter(suspect).to_pylist()]
-        return {"text": pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type))}
-
-    return annotate(docs, redact, "text string", "text")
+        """Null for a text without findings, which thus need not travel back."""
+        redacted = [None] * len(texts)
+        for row in _suspect_rows(texts):
+            text = texts[row].as_py()
+            if findings := model.find(text):
+                redacted[row] = _redacted(text, [span for span, _ in findings])
+        return {changed: redacted}
+
+    docs = annotate(docs, redact, f"{changed} string", "text")
+    return docs.withColumn("text", F.coalesce(changed, "text")).drop(changed)
