@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import owners
-from eventmart.llm.columns import document_key, spare_name
+from eventmart.llm.bitmaps import WORDS, KeyBitmap
+from eventmart.llm.columns import document_key
 from eventmart.llm.lsh_forest import Forest, shingles
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_on
@@ -22,7 +23,6 @@ from eventmart.sources.scratch import Scratch, materialize
 _SHINGLES_PER_PLACE = 512
 # Sets are intersected by multiplying matrices of this many columns at a time.
 _COLUMNS = 4096
-_BITMAP_WORDS = 1 << 20
 
 
 def _similarities(texts: pa.Array, left: slice, right: slice, width: int) -> np.ndarray:
@@ -79,17 +79,9 @@ def _blocks(members: DataFrame, texts: DataFrame, block_size: int, scratch: Scra
     return scratch.store(placed.select("text_id", "document", "copies", "block"))
 
 
-def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the candidates' texts. A bitmap of fixed size keeps other texts out of the shuffle.
-
-    It lets more of them through as it fills up, but never holds a candidate back.
-    """
-    digest = F.xxhash64("document")
-    word = F.pmod(F.shiftright(digest, 6), _BITMAP_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bitmap = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    likely = docs.join(F.broadcast(bitmap), is_marked, "left_semi")
+def _with_text(candidates: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Fetch the candidates' texts, keeping most others out of the shuffle."""
+    likely = KeyBitmap.of(candidates, "document", scratch).marked(docs, "document")
     return join_on(likely, candidates, ["document"]).drop("document").dropDuplicates(["text_id"])
 
 
@@ -104,7 +96,7 @@ def _verified_links(
 
     visits = members.join(candidates, "text_id").selectExpr("node", "block AS other").distinct()
     routes = join_on(members, visits, ["node"]).select("text_id", "other").distinct()
-    with_text = _with_text(candidates, docs)
+    with_text = _with_text(candidates, docs, scratch)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, forest)
@@ -174,12 +166,27 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, forest: Forest = Forest(), block_size: int = 512
+    docs: DataFrame, forest: Forest = Forest(), block_size: int = 512, bitmap_words: int = WORDS
 ) -> DataFrame:
-    """Keep one row, that of the lowest id, from each class of `similarity_classes`."""
-    key = spare_name()
+    """Keep one row, that of the lowest id, from each class of `similarity_classes`.
+
+    Two bitmaps of `bitmap_words` decide most rows where they lie. The first marks the rows that
+    must go, so all that it leaves unmarked stay. The second marks the keepers that the first took
+    in as well, and only its rows are shuffled to be told apart. Any size gives the same result.
+    """
+    result = Scratch(docs.sparkSession, "near-duplicates")
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        _, classes = _classify(docs, forest, block_size, scratch)
-        keepers = materialize(classes.select(F.col("keeper").alias(key)).distinct())
-    unrepeated = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return unrepeated.join(keepers, key, "left_semi").drop(key)
+        signed, classes = _classify(docs, forest, block_size, scratch)
+        rows = signed.groupBy("fingerprint", F.col("document.key").alias("key")).count()
+        fates = scratch.store(
+            join_on(rows, classes, ["fingerprint"]).selectExpr(
+                "key", "key = keeper AS stays", "count > 1 AS repeated"
+            )
+        )
+        surplus = KeyBitmap.of(fates.where("repeated OR NOT stays"), "key", result, bitmap_words)
+        keepers = result.store(surplus.marked(fates.where("stays").select("key"), "key"))
+
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    doubtful = KeyBitmap.of(keepers, "key", result, bitmap_words).marked(keyed, "key")
+    cleared = doubtful.dropDuplicates(["key"]).join(keepers, "key")
+    return surplus.unmarked(keyed, "key").union(cleared).select("row.*")

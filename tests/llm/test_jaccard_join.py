@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.llm import queries
-from eventmart.llm.jaccard_join import similarity_classes
+from eventmart.llm.bitmaps import WORDS
+from eventmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from eventmart.llm.lsh_forest import FULL_DEPTH, Forest
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -29,6 +30,18 @@ def test_crowds_chains_and_borderline_pairs_are_exact_across_tiles(spark):
     assert_same_rows(classes, brute_force.similarity_classes(list(enumerate(texts))))
 
 
+@pytest.mark.parametrize("bitmap_words", [1, WORDS])
+def test_one_row_of_each_class_stays_however_full_the_bitmaps_are(spark, bitmap_words):
+    originals = [(no, prose(120, no), f"key {no}", no) for no in range(90)]
+    kept = [*originals, (None, prose(120, 500), None, 1), (7, None, "", 2), (200, "", "", 3)]
+    copies = [(no + 100, edited(text, *range(no % 2)), "", 0) for no, text, *_ in originals[:40]]
+    rows = [*kept, *copies, *kept[-5:], (None, originals[50][1], "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, `row.count` int")
+    result = drop_near_duplicates(docs, bitmap_words=bitmap_words)
+    assert result.columns == docs.columns
+    assert_same_rows(result.collect(), kept)
+
+
 def test_prefixes_shorten_only_where_links_are_borderline(spark):
     def depth(edits: int) -> int:
         originals = [prose(400, seed) for seed in range(20)]
