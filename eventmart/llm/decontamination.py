@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,11 +111,9 @@ def _search_shard(windows: _Windows, texts: pa.Array, spans: pa.Array, item_ids:
     }
 
 
-def _search(docs: DataFrame, windows: _Windows, shard_bytes: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
-
+def _search(docs: DataFrame, windows: Broadcast, shard_bytes: int) -> DataFrame:
     def search(*columns: pa.Array) -> dict:
-        return _search_shard(shared.value, *columns)
+        return _search_shard(windows.value, *columns)
 
     return annotate(docs, search, _FINDINGS, "text", "spans", "item_ids", max_bytes=shard_bytes)
 
@@ -136,20 +135,28 @@ def find_contamination(
     marks words but is not listed. An empty benchmark marks nothing.
 
     The benchmark reaches the tasks in blocks of about `block_bytes`, with one pass over the
-    documents for each, so that memory is bounded whatever its size.
+    documents for each. A finished pass frees its block and the rows of the pass before, so neither
+    memory nor scratch space grows with the benchmark.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    scratch = Scratch(docs.sparkSession, "contamination")
+    spark, previous = docs.sparkSession, None
     nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     docs = docs.withColumns(nothing)
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        searched = scratch.store(docs) if block else docs
-        docs = _search(searched, _Windows.of(some, window), shard_bytes)
+        windows = spark.sparkContext.broadcast(_Windows.of(some, window))
+        docs = _search(docs, windows, shard_bytes)
+        if block + 1 < blocks:
+            scratch = Scratch(spark, "contamination")
+            docs = scratch.store(docs)
+            windows.destroy()
+            if previous:
+                previous.remove()
+            previous = scratch
     return docs.withColumn("contaminated", F.col("n_hit") > 0)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from eventmart.llm import queries
 from eventmart.llm.decontamination import find_contamination, without_spans
 from eventmart.llm.fm_index import FmIndex, suffix_array
+from eventmart.session import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import benchmark_windows, contamination, plain_words
-from tests.llm.corpus import documents, rows_of, table
+from tests.llm.corpus import documents, prose, rows_of, table
 from tests.rows import plan_of
 
 SYMBOLS = st.sampled_from([1, 2, 3, 255, 256, 299])
@@ -75,6 +76,17 @@ def test_spans_merge_across_shards_and_blocks_and_can_be_cut_out(spark):
         assert hit or row.rest == row.text
 
 
+def test_many_benchmark_blocks_leave_one_copy_of_the_corpus(spark, tmp_path):
+    items = [(no, prose(12, no)) for no in range(8)]
+    benchmark = table(spark, "item_id long, text string", items)
+    docs = documents(spark, [text for _, text in items])
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            found = find_contamination(docs, benchmark, block_bytes=150)
+    assert sorted(found.select("doc_id", "item_ids").collect()) == [(n, [str(n)]) for n, _ in items]
+    assert len(list(tmp_path.glob("contamination-*/*/_SUCCESS"))) == 1
+
+
 def test_either_table_may_be_empty(spark, empty_dir):
     assert queries.benchmark_overlap(spark, empty_dir).collect() == []
     no_items = table(spark, "item_id long, text string", [])
