@@ -3,8 +3,14 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of datasets.
 All but the last return the columns that they were given, whatever their names. An empty table
 passes through every stage as an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,9 @@ from eventmart.llm.pii import redact_personal_data
 from eventmart.llm.quality_rules import drop_rejected
 from eventmart.llm.queries import PACKING_END_ID, PACKING_VOCABULARY
 from eventmart.llm.tokens import vocabulary_file
+from eventmart.session import provide_local_scratch
+from eventmart.sources.files import Location
+from eventmart.sources.journal import Journal
 from eventmart.sources.scratch import Scratch, scratch_scope
 
 
@@ -58,10 +67,55 @@ STAGES = [
 ]
 
 
+@dataclass(frozen=True)
+class StageResult:
+    """Where a stage's Parquet files lie, and how many rows they hold."""
+
+    name: str
+    path: str
+    rows: int
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """Apply the stages to `documents`, writing each result under `output` for the next to read.
+
+    A journal there notes the finished stages, so a stopped run goes on after the last of them. Each
+    attempt writes to a new folder, and nothing that lay in `output` is changed. An output belongs
+    to one input: another `sf_dir` is refused, and changed datasets need a new `output`.
+    """
+    home, source = Location(spark, output), Location(spark, sf_dir).qualified().path
+    journal, docs, results = Journal(home / "journal"), datasets.documents(spark, sf_dir), []
+    for name, stage in STAGES:
+        if not (note := journal.finished(name)):
+            folder = Scratch(spark, name, home).folder
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(folder.path)
+            rows = spark.read.parquet(folder.path).count()
+            note = {"source": source, "saved_in": folder.name, "rows": rows}
+            journal.record(name, note)
+        if note["source"] != source:
+            raise ValueError(f"{output} already holds results for {note['source']}")
+        results.append(StageResult(name, (home / note["saved_in"]).path, note["rows"]))
+        docs = spark.read.parquet(results[-1].path)
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet for the next to read."""
-    docs, results = datasets.documents(spark, sf_dir), Scratch(spark, "corpus")
-    for _, stage in STAGES:
-        with scratch_scope():
-            docs = results.store(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of `documents`, with every stage's result in the shared scratch space."""
+    results = run_into(spark, sf_dir, Scratch(spark, "corpus").folder.path)
+    return spark.read.parquet(results[-1].path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="takes each stage's result; name it again to resume")
+    options = parser.parse_args(arguments)
+    provide_local_scratch()
+    spark = SparkSession.builder.getOrCreate()
+    for result in run_into(spark, options.data_dir, options.output):
+        print(result.name, result.rows, result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

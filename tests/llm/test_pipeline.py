@@ -1,5 +1,7 @@
 """The documents here, and the address in one of them, are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from eventmart.llm import datasets, queries
 from eventmart.sources.scratch import materialize
@@ -62,3 +64,30 @@ def test_later_stages_cope_with_rows_that_earlier_ones_would_drop(spark, odd_dir
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_dir):
     pieces = corpus_pipeline.run(spark, empty_dir)
     assert "sequence_id" in pieces.columns and pieces.collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, odd_dir, odd_rows, empty_dir, tmp_path, monkeypatch, capsys
+):
+    def with_text(spark, docs, sf_dir):
+        return docs.dropna(subset="text")
+
+    def with_id(spark, docs, sf_dir):
+        return docs.dropna(subset="doc_id")
+
+    def stopping(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", with_text), ("second", stopping)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, odd_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stopping), ("second", with_id)])
+    corpus_pipeline.main([odd_dir, str(tmp_path)])
+    name, rows, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    expected = [row for row in odd_rows if None not in row]
+    assert (name, int(rows)) == ("second", len(expected))
+    assert_same_rows(spark.read.parquet(path).select("doc_id", "text").collect(), expected)
+
+    with pytest.raises(ValueError, match="already holds"):
+        corpus_pipeline.run_into(spark, empty_dir, str(tmp_path))
