@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eventmart import schemas
 from eventmart.errors import CheckFailed
@@ -16,7 +17,7 @@ from eventmart.operators.cleaning import to_detail, to_raw
 from eventmart.operators.summaries import daily_funnel, user_behavior
 from eventmart.plans.ingest import load_staging
 from eventmart.plans.warehouse import Warehouse
-from eventmart.quality.validation import layer_row_counts, validate
+from eventmart.quality.validation import layer_rows_per_day, validate
 from eventmart.reports.spending import top_spenders
 from eventmart.sources.frames import small_frame
 from eventmart.sources.landing import LandingFolder
@@ -26,6 +27,10 @@ from eventmart.sources.tables import as_arranged, even_scans
 log = logging.getLogger(__name__)
 
 DELIVERY_LOG = schemas.columns(delivery_no=schemas.INT, layer=schemas.TEXT, dt=schemas.TEXT)
+_BUILT_LAYERS = ("ods", "dwd", "dws", "ads")
+DAY_SIZES = schemas.columns(
+    dt=schemas.TEXT, **{f"{layer}_rows": LongType() for layer in _BUILT_LAYERS}
+)
 
 
 def build_ods(warehouse: Warehouse, staged: DataFrame) -> list[str]:
@@ -117,12 +122,19 @@ class Deliveries:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run leaves in the warehouse. `funnel` has a row for each day that it loaded."""
+    """What a run leaves: the `DAY_SIZES` of every stored day, and the `funnel` of those loaded."""
 
-    row_counts: dict[str, int]
+    day_sizes: list[Row]
     funnel: list[Row]
     top_spender: Row | None
 
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The rows in each layer, over all days."""
+        return {
+            layer: sum(day[f"{layer}_rows"] for day in self.day_sizes) for layer in _BUILT_LAYERS
+        }
+
 
 def stage(
     warehouse: Warehouse, landing: LandingFolder, file_names: list[str] | None = None
@@ -160,7 +172,7 @@ def run(
         warehouse.reset()
     days = build_layers(warehouse, stage(warehouse, landing, file_names))["ads"]
     report = RunReport(
-        row_counts=dict(layer_row_counts(warehouse, "ods", "dwd", "dws", "ads").collect()),
+        day_sizes=layer_rows_per_day(warehouse, *_BUILT_LAYERS).collect(),
         funnel=sorted(warehouse.ads.read(days).collect(), key=lambda row: row.dt or ""),
         top_spender=top_spenders(warehouse.dws.read()).first(),
     )

@@ -20,7 +20,7 @@ from eventmart.plans import build, clustering, compaction, erasure, expiry, inge
 from eventmart.plans.incremental import IncrementalLoader
 from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, Layout, Warehouse, scratch_warehouse
-from eventmart.quality.validation import layer_row_counts
+from eventmart.quality.validation import layer_row_counts, layer_rows_per_day
 from eventmart.sources import datasets
 from eventmart.sources.external import ExternalTable, export_by_day
 from eventmart.sources.frames import small_frame
@@ -46,15 +46,16 @@ def _funnel_users(warehouse: Warehouse) -> DataFrame:
 
 
 def _sizes_and_funnel(warehouse: Warehouse) -> DataFrame:
-    sizes = side_by_side(*_stored_per_day(warehouse, "ods", "dwd", "dws"))
+    sizes = layer_rows_per_day(warehouse, "ods", "dwd", "dws")
     return join_on(sizes, warehouse.ads.read(), ["dt"])
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed CSV files to all five tables; gives each day's layer sizes and funnel."""
     warehouse = scratch_warehouse(spark)
-    build.run(warehouse, scratch_landing(datasets.landing_lines(spark, data_dir)))
-    return _sizes_and_funnel(warehouse)
+    report = build.run(warehouse, scratch_landing(datasets.landing_lines(spark, data_dir)))
+    sizes = small_frame(spark, report.day_sizes, build.DAY_SIZES).drop("ads_rows")
+    return join_on(sizes, warehouse.ads.read(), ["dt"])
 
 
 def warehouse_end_to_end_orc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def layer_row_counts(warehouse: Warehouse, *layers: str) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("layer", "row_count")
 
 
+def layer_rows_per_day(warehouse: Warehouse, *layers: str) -> DataFrame:
+    """Each `dt` with the `<layer>_rows` of each given layer, counted in one aggregation."""
+    days = (warehouse.tables[layer].read().select("dt", F.lit(layer)) for layer in layers)
+    counts = (F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers)
+    return reduce(DataFrame.union, days).toDF("dt", "layer").groupBy("dt").agg(*counts)
+
+
 def measures(warehouse: Warehouse) -> DataFrame:
     """The `actual` figure of each `check_name`. Only a funnel check has a `day`."""
 
