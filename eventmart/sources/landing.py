@@ -1,7 +1,8 @@
 """The landing folder, where the shop's CSV exports arrive.
 
 Files are read in place and in parallel splits. Each starts with a header line and is known by
-its name; a large export may arrive in pieces of the same name, each in its own subfolder.
+its name; a large export may arrive in pieces of the same name, each in its own subfolder. A
+subfolder called `from-line-N` says that its pieces go on, after their header, with line N.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ _FILE_SEARCH = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "recursiveFileLookup":
 _BODY_LINES = {"header": "true", "sep": "\r\r", "quote": "", **_FILE_SEARCH}
 # The CSV reader passes over such lines as if they were empty, so they are read as text.
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
+_PIECE_PREFIX = "from-line-"
+_PIECE_FOLDER = rf"\A{_PIECE_PREFIX}(-?[0-9]+)/"
 
 
 def _decoded(uri_part: str) -> Column:
@@ -45,6 +48,14 @@ def _named(rows: DataFrame, file_names: list[str] | None) -> DataFrame:
     return rows if file_names is None else rows.where(F.col("file_name").isin(file_names))
 
 
+def require_landed(files: DataFrame, file_names: list[str] | None) -> None:
+    """Raise if a listed name is not among the distinct `file_name`s of `files`."""
+    if file_names is not None:
+        found = {row.file_name for row in _named(files, file_names).collect()}
+        if missing := set(file_names) - found:
+            raise FileNotFoundError(f"listed but not landed: {', '.join(sorted(missing))}")
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The finished CSV files anywhere under `path`."""
@@ -72,9 +83,7 @@ class LandingFolder:
         Lines of only white space are left out, but `record_counts` counts them.
         """
         if file_names is not None:
-            found = {name for (name,) in _named(self.files(), file_names).collect()}
-            if missing := set(file_names) - found:
-                raise FileNotFoundError(f"not in {self.path}: {', '.join(sorted(missing))}")
+            require_landed(self.files(), file_names)
         return split_records(_named(self._body(self.spark.read), file_names), self.dialect)
 
     def record_counts(self, file_names: list[str] | None = None) -> DataFrame:
@@ -101,28 +110,34 @@ class LandingFolder:
         folder = Location(self.spark, self.path)
         return ExternalTable(name, schemas.TEXT_STAGING, folder, "csv", None, self._options())
 
-    def numbered_lines(self) -> DataFrame:
-        """Every line with its place: `file_name`, as a path below the folder, and `line_no`.
+    def numbered_lines(self, file_names: list[str] | None = None) -> DataFrame:
+        """Every line of the named files, or of all, with its `file_name` and `line_no`.
+
+        The name is the path below the folder. Pieces under `from-line-N` have the name and the
+        line numbers of their whole export, and their own headers are left out.
 
         A first pass counts the lines of each file split. The second adds a line's position in
-        its split to the lines of the earlier splits, so no file has to be read by one task. Each
-        piece of an export is numbered by itself.
+        its split to the lines of the earlier splits, so no file has to be read by one task.
         """
-        lines = self._placed_lines()
+        lines = self._placed_lines(file_names and [name.rpartition("/")[2] for name in file_names])
         split = ["file_path", "file_block_start"]
         so_far = Window.partitionBy("file_path").orderBy("file_block_start")
         root = Location(self.spark, self.path).qualified().path
+        below = F.substr(_decoded("file_path"), F.lit(len(root) + 2))
         splits = (
             lines.groupBy(*split)
             .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
             .select(
                 *split,
-                F.substr(_decoded("file_path"), F.lit(len(root) + 2)).alias("file_name"),
+                F.regexp_replace(below, _PIECE_FOLDER, "").alias("file_name"),
+                F.regexp_extract(below, _PIECE_FOLDER, 1).try_cast("long").alias("resumes_at"),
                 (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"),
             )
         )
-        numbered = lines.join(Scratch(self.spark, "splits").store(splits), split)
-        line_no = F.col("position") + F.col("shift")
+        splits = Scratch(self.spark, "splits").store(_named(splits, file_names))
+        own_no, resumes_at = F.col("position") + F.col("shift"), F.col("resumes_at")
+        line_no = F.coalesce(resumes_at + (own_no - 2), own_no)
+        numbered = lines.join(splits, split).where(resumes_at.isNull() | (own_no > 1))
         return numbered.select("file_name", line_no.alias("line_no"), "line")
 
     def _text(self) -> DataFrame:
@@ -154,9 +169,14 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
     """Write archived lines (`file_name`, `line_no`, `line`) back as files in a landing folder.
 
     A file of more than `piece_lines` lines is written in pieces by as many tasks. Each later
-    piece goes to a numbered subfolder and opens with a header of its own.
+    piece goes to a `from-line-N` subfolder and opens with a header of its own. Lines that the
+    archive lacks become empty ones, so `numbered_lines` gives every line its old number.
     """
-    piece = F.floor((F.col("line_no") - 1) / piece_lines)
+    piece = F.col("line_no") - F.pmod(F.col("line_no") - 1, piece_lines)
+    in_order = Window.partitionBy("piece", "file_name").orderBy("line_no")
+    header_no = F.when(F.col("piece") == 1, 1).otherwise(F.col("piece") - 1)
+    lacking = F.col("line_no") - F.coalesce(F.lag("line_no").over(in_order), header_no) - 1
+    padded = F.concat_ws("", F.repeat(F.lit("\n"), lacking.cast("int")), "line")
     body = lines.where(F.col("line_no") != 1).withColumn("piece", piece)
     own_header = F.when((F.col("line_no") == 1) & F.col("line").rlike(r"\w"), F.col("line"))
     plain_header = F.lit(landing.dialect.header)
@@ -168,7 +188,7 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
     with Scratch(landing.spark, "restore") as scratch:
         (
             body.unionByName(headers, allowMissingColumns=True)
-            .repartition("piece", "file_name")
+            .withColumn("line", padded)
             .sortWithinPartitions("piece", "file_name", "line_no")
             .select("piece", "file_name", "line")
             .write.partitionBy("piece", "file_name")
@@ -180,8 +200,8 @@ def restore_files(lines: DataFrame, landing: LandingFolder, piece_lines: int = 2
 
 def _moves(piece: Location, landing: Location) -> Iterator[tuple[Location, Location]]:
     """The one file in each `file_name=` folder of a piece, and its place under that name."""
-    piece_no = int(partition_value(piece.name))
-    home = landing / f"piece-{piece_no:06d}" if piece_no else landing
+    first_line = int(partition_value(piece.name))
+    home = landing if first_line == 1 else landing / f"{_PIECE_PREFIX}{first_line}"
     for folder in piece.children():
         name = partition_value(folder.name) or ""
         # Spark does not see names that start like this, and ".." would leave the folder.

@@ -4,8 +4,9 @@ from eventmart import schemas
 from eventmart.errors import CheckFailed
 from eventmart.plans import build, incremental, ingest
 from eventmart.session import session_settings
+from eventmart.sources.frames import small_frame
 from eventmart.sources.landing import LandingFolder, restore_files
-from eventmart.sources.records import CsvDialect, convert_with_defects, well_formed
+from eventmart.sources.records import CsvDialect, convert_with_defects, is_record_line, well_formed
 from eventmart.sources.tables import Table
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -116,6 +117,17 @@ def test_a_file_restored_in_pieces_holds_the_same_records(spark, landing, tmp_pa
     assert_same_rows(restored.text_fields().collect(), landing.text_fields().collect())
 
 
+@pytest.mark.parametrize("piece_lines", [1, 4, 100])
+def test_restored_lines_keep_their_numbers_across_pieces_and_gaps(spark, tmp_path, piece_lines):
+    places = [("a.csv", no) for no in (2, 3, 5, 7, 8, 21)] + [("b.csv", 6), ("old/a.csv", 4)]
+    archived = [(name, no, f"line {no}") for name, no in places]
+    restored = LandingFolder(spark, str(tmp_path / "restored"))
+    restore_files(small_frame(spark, archived, schemas.LINES), restored, piece_lines)
+    assert_same_rows(restored.numbered_lines().where(is_record_line()).collect(), archived)
+    listed = restored.numbered_lines(["old/a.csv"]).where(is_record_line())
+    assert listed.collect() == archived[-1:]
+
+
 def test_an_archived_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
     lines = frame(spark, schemas.LINES, [{"file_name": "../a.csv", "line_no": 2, "line": GOOD}])
     with pytest.raises(ValueError, match="cannot be the name"):
