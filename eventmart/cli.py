@@ -18,6 +18,7 @@ from eventmart.catalog import DETAIL_REPORTS, QUERIES
 from eventmart.errors import CheckFailed, UnfinishedChange
 from eventmart.plans import build, compaction, erasure, expiry, ingest, late
 from eventmart.plans.incremental import IncrementalLoader
+from eventmart.plans.policies import ErrorPolicy, stage_files
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, PARQUET_LAYOUT, Warehouse
 from eventmart.quality import validation
 from eventmart.reports import spending
@@ -71,10 +72,20 @@ def update(spark: SparkSession, args: Namespace) -> None:
     loader.run(LandingFolder(spark, args.landing))
 
 
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Stage the landed files under an error policy, and account for each. An abort fails."""
+    warehouse = _warehouse(spark, args, may_be_new=True)
+    outcome = stage_files(warehouse, LandingFolder(spark, args.landing), args.files, args.on_error)
+    _emit(outcome.files.orderBy("accepted", "file_name"), args)
+    outcome.raise_if_aborted()
+    if args.build:
+        build.build_layers(warehouse.setup(), warehouse.staging.read())
+
+
 def strict(spark: SparkSession, args: Namespace) -> None:
     """Stage only the files without a malformed record, and fail if any is refused."""
     warehouse = _warehouse(spark, args, may_be_new=True)
-    lines = LandingFolder(spark, args.landing).numbered_lines()
+    lines = LandingFolder(spark, args.landing).numbered_lines(args.files)
     verdicts = ingest.load_strictly(ingest.strict_staging(warehouse), lines, args.files)
     _emit(verdicts.orderBy("accepted", "file_name"), args)
     if refused := verdicts.where("NOT accepted").count():
@@ -194,6 +205,14 @@ def _add_loading_commands(command: Callable, place: ArgumentParser, output: Argu
     loading.add_argument("--expect", help=_TARGETS)
     command(update, place, landing)
     command(add, place, landing)
+    staging = command(stage, place, landing, files, output)
+    staging.add_argument(
+        "--on-error",
+        choices=[policy.value for policy in ErrorPolicy],
+        default=ErrorPolicy.CONTINUE.value,
+        help="leave out a malformed record (the default), its file, or all files",
+    )
+    staging.add_argument("--build", action="store_true", help="then build the four layers")
     command(strict, place, landing, files, output)
     command(quarantine, place, landing, output)
 

@@ -73,6 +73,21 @@ CSV_QUARANTINE = f"""
 SELECT file_name, line_no, defect AS reason, line FROM {RECORDS} WHERE defect IS NOT NULL
 """
 
+LOAD_WITH_ERROR_POLICY = f"""
+WITH files AS (
+    SELECT file_name, count(line_no) - count(defect) AS good_rows, count(defect) AS bad_rows,
+           min(line_no) FILTER (defect IS NOT NULL) AS first_bad_line
+    FROM {FINISHED_FILES} LEFT JOIN {RECORDS} USING (file_name) GROUP BY file_name
+), decided AS (
+    SELECT 'continue' AS policy, true AS accepted, * FROM files
+    UNION ALL SELECT 'skip_file', bad_rows = 0, * FROM files
+    UNION ALL SELECT 'abort', sum(bad_rows) OVER () = 0, * FROM files
+)
+SELECT policy, file_name, accepted, CASE WHEN accepted THEN good_rows ELSE 0 END AS loaded_rows,
+       bad_rows AS quarantined_rows, first_bad_line
+FROM decided
+"""
+
 LOAD_NEW_FILES_ONCE = f"""
 SELECT file_name, CASE WHEN file_name < 'events_20191204' THEN 1 ELSE 2 END AS run_no,
        count(line_no) - count(defect) AS loaded_rows, count(defect) AS skipped_rows
