migrate_orc_to_parquet: keep the grouping of stored rows

Symptom: Migrating 0.04 GB of detail wrote and read 568 MB of shuffle.
Evidence: The source already lies by day and user. The copy regrouped it by day (97 MB), the comparison scattered it by all columns, which compresses badly (324 MB), and counting users gathered it again (37 MB).
Fix: Copy the rows as they lie, and compare them, still on all twelve columns, with each user-day kept together. Crowded user-days are added up first and spread as before; partitions follow the scans' splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1131 -> 788 s, shuffle 6.25 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4836 -> 2883 s, shuffle 37.38 -> 18.54 GB, spill 19.55 -> 0.00 GB, read 5.33 -> 7.18 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 1611 -> 906 MB; with hot keys, at 1 GB of input CPU 790 -> 790 s, shuffle 6.43 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.32 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from eventmart.errors import CheckFailed
 from eventmart.functions.events import is_purchase
-from eventmart.functions.money import amount, cents, purchase_amt
-from eventmart.operators.joins import side_by_side
+from eventmart.functions.money import amount, cents, purchase_amt, summed_amount
+from eventmart.operators.joins import join_on, side_by_side
+from eventmart.session import session_settings
 from eventmart.sources.scratch import Scratch, materialize
-from eventmart.sources.tables import Table, even_scans
+from eventmart.sources.tables import Table, as_arranged, even_scans
+
+_USER_DAY = ("dt", "user_id")
+# A task keeps a file open for each of its days, up to this many, instead of sorting its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def _paid(copies: str) -> Column:
@@ -17,6 +22,42 @@ def _paid(copies: str) -> Column:
     return amount(F.coalesce(paid, F.lit(0)))
 
 
+def _user_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_USER_DAY).agg(
+        F.sum("copies").alias("events"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.max("category_id").alias("max_category_id"),
+        _paid("copies").alias("purchase_amt"),
+    )
+
+
+def _is_crowded(user_days: DataFrame, partitions: int) -> Column:
+    """A test for the few user-days that each fill over half of one of the `partitions`."""
+    ((events,),) = user_days.agg(F.coalesce(F.sum("events"), F.lit(0))).collect()
+    key = F.xxhash64(*_USER_DAY)
+    crowded = user_days.where(F.col("events") > events / (2 * partitions)).select(key)
+    return key.isin([value for (value,) in crowded.collect()])
+
+
+def _unmatched(sides: DataFrame, user_days: DataFrame) -> DataFrame:
+    """The distinct rows whose `copies` do not cancel out, and by how many.
+
+    A user's events of a day have much in common, so they compress far better if they cross the
+    shuffle together. Those of a crowded user-day are added up first, and spread by all columns.
+    """
+    columns = sides.drop("copies").columns
+
+    def balance(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+
+    # A task gets half the rows of a scan's split, however large the tables grow.
+    partitions = 2 * max(sides.rdd.getNumPartitions(), 1)
+    crowded = _is_crowded(user_days, partitions)
+    together = sides.where(~crowded).repartition(partitions, *_USER_DAY)
+    return balance(together).union(balance(sides.where(crowded))).where("copies <> 0")
+
+
 def compare_detail(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per day: the rows of two detail tables, those without a partner, and figures of the target.
 
@@ -25,27 +66,43 @@ def compare_detail(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     if source.dtypes != target.dtypes:
         raise CheckFailed(f"columns differ: {source.dtypes} against {target.dtypes}")
-    sides = source.selectExpr("*", "false AS copied").union(target.selectExpr("*", "true"))
-    copied, in_source, in_target = F.col("copied"), F.col("in_source"), F.col("in_target")
-
-    def of_target(name: str) -> Column:
-        return F.when(in_target > 0, F.col(name))
-
-    return (
-        sides.groupBy(*source.columns)
-        .agg(F.count_if(~copied).alias("in_source"), F.count_if(copied).alias("in_target"))
+    owed, held = source.withColumn("copies", F.lit(-1)), target.withColumn("copies", F.lit(1))
+    user_days = materialize(_user_days(held))
+    figures = user_days.groupBy("dt").agg(
+        F.sum("events").alias("target_rows"),
+        F.count("user_id").alias("user_cnt"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("max_category_id").alias("max_category_id"),
+        summed_amount(),
+    )
+    differences = (
+        _unmatched(owed.union(held), user_days)
         .groupBy("dt")
-        .agg(
-            F.sum(in_source).alias("source_rows"),
-            F.sum(in_target).alias("target_rows"),
-            F.sum(F.abs(in_source - in_target)).alias("differing_rows"),
-            F.count_distinct(of_target("user_id")).alias("user_cnt"),
-            F.min(of_target("event_ts")).alias("first_ts"),
-            F.max(of_target("event_ts")).alias("last_ts"),
-            F.max(of_target("category_id")).alias("max_category_id"),
-            _paid("in_target").alias("purchase_amt"),
-        )
+        .agg(F.sum("copies").alias("surplus"), F.sum(F.abs("copies")).alias("differing_rows"))
     )
+    totals = ("target_rows", "surplus", "differing_rows", "user_cnt", "purchase_amt")
+    days = join_on(figures, differences, ["dt"], "full")
+    return days.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals}).select(
+        "dt",
+        (F.col("target_rows") - F.col("surplus")).alias("source_rows"),
+        "target_rows",
+        "differing_rows",
+        "user_cnt",
+        "first_ts",
+        "last_ts",
+        "max_category_id",
+        "purchase_amt",
+    )
+
+
+def _copy(source: Table, target: Table) -> None:
+    """Stored rows already lie together by partition, so only buckets or another key shuffle."""
+    if target.buckets or target.partition_by != source.partition_by:
+        target.overwrite(source.read())
+    else:
+        with session_settings(source.spark, _OPEN_FILES):
+            target.overwrite(source.read(), as_arranged)
 
 
 def migrate(source: Table, target: Table) -> DataFrame:
@@ -54,7 +111,7 @@ def migrate(source: Table, target: Table) -> DataFrame:
     Returns the comparison, or raises `CheckFailed` with it if any day differs.
     """
     with even_scans(source.spark):
-        target.overwrite(source.read())
+        _copy(source, target)
         report = materialize(compare_detail(source.read(), target.read()))
     if bad_days := report.where(F.col("differing_rows") > 0).count():
         raise CheckFailed(f"{source.name} and {target.name} differ on {bad_days} days", report)
