license_labels: split words at spaces instead of by a pattern

Symptom: The licence scan took 221 CPU seconds a GB, nearly all in the stage that reads the texts (107 of 111 JVM seconds on 0.51 GB).
Evidence: Timed one expression at a time, matching a negated character class against every character cost far more than reading, hashing and joining together.
Fix: The pass that lower-cases a text now also turns separators into spaces, and the words come from a split at spaces. The words and the voting on them are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 465 -> 316 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3499 -> 1147 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 75 -> 24 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 327 -> 249 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """Lower-case A to Z and nothing else, so that no locale or Unicode version plays a part."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def ascii_lower(text: Column | str, to_spaces: str = "") -> Column:
+    """Lower-case A to Z and nothing else, so that no locale or Unicode version plays a part.
+
+    The same pass over the text turns each character of `to_spaces` into a space.
+    """
+    return F.translate(text, ascii_uppercase + to_spaces, ascii_lowercase + " " * len(to_spaces))
 
 
 def document_key() -> Column:

@@ -24,6 +24,8 @@ from eventmart.sources.scratch import materialize
 
 _GRAM = 3
 _WORD = f"{ALPHANUMERIC}+"
+# The characters that stand between words, all of which are ASCII.
+_SEPARATORS = re.sub(_WORD, "", "".join(map(chr, range(128))).lower())
 # Diagonals merge over this many inserted or missing words at most, and fewer in a short template.
 _MAX_DRIFT = 8
 # A match carries this many words, so that the edited words up to the next match come along.
@@ -35,6 +37,11 @@ _MAX_BROADCAST_WORDS = 1_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
+def _words(text: Column) -> Column:
+    """The lower-cased matches of `_WORD`. A split at spaces is far cheaper than that pattern."""
+    return F.array_remove(F.split(ascii_lower(text, to_spaces=_SEPARATORS), " "), "")
+
+
 def _gram_hash(words: Column, position: Column) -> Column:
     return F.xxhash64(*(F.get(words, position + shift) for shift in range(_GRAM)))
 
@@ -66,11 +73,7 @@ def _matches(docs: DataFrame, grams: DataFrame) -> DataFrame:
     last_start = F.greatest(F.size(words) - _GRAM, F.lit(-1))
     reach = F.least(position, F.lit(_MAX_DRIFT))
     return (
-        docs.select(
-            "doc_id",
-            F.xxhash64(text).alias("text_hash"),
-            F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0).alias("words"),
-        )
+        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), _words(text).alias("words"))
         .withColumn("position", F.explode_outer(F.sequence(F.lit(-1), last_start)))
         .withColumn("gram", F.when(position >= 0, _gram_hash(words, position)))
         .join(grams, "gram", "left")

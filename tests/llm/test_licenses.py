@@ -1,11 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
-from eventmart.llm import queries
+from eventmart.llm import licenses, queries
 from eventmart.llm.license_texts import NOTICES, Template
 from eventmart.llm.licenses import scan_licenses
+from eventmart.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import licence_phrases, plain_words
 from tests.llm.corpus import documents, prose
+from tests.rows import plan_of
 
 BSD = next(template.text for template in NOTICES if template.label == "bsd")
 
@@ -45,6 +48,22 @@ def test_notices_are_found_through_edits_and_told_from_their_siblings(spark):
     assert [notice.first_word for notice in rows[-1].notices] == [0, 3]
 
 
+def test_texts_are_split_once_and_without_matching_a_pattern(spark):
+    _, grams = licenses._template_tables(spark, NOTICES)
+    plan = plan_of(licenses._matches(materialize(documents(spark, [BSD])), grams))
+    assert "regexp" not in plan and plan.count("translate(") == 1
+
+
+def test_only_ascii_that_is_no_letter_or_digit_parts_words(spark):
+    # The garbled texts and the broken UTF-8 are made up for the test.
+    texts = [f"{chr(code)}Aa{chr(code) * 2}9Z{chr(code)}" for code in range(0x180)]
+    texts += [None, "", " ", "-- ..\n", "\u212a\u2028ΟΔΟΣ’s 😀,中文"]
+    rows = documents(spark, texts).select("text", licenses._words(F.col("text"))).collect()
+    assert {text: words or [] for text, words in rows} == {t: plain_words(t) for t in texts}
+    broken = licenses._words(F.lit(b"A\xff,\xe2\x82 B").cast("string"))
+    assert spark.range(1).select(broken).first()[0] == ["a\ufffd", "\ufffd", "b"]
+
+
 def test_a_template_must_be_long_enough_to_hash(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(documents(spark, []), [Template("short", "public domain")])
