load_with_error_policy: parse the landed files once

Symptom: Loading 0.4 million landed lines under the three policies read 8.0 million rows.
Evidence: Each load scanned the text to number it, to count its records and to parse it, though none of that depends on the policy: 9 text scans and 3 equal parse stages.
Fix: The new parse_files stores one parse and takes the counts per file and the malformed lines from it. stage_files uses it for a folder and also accepts its result, so loads can share it while each fills and checks its own tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 420 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 1.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1668 -> 1077 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 32.72 -> 10.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 570 -> 381 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 1.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -5,6 +5,8 @@ only decides whose well-formed records reach the staging table.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -13,10 +15,10 @@ from pyspark.sql import functions as F
 
 from eventmart.errors import CheckFailed
 from eventmart.operators.joins import join_on
-from eventmart.plans.ingest import quarantine_table
+from eventmart.plans.ingest import QUARANTINE, quarantine_table
 from eventmart.plans.warehouse import Warehouse
 from eventmart.sources.landing import LandingFolder, require_landed
-from eventmart.sources.records import convert_with_defects, is_record_line, parse_lines, well_formed
+from eventmart.sources.records import convert_with_defects, parse_lines, well_formed
 from eventmart.sources.scratch import Scratch
 from eventmart.sources.tables import Table, as_arranged
 
@@ -46,28 +48,61 @@ class LoadOutcome:
             raise CheckFailed("malformed records aborted the load; see the quarantine", self.files)
 
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """What landed files hold, whatever the policy: well-formed `events` and `malformed` lines.
+
+    `files` has each `file_name` with its numbers of `records` and, among them, of `good_rows`.
+    """
+
+    files: DataFrame
+    events: DataFrame
+    malformed: DataFrame
+
+
 def _parsed(lines: DataFrame, landing: LandingFolder) -> DataFrame:
-    """The typed records with their places. Only the malformed ones keep their `line`."""
-    records = convert_with_defects(parse_lines(lines, landing.dialect), landing.dialect)
-    return records.withColumn("line", F.when(F.col("defect").isNotNull(), F.col("line")))
+    """Each line's place, and its typed fields if it `is_record`. Malformed ones keep their `line`.
+
+    Headers and empty lines stay, so that a file without any record is accounted for too.
+    """
+    texts, line = parse_lines(lines, landing.dialect, keep_all=True), F.col("line")
+    records = convert_with_defects(texts.withColumn("is_record", line.isNotNull()), landing.dialect)
+    return records.withColumn("line", F.when(F.col("defect").isNotNull(), line))
+
+
+@contextmanager
+def parse_files(
+    landing: LandingFolder, file_names: list[str] | None = None
+) -> Iterator[ParsedFiles]:
+    """Parse the named files, or all finished ones, for any number of loads inside the block."""
+    is_record, defect = F.col("is_record"), F.col("defect")
+    with Scratch(landing.spark, "parsed") as scratch:
+        lines = scratch.store(_parsed(landing.numbered_lines(file_names), landing))
+        files = scratch.store(
+            lines.groupBy("file_name").agg(
+                F.count_if(is_record).alias("records"),
+                F.count_if(is_record & defect.isNull()).alias("good_rows"),
+            )
+        )
+        require_landed(files, file_names)
+        malformed = lines.withColumnRenamed("defect", "reason").dropna(subset="reason")
+        malformed = scratch.store(malformed.select(*QUARANTINE.names))
+        yield ParsedFiles(files, well_formed(lines.where(is_record)), malformed)
 
 
-def _set_aside(quarantine: Table, records: DataFrame, files: DataFrame) -> None:
+def _set_aside(quarantine: Table, malformed: DataFrame, files: DataFrame) -> None:
     """Replace what the quarantine holds of these `files`. Other files' lines still await repair."""
     quarantine.recover()
     waiting = join_on(quarantine.read(), files, ["file_name"], "anti")
-    malformed = records.withColumnRenamed("defect", "reason").dropna(subset="reason")
-    quarantine.rewrite(waiting.unionByName(malformed.select(*waiting.columns)))
+    quarantine.rewrite(waiting.unionByName(malformed))
 
 
-def _tally(files: DataFrame, records: DataFrame, quarantine: Table) -> DataFrame:
-    """Beside each file's number of `records`, those that are well-formed and those set aside."""
-    good = well_formed(records).groupBy("file_name").agg(F.count("*").alias("good_rows"))
+def _tally(files: DataFrame, quarantine: Table) -> DataFrame:
+    """Beside each file's numbers of `records` and `good_rows`, those that were set aside."""
     bad = quarantine.read().groupBy("file_name").agg(
         F.count("*").alias("quarantined_rows"), F.min("line_no").alias("first_bad_line")
     )
-    tally = files.join(good, "file_name", "left").join(bad, "file_name", "left")
-    return tally.fillna(0, ["good_rows", "quarantined_rows"])
+    return files.join(bad, "file_name", "left").fillna(0, ["good_rows", "quarantined_rows"])
 
 
 def _account(tally: DataFrame, accepted: Column) -> DataFrame:
@@ -80,7 +115,7 @@ def _account(tally: DataFrame, accepted: Column) -> DataFrame:
     )
 
 
-def _stage(staging: Table, records: DataFrame, account: DataFrame) -> None:
+def _stage(staging: Table, events: DataFrame, account: DataFrame) -> None:
     """Replace the staged rows, but only by exactly as many as the account says."""
     ((expected,),) = account.agg(F.coalesce(F.sum("loaded_rows"), F.lit(0))).collect()
 
@@ -89,13 +124,31 @@ def _stage(staging: Table, records: DataFrame, account: DataFrame) -> None:
             raise CheckFailed(f"{staging.name} would hold {found} rows, not {expected}", account)
 
     refused = account.where("NOT accepted").select("file_name")
-    events = join_on(well_formed(records), refused, ["file_name"], "anti")
-    staging.overwrite(events, as_arranged, check)
+    staging.overwrite(join_on(events, refused, ["file_name"], "anti"), as_arranged, check)
+
+
+def _load(warehouse: Warehouse, parsed: ParsedFiles, policy: ErrorPolicy) -> LoadOutcome:
+    quarantine, is_clean = quarantine_table(warehouse), F.col("quarantined_rows") == 0
+    _set_aside(quarantine, parsed.malformed, parsed.files)
+    tally, seen = Scratch(warehouse.spark, "account").store_measured(
+        _tally(parsed.files, quarantine),
+        damaged=F.count_if(~is_clean),
+        unbalanced=F.count_if(F.expr("good_rows + quarantined_rows <> records")),
+    )
+    if seen["unbalanced"]:
+        raise CheckFailed(f"the records of {seen['unbalanced']} files do not add up", tally)
+    aborted = policy is ErrorPolicy.ABORT and seen["damaged"] > 0
+    accepted = is_clean if policy is ErrorPolicy.SKIP_FILE else F.lit(not aborted)
+    account = _account(tally, accepted)
+    if not aborted:
+        _stage(warehouse.setup("staging").staging, parsed.events, account)
+    log.info("%d files hold malformed records; the policy is %s", seen["damaged"], policy)
+    return LoadOutcome(account, aborted)
 
 
 def stage_files(
     warehouse: Warehouse,
-    landing: LandingFolder,
+    landing: LandingFolder | ParsedFiles,
     file_names: list[str] | None = None,
     policy: ErrorPolicy | str = ErrorPolicy.CONTINUE,
 ) -> LoadOutcome:
@@ -104,30 +157,15 @@ def stage_files(
     Without `file_names`, all finished files are read; a listed one that is missing raises before
     any table changes. An aborted load fills the quarantine and leaves staging as it was. Running
     the same load again, also after a stop, gives the same tables.
+
+    Several loads of the same files can share the result of `parse_files` in place of the folder.
     """
     policy = ErrorPolicy(policy)
     if warehouse.layout.text_staging:
         raise ValueError("text staging shows a whole folder and cannot refuse any of it")
-    lines = landing.numbered_lines(file_names)
-    counted = F.count_if(is_record_line(landing.dialect)).alias("records")
-    is_clean = F.col("quarantined_rows") == 0
-
-    with Scratch(warehouse.spark, "parsed") as scratch:
-        files = scratch.store(lines.groupBy("file_name").agg(counted))
-        require_landed(files, file_names)
-        records, quarantine = scratch.store(_parsed(lines, landing)), quarantine_table(warehouse)
-        _set_aside(quarantine, records, files)
-        tally, seen = Scratch(warehouse.spark, "account").store_measured(
-            _tally(files, records, quarantine),
-            damaged=F.count_if(~is_clean),
-            unbalanced=F.count_if(F.expr("good_rows + quarantined_rows <> records")),
-        )
-        if seen["unbalanced"]:
-            raise CheckFailed(f"the records of {seen['unbalanced']} files do not add up", tally)
-        aborted = policy is ErrorPolicy.ABORT and seen["damaged"] > 0
-        accepted = is_clean if policy is ErrorPolicy.SKIP_FILE else F.lit(not aborted)
-        account = _account(tally, accepted)
-        if not aborted:
-            _stage(warehouse.setup("staging").staging, records, account)
-    log.info("%d files hold malformed records; the policy is %s", seen["damaged"], policy)
-    return LoadOutcome(account, aborted)
+    if isinstance(landing, ParsedFiles):
+        if file_names is not None:
+            raise ValueError("files are chosen when they are parsed; name them in parse_files")
+        return _load(warehouse, landing, policy)
+    with parse_files(landing, file_names) as parsed:
+        return _load(warehouse, parsed, policy)

@@ -18,7 +18,7 @@ from eventmart.operators.joins import join_on, side_by_side
 from eventmart.operators.summaries import daily_funnel, user_behavior
 from eventmart.plans import build, clustering, compaction, erasure, expiry, ingest, late, migration
 from eventmart.plans.incremental import IncrementalLoader
-from eventmart.plans.policies import ErrorPolicy, stage_files
+from eventmart.plans.policies import ErrorPolicy, ParsedFiles, parse_files, stage_files
 from eventmart.plans.products import ProductDimension
 from eventmart.plans.warehouse import LAYERS, ORC_LAYOUT, Layout, Warehouse, scratch_warehouse
 from eventmart.quality.validation import layer_row_counts, layer_rows_per_day
@@ -143,11 +143,12 @@ def load_with_error_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the files under each error policy in turn; gives the account of each file."""
     landing = scratch_landing(datasets.landing_lines(spark, data_dir))
 
-    def account(policy: ErrorPolicy) -> DataFrame:
-        outcome = stage_files(scratch_warehouse(spark, "staging"), landing, policy=policy)
+    def account(parsed: ParsedFiles, policy: ErrorPolicy) -> DataFrame:
+        outcome = stage_files(scratch_warehouse(spark, "staging"), parsed, policy=policy)
         return outcome.files.select(F.lit(policy.value).alias("policy"), "*")
 
-    return reduce(DataFrame.union, map(account, ErrorPolicy))
+    with parse_files(landing) as parsed:
+        return reduce(DataFrame.union, [account(parsed, policy) for policy in ErrorPolicy])
 
 
 def load_new_files_once(

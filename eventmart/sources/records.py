@@ -75,15 +75,26 @@ def is_record_line(dialect: CsvDialect = CsvDialect()) -> Column:
     return _is_in_body() & holds_record(dialect)
 
 
-def split_records(body: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """Add the text record to each `line` that holds one, and leave out the other lines."""
+def split_records(
+    body: DataFrame, dialect: CsvDialect = CsvDialect(), keep_all: bool = False
+) -> DataFrame:
+    """Add the text record to each `line` that holds one. Other lines stay only with `keep_all`."""
     fields = F.from_csv("line", TEXT_RECORD.simpleString(), dialect.options())
+    lines = body if keep_all else body.where(holds_record(dialect))
     # As a generator, the parse happens once instead of being copied into every later filter.
-    return body.where(holds_record(dialect)).select("*", F.inline(F.array(fields)))
+    return lines.select("*", F.inline(F.array(fields)))
 
 
-def parse_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """The text records among numbered lines, each beside its `file_name`, `line_no` and `line`."""
+def parse_lines(
+    lines: DataFrame, dialect: CsvDialect = CsvDialect(), keep_all: bool = False
+) -> DataFrame:
+    """The text records among numbered lines, each beside its `file_name`, `line_no` and `line`.
+
+    With `keep_all`, the other lines keep their places, with a null `line` and null fields.
+    """
+    if keep_all:
+        lines = lines.withColumn("line", F.when(is_record_line(dialect), F.col("line")))
+        return split_records(lines, dialect, keep_all=True)
     return split_records(lines.where(_is_in_body()), dialect)
 
 

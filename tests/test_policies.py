@@ -2,11 +2,12 @@ import pytest
 
 from eventmart.cli import main
 from eventmart.errors import CheckFailed
-from eventmart.plans import policies
+from eventmart.plans import policies, queries
 from eventmart.plans.ingest import quarantine_table
-from eventmart.plans.policies import stage_files
+from eventmart.plans.policies import parse_files, stage_files
+from eventmart.sources.scratch import Scratch
 from tests.compare import assert_same_rows
-from tests.rows import ANN, BOB, HEADER, Stopped, as_line, event, files_of, land, stop
+from tests.rows import ANN, BOB, HEADER, Stopped, as_line, event, files_of, land, plan_of, stop
 
 ANNS, BOBS = as_line(event()), as_line(event(user=BOB))
 # The damaged lines are made up for these tests.
@@ -27,6 +28,20 @@ def landing(spark, tmp_path):
     return land(spark, tmp_path, FILES)
 
 
+@pytest.fixture
+def text_scans(monkeypatch) -> list[str]:
+    """The plans of the stored results that were computed from landed files."""
+    plans, store = [], Scratch.store
+
+    def recorded(scratch, rows):
+        if "FileScan text" in (plan := plan_of(rows)):
+            plans.append(plan)
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", recorded)
+    return plans
+
+
 def staged_users(warehouse) -> list[int]:
     return sorted(row.user_id for row in warehouse.staging.read().collect())
 
@@ -86,6 +101,56 @@ def test_a_missing_file_or_an_unknown_policy_changes_nothing(new_warehouse, land
     assert warehouse.stored_tables() == []
 
 
+def test_a_load_reads_the_files_only_to_number_and_to_parse(new_warehouse, landing, text_scans):
+    stage_files(new_warehouse(), landing)
+    assert [plan.count("from_csv") for plan in text_scans] == [0, 1]
+
+
+def test_the_three_policies_share_one_parse(spark, awkward_dir, text_scans):
+    accounts = queries.load_with_error_policy(spark, awkward_dir)
+    assert {row.policy for row in accounts.collect()} == {"continue", "skip_file", "abort"}
+    assert [plan.count("from_csv") for plan in text_scans] == [0, 1]
+
+
+def test_loads_that_share_a_parse_each_fill_their_own_tables(new_warehouse, landing):
+    users = {"continue": [ANN, ANN, BOB], "skip_file": [ANN, ANN], "abort": []}
+    warehouses = {policy: new_warehouse().setup("staging") for policy in users}
+    with parse_files(landing) as parsed:
+        for policy, warehouse in warehouses.items():
+            stage_files(warehouse, parsed, policy=policy)
+        with pytest.raises(ValueError, match="parse_files"):
+            stage_files(new_warehouse(), parsed, ["good.csv"])
+    for policy, warehouse in warehouses.items():
+        assert staged_users(warehouse) == users[policy] and quarantined(warehouse) == SET_ASIDE
+
+
+def test_records_of_nulls_load_but_headers_and_empty_lines_do_not(spark, new_warehouse, tmp_path):
+    warehouse = new_warehouse()
+    assert stage_files(warehouse, land(spark, tmp_path, {})).files.collect() == []
+
+    files = {"nulls.csv": [",,,,,,,,", "", ",,,,,,,,"], "blank.csv": ["", HEADER, ""]}
+    landing = land(spark, tmp_path, files)
+    (tmp_path / "landing" / "headless.csv").write_text(ANNS)
+    expected = [
+        ("blank.csv", True, 0, 0, None),
+        ("headless.csv", True, 0, 0, None),
+        ("nulls.csv", True, 2, 0, None),
+    ]
+    assert_same_rows(stage_files(warehouse, landing, policy="abort").files.collect(), expected)
+    assert_same_rows(warehouse.staging.read().collect(), [(None,) * 9] * 2)
+
+
+def test_a_load_fails_if_the_quarantine_loses_a_line(new_warehouse, landing, monkeypatch):
+    set_aside = policies._set_aside
+
+    def lossy(quarantine, malformed, files):
+        set_aside(quarantine, malformed.where("line_no <> 5"), files)
+
+    monkeypatch.setattr(policies, "_set_aside", lossy)
+    with pytest.raises(CheckFailed, match="1 files do not add up"):
+        stage_files(new_warehouse(), landing)
+
+
 def test_the_command_fails_on_an_abort_and_can_build_the_layers(new_warehouse, landing, capsys):
     warehouse = new_warehouse()
     command = ["stage", warehouse.root.path, landing.path, "--name", warehouse.name, "--build"]
